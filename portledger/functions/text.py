@@ -61,3 +61,8 @@ def composite_key(template: str) -> Column:
         if name:
             pieces.append(F.col(name).cast("string"))
     return F.concat_ws("", *pieces)
+
+
+def template_columns(template: str) -> list[str]:
+    """The columns that a key template is filled from."""
+    return [name for _, name, _, _ in Formatter().parse(template) if name]

@@ -17,3 +17,9 @@ def comparable(rows: DataFrame, names: Iterable[str]) -> list[Column]:
 def grouping_keys(rows: DataFrame, names: Sequence[str]) -> list[Column]:
     """The comparable form of each column, under the column's own name."""
     return [key.alias(name) for key, name in zip(comparable(rows, names), names)]
+
+
+def complete_key(names: Sequence[str]) -> Column:
+    """Several text columns as one key, null if any of them is. Each piece carries its length, so none can collide."""
+    pieces = [F.lower(name) for name in names]
+    return F.concat(*[part for piece in pieces for part in (F.octet_length(piece).cast("string"), F.lit(":"), piece)])

@@ -32,6 +32,16 @@ CUSTOMER_STATUSES = ("Active", "Inactive")
 PORT_PLACEHOLDERS = ("", "?")
 NO_BILLING_ACCOUNT = ("0",)
 
+# Name patterns and size limits of the source systems.
+SUB_SHELF_NAMES = "%-SH%"
+DUMMY_OWNERS = "%DUMMY%"
+ROLE_OPTIONAL_NAMES = "^[NE]"
+LINE_NUMBER_BYTES = 20
+SERVICE_ID_BYTES = 12
+
+EXPECTED_CIRCUIT_COLUMNS = ("epe_card", "role", "service_sla_slg", "physical_group_slg")
+POSITION = "{epe_name}/{epe_card}/{epe_slot}/{epe_port}"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -58,6 +68,10 @@ class Feed:
         return repaired.withColumn(self.key, composite_key(self.key_template)) if self.key_template else repaired
 
 
+def newest_first() -> list[Column]:
+    return [F.desc("delivery_date"), F.desc("arrival_seq")]
+
+
 def device_is_gone() -> Column:
     return ~text_in("status", LIVE_DEVICE_STATUSES)
 
@@ -68,16 +82,15 @@ def customer_is_gone() -> Column:
 
 # The remarks in the rules below are the wording that readers of the error log search for.
 def circuit_rules() -> list[Rule]:
-    expected = ["epe_card", "role", "service_sla_slg", "physical_group_slg"]
     return [
         Repair(lambda rows: canonicalize(rows, "upe_vendor", FORMER_NOKIA_NAMES, "NOKIA")),
-        Repair(lambda rows: blank_to_null(rows, expected)),
+        Repair(lambda rows: blank_to_null(rows, EXPECTED_CIRCUIT_COLUMNS)),
         Check(F.col("red_group_id") == "", "Empty red_group_id", reason="empty_service"),
         Check(~is_integer_text("epe_port"), "epe_port is not an integer"),
         Check(~text_in("role", CIRCUIT_ROLES), "Role is not in format PRIMARY/SECONDARY/ACTIVE/PASSIVE", reason="role"),
-        Check(F.isnull("role") & ~matches_pattern("upe_name", "^[NE]"), "Need to be updated for role"),
-        *[Check(F.isnull(name), f"Missing {name} information") for name in expected],
-        Check(longer_than("primary_no", 20), "primary_no length > 20 digit"),
+        Check(F.isnull("role") & ~matches_pattern("upe_name", ROLE_OPTIONAL_NAMES), "Need to be updated for role"),
+        *[Check(F.isnull(name), f"Missing {name} information") for name in EXPECTED_CIRCUIT_COLUMNS],
+        Check(longer_than("primary_no", LINE_NUMBER_BYTES), "primary_no length > 20 digit"),
         Check(~text_in("upe_port_status", LIVE_PORT_STATUSES), reason="port_status"),
         Repair(lambda rows: null_invalid(rows, ["epe_port"], INTEGER_PATTERN)),
     ]
@@ -88,10 +101,10 @@ def device_rules() -> list[Rule]:
         Repair(lambda rows: canonicalize(rows, "vendor", FORMER_NOKIA_NAMES, "NOKIA")),
         Repair(lambda rows: rows.withColumn("ip", strip_text("ip", "\r"))),
         Repair(lambda rows: blank_to_null(rows, ["epe_name", "ip"])),
-        Check(F.col("epe_name").ilike("%-SH%"), reason="sub_shelf"),
+        Check(F.col("epe_name").ilike(SUB_SHELF_NAMES), reason="sub_shelf"),
         Check(device_is_gone(), reason="status"),
         Check(~text_in("vendor", DEVICE_VENDORS), reason="vendor"),
-        Check(F.col("customer_id").ilike("%DUMMY%"), reason="dummy"),
+        Check(F.col("customer_id").ilike(DUMMY_OWNERS), reason="dummy"),
     ]
 
 
@@ -113,7 +126,7 @@ def core_rules() -> list[Rule]:
 
 
 def customer_rules() -> list[Rule]:
-    long_service = longer_than("service_id", 12)
+    long_service = longer_than("service_id", SERVICE_ID_BYTES)
     return [
         # These three judge the feed as it was sent, so they come before any repair or rejection.
         Check(F.isnull("billing_account_no"), "Empty billing_account_no"),

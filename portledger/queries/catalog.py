@@ -5,12 +5,26 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from importlib.util import find_spec
 
 from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = ("loads", "cycles")
+TOPICS = (
+    "loads",
+    "cycles",
+    "streams",
+    "restarts",
+    "quality",
+    "integrity",
+    "faults",
+    "history",
+    "reconciliation",
+    "network",
+    "estimates",
+    "steps",
+)
 
 
 def all_queries() -> dict[str, Query]:
@@ -26,4 +40,5 @@ def all_queries() -> dict[str, Query]:
 
 def sql_of(query: Query) -> str | None:
     """The query's result in DuckDB's SQL, or None where SQL cannot state it."""
-    return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
+    beside = f"{query.__module__}_sql"
+    return getattr(import_module(beside), query.__name__.upper(), None) if find_spec(beside) else None

@@ -163,13 +163,13 @@ def archived(rows: str, days: int, as_of: str = LAST_RUN) -> str:
         WHERE updated IS NULL OR updated >= {as_of} - {days})"""
 
 
-def _audits(table_name: str, rows: str, batch: str, conditions: dict[str, str]) -> str:
+def _audits(table_name: str, batch: str, conditions: dict[str, str]) -> str:
     counts = [
-        f"""SELECT batch, '{table_name}' AS table_name, '{remark}' AS remarks,
-        count(*) FILTER ({condition}) AS occurrences, count(*) AS feed_rows FROM audited GROUP BY batch"""
+        f"""SELECT {batch} AS batch, '{table_name}' AS table_name, '{remark}' AS remarks,
+        count(*) FILTER ({condition}) AS occurrences, count(*) AS feed_rows FROM {table_name} GROUP BY ALL"""
         for remark, condition in conditions.items()
     ]
-    return f"(WITH audited AS (SELECT {batch} AS batch, * FROM {rows}) {' UNION ALL '.join(counts)})"
+    return f"({' UNION ALL '.join(counts)})"
 
 
 def circuit_audits(batch: str = WHOLE) -> str:
@@ -185,7 +185,7 @@ def circuit_audits(batch: str = WHOLE) -> str:
     }
     for name in ("epe_card", "role", "service_sla_slg", "physical_group_slg"):
         conditions[f"Missing {name} information"] = f"{kept} AND coalesce({name}, '') = ''"
-    return _audits("upe_staging", "upe_staging", batch, conditions)
+    return _audits("upe_staging", batch, conditions)
 
 
 def core_audits(batch: str = WHOLE) -> str:
@@ -193,7 +193,7 @@ def core_audits(batch: str = WHOLE) -> str:
     for name in ("ne_shelf", "ne_slot", "ne_port"):
         conditions[f"{name} is not an integer"] = f"NOT {is_integer(name)}"
         conditions[f"{name} is empty or ?"] = f"{name} IN ('', '?')"
-    return _audits("flash_staging", "flash_staging", batch, conditions)
+    return _audits("flash_staging", batch, conditions)
 
 
 def customer_audits(batch: str = WHOLE) -> str:
@@ -206,7 +206,7 @@ def customer_audits(batch: str = WHOLE) -> str:
         "Empty customer_account": "customer_account IS NULL",
         "Status is not Active or Inactive": "lower(status) NOT IN ('active', 'inactive')",
     }
-    return _audits("customer_profile_daily", "customer_profile_daily", batch, conditions)
+    return _audits("customer_profile_daily", batch, conditions)
 
 
 def device_audits(accepted: str, circuits: str) -> str:

@@ -26,6 +26,14 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Add ``origin`` to rows read from files: a hash of file and position, which tells exact copies apart.
+
+    Unlike a generated id, it is the same in every scan and after every retry of a task.
+    """
+    return rows.withColumn("origin", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
+
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     return spark.range(1).selectExpr(*[f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items()]).limit(0)
 
