@@ -87,10 +87,11 @@ def hot_devices(core_feed: DataFrame, share: float = 0.001) -> DataFrame:
     groups = names.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")).agg(
         F.expr(f"approx_top_k_accumulate(device, {tracked})").alias("sketch"), F.count("*").alias("total_rows")
     )
-    merged = groups.agg(
+    # Grouping by a constant gives no row for an empty feed, where a plain total would fail to merge nothing.
+    merged = groups.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("total_rows").alias("total_rows")
     )
-    counts = merged.where(F.col("total_rows") > 0).selectExpr(
+    counts = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {listed})) AS (device, estimated_rows)", "total_rows"
     )
     return counts.where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))

@@ -33,7 +33,9 @@ def line_positions(circuit_feed: DataFrame) -> DataFrame:
 def moves(last_seen: DataFrame, reported: DataFrame, long_key_rows: int = LONG_KEY_ROWS) -> DataFrame:
     """The ``reported`` positions that differ from the one before, starting from each line's ``last_seen`` one."""
     positions = stack([last_seen.withColumn("is_new", F.lit(False)), reported.withColumn("is_new", F.lit(True))])
-    ordering = Ordering(["line"], list(ARRIVAL), [F.col("delivery_date"), *number_blocks("arrival_seq")])
+    ordering = Ordering(
+        ["line"], ["delivery_date", "arrival_seq"], [F.col("delivery_date"), *number_blocks("arrival_seq")]
+    )
     compared = ordering.walk(positions, lambda rows, order: order.previous(rows, "position", "old_position"), long_key_rows)
     moved = compared.where(F.col("is_new") & (F.col("position") != F.col("old_position")))
     return moved.select(*ARRIVAL, "line", "old_position", F.col("position").alias("new_position"))
