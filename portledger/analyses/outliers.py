@@ -11,13 +11,12 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portledger.functions.numbers import bandwidth_kbps
 from portledger.functions.text import identifier, null_if_blank, text_in
 from portledger.operators.classify import fault_code
-from portledger.operators.dedup import top_per_key
 from portledger.operators.joins import join_dimension
 from portledger.operators.keys import complete_key
 from portledger.plans.faults import port_faults
@@ -105,5 +104,6 @@ def score_devices(devices: DataFrame, circuits: DataFrame, cores: DataFrame) ->
 
 def unusual_devices(devices: DataFrame, circuits: DataFrame, cores: DataFrame, size: int = 100) -> DataFrame:
     """A work list of the ``size`` devices with the highest score, numbered in ``place``."""
-    scored = score_devices(devices, circuits, cores)
-    return top_per_key(scored, [], [F.desc("score"), "device"], size).select("place", *scored.columns)
+    order = [F.desc("score"), "device"]
+    highest = score_devices(devices, circuits, cores).orderBy(*order).limit(size)
+    return highest.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")

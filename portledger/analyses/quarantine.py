@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from portledger.operators.cleaning import stack
-from portledger.operators.dedup import duplicate_keys
+from portledger.operators.dedup import duplicate_keys, one_per_key
 from portledger.operators.joins import join_dimension, mark_referenced
-from portledger.operators.rules import repair, screen
+from portledger.operators.rules import repair, repaired_columns, screen
 from portledger.plans.feeds import CORES, DEVICES, Feed
 from portledger.sources.warehouse import Warehouse
 from portledger.tables import Table
@@ -29,9 +29,9 @@ def _mark_ambiguous(rows: DataFrame) -> DataFrame:
 
 
 def _mark_duplicates(rows: DataFrame, key: str) -> DataFrame:
-    """The first row of each key is found by aggregation and joined back, so no key is sorted in one task."""
+    """The first row of each key is picked out and joined back, so a key's other rows never meet in one task."""
     passing, arrival = F.isnull("reason"), F.struct("arrival_seq", "origin")
-    firsts = rows.where(passing).groupBy(F.lower(key).alias(key)).agg(F.min(arrival).alias("first"))
+    firsts = one_per_key(rows.where(passing), [key], ["arrival_seq", "origin"]).select(key, arrival.alias("first"))
     duplicate = passing & (arrival != F.col("first"))
     return join_dimension(rows, firsts, [key]).withColumns(
         {
@@ -41,19 +41,25 @@ def _mark_duplicates(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _with_sent_values(raw: DataFrame, columns: list[str]) -> DataFrame:
+    return raw.selectExpr("*", *[f"{name} AS sent_{name}" for name in columns])
+
+
 def row_outcomes(feed: Feed, raw: DataFrame, devices: DataFrame | None = None) -> DataFrame:
     """Every row of one batch as sent, with the first ``reason`` for which the load discards it, or null.
 
     A duplicate also names the row that is loaded in its place, as ``kept_seq``. ``raw`` needs the column ``origin``,
     which tells exact copies apart (see ``with_origin``), and cores need the master of ``devices``.
     """
-    sent = {f"sent_{name}": name for name in feed.table.columns}
-    rows = feed.with_key(screen(raw.selectExpr("*", *[f"{name} AS {copy}" for copy, name in sent.items()]), feed.rules()))
+    rules = feed.rules()
+    repaired = repaired_columns(rules)
+    rows = feed.with_key(screen(_with_sent_values(raw, repaired), rules))
     if feed is CORES:
         rows = mark_referenced(rows, devices, {"ne_id": "epe_name"}, "known")
         rows = rows.withColumn("reason", F.coalesce("reason", F.when(~F.col("known"), "unknown_device")))
     rows = _mark_ambiguous(rows) if feed is DEVICES else _mark_duplicates(rows, feed.key)
-    return rows.selectExpr(*[f"{copy} AS {name}" for copy, name in sent.items()], "reason", "kept_seq")
+    as_sent = [f"sent_{name} AS {name}" if name in repaired else name for name in feed.table.columns]
+    return rows.selectExpr(*as_sent, "reason", "kept_seq")
 
 
 def quarantine(warehouse: Warehouse, feed: Feed, raw: DataFrame, devices: DataFrame | None = None) -> DataFrame:
@@ -86,15 +92,12 @@ def row_accounting(raw: Mapping[Feed, DataFrame], devices: DataFrame) -> DataFra
 
 def repair_trail(feed: Feed, raw: DataFrame) -> DataFrame:
     """Every value that the feed's repairs change, old and new, also in rows that are rejected. Copies count once."""
-    names = feed.table.text_columns
-    repaired = repair(raw.selectExpr("*", *[f"{name} AS sent_{name}" for name in names]), feed.rules())
-    # Spark sees that a column without a repair equals its own copy, and neither reads nor compares it.
-    changed = {name: f"NOT sent_{name} <=> {name}" for name in names}
-    entries = [
-        f"IF({test}, named_struct('column_name', '{name}', 'old_value', sent_{name}, 'new_value', {name}), NULL)"
-        for name, test in changed.items()
-    ]
-    changes = repaired.where(" OR ".join(changed.values())).selectExpr(
-        f"'{feed.name}' AS table_name", "arrival_seq", f"inline(array({', '.join(entries)}))"
+    rules = feed.rules()
+    columns = repaired_columns(rules)
+    pairs = ", ".join(f"'{name}', sent_{name}, {name}" for name in columns)
+    values = repair(_with_sent_values(raw, columns), rules).selectExpr(
+        f"'{feed.name}' AS table_name",
+        "arrival_seq",
+        f"stack({len(columns)}, {pairs}) AS (column_name, old_value, new_value)",
     )
-    return changes.where(F.isnotnull("column_name")).distinct()
+    return values.where(~F.equal_null("old_value", "new_value")).distinct()

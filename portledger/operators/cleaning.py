@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portledger.functions.dates import retention_cutoff
-from portledger.functions.text import null_if_blank, text_in
+from portledger.functions.text import null_if_blank, strip_text, text_in
 
 
 def project(rows: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -38,14 +38,24 @@ def blank_to_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: null_if_blank(name) for name in columns})
 
 
-def sentinel_to_null(rows: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
+def null_where(rows: DataFrame, columns: Sequence[str], condition: Column) -> DataFrame:
+    """Null the columns in the rows where ``condition`` holds."""
+    return update_where(rows, condition, dict.fromkeys(columns))
+
+
+def canonicalize(rows: DataFrame, columns: Sequence[str], aliases: Sequence[str], value: str | None) -> DataFrame:
+    """Replace each of ``aliases`` with ``value``."""
+    return rows.withColumns({name: F.when(text_in(name, aliases), value).otherwise(F.col(name)) for name in columns})
+
+
+def sentinel_to_null(rows: DataFrame, columns: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Turn values that stand for "none" into null."""
-    return update_where(rows, text_in(column, values), {column: None})
+    return canonicalize(rows, columns, values, None)
 
 
-def canonicalize(rows: DataFrame, column: str, aliases: Sequence[str], name: str) -> DataFrame:
-    """Replace each of ``aliases`` with ``name``."""
-    return update_where(rows, text_in(column, aliases), {column: name})
+def remove_text(rows: DataFrame, columns: Sequence[str], unwanted: str) -> DataFrame:
+    """Take every occurrence of ``unwanted`` out of the values."""
+    return rows.withColumns({name: strip_text(name, unwanted) for name in columns})
 
 
 def null_invalid(rows: DataFrame, columns: Sequence[str], pattern: str) -> DataFrame:

@@ -7,38 +7,46 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from portledger.operators.keys import comparable, grouping_keys
+from portledger.operators.keys import aggregate_by, match_columns, with_match_columns
 
+Order = Sequence[Column | str]
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], size: int) -> DataFrame:
+
+def ranked(rows: DataFrame, keys: Sequence[str], order_by: Order, size: int) -> DataFrame:
+    """Like ``top_per_key``, but with the match columns left on, so that a join on them needs no further shuffle."""
+    place = F.row_number().over(Window.partitionBy(*match_columns(keys)).orderBy(*order_by))
+    return with_match_columns(rows, keys).withColumn("place", place).where(f"place <= {size}")
+
+
+def top_per_key(rows: DataFrame, keys: Sequence[str], order_by: Order, size: int) -> DataFrame:
     """The first ``size`` rows of each key, numbered from 1 in ``place``.
 
     Spark applies the limit on the map side too (up to ``spark.sql.optimizer.windowGroupLimitThreshold``), so even
     a key with a third of the table sends only ``size`` rows per input partition to its task.
     """
-    window = Window.partitionBy(*comparable(rows, keys)).orderBy(*order_by)
-    return rows.withColumn("place", F.row_number().over(window)).where(F.col("place") <= size)
+    return ranked(rows, keys, order_by, size).drop(*match_columns(keys))
 
 
-def one_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> DataFrame:
+def one_per_key(rows: DataFrame, keys: Sequence[str], order_by: Order) -> DataFrame:
     """The first whole row of each key. Null is a key like any other."""
-    return top_per_key(rows, keys, order_by, 1).drop("place")
+    return ranked(rows, keys, order_by, 1).drop("place", *match_columns(keys))
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str], *details: Column) -> DataFrame:
     """The keys that occur more than once, lower-cased, with their ``row_count`` and any further aggregates."""
-    counted = rows.groupBy(*grouping_keys(rows, keys)).agg(F.count("*").alias("row_count"), *details)
-    return counted.where(F.col("row_count") > 1)
+    return aggregate_by(rows, keys, F.count("*").alias("row_count"), *details).where("row_count > 1")
+
+
+def comma_list(values: Column) -> Column:
+    """An array of text sorted by bytes and joined with commas, or null if it is empty."""
+    return F.when(F.size(values) > 0, F.array_join(F.sort_array(values), ","))
 
 
 def concat_distinct(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per key, lower-cased, with its ``row_count`` and each column's distinct values as a list.
+    """One row per key, lower-cased, with its ``row_count`` and each column's distinct values as a ``comma_list``.
 
-    A list is sorted by bytes, joined with commas and never cut; it is null if the column has no value. Repeats are
-    removed before the shuffle, so a task holds no more for a key than the list that it has to return.
+    Lists are never cut. Repeats are removed before the shuffle, so a task holds no more for a key than the list
+    that it has to return.
     """
-    lists = []
-    for name in columns:
-        values = F.collect_set(name)
-        lists.append(F.when(F.size(values) > 0, F.array_join(F.sort_array(values), ",")).alias(name))
-    return rows.groupBy(*grouping_keys(rows, keys)).agg(F.count("*").alias("row_count"), *lists)
+    lists = [comma_list(F.collect_set(name)).alias(name) for name in columns]
+    return aggregate_by(rows, keys, F.count("*").alias("row_count"), *lists)

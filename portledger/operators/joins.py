@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portledger.operators.dedup import concat_distinct, duplicate_keys, one_per_key
-from portledger.operators.keys import comparable, grouping_keys
+from portledger.operators.dedup import Order, concat_distinct, duplicate_keys, one_per_key
+from portledger.operators.keys import aggregate_by, match_columns, with_match_columns
 
 On = Mapping[str, str] | Sequence[str]
 
@@ -25,16 +25,15 @@ def _pairs(on: On) -> dict[str, str]:
 
 
 def _distinct_keys(rows: DataFrame, on: On) -> DataFrame:
-    return rows.select(*grouping_keys(rows, list(_pairs(on).values()))).dropna().distinct()
+    return aggregate_by(rows, list(_pairs(on).values()), F.lit(True).alias("_found"))
 
 
 def join_on(rows: DataFrame, other: DataFrame, on: On, how: str) -> DataFrame:
     """The join that all others here are made of. A list in ``on`` names columns that both sides share."""
-    pairs = _pairs(on)
-    hidden = {theirs: f"_key_{number}" for number, theirs in enumerate(pairs.values())}
-    other = other.withColumnsRenamed(hidden)
-    matches = [ours == theirs for ours, theirs in zip(comparable(rows, pairs), comparable(other, hidden.values()))]
-    return rows.join(other, matches, how).drop(*hidden.values())
+    ours, theirs = zip(*_pairs(on).items())
+    matches = match_columns(ours)
+    other = with_match_columns(other, theirs).drop(*theirs)
+    return with_match_columns(rows, ours).join(other, matches, how).drop(*matches)
 
 
 def join_required(rows: DataFrame, other: DataFrame, on: On) -> DataFrame:
@@ -53,7 +52,7 @@ def join_aggregated(rows: DataFrame, children: DataFrame, on: On, columns: Seque
     return join_dimension(rows, lists, on)
 
 
-def join_one_per_key(rows: DataFrame, lookup: DataFrame, on: On, order_by: Sequence[Column | str]) -> DataFrame:
+def join_one_per_key(rows: DataFrame, lookup: DataFrame, on: On, order_by: Order) -> DataFrame:
     """Add the columns of the first matching row of ``lookup``, so that rows never multiply."""
     return join_dimension(rows, one_per_key(lookup, list(_pairs(on).values()), order_by), on)
 
@@ -70,8 +69,8 @@ def drop_referenced(rows: DataFrame, parents: DataFrame, on: On) -> DataFrame:
 
 def mark_referenced(rows: DataFrame, parents: DataFrame, on: On, flag: str) -> DataFrame:
     """Add ``flag``: whether the row's key occurs in ``parents``. It is never null."""
-    marked = join_dimension(rows, _distinct_keys(parents, on).withColumn(flag, F.lit(True)), on)
-    return marked.withColumn(flag, F.isnotnull(flag))
+    marked = join_dimension(rows, _distinct_keys(parents, on), on)
+    return marked.selectExpr("* EXCEPT (_found)", f"_found IS NOT NULL AS {flag}")
 
 
 def drop_ambiguous(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

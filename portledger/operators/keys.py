@@ -2,24 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def comparable(rows: DataFrame, names: Iterable[str]) -> list[Column]:
-    """The named columns in the form in which they compare: text lower-cased, anything else as it is."""
+def match_columns(names: Sequence[str]) -> list[str]:
+    """The columns that ``with_match_columns`` adds for ``names``: a hash, and then one for each name."""
+    return ["_match_hash", *[f"_match_{number}" for number in range(len(names))]]
+
+
+def with_match_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the named columns in the form in which they compare, with text lower-cased, and a hash of them all.
+
+    Spark sorts by the first eight bytes of the first key and reads whole rows only on a tie. Inventory names nearly
+    all start alike, so leading with a hash makes the sorts behind windows and joins several times cheaper.
+    """
     types = dict(rows.dtypes)
-    return [F.lower(name) if types[name] == "string" else F.col(name) for name in names]
+    values = [f"lower(`{name}`)" if types[name] == "string" else f"`{name}`" for name in names]
+    values = [f"xxhash64({', '.join(values)})", *values]
+    return rows.selectExpr("*", *[f"{value} AS {name}" for value, name in zip(values, match_columns(names))])
 
 
-def grouping_keys(rows: DataFrame, names: Sequence[str]) -> list[Column]:
-    """The comparable form of each column, under the column's own name."""
-    return [key.alias(name) for key, name in zip(comparable(rows, names), names)]
+def aggregate_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Group by ``keys``, which come back lower-cased. Null is a key like any other."""
+    grouped = with_match_columns(rows, keys).groupBy(match_columns(keys)).agg(*aggregates).drop("_match_hash")
+    return grouped.toDF(*keys, *grouped.columns[len(keys) :])
 
 
 def complete_key(names: Sequence[str]) -> Column:
     """Several text columns as one key, null if any of them is. Each piece carries its length, so none can collide."""
-    pieces = [F.lower(name) for name in names]
-    return F.concat(*[part for piece in pieces for part in (F.octet_length(piece).cast("string"), F.lit(":"), piece)])
+    return F.expr(" || ".join(f"string(octet_length(lower({name}))) || ':' || lower({name})" for name in names))

@@ -1,46 +1,73 @@
-"""Merging a batch into a master table. Both hold a key at most once, ignoring case; null keys match nothing."""
+"""Merging a batch into a master table, which holds each key once, ignoring case.
+
+The batch may repeat a key; its first row in the order ``prefer`` wins whole. Picking the winners and joining them
+to the master share one partitioning, so each table is read once and shuffled once.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portledger.operators.joins import join_dimension, join_on
+from portledger.operators.cleaning import stack
+from portledger.operators.dedup import Order, ranked
+from portledger.operators.keys import match_columns, with_match_columns
 
 
-def upsert(master: DataFrame, batch: DataFrame, key: str, keep_key_spelling: bool = False) -> DataFrame:
-    """Replace the master rows that the batch names, nulls included, add its other rows, and leave the rest.
+def _side_by_side(master: DataFrame, batch: DataFrame, key: str, prefer: Order, spelling: Order = ()) -> DataFrame:
+    """Each non-null key with its master row in columns ``old_…`` and its winner in ``new_…``, null where absent."""
+    on, has_key = match_columns([key]), f"{key} IS NOT NULL"
+    old, new = with_match_columns(master.where(has_key), [key]), ranked(batch.where(has_key), [key], prefer, 1)
+    old = old.selectExpr(*on, *[f"{name} AS old_{name}" for name in master.columns])
+    new = new.selectExpr(*on, *[f"{name} AS new_{name}" for name in master.columns])
+    if spelling:
+        new = new.drop(f"new_{key}").join(ranked(batch, [key], spelling, 1).selectExpr(*on, f"{key} AS new_{key}"), on)
+    return old.join(new, on, "full")
 
-    With ``keep_key_spelling``, a replaced row keeps its key as the master spells it. Master rows meet only the
-    batch's keys, so they are not shuffled at all when Spark finds those keys small enough to broadcast.
-    """
-    untouched = join_on(master, batch.select(key).dropna(), [key], "left_anti")
-    if keep_key_spelling:
-        stored = master.select(key, F.col(key).alias("_stored_key"))
-        batch = join_dimension(batch, stored, [key]).withColumn(key, F.coalesce("_stored_key", key))
-    return untouched.unionByName(batch.select(*master.columns))
 
+def upsert(
+    master: DataFrame,
+    batch: DataFrame,
+    key: str,
+    prefer: Order,
+    first_spelling: Order | None = None,
+    watch: Sequence[str] = (),
+) -> DataFrame:
+    """Replace the master rows that the batch names, nulls included, add its other keys, and leave the rest.
 
-def side_by_side(master: DataFrame, batch: DataFrame, key: str, how: str) -> DataFrame:
-    """Pair the rows of each key as two structs of the master's columns, ``old`` and ``new``, null where absent."""
-    old = master.select(F.lower(key).alias("_key"), F.struct(*master.columns).alias("old"))
-    new = batch.select(F.lower(key).alias("_key"), F.struct(*master.columns).alias("new"))
-    return old.join(new, "_key", how).drop("_key")
+    A null key matches nothing, so all such rows of both tables stay.
 
+    A key is spelled as the winner spells it, unless ``first_spelling`` is given. Then the master's spelling stays,
+    and a new key takes that of its first row in this order, or the winner's if the order is empty.
 
-def change_set(master: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    With ``watch``, a row that is new or differs in one of those columns gets their earlier values in the struct
+    ``previous``, which is null in all other rows.
+    """
+    values = {name: f"if(new_{key} IS NULL, old_{name}, new_{name})" for name in master.columns}
+    if first_spelling is not None:
+        values[key] = f"coalesce(old_{key}, new_{key})"
+    if watch:
+        same = " AND ".join(f"old_{name} <=> new_{name}" for name in (key, *watch))
+        earlier = ", ".join(f"old_{name} AS {name}" for name in watch)
+        values["previous"] = f"if(new_{key} IS NULL OR {same}, NULL, struct({earlier}))"
+    pairs = _side_by_side(master, batch, key, prefer, first_spelling or ())
+    merged = pairs.selectExpr(*[f"{value} AS {name}" for name, value in values.items()])
+    keyless = [rows.where(f"{key} IS NULL") for rows in (master, batch) if rows.schema[key].nullable]
+    return stack([merged, *[rows.selectExpr(*master.columns) for rows in keyless]])
+
+
+def change_set(master: DataFrame, batch: DataFrame, key: str, prefer: Order) -> DataFrame:
     """What ``upsert`` would do to each key: its ``action``, and the ``changed_columns`` by exact comparison."""
-    differences = [
-        F.when(~F.equal_null(f"old.{name}", f"new.{name}"), name) for name in sorted(master.columns) if name != key
-    ]
-    in_both = F.isnotnull("old") & F.isnotnull("new")
-    compared = side_by_side(master, batch, key, "full").withColumn(
-        "changed_columns", F.when(in_both, F.concat_ws(",", *differences)).otherwise("")
-    )
+    differences = [f"if(old_{name} <=> new_{name}, NULL, '{name}')" for name in sorted(master.columns) if name != key]
+    stored, sent = F.isnotnull(f"old_{key}"), F.isnotnull(f"new_{key}")
+    changed = F.when(stored & sent, F.expr(f"concat_ws(',', {', '.join(differences)})")).otherwise("")
     action = (
-        F.when(F.isnull("old"), "inserted")
-        .when(F.isnull("new"), "not_sent")
+        F.when(~stored, "inserted")
+        .when(~sent, "not_sent")
         .when(F.col("changed_columns") != "", "updated")
         .otherwise("unchanged")
     )
-    return compared.select(F.coalesce(f"old.{key}", f"new.{key}").alias(key), action.alias("action"), "changed_columns")
+    compared = _side_by_side(master, batch, key, prefer).withColumn("changed_columns", changed)
+    return compared.select(F.coalesce(f"old_{key}", f"new_{key}").alias(key), action.alias("action"), "changed_columns")

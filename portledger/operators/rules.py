@@ -8,17 +8,26 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from portledger.operators.cleaning import delete_where
+
 
-@dataclass(frozen=True)
 class Repair:
-    """Changes values and keeps every row."""
+    """Changes values of ``columns`` and keeps every row, by calling ``operator(rows, columns, *arguments)``."""
+
+    def __init__(self, operator: Callable[..., DataFrame], columns: Sequence[str], *arguments: object):
+        self.operator = operator
+        self.columns = columns
+        self.arguments = arguments
 
-    apply: Callable[[DataFrame], DataFrame]
+    def apply(self, rows: DataFrame) -> DataFrame:
+        return self.operator(rows, self.columns, *self.arguments)
 
 
 @dataclass(frozen=True)
@@ -63,6 +72,11 @@ def repair(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return rows
 
 
+def repaired_columns(rules: Sequence[Rule]) -> list[str]:
+    """The columns that the rules may change."""
+    return sorted({name for rule in rules if isinstance(rule, Repair) for name in rule.columns})
+
+
 def screen(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Every row, repaired, with the ``reason`` of the first check that rejects it, or null."""
     return _mark(rows, rules).drop(*_audit_flags(rules).values())
@@ -70,7 +84,12 @@ def screen(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def keep_passing(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The repaired rows that no check rejects."""
-    return screen(rows, rules).where(F.isnull("reason")).drop("reason")
+    for kind, run in groupby((rule for rule in rules if isinstance(rule, Repair) or rule.reason), type):
+        if kind is Repair:
+            rows = repair(rows, list(run))
+        else:
+            rows = delete_where(rows, reduce(or_, (check.broken for check in run)))
+    return rows
 
 
 def count_violations(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:

@@ -18,6 +18,11 @@ MAX_SIGNATURES_PER_NAME = 256
 _KNOWN_IS_LONGER, _KNOWN_IS_SHORTER = -1, -2
 
 
+def _spread(names: DataFrame) -> DataFrame:
+    """One column of names over all tasks. They are few bytes, but each is about to become dozens of rows."""
+    return names.toDF("name").repartition(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")), "name")
+
+
 def _edit_keys(names: DataFrame, tag_shortened: int, tag_whole: int) -> DataFrame:
     """Keys (``tag``, ``rest``) such that two names one edit apart, listed with opposite tags, share exactly one."""
     name, place = F.col("name"), F.col("place")
@@ -39,9 +44,9 @@ def one_edit_matches(unknown: DataFrame, known: DataFrame) -> DataFrame:
     Both tables are one column of distinct names, and they share none. Known names are counted per key before the
     join, so a name with very many matches still meets one row per key.
     """
-    offers = _edit_keys(known.toDF("name"), _KNOWN_IS_LONGER, _KNOWN_IS_SHORTER)
+    offers = _edit_keys(_spread(known), _KNOWN_IS_LONGER, _KNOWN_IS_SHORTER)
     offers = offers.groupBy("tag", "rest").agg(F.count("*").alias("matches"), F.min("name").alias("lowest"))
-    found = _edit_keys(unknown.toDF("name"), _KNOWN_IS_SHORTER, _KNOWN_IS_LONGER).join(offers, ["tag", "rest"])
+    found = _edit_keys(_spread(unknown), _KNOWN_IS_SHORTER, _KNOWN_IS_LONGER).join(offers, ["tag", "rest"])
     return found.groupBy("name").agg(F.sum("matches").alias("matches"), F.min("lowest").alias("lowest"))
 
 
@@ -116,7 +121,7 @@ def similar_names(
 
     Similarity is the share of their runs of ``width`` characters that both names have (the Jaccard index).
     """
-    sets = save(_rarest_first(names.toDF("name"), width)).rows
+    sets = save(_rarest_first(_spread(names), width)).rows
     pairs = _candidates(sets, threshold, small_bucket)
     pairs = pairs.join(sets.toDF("name_a", "pieces_a"), "name_a").join(sets.toDF("name_b", "pieces_b"), "name_b")
     both: Column = F.size(F.array_intersect("pieces_a", "pieces_b"))

@@ -6,25 +6,87 @@ from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portledger.functions.dates import midnight
+from portledger.functions.dates import date_array, midnight
+from portledger.operators.cleaning import stack
+from portledger.operators.dedup import comma_list, one_per_key
+from portledger.operators.joins import join_dimension, join_required
+from portledger.operators.keys import aggregate_by
 from portledger.plans.cycle import JOBS, step_name
-from portledger.plans.faults import SOURCE_SYSTEM
-from portledger.plans.feeds import FEEDS, Feed
-from portledger.plans.loads import ALL_OUTPUTS, Loads, store_errors, store_loads
-from portledger.plans.report import report_rows, snapshot_report
+from portledger.plans.faults import SOURCE_SYSTEM, with_faults
+from portledger.plans.feeds import CIRCUITS, CORES, CUSTOMERS, DEVICES, Feed
+from portledger.plans.loads import (
+    Loads,
+    append_error_log,
+    in_force,
+    store_archives,
+    store_errors,
+    store_loads,
+    store_masters,
+)
+from portledger.plans.report import (
+    CABLING_COLUMNS,
+    CUSTOMER_COLUMNS,
+    ON_DEVICE,
+    ON_PORT,
+    ON_SERVICE,
+    device_sites,
+    profile_order,
+    snapshot_report,
+)
 from portledger.sources.parquet import delivery_dates
 from portledger.sources.warehouse import Step, Warehouse
-from portledger.tables import REPORT, REPORT_HISTORY
+from portledger.tables import CORE_PORT, REPORT, REPORT_HISTORY
+
+_PERIOD = ("run_date", "replaced_on")
+
+
+def _in_force(versions: Column | str, day: Column) -> Column:
+    """Those of an array of versions that are in force on ``day``."""
+    return F.filter(versions, lambda version: in_force(version["run_date"], version["replaced_on"], day))
+
+
+def _profile_timelines(loads: Loads) -> DataFrame:
+    """Per service, the profile versions that the report shows on some run date, the preferred ones first."""
+    contenders = one_per_key(loads.versions(CUSTOMERS), ["service_id", *_PERIOD], profile_order())
+    ranking = F.sort_array(F.collect_list(F.struct(*profile_order(), *CUSTOMER_COLUMNS, *_PERIOD)))
+    shown = F.transform(date_array(loads.run_dates), lambda day: F.get(_in_force("profiles", day), 0))
+    services = aggregate_by(contenders, ["service_id"], ranking.alias("profiles"))
+    return services.withColumn("profiles", F.sort_array(F.array_distinct(F.array_compact(shown))))
 
 
 def daily_reports(loads: Loads, geography: DataFrame, source: str = SOURCE_SYSTEM) -> DataFrame:
-    """The report of every run date, stamped with that date's midnight."""
-    masters = [loads.on_each_date(loads.versions(feed)) for feed in FEEDS]
-    rows = report_rows(*masters, geography, by=["run_date"], source=source)
-    return rows.withColumn("updated", midnight("run_date")).drop("run_date", "red_id")
+    """The report of every run date, stamped with that date's midnight.
+
+    Each version of a circuit is joined once to the timelines of its service, device and port, and becomes one row
+    per date only after that. The joins therefore cost about as much for a month as for a day.
+    """
+    sites = device_sites(loads.versions(DEVICES), geography, also=_PERIOD)
+    site_columns = [name for name in sites.columns if name not in ("epe_name", *_PERIOD)]
+    devices = aggregate_by(sites, ["epe_name"], F.collect_list(F.struct(*site_columns, *_PERIOD)).alias("sites"))
+    listed = [F.collect_set(F.when(F.isnotnull(name), F.struct(name, *_PERIOD))).alias(name) for name in CABLING_COLUMNS]
+    ports = aggregate_by(loads.versions(CORES), CORE_PORT, *listed)
+
+    rows = join_dimension(loads.versions(CIRCUITS), _profile_timelines(loads), ON_SERVICE)
+    rows = join_dimension(join_required(rows, devices, ON_DEVICE), ports, ON_PORT)
+
+    day = F.col("run_date")
+    rows = loads.on_each_date(rows).withColumns(
+        {
+            "site": F.explode(_in_force("sites", day)),
+            "profile": F.get(_in_force("profiles", day), 0),
+            **{name: F.array_distinct(_in_force(name, day)[name]) for name in CABLING_COLUMNS},
+        }
+    )
+    shown = {
+        **{name: F.col(f"site.{name}") for name in site_columns},
+        **{name: F.col(f"profile.{name}") for name in CUSTOMER_COLUMNS},
+        **{name: comma_list(F.col(name)) for name in CABLING_COLUMNS},
+        "updated": midnight(day),
+    }
+    return with_faults(rows.withColumns(shown), source).selectExpr(*REPORT.columns)
 
 
 def _store_reports(step: Step, loads: Loads, geography: DataFrame, source: str) -> None:
@@ -49,9 +111,15 @@ def run_backfill(
         return []
     due = {job: [day for day in run_dates if step_name(day, job) not in finished] for job in JOBS}
     pending = {feed: rows.where(F.col("delivery_date").isin(due[feed.name])) for feed, rows in raw.items()}
+
+    def store_due_errors(step: Step, loads: Loads) -> None:
+        entries = [loads.errors(feed).where(F.col("run_date").isin(due[feed.name])) for feed in raw]
+        append_error_log(step, stack(entries))
+
+    store_reports = partial(_store_reports, geography=geography, source=source)
     with warehouse.step(*[step_name(day, job) for job, days in due.items() for day in days]) as step:
-        outputs = [partial(_store_reports, geography=geography, source=source), *ALL_OUTPUTS]
-        store_loads(step, Loads.by_delivery(step.read, pending, run_dates), outputs)
+        loads = Loads.by_delivery(step.read, pending, run_dates)
+        store_loads(step, loads, [store_reports, store_masters, store_due_errors, store_archives])
     return run_dates
 
 

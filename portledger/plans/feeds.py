@@ -15,10 +15,16 @@ from portledger.functions.text import (
     is_integer_text,
     longer_than,
     matches_pattern,
-    strip_text,
     text_in,
 )
-from portledger.operators.cleaning import blank_to_null, canonicalize, null_invalid, sentinel_to_null, update_where
+from portledger.operators.cleaning import (
+    blank_to_null,
+    canonicalize,
+    null_invalid,
+    null_where,
+    remove_text,
+    sentinel_to_null,
+)
 from portledger.operators.rules import Check, Repair, Rule
 from portledger.tables import Table
 
@@ -83,8 +89,8 @@ def customer_is_gone() -> Column:
 # The remarks in the rules below are the wording that readers of the error log search for.
 def circuit_rules() -> list[Rule]:
     return [
-        Repair(lambda rows: canonicalize(rows, "upe_vendor", FORMER_NOKIA_NAMES, "NOKIA")),
-        Repair(lambda rows: blank_to_null(rows, EXPECTED_CIRCUIT_COLUMNS)),
+        Repair(canonicalize, ["upe_vendor"], FORMER_NOKIA_NAMES, "NOKIA"),
+        Repair(blank_to_null, EXPECTED_CIRCUIT_COLUMNS),
         Check(F.col("red_group_id") == "", "Empty red_group_id", reason="empty_service"),
         Check(~is_integer_text("epe_port"), "epe_port is not an integer"),
         Check(~text_in("role", CIRCUIT_ROLES), "Role is not in format PRIMARY/SECONDARY/ACTIVE/PASSIVE", reason="role"),
@@ -92,15 +98,15 @@ def circuit_rules() -> list[Rule]:
         *[Check(F.isnull(name), f"Missing {name} information") for name in EXPECTED_CIRCUIT_COLUMNS],
         Check(longer_than("primary_no", LINE_NUMBER_BYTES), "primary_no length > 20 digit"),
         Check(~text_in("upe_port_status", LIVE_PORT_STATUSES), reason="port_status"),
-        Repair(lambda rows: null_invalid(rows, ["epe_port"], INTEGER_PATTERN)),
+        Repair(null_invalid, ["epe_port"], INTEGER_PATTERN),
     ]
 
 
 def device_rules() -> list[Rule]:
     return [
-        Repair(lambda rows: canonicalize(rows, "vendor", FORMER_NOKIA_NAMES, "NOKIA")),
-        Repair(lambda rows: rows.withColumn("ip", strip_text("ip", "\r"))),
-        Repair(lambda rows: blank_to_null(rows, ["epe_name", "ip"])),
+        Repair(canonicalize, ["vendor"], FORMER_NOKIA_NAMES, "NOKIA"),
+        Repair(remove_text, ["ip"], "\r"),
+        Repair(blank_to_null, ["epe_name", "ip"]),
         Check(F.col("epe_name").ilike(SUB_SHELF_NAMES), reason="sub_shelf"),
         Check(device_is_gone(), reason="status"),
         Check(~text_in("vendor", DEVICE_VENDORS), reason="vendor"),
@@ -119,9 +125,9 @@ def core_rules() -> list[Rule]:
         *[Check(~is_integer_text(name), f"{name} is not an integer") for name in position],
         *[Check(F.col(name).isin(*PORT_PLACEHOLDERS), f"{name} is empty or ?") for name in position],
         Check(F.col("ne_port").isin(*PORT_PLACEHOLDERS), reason="placeholder_port"),
-        Repair(lambda rows: null_invalid(rows, ["ne_shelf", "ne_slot"], INTEGER_PATTERN)),
+        Repair(null_invalid, ["ne_shelf", "ne_slot"], INTEGER_PATTERN),
         # A bad port stays and costs the row its shelf instead. The keys in the master are built that way.
-        Repair(lambda rows: update_where(rows, ~is_integer_text("ne_port"), {"ne_shelf": None})),
+        Repair(null_where, ["ne_shelf"], ~is_integer_text("ne_port")),
     ]
 
 
@@ -132,8 +138,8 @@ def customer_rules() -> list[Rule]:
         Check(F.isnull("billing_account_no"), "Empty billing_account_no"),
         Check(F.isnull("customer_account"), "Empty customer_account"),
         Check(~text_in("status", CUSTOMER_STATUSES), "Status is not Active or Inactive"),
-        Repair(lambda rows: blank_to_null(rows, ["service_id", "commercial_slg", "customer_account"])),
-        Repair(lambda rows: sentinel_to_null(rows, "billing_account_no", ["", *NO_BILLING_ACCOUNT])),
+        Repair(blank_to_null, ["service_id", "commercial_slg", "customer_account"]),
+        Repair(sentinel_to_null, ["billing_account_no"], ["", *NO_BILLING_ACCOUNT]),
         Check(F.isnull("service_id"), "Empty service_id", reason="empty_service"),
         Check(F.isnull("commercial_slg"), "Empty commercial_slg"),
         Check(customer_is_gone() | long_service, "INACTIVE status and length(service_id) > 12"),

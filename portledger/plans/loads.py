@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial
+from threading import Lock
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portledger.functions.dates import date_array, retention_cutoff
@@ -23,6 +24,7 @@ from portledger.operators.orphans import count_orphan_keys
 from portledger.operators.rules import audit_report, count_violations, keep_passing
 from portledger.plans.feeds import CIRCUITS, CORES, DEVICES, Feed, accepted_device_audits
 from portledger.session import run_together
+from portledger.sources.scratch import save
 from portledger.sources.warehouse import Step
 from portledger.tables import ERROR_LOG, Table
 
@@ -33,6 +35,11 @@ def _before_any_run(rows: DataFrame) -> DataFrame:
     return rows.withColumn("run_date", F.lit(date.min.isoformat()).cast("date"))
 
 
+def in_force(since: Column, replaced_on: Column, day: Column) -> Column:
+    """Whether a version of a master row is the current one after the run of ``day``."""
+    return (since <= day) & (replaced_on.isNull() | (day < replaced_on))
+
+
 def known_devices(master: DataFrame, *accepted: DataFrame) -> DataFrame:
     """Each device name, lower-cased, with the first run date on which it is in the master: ``known_since``."""
     sightings = stack(rows.select("epe_name", "run_date") for rows in (_before_any_run(master), *accepted)).dropna()
@@ -40,7 +47,7 @@ def known_devices(master: DataFrame, *accepted: DataFrame) -> DataFrame:
 
 
 class Loads:
-    """What loading some feeds onto the masters gives, as lazy DataFrames. A feed that is not given has no rows.
+    """What loading some feeds onto the masters gives, as DataFrames. A feed that is not given has no rows.
 
     Within a run date, circuits load before devices and devices before cores.
     """
@@ -50,6 +57,7 @@ class Loads:
         self.raw = dict(raw)
         self.run_dates = sorted(run_dates)
         self._accepted: dict[Feed, DataFrame] = {}
+        self._locks = {feed: Lock() for feed in raw}
 
     @classmethod
     def on_date(cls, masters: Masters, raw: Mapping[Feed, DataFrame], run_date: date) -> Loads:
@@ -65,33 +73,32 @@ class Loads:
 
     def accepted(self, feed: Feed) -> DataFrame:
         """The repaired rows that may enter the master, with its key. A key may still repeat."""
-        if feed not in self._accepted:
-            rows = keep_passing(self.raw[feed], feed.rules())
-            if feed is DEVICES:
-                rows = drop_ambiguous(rows, ["run_date", "epe_name"])
-            if feed is CORES:
-                rows = join_required(rows, self.known_devices(), {"ne_id": "epe_name"})
-                rows = rows.where(F.col("known_since") <= F.col("run_date")).drop("known_since")
-            self._accepted[feed] = feed.with_key(rows)
-        return self._accepted[feed]
-
-    def known_devices(self) -> DataFrame:
-        loaded = [self.accepted(DEVICES)] if DEVICES in self.raw else []
-        return known_devices(self.masters(DEVICES.master), *loaded)
-
-    def winners(self, feed: Feed) -> DataFrame:
-        """The rows that end up in the master: per key, the first to arrive on the last date that sends it."""
-        accepted, key = self.accepted(feed), feed.key
-        winners = one_per_key(accepted.where(F.isnotnull(key)), [key], [F.desc("run_date"), "arrival_seq"])
-        if feed.keeps_key_spelling and len(self.run_dates) > 1:
-            first = one_per_key(accepted, [key], ["run_date", "arrival_seq"]).select(key, F.col(key).alias("spelling"))
-            winners = join_required(winners, first, [key]).withColumn(key, F.col("spelling")).drop("spelling")
-        return winners if feed.key_template else winners.unionByName(accepted.where(F.isnull(key)))
-
-    def master(self, feed: Feed) -> DataFrame:
-        """The master after the last run date. Nothing is ever deleted from it."""
-        stored = self.masters(feed.master)
-        return upsert(stored, self.winners(feed), feed.key, feed.keeps_key_spelling) if feed in self.raw else stored
+        with self._locks[feed]:
+            if feed not in self._accepted:
+                self._accepted[feed] = self._accept(feed)
+            return self._accepted[feed]
+
+    def _accept(self, feed: Feed) -> DataFrame:
+        rows = keep_passing(self.raw[feed], feed.rules())
+        if feed is DEVICES:
+            # The merge, three audits and the core load all read these rows, and finding them takes a shuffle.
+            return save(drop_ambiguous(rows, ["run_date", "epe_name"])).rows
+        if feed is CORES:
+            loaded = [self.accepted(DEVICES)] if DEVICES in self.raw else []
+            rows = join_required(rows, known_devices(self.masters(DEVICES.master), *loaded), {"ne_id": "epe_name"})
+            rows = rows.where("known_since <= run_date").drop("known_since")
+        return feed.with_key(rows)
+
+    def master(self, feed: Feed, watch: Sequence[str] = ()) -> DataFrame:
+        """The master after the last run date: per key, the first row to arrive on the last date that sends it.
+
+        Nothing is ever deleted from a master. For ``watch``, see ``upsert``.
+        """
+        spelling = None
+        if feed.keeps_key_spelling:
+            spelling = ["run_date", "arrival_seq"] if len(self.run_dates) > 1 else []
+        prefer = [F.desc("run_date"), "arrival_seq"]
+        return upsert(self.masters(feed.master), self.accepted(feed), feed.key, prefer, spelling, watch)
 
     def versions(self, feed: Feed) -> DataFrame:
         """Every keyed row that the master holds at some time: from ``run_date`` until ``replaced_on``, if ever."""
@@ -101,15 +108,15 @@ class Loads:
             return rows.withColumn("replaced_on", F.lit(None).cast("date"))
         daily = one_per_key(self.accepted(feed).where(F.isnotnull(key)), [key, "run_date"], ["arrival_seq"])
         # A key now has at most one row per run date, so the calendar bounds this window.
-        in_order = Window.partitionBy(F.lower(key)).orderBy("run_date")
+        in_order = Window.partitionBy(F.xxhash64(F.lower(key)), F.lower(key)).orderBy("run_date")
         rows = stack([rows, daily.select(*rows.columns, "arrival_seq")])
         return rows.withColumn("replaced_on", F.lead("run_date").over(in_order))
 
     def on_each_date(self, versions: DataFrame) -> DataFrame:
         """Repeat each version for every ``run_date`` on which it is in force."""
         day = F.col("_day")
-        in_force = (F.col("run_date") <= day) & (F.isnull("replaced_on") | (day < F.col("replaced_on")))
-        repeated = versions.withColumn("_day", F.explode(date_array(self.run_dates))).where(in_force)
+        repeated = versions.withColumn("_day", F.explode(date_array(self.run_dates)))
+        repeated = repeated.where(in_force(F.col("run_date"), F.col("replaced_on"), day))
         return repeated.withColumn("run_date", day).drop("_day", "replaced_on")
 
     def errors(self, feed: Feed) -> DataFrame:

@@ -43,29 +43,30 @@ def shown_profiles(customers: DataFrame) -> DataFrame:
     return one_per_key(customers, ["service_id"], profile_order())
 
 
+def device_sites(devices: DataFrame, geography: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Devices as the report shows them, with the columns ``also``, once for each geography row of their exchange."""
+    shown = project(devices, ON_DEVICE | DEVICE_COLUMNS | {name: name for name in also})
+    return join_dimension(shown, geography, {"exc_abb": "exc"})
+
+
 def report_rows(
     circuits: DataFrame,
     devices: DataFrame,
     cores: DataFrame,
     customers: DataFrame,
     geography: DataFrame,
-    by: Sequence[str] = (),
     source: str = SOURCE_SYSTEM,
 ) -> DataFrame:
-    """The report with each circuit's key and without a time. An exchange that the geography repeats repeats rows.
+    """The report with each circuit's key and without a time. ``source`` is the system that fault remarks blame.
 
-    Masters that share the columns ``by``, such as a date, give one report per value. ``source`` is the system that
-    fault remarks blame. Cores and profiles shrink to one row per port and service before they are joined, and
-    the cable lists, which can be long, are joined last so that no copy of them is shuffled.
+    Cores and profiles shrink to one row per port and service before they are joined. The cable lists, which can be
+    long, are joined last, so that no circuit's copy of them is shuffled.
     """
-    same = {name: name for name in by}
-    profiles = customers.select(*by, "service_id", "customer_ref_id", *CUSTOMER_COLUMNS)
-    sites = join_dimension(project(devices, same | ON_DEVICE | DEVICE_COLUMNS), geography, {"exc_abb": "exc"})
-
-    rows = join_one_per_key(circuits, profiles, same | ON_SERVICE, profile_order())
-    rows = join_required(rows, sites, same | ON_DEVICE)
-    rows = join_aggregated(rows, cores, same | ON_PORT, CABLING_COLUMNS)
-    return with_faults(rows, source).selectExpr(*by, *LIVE_REPORT.columns)
+    profiles = customers.selectExpr("service_id", "customer_ref_id", *CUSTOMER_COLUMNS)
+    rows = join_one_per_key(circuits, profiles, ON_SERVICE, profile_order())
+    rows = join_required(rows, device_sites(devices, geography), ON_DEVICE)
+    rows = join_aggregated(rows, cores, ON_PORT, CABLING_COLUMNS)
+    return with_faults(rows, source).selectExpr(*LIVE_REPORT.columns)
 
 
 def build_report(

@@ -54,8 +54,8 @@ def repair_trail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the circuit load: the keys that it would insert, update, leave unchanged or not mention."""
-    winners = one_run(spark, data_dir, CIRCUITS).winners(CIRCUITS)
-    changes = change_set(read_table(spark, data_dir, CIRCUIT_MASTER), winners, CIRCUITS.key)
+    accepted = one_run(spark, data_dir, CIRCUITS).accepted(CIRCUITS)
+    changes = change_set(read_table(spark, data_dir, CIRCUIT_MASTER), accepted, CIRCUITS.key, ["arrival_seq"])
     return new_warehouse(spark, data_dir).full_refresh(CIRCUIT_CHANGES, changes)
 
 

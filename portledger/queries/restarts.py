@@ -17,11 +17,9 @@ from portledger.plans.cycle import run_cycle
 from portledger.plans.feeds import CORES
 from portledger.plans.loads import store_archives, store_errors
 from portledger.queries.common import RUN_DATE, new_warehouse, read_feeds
-from portledger.sources.parquet import delivery_dates
-from portledger.sources.scratch import scratch_folder
 from portledger.sources.warehouse import Step, Warehouse
 from portledger.streaming.loads import load_job
-from portledger.streaming.replay import deliver
+from portledger.streaming.replay import StagedDeliveries
 from portledger.tables import ARCHIVES, CIRCUIT_ARCHIVE, ERROR_LOG, MASTERS, REPORT, REPORT_HISTORY, Table
 
 
@@ -60,21 +58,18 @@ def daily_cycle_restart(spark: SparkSession, data_dir: str, run_date: date = RUN
 
 
 def drain_feed_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log entries per audit, and archived rows, after a core stream that is stopped in its first delivery and resumed."""
-    warehouse, inbox = new_warehouse(spark, data_dir), scratch_folder(spark, "inbox")
+    """Log entries per audit, and archived rows, after a core stream is stopped in its first delivery and resumed."""
+    warehouse = new_warehouse(spark, data_dir)
     job = load_job(CORES, outputs=[store_errors, store_archives])
-    raw = read_feeds(spark, data_dir, [CORES])
-    dates = delivery_dates(*raw.values())
-
-    deliver(raw, dates[:1], inbox.path)
-    try:
-        job.drain(_StopsAfterCommit(spark, warehouse.root), inbox.path)
-    except StreamingQueryException as failure:
-        if DrillStop.__name__ not in str(failure):
-            raise
-    deliver(raw, dates[1:], inbox.path)
-    job.drain(Warehouse(spark, warehouse.root), inbox.path)
-    inbox.discard()
+    with StagedDeliveries(spark, read_feeds(spark, data_dir, [CORES])) as staged:
+        staged.deliver(staged.dates[:1])
+        try:
+            job.drain(_StopsAfterCommit(spark, warehouse.root), staged.inbox)
+        except StreamingQueryException as failure:
+            if DrillStop.__name__ not in str(failure):
+                raise
+        staged.deliver(staged.dates[1:])
+        job.drain(Warehouse(spark, warehouse.root), staged.inbox)
 
     stored_rows = F.count("*").alias("stored_rows")
     logged = warehouse.read(ERROR_LOG).groupBy(F.col("remarks").alias("item"))

@@ -50,8 +50,8 @@ def apply_retention(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
 
 def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer master with the feed's winning rows merged in. Nothing is stored."""
-    winners = one_run(spark, data_dir, CUSTOMERS).winners(CUSTOMERS)
-    return merge.upsert(read_table(spark, data_dir, CUSTOMER_MASTER), winners, CUSTOMERS.key)
+    accepted = one_run(spark, data_dir, CUSTOMERS).accepted(CUSTOMERS)
+    return merge.upsert(read_table(spark, data_dir, CUSTOMER_MASTER), accepted, CUSTOMERS.key, ["arrival_seq"])
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,13 +83,13 @@ def blank_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentinel_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer feed's billing accounts, with null in place of the number that means "none"."""
     accounts = read_table(spark, data_dir, CUSTOMER_FEED).select("arrival_seq", "billing_account_no")
-    return cleaning.sentinel_to_null(accounts, "billing_account_no", feeds.NO_BILLING_ACCOUNT)
+    return cleaning.sentinel_to_null(accounts, ["billing_account_no"], feeds.NO_BILLING_ACCOUNT)
 
 
 def canonicalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The circuit feed's vendors under their present names."""
     vendors = read_table(spark, data_dir, CIRCUIT_FEED).select("arrival_seq", "upe_vendor")
-    return cleaning.canonicalize(vendors, "upe_vendor", feeds.FORMER_NOKIA_NAMES, "NOKIA")
+    return cleaning.canonicalize(vendors, ["upe_vendor"], feeds.FORMER_NOKIA_NAMES, "NOKIA")
 
 
 def null_invalid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,31 +8,31 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A path on a Hadoop-compatible file system."""
+    """A path on a Hadoop-compatible file system. It need not exist."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._as_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._as_path(path)
-        self._system = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.path = path
+        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._as_path(path)
+        self._system = self._location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     @property
     def uri(self) -> str:
         """The absolute form of the path, with its scheme."""
-        return self._system.makeQualified(self._path).toString()
+        return self._system.makeQualified(self._location).toString()
 
     def create(self) -> None:
-        self._system.mkdirs(self._path)
+        self._system.mkdirs(self._location)
 
     def names(self) -> list[str]:
         """The entries that Spark would not regard as hidden, sorted. A missing folder has none."""
-        if not self._system.exists(self._path):
+        if not self._system.exists(self._location):
             return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        names = (entry.getPath().getName() for entry in self._system.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
-        stream = self._system.open(self._as_path(self._path, name))
+        stream = self._system.open(self._inside(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -40,27 +40,34 @@ class Folder:
 
     def publish_text(self, name: str, content: str) -> None:
         """Make a small file appear whole or not at all. Raises ``FileExistsError`` rather than replace one."""
-        draft, target = self._as_path(self._path, f"_{uuid4().hex}"), self._as_path(self._path, name)
-        stream = self._system.create(draft, False)
+        draft = f"_{uuid4().hex}"
+        stream = self._system.create(self._inside(draft), False)
         try:
             stream.write(content.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(target.toString())
+        self.move(draft, name)
 
+    def move(self, source: str, target: str) -> None:
+        """Give an entry another name inside this folder. Raises ``FileExistsError`` rather than replace one."""
+        destination = self._inside(target)
+        self._system.mkdirs(destination.getParent())
+        if self._system.exists(destination) or not self._system.rename(self._inside(source), destination):
+            raise FileExistsError(f"Cannot move {source} to {target} in {self.path}")
 
-class NewFolder:
+    def _inside(self, name: str):
+        if ".." in name.split("/"):
+            raise ValueError(f"{name!r} is not inside {self.path}")
+        return self._as_path(f"{self.path}/{name}")
+
+
+class NewFolder(Folder):
     """A uniquely named folder for this run's output. Only such a folder, or a part of it, can be discarded."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self._spark = spark
         self.name = f"{prefix}-{uuid4().hex}"
-        self.path = f"{parent.rstrip('/')}/{self.name}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
 
     def discard(self, part: str = "") -> None:
         """Remove what this run wrote here, or only the subfolder ``part`` of it."""
-        if "/" in part or part.startswith("."):
-            raise ValueError(f"{part!r} is not a subfolder of {self.path}")
-        path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{part}")
-        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self._system.delete(self._inside(part), True)

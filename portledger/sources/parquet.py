@@ -54,6 +54,11 @@ def write_deliveries(rows: DataFrame, path: str) -> None:
     rows.withColumn("delivery", F.col("delivery_date")).write.partitionBy("delivery").mode("append").parquet(path)
 
 
+def stored_deliveries(spark: SparkSession, path: str) -> dict[date, str]:
+    """The folders that ``write_deliveries`` has made below ``path``, by date."""
+    return {date.fromisoformat(name.removeprefix("delivery=")): name for name in Folder(spark, path).names()}
+
+
 def delivery_dates(*feeds: DataFrame) -> list[date]:
     """The dates on which any of the feeds has rows, ascending. The calendar bounds this list, not the row count."""
     days = stack(feed.select("delivery_date") for feed in feeds).distinct()

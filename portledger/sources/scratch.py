@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 from portledger.sources.files import NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCOPE: ContextVar[list[NewFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,7 +31,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> NewFolder:
     """A new, unused place in the shared folder."""
-    return NewFolder(spark, shared_folder(spark), f"portledger-{purpose}")
+    folder = NewFolder(spark, shared_folder(spark), f"portledger-{purpose}")
+    if (scope := _SCOPE.get()) is not None:
+        scope.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside this block when it ends. Store any result that needs them before that."""
+    folders: list[NewFolder] = []
+    token = _SCOPE.set(folders)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in folders:
+            folder.discard()
 
 
 @dataclass(frozen=True)

@@ -21,6 +21,7 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "dateFormat": "yyyy-MM-dd",
@@ -32,9 +33,9 @@ def malformed_table(table: Table) -> Table:
     return Table(f"{table.name}_malformed", {**table.types, MALFORMED_TEXT: "string"})
 
 
-def write_text_feed(rows: DataFrame, path: str, line_end: str = "\n") -> None:
+def write_text_feed(rows: DataFrame, path: str) -> None:
     """Write rows to a new folder in the form that ``read_text_feed`` reads back exactly."""
-    rows.write.options(**_DIALECT, lineSep=line_end).csv(path)
+    rows.write.options(**_DIALECT, lineSep="\n").csv(path)
 
 
 def read_text_feed(spark: SparkSession, path: str, table: Table, line_end: str = "\n") -> DataFrame:

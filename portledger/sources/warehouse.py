@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from portledger.sources.files import Folder, NewFolder
 from portledger.sources.parquet import empty_table
+from portledger.sources.scratch import scratch_scope
 from portledger.tables import Table
 
 _DAY_FOLDER = re.compile(r"/day=(\d{4}-\d\d-\d\d)$")
@@ -91,7 +92,8 @@ class Warehouse:
     def step(self, *names: str) -> Iterator[Step]:
         """Collect changes and commit them, marking ``names`` as finished. After an exception nothing is committed."""
         step = Step(self, names)
-        yield step
+        with scratch_scope():
+            yield step
         self.commit(step)
 
     def write(self, table: Table, rows: DataFrame, day: Column | None = None) -> list[str]:
@@ -103,9 +105,8 @@ class Warehouse:
         if day is None:
             rows.write.parquet(target.path)
             return [folder]
-        # Rebalancing spreads a busy day over many tasks, and keeps quiet days from becoming a file per task.
-        rows.withColumn("day", day).hint("rebalance", "day").write.partitionBy("day").parquet(target.path)
-        return [f"{folder}/{name}" for name in Folder(self.spark, target.path).names()]
+        rows.withColumn("day", day).write.partitionBy("day").parquet(target.path)
+        return self._subfolders(folder, "day=")
 
     def commit(self, step: Step) -> None:
         """Add the step's journal entry on top of whatever other steps have finished in the meantime."""
@@ -124,18 +125,17 @@ class Warehouse:
 
         A run never removes what another run wrote. Hand this list to the storage's clean-up while no job runs.
         """
-        tables = self.latest().tables
-        live = {folder for folders in tables.values() for folder in folders}
+        live = {folder for folders in self.latest().tables.values() for folder in folders}
         partly_live = {folder.rpartition("/")[0] for folder in live}
-        retired, pending = [], sorted(tables)
-        while pending:
-            parent = pending.pop()
-            for folder in (f"{parent}/{name}" for name in Folder(self.spark, f"{self.root}/{parent}").names()):
-                if folder in partly_live:
-                    pending.append(folder)
-                elif folder not in live:
-                    retired.append(f"{self.root}/{folder}")
-        return sorted(retired)
+        retired = []
+        for table in Folder(self.spark, self.root).names():
+            for folder in self._subfolders(table, "rows-"):
+                retired += self._subfolders(folder, "day=") if folder in partly_live else [folder]
+        return [f"{self.root}/{folder}" for folder in retired if folder not in live]
+
+    def _subfolders(self, parent: str, prefix: str) -> list[str]:
+        names = Folder(self.spark, f"{self.root}/{parent}").names()
+        return [f"{parent}/{name}" for name in names if name.startswith(prefix)]
 
 
 class Step:
@@ -179,7 +179,9 @@ class Step:
         if adopted:
             rows = rows.selectExpr(*table.columns).unionByName(self.warehouse.read_folders(table, adopted))
         kept = [folder for folder in self._folders(table) if not _is_adopted(folder)]
-        self._after[table.name] = kept + self.warehouse.write(table, rows, day)
+        # Rebalancing spreads a busy day over many tasks, and keeps a quiet day from becoming one file per task.
+        by_day = rows.withColumn("day", day).hint("rebalance", "day")
+        self._after[table.name] = kept + self.warehouse.write(table, by_day, day)
 
     def drop_days(self, table: Table, unwanted: Callable[[date], bool]) -> None:
         """Take whole days out of a table without reading a row. Rows without a day always stay."""

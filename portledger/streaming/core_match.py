@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from portledger.operators.cleaning import blank_to_null, stack
 from portledger.operators.joins import join_dimension
-from portledger.operators.keys import complete_key
+from portledger.operators.keys import aggregate_by, complete_key
 from portledger.plans.feeds import CIRCUITS, CORES
 from portledger.session import run_together
 from portledger.sources.scratch import save
@@ -38,42 +38,32 @@ def _passed_by(dates: list[date]) -> Column:
     return F.date_add("delivery_date", WINDOW_DAYS) < dates[-1] if dates else F.lit(False)
 
 
-def _within_reach(counts: DataFrame) -> DataFrame:
-    """For each port and day, the cores in the window around it: ``all`` of them, and the ``new`` ones of this batch."""
-
-    def summary(chosen: Column) -> Column:
-        cores, since = F.sum(F.when(chosen, F.col("cores"))), F.min(F.when(chosen, F.col("delivery_date")))
-        return F.struct(cores.alias("cores"), since.alias("since"))
-
-    spread = counts.withColumn("offset", F.explode(F.sequence(F.lit(-WINDOW_DAYS), F.lit(WINDOW_DAYS))))
-    return spread.groupBy("port", F.date_add("delivery_date", "offset").alias("day")).agg(
-        summary(F.lit(True)).alias("all"), summary(F.col("is_new")).alias("new")
-    )
-
-
 def _match(step: Step, deliveries: Deliveries) -> None:
     cores = _on_ports(deliveries.rows[CORES], CORE_PORT).dropna().groupBy("port", "delivery_date", "is_new")
-    counts = save(stack([step.read(RECENT_CORES), cores.agg(F.count_distinct("arrival_seq").alias("cores"))]))
+    counts = save(stack([step.read(RECENT_CORES), cores.agg(F.count_distinct("arrival_seq").alias("cores"))])).rows
+    days = aggregate_by(counts, ["port"], F.collect_list(F.struct("delivery_date", "cores", "is_new")).alias("days"))
+
+    def still_to_count(day: Column) -> Column:
+        """A circuit from an earlier batch has already counted the cores of earlier batches."""
+        in_window = F.abs(F.date_diff(day["delivery_date"], "delivery_date")) <= WINDOW_DAYS
+        return in_window & (day["is_new"] | F.col("is_new"))
 
     circuits = stack([step.read(OPEN_MATCHES), _on_ports(deliveries.rows[CIRCUITS], CIRCUIT_PORT)])
-    circuits = join_dimension(circuits, _within_reach(counts.rows), {"port": "port", "delivery_date": "day"})
-    # A circuit from an earlier batch has already counted the earlier cores.
-    uncounted = F.when(F.col("is_new"), F.col("all")).otherwise(F.col("new"))
+    circuits = join_dimension(circuits, days, ["port"]).withColumn("days", F.filter("days", still_to_count))
+    further_cores = F.aggregate("days.cores", F.lit(0).cast("bigint"), lambda total, cores: total + cores)
     totals = {
-        "core_rows": F.zeroifnull("core_rows") + F.zeroifnull(uncounted["cores"]),
-        "first_core_date": F.least("first_core_date", uncounted["since"]),
+        "core_rows": F.zeroifnull("core_rows") + F.zeroifnull(further_cores),
+        "first_core_date": F.least("first_core_date", F.array_min("days.delivery_date")),
     }
-    matches = save(circuits.withColumns(totals).select(*OPEN_MATCHES.columns))
+    matches = save(circuits.withColumns(totals).select(*OPEN_MATCHES.columns)).rows
 
     settled = _passed_by(deliveries.dates[CORES])
     run_together(
         step.spark,
-        lambda: step.append(SETTLED_MATCHES, matches.rows.where(settled)),
-        lambda: step.replace(OPEN_MATCHES, matches.rows.where(~settled)),
-        lambda: step.replace(RECENT_CORES, counts.rows.where(~_passed_by(deliveries.dates[CIRCUITS]))),
+        lambda: step.append(SETTLED_MATCHES, matches.where(settled)),
+        lambda: step.replace(OPEN_MATCHES, matches.where(~settled)),
+        lambda: step.replace(RECENT_CORES, counts.where(~_passed_by(deliveries.dates[CIRCUITS]))),
     )
-    counts.folder.discard()
-    matches.folder.discard()
 
 
 def core_matches(warehouse: Warehouse) -> DataFrame:

@@ -31,13 +31,12 @@ def _park_and_release(step: Step, deliveries: Deliveries) -> None:
     cores = stack([step.read(PARKED_CORES), deliveries.rows[CORES].where(is_filled("ne_id"))])
     cores = join_dimension(cores, known.withColumnRenamed("known_since", "released_on"), {"ne_id": "epe_name"})
     waiting = F.isnull("released_on")
-    early = save(cores.where(waiting | (F.col("released_on") > F.col("delivery_date"))).distinct())
+    early = save(cores.where(waiting | (F.col("released_on") > F.col("delivery_date"))).distinct()).rows
     run_together(
         step.spark,
-        lambda: step.replace(PARKED_CORES, early.rows.where(waiting)),
-        lambda: step.append(RELEASED_CORES, early.rows.where(~waiting)),
+        lambda: step.replace(PARKED_CORES, early.where(waiting)),
+        lambda: step.append(RELEASED_CORES, early.where(~waiting)),
     )
-    early.folder.discard()
 
 
 def early_cores(warehouse: Warehouse) -> DataFrame:

@@ -2,35 +2,50 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 from datetime import date
 from functools import partial
 from math import ceil
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from portledger.plans.feeds import Feed
 from portledger.session import run_together
-from portledger.sources.parquet import delivery_dates, write_deliveries
+from portledger.sources.parquet import stored_deliveries, write_deliveries
 from portledger.sources.scratch import scratch_folder
 from portledger.sources.warehouse import Warehouse
 from portledger.streaming.deliveries import StreamJob
 
 
-def deliver(raw: Mapping[Feed, DataFrame], dates: Sequence[date], inbox: str) -> None:
-    """Put the feeds' deliveries of ``dates`` into the inbox."""
-    chosen = F.col("delivery_date").isin(list(dates))
-    writes = [partial(write_deliveries, rows.where(chosen), f"{inbox}/{feed.name}") for feed, rows in raw.items()]
-    run_together(next(iter(raw.values())).sparkSession, *writes)
+class StagedDeliveries:
+    """Feed tables split into deliveries that wait in the shared folder. Leaving the ``with`` block removes them."""
+
+    def __init__(self, spark: SparkSession, raw: Mapping[Feed, DataFrame]):
+        self._folder = scratch_folder(spark, "replay")
+        self.inbox = f"{self._folder.path}/inbox"
+        paths = {feed: f"{self._folder.path}/waiting/{feed.name}" for feed in raw}
+        run_together(spark, *[partial(write_deliveries, raw[feed], path) for feed, path in paths.items()])
+        self._waiting = {feed: stored_deliveries(spark, path) for feed, path in paths.items()}
+        self.dates = sorted({day for folders in self._waiting.values() for day in folders})
+
+    def deliver(self, dates: Collection[date]) -> None:
+        """Move the deliveries of ``dates`` into the inbox, each folder in one piece."""
+        for feed, folders in self._waiting.items():
+            for day in sorted(folders.keys() & dates):
+                delivery = f"{feed.name}/{folders.pop(day)}"
+                self._folder.move(f"waiting/{delivery}", f"inbox/{delivery}")
+
+    def __enter__(self) -> StagedDeliveries:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._folder.discard()
 
 
 def replay(job: StreamJob, warehouse: Warehouse, raw: Mapping[Feed, DataFrame], sittings: int = 2) -> None:
     """Deliver the feeds in date order over some ``sittings``. After each, the job stops and keeps only stored state."""
-    inbox = scratch_folder(warehouse.spark, "inbox")
-    dates = delivery_dates(*raw.values())
-    per_sitting = max(ceil(len(dates) / sittings), 1)
-    for first in range(0, len(dates), per_sitting):
-        deliver(raw, dates[first : first + per_sitting], inbox.path)
-        job.drain(Warehouse(warehouse.spark, warehouse.root), inbox.path)
-    inbox.discard()
+    with StagedDeliveries(warehouse.spark, raw) as staged:
+        per_sitting = max(ceil(len(staged.dates) / sittings), 1)
+        for first in range(0, len(staged.dates), per_sitting):
+            staged.deliver(staged.dates[first : first + per_sitting])
+            job.drain(Warehouse(warehouse.spark, warehouse.root), staged.inbox)

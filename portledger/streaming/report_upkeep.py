@@ -1,16 +1,18 @@
-"""Keeping the masters and a live report current from all four feeds, recomputing only the rows that can change."""
+"""Keeping the masters and a live report current from all four feeds, recomputing only the rows that can change.
+
+Each merge notes in the new master's own files which rows it changed in a way that the report can see, and what they
+held before. That leads to the affected circuits without comparing two versions of any master.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from portledger.operators.cleaning import stack
 from portledger.operators.joins import join_on, keep_referenced, mark_referenced
-from portledger.operators.merge import side_by_side, upsert
 from portledger.plans.feeds import CIRCUITS, CORES, CUSTOMERS, DEVICES, FEEDS, Feed
 from portledger.plans.loads import Loads
 from portledger.plans.report import (
@@ -26,56 +28,54 @@ from portledger.session import run_together
 from portledger.sources.scratch import save
 from portledger.sources.warehouse import Step, Warehouse
 from portledger.streaming.deliveries import Deliveries, StreamJob
-from portledger.tables import LIVE_REPORT, MASTERS
+from portledger.tables import LIVE_REPORT, MASTERS, Table
 
-# How a circuit finds its rows in each master, and which of their columns the report shows.
-_LINKS = {CIRCUITS: {"red_id": "red_id"}, DEVICES: ON_DEVICE, CORES: ON_PORT, CUSTOMERS: ON_SERVICE}
-_SHOWN = {CIRCUITS: CIRCUITS.master.columns, DEVICES: DEVICE_COLUMNS, CORES: CABLING_COLUMNS, CUSTOMERS: CUSTOMER_COLUMNS}
+# How a circuit finds its rows in each other master, and all the columns of each master that bear on the report.
+_LINKS = {DEVICES: ON_DEVICE, CORES: ON_PORT, CUSTOMERS: ON_SERVICE}
+_WATCHED = {
+    CIRCUITS: CIRCUITS.master.columns[1:],
+    DEVICES: [*ON_DEVICE.values(), *DEVICE_COLUMNS],
+    CORES: [*ON_PORT.values(), *CABLING_COLUMNS],
+    CUSTOMERS: [*ON_SERVICE.values(), *CUSTOMER_COLUMNS],
+}
 
 
-def changed_links(feed: Feed, master: DataFrame, winners: DataFrame) -> DataFrame:
-    """The link values under which the report sees a change. A row that moves counts where it was and where it is."""
-    columns = list(dict.fromkeys([feed.key, *_LINKS[feed].values(), *_SHOWN[feed]]))
-    pairs = side_by_side(master.selectExpr(*columns), winners.dropna(subset=[feed.key]), feed.key, "right")
-    return pairs.where(~F.equal_null("old", "new")).select(F.inline(F.array("old", "new")))
+def _merge_noting_changes(step: Step, loads: Loads, feed: Feed) -> DataFrame:
+    """Store the new master with the extra column ``previous``, which readers by the declared schema never see."""
+    previous = ", ".join(f"{name}: string" for name in _WATCHED[feed])
+    noted = Table(feed.master.name, {**feed.master.types, "previous": f"struct<{previous}>"})
+    return step.replace(noted, loads.master(feed, watch=_WATCHED[feed]))
 
 
-def affected_circuits(circuits: DataFrame, changes: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The circuits that changed themselves, or whose device, port or service did."""
-    marked = circuits
-    for feed, links in changes.items():
-        marked = mark_referenced(marked, links, _LINKS[feed], feed.name)
-    return marked.where(" OR ".join(feed.name for feed in changes)).selectExpr(*circuits.columns)
+def affected_circuits(circuits: DataFrame, merged: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The circuits that changed, or whose device, port or service did. A row that moves counts in both places."""
+    reasons = ["previous IS NOT NULL"] if CIRCUITS in merged else []
+    for feed in (feed for feed in _LINKS if feed in merged):
+        places = [", ".join(row + name for name in _LINKS[feed].values()) for row in ("", "previous.")]
+        changed = merged[feed].where("previous IS NOT NULL").selectExpr("inline(array(struct({}), struct({})))".format(*places))
+        circuits = mark_referenced(circuits, changed, _LINKS[feed], feed.name)
+        reasons.append(feed.name)
+    return circuits.where(" OR ".join(reasons)).selectExpr(*CIRCUITS.master.columns)
 
 
 def refreshed_report(
-    report: DataFrame, circuits: DataFrame, lookups: Sequence[DataFrame], geography: DataFrame
+    report: DataFrame, circuits: DataFrame, devices: DataFrame, cores: DataFrame, customers: DataFrame, geography: DataFrame
 ) -> DataFrame:
-    """The report with the rows of ``circuits`` built anew from the device, core and customer masters."""
-    devices, cores, customers = lookups
+    """The report with the rows of ``circuits`` built anew. Only their own ports and services are rolled up."""
     cores = keep_referenced(cores, circuits, {theirs: ours for ours, theirs in ON_PORT.items()})
     customers = keep_referenced(customers, circuits, {theirs: ours for ours, theirs in ON_SERVICE.items()})
-    untouched = join_on(report, circuits.select("red_id"), ["red_id"], "left_anti")
+    untouched = join_on(report, circuits, ["red_id"], "left_anti")
     return stack([untouched, report_rows(circuits, devices, cores, customers, geography)])
 
 
 def _apply_deliveries(geography: DataFrame, step: Step, deliveries: Deliveries) -> None:
     loads = Loads.by_delivery(step.read, deliveries.delivered, deliveries.all_dates)
-    masters, changes, scratch = {feed: step.read(feed.master) for feed in FEEDS}, {}, []
-
-    def merge(feed: Feed) -> None:
-        winners = save(loads.winners(feed).selectExpr(*feed.master.columns))
-        scratch.append(winners)
-        changes[feed] = changed_links(feed, masters[feed], winners.rows)
-        masters[feed] = step.replace(feed.master, upsert(masters[feed], winners.rows, feed.key, feed.keeps_key_spelling))
-
-    run_together(step.spark, *[partial(merge, feed) for feed in loads.raw])
-    circuits, *lookups = masters.values()
-    affected = save(affected_circuits(circuits, changes))
+    merges = [partial(_merge_noting_changes, step, loads, feed) for feed in loads.raw]
+    merged = dict(zip(loads.raw, run_together(step.spark, *merges)))
+    circuits, *lookups = [merged[feed] if feed in merged else step.read(feed.master) for feed in FEEDS]
+    affected = save(affected_circuits(circuits, merged))
     if affected.count:
-        step.replace(LIVE_REPORT, refreshed_report(step.read(LIVE_REPORT), affected.rows, lookups, geography))
-    for table in [*scratch, affected]:
-        table.folder.discard()
+        step.replace(LIVE_REPORT, refreshed_report(step.read(LIVE_REPORT), affected.rows, *lookups, geography))
 
 
 def rebuild_live_report(warehouse: Warehouse, geography: DataFrame) -> None:

@@ -39,7 +39,7 @@ def configure(spark):
             spark.conf.set(name, value)
 
     yield apply
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 

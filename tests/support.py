@@ -64,10 +64,10 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return table_of(spark, Table("frame", types), [dict(zip(types, row)) for row in rows])
 
 
-def write_tables(folder: Path, rows: Mapping[Table, Iterable[Mapping]]) -> str:
-    """Write all input tables to ``folder``. Those that ``rows`` leaves out are empty."""
+def write_tables(folder: Path, rows: Mapping[Table, Iterable[Mapping]], without: Table | None = None) -> str:
+    """Write all input tables but ``without`` to ``folder``. Those that ``rows`` leaves out are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for table in INPUT_TABLES:
+    for table in set(INPUT_TABLES) - {without}:
         pq.write_table(_arrow(table, rows.get(table, [])), folder / f"{table.name}.parquet")
     return str(folder)
 
@@ -88,6 +88,11 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
     assert not extra and not missing, f"{len(extra)} extra: {extra[:3]}\n{len(missing)} missing: {missing[:3]}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan: as it ran if ``rows`` has been collected, and as it would start otherwise."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
         for table in INPUT_TABLES:

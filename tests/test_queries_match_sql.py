@@ -1,21 +1,35 @@
 """Every query that SQL can state is compared with DuckDB, row for row."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from portledger.queries.catalog import all_queries, sql_of
-from tests.support import assert_matches_sql, sample_dir
+from tests.support import assert_matches_sql, plan_of, sample_dir
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
 
 
 def check(spark, name, data_dir):
     assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_of(QUERIES[name]))
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, name):
-    check(spark, name, sample_dir("sf0.01"))
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_sample_tables_with_plans_that_scale(spark, name, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    result = QUERIES[name](spark, sample_dir("sf0.01"))
+    if name in WITH_SQL:
+        assert_matches_sql(result, sample_dir("sf0.01"), sql_of(QUERIES[name]))
+    assert not UNSCALABLE.findall("".join([*plans, plan_of(result)]))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
