@@ -24,10 +24,10 @@ def billing_groups(*profiles: DataFrame) -> DataFrame:
         rows.select(identifier("service_id").alias("service"), identifier("billing_account_no").alias("account"))
         for rows in profiles
     )
-    billed = save(sentinel_to_null(billed, ["account"], NO_BILLING_ACCOUNT).dropna(subset=["service"]).distinct()).rows
+    billed = save(sentinel_to_null(billed, ["account"], NO_BILLING_ACCOUNT).dropna(subset=["service"]).distinct())
     # Linking an account's services to its lowest one connects them all with one link each, instead of in pairs.
     accounts = billed.dropna().groupBy("account").agg(F.min("service").alias("holder"))
-    links = save(undirected(join_required(billed, accounts, ["account"]), "service", "holder")).rows
+    links = save(undirected(join_required(billed, accounts, ["account"]), "service", "holder"))
 
     held = accounts.select(F.col("holder").alias("service"), "account")
     services = stack([billed.select("service"), held]).groupBy("service").agg(F.count("account").alias("accounts"))

@@ -63,7 +63,7 @@ def delivery_drift(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     cells = raw.select("delivery_date", *[F.lower(name).alias(name) for name in columns])
     delivery = ["column_name", "delivery_date"]
-    counts = save(cells.unpivot("delivery_date", columns, "column_name", "value").groupBy(*delivery, "value").count()).rows
+    counts = save(cells.unpivot("delivery_date", columns, "column_name", "value").groupBy(*delivery, "value").count())
 
     by_date = Window.partitionBy("column_name").orderBy("delivery_date")
     sizes = counts.groupBy(*delivery).agg(F.sum("count").alias("size"))

@@ -26,7 +26,7 @@ class Network:
         names = devices.select(F.lower("epe_name").alias("device")).dropna()
         ends = cores.select(F.lower("ne_id").alias("near"), F.lower("ne_id2").alias("far"))
         links = graph.undirected(ends, "near", "far").join(names.toDF("a"), "a").join(names.toDF("b"), "b")
-        return cls(names, save(links.select("a", "b")).rows)
+        return cls(names, save(links.select("a", "b")))
 
     def islands(self) -> DataFrame:
         """Each device with its island, named after the lowest device that it is connected to, and the island's size."""

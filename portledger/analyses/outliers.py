@@ -84,7 +84,7 @@ def _deviations() -> dict[str, Column]:
 
 def score_devices(devices: DataFrame, circuits: DataFrame, cores: DataFrame) -> DataFrame:
     """Every named device with its ``score``, the distance from its peers over all traits, and the ``main_trait``."""
-    traits = save(device_traits(devices, circuits, cores)).rows
+    traits = save(device_traits(devices, circuits, cores))
     per_model = traits.groupBy("model").agg(_usual().alias("usual")).where(F.col("usual.peers") >= FEWEST_PEERS)
     compared = join_dimension(traits, per_model, ["model"])
     compared = compared.withColumn("usual", F.coalesce("usual", traits.agg(_usual()).scalar()))

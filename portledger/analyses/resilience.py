@@ -30,7 +30,7 @@ def _cables_per_port(cores: DataFrame) -> DataFrame:
 
 def _split_off_most_crowded(ports: DataFrame, owner: str, crowd: str) -> tuple[DataFrame, DataFrame]:
     """Each owner's row with the largest ``crowd``, and its other rows with that one attached as ``main``."""
-    ports = save(ports).rows
+    ports = save(ports)
     main = one_per_key(ports, [owner], [F.desc(crowd), "port"])
     others = join_required(ports, main.select(owner, F.struct("*").alias("main")), [owner])
     return main, others.where(F.col("port") != F.col("main.port"))
@@ -48,7 +48,7 @@ def cut_impact(circuits: DataFrame, cores: DataFrame, customers: DataFrame) -> D
     )
     services = ends.groupBy("service").agg(F.count("*").alias("in_all")).join(owners, "service", "left")
     riders = ends.dropna(subset=["port"]).groupBy("port", "service").agg(F.count("*").alias("riding"))
-    riders = save(join_dimension(riders, services, ["service"])).rows
+    riders = save(join_dimension(riders, services, ["service"]))
 
     port_totals = riders.groupBy("port").agg(
         F.sum("riding").alias("circuits"),
@@ -85,7 +85,7 @@ def redundancy_check(circuits: DataFrame, cores: DataFrame) -> DataFrame:
     sides = [F.bool_or(working).alias("working"), F.bool_or(standby).alias("standby")]
     devices = ends.dropna(subset=["device"]).groupBy("service", "device").agg(*sides)
 
-    cables = save(_cables_per_port(cores)).rows
+    cables = save(_cables_per_port(cores))
     ports = ends.where(working | standby).groupBy("service", "port").agg(*sides)
     main, others = _split_off_most_crowded(join_required(ports, cables.groupBy("port").count(), ["port"]), "service", "count")
 

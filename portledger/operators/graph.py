@@ -2,28 +2,97 @@
 
 Everything is joins and aggregations: a hub's links are combined on the map side, and no task gathers a node's
 neighbours. Components, spanning trees and sums over subtrees take a number of passes that grows with the logarithm
-of the graph's size, however long its paths are. Every pass is saved in the shared folder.
+of the graph's size, however long its paths are. Every pass is saved in the shared folder until the result is there.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from functools import wraps
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portledger.operators.cleaning import stack
-from portledger.sources.scratch import Saved, save
-
-
-def _rows_of(*rows: dict[str, Column | str]) -> Column:
-    """Turn each input row into several. A value is an expression or a column's name."""
-    structs = [
-        F.struct(*[(F.col(value) if isinstance(value, str) else value).alias(name) for name, value in row.items()])
-        for row in rows
-    ]
-    return F.inline(F.array(*structs))
+from portledger.sources.scratch import save, scratch_folder, scratch_scope
+
+# Every node picks a neighbour by hash, and joins it unless it was picked itself. About half of all nodes join.
+# Of two nodes that pick each other, the higher may still join, or a lone pair would never merge.
+_STARS = """
+WITH picks AS (
+    SELECT node, min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour AS pick FROM {arcs} GROUP BY node),
+roles AS (SELECT stack(2, node, pick, NULL, pick, NULL, node) AS (node, pick, picker) FROM picks)
+SELECT node, CASE
+    WHEN count(picker) = 0 THEN max(pick)
+    WHEN count(picker) = 1 AND max(picker) = max(pick) AND node > max(pick) THEN max(pick)
+    ELSE node END AS centre
+FROM roles GROUP BY node"""
+
+_LINKS_BETWEEN_STARS = """
+SELECT least(one.centre, other.centre) AS a, greatest(one.centre, other.centre) AS b,
+    min(if(one.centre < other.centre, struct(link.a, link.b), struct(link.b AS a, link.a AS b))) AS via
+FROM {links} link JOIN {stars} one ON one.node = link.a JOIN {stars} other ON other.node = link.b
+WHERE one.centre <> other.centre GROUP BY ALL"""
+
+_ADD_UP_PER_NODE = """
+SELECT node, max(parent) AS parent, max(ancestor) AS ancestor, max(root) AS root,
+    sum(children) AS children, sum(ring_ends) AS ring_ends, bit_xor(high) AS high, bit_xor(low) AS low
+FROM parts GROUP BY node"""
+
+_OWN_TOTALS = f"""
+WITH ring_ends AS (
+    SELECT a, b, explode(array(a, b)) AS node
+    FROM {{links}} LEFT ANTI JOIN {{forest}} ON a = least(node, parent) AND b = greatest(node, parent)),
+parts (node, parent, ancestor, root, children, ring_ends, high, low) AS (
+    SELECT node, parent, parent, parent, 0, 0, 0, 0 FROM {{forest}}
+    UNION ALL SELECT parent, NULL, NULL, NULL, 1, 0, 0, 0 FROM {{forest}}
+    UNION ALL SELECT node, NULL, NULL, NULL, 0, 1, xxhash64(1, a, b), xxhash64(2, b, a) FROM ring_ends)
+{_ADD_UP_PER_NODE}"""
+
+# With each pass, the ancestor is twice as far up and the totals reach twice as far down. Until the ancestor has
+# run past the top of the tree, the root stands for it.
+_DOUBLED_TOTALS = f"""
+WITH parts AS (
+    SELECT own.node, own.parent, above.ancestor, coalesce(above.root, own.root) AS root,
+        own.children, own.ring_ends, own.high, own.low
+    FROM {{state}} own LEFT JOIN {{state}} above ON above.node = own.root
+    UNION ALL SELECT ancestor, NULL, NULL, NULL, children, ring_ends, high, low FROM {{state}} WHERE ancestor IS NOT NULL)
+{_ADD_UP_PER_NODE}"""
+
+_JUMPED_POINTERS = """
+SELECT own.node, onward.nearest, onward.climbing FROM {state} own JOIN {state} onward ON onward.node = own.nearest"""
+
+_DOUBLED_SPANS = """
+SELECT * FROM {state} WHERE onward IS NULL
+UNION ALL SELECT own.node, own.neighbour, rest.reached, rest.onward, own.hops + rest.hops
+FROM {state} own JOIN {state} rest ON rest.node = own.reached AND rest.neighbour = own.onward"""
+
+_SPREAD_DISTANCES = """
+WITH offers AS (
+    SELECT node, best AS offer, false AS is_news FROM {state}
+    UNION ALL SELECT span.node, struct(best.hops + span.hops AS hops, best.source AS source), true
+    FROM {spans} span JOIN {state} known ON known.node = span.reached WHERE improved)
+SELECT node, min(offer) AS best, min(struct(offer, is_news)).is_news AS improved FROM offers GROUP BY node"""
+
+
+def _keeping_only_the_result(algorithm: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Save an algorithm's result, and then remove the passes that led to it."""
+
+    @wraps(algorithm)
+    def run(links: DataFrame, *arguments: DataFrame) -> DataFrame:
+        result = scratch_folder(links.sparkSession)
+        with scratch_scope():
+            return save(algorithm(links, *arguments), result)
+
+    return run
+
+
+def _repeat(statement: str, start: DataFrame, unfinished: str, **tables: DataFrame) -> DataFrame:
+    """Apply a statement to its own result, as ``state``, until no row is unfinished."""
+    state = save(start)
+    while not state.where(unfinished).isEmpty():
+        state = save(state.sparkSession.sql(statement, state=state, **tables))
+    return state
 
 
 def undirected(pairs: DataFrame, one: str, other: str) -> DataFrame:
@@ -34,233 +103,120 @@ def undirected(pairs: DataFrame, one: str, other: str) -> DataFrame:
 
 def arcs(links: DataFrame) -> DataFrame:
     """Each link as seen from both ends: ``node`` and ``neighbour``."""
-    return links.select(_rows_of({"node": "a", "neighbour": "b"}, {"node": "b", "neighbour": "a"}))
-
+    return links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
 
-def _repeat(rows: DataFrame, advance: Callable[[DataFrame], DataFrame], unfinished: Column) -> DataFrame:
-    """Advance until no row is unfinished. Only the newest pass stays in storage."""
-    state = save(rows, unfinished)
-    while state.count:
-        earlier, state = state, save(advance(state.rows), unfinished)
-        earlier.folder.discard()
-    return state.rows
 
-
-@dataclass(frozen=True)
-class _Level:
+class _Level(NamedTuple):
     """One contraction: each ``node`` with its star's ``centre``, and the links left between centres.
 
-    Each of those remembers one link of the finer graph that it stands for, as ``via.a`` and ``via.b``.
+    Each of those remembers one link of the finer graph that it stands for, as ``via``.
     """
 
-    stars: Saved
-    links: Saved
-
-
-def _stars(links: DataFrame, seed: int) -> DataFrame:
-    """Every node picks a neighbour by hash, and joins it unless it was picked itself. About half of all nodes join."""
-    lot = F.xxhash64(F.lit(str(seed)), "neighbour")
-    picks = arcs(links).groupBy("node").agg(F.min(F.struct(lot, "neighbour"))["neighbour"].alias("pick"))
-    nobody = F.lit(None).cast("string")
-    roles = picks.select(
-        _rows_of({"node": "node", "pick": "pick", "by": nobody}, {"node": "pick", "pick": nobody, "by": "node"})
-    )
-    pick, first_by, last_by = F.max("pick"), F.min("by"), F.max("by")
-    # Of two nodes that pick each other, the higher may still join, or a lone pair would never merge.
-    yields = (first_by == pick) & (last_by == pick) & (F.col("node") > pick)
-    return roles.groupBy("node").agg(F.when(first_by.isNull() | yields, pick).otherwise(F.col("node")).alias("centre"))
-
-
-def _between_centres(links: DataFrame, stars: DataFrame) -> DataFrame:
-    ends = links.join(stars.toDF("a", "centre_a"), "a").join(stars.toDF("b", "centre_b"), "b")
-    in_order = F.col("centre_a") < F.col("centre_b")
-    via = F.when(in_order, F.struct("a", "b")).otherwise(F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    between = ends.where(F.col("centre_a") != F.col("centre_b")).select(
-        F.least("centre_a", "centre_b").alias("a"), F.greatest("centre_a", "centre_b").alias("b"), via.alias("via")
-    )
-    return between.groupBy("a", "b").agg(F.min("via").alias("via"))
+    stars: DataFrame
+    links: DataFrame
 
 
 def _contract(links: DataFrame) -> list[_Level]:
-    """Merge stars until every component is one node. Levels shrink geometrically, so all cost a few times the first."""
-    levels: list[_Level] = []
-    while not levels or levels[-1].links.count:
-        stars = save(_stars(links, seed=len(levels)))
-        levels.append(_Level(stars, save(_between_centres(links, stars.rows))))
-        links = levels[-1].links.rows.drop("via")
+    """Merge stars until each component is one node. Levels shrink geometrically, so all cost a few times the first."""
+    sql, levels = links.sparkSession.sql, []
+    while not levels or not links.isEmpty():
+        stars = save(sql(_STARS, arcs=arcs(links), seed=f"level {len(levels)}"))
+        links = save(sql(_LINKS_BETWEEN_STARS, links=links, stars=stars))
+        levels.append(_Level(stars, links))
     return levels
 
 
-def _finish(result: DataFrame, levels: list[_Level]) -> DataFrame:
-    saved = save(result)
-    for level in levels:
-        level.stars.folder.discard()
-        level.links.folder.discard()
-    return saved.rows
-
-
+@_keeping_only_the_result
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``, which is named after an arbitrary one of its nodes."""
-    levels = _contract(links)
-    labels = levels[-1].stars.rows.toDF("node", "component")
-    for level in reversed(levels[:-1]):
-        finer = level.stars.rows.join(labels.toDF("centre", "component"), "centre", "left")
-        labels = finer.select("node", F.coalesce("component", "centre").alias("component"))
-    return _finish(labels, levels)
+    *finer_levels, coarsest = _contract(links)
+    labels = coarsest.stars
+    for level in reversed(finer_levels):
+        finer = level.stars.join(labels.toDF("centre", "component"), "centre", "left")
+        labels = finer.selectExpr("node", "coalesce(component, centre)")
+    return labels.toDF("node", "component")
 
 
+@_keeping_only_the_result
 def spanning_forest(links: DataFrame) -> DataFrame:
     """A rooted tree of links for every component: each ``node`` but the root, with its ``parent``.
 
     The contraction is undone level by level. A star hangs from its centre, unless the link to the star's parent
     leaves from another of its nodes; then the centre hangs from that node.
     """
-    levels = _contract(links)
     forest = arcs(links).limit(0).toDF("node", "parent")
-    for level in reversed(levels):
-        stands_for = level.links.rows.select(
-            _rows_of(
-                {"node": "a", "parent": "b", "exit": "via.a", "entry": "via.b"},
-                {"node": "b", "parent": "a", "exit": "via.b", "entry": "via.a"},
-            )
-        )
-        exits = forest.join(stands_for, ["node", "parent"]).select(F.col("exit").alias("node"), "entry")
-        is_exit = F.isnotnull("entry")
-        forest = level.stars.rows.join(exits, "node", "left").select(
-            _rows_of(
-                {"node": "node", "parent": F.coalesce("entry", "centre")},
-                {"node": "centre", "parent": F.when(is_exit, F.col("node"))},
-            )
+    for level in reversed(_contract(links)):
+        stands_for = level.links.selectExpr("stack(2, a, b, via.a, via.b, b, a, via.b, via.a) AS (node, parent, exit, entry)")
+        exits = forest.join(stands_for, ["node", "parent"]).selectExpr("exit AS node", "entry")
+        hung = level.stars.join(exits, "node", "left").selectExpr(
+            "stack(2, node, coalesce(entry, centre), centre, if(entry IS NULL, NULL, node)) AS (node, parent)"
         )
-        forest = forest.where(F.col("node") != F.col("parent"))
-    return _finish(forest, levels)
+        forest = hung.where("node <> parent")
+    return forest
 
 
 def _subtrees(links: DataFrame) -> DataFrame:
-    """For each ``node`` of a spanning forest: its ``parent``, its tree's ``root``, and totals over its subtree.
+    """For each ``node`` of a spanning forest: its ``parent``, its tree's ``root``, and totals of its subtree and tree.
 
     Every link outside the forest closes a ring. ``ring_ends`` counts the ends of such links, and ``size`` the nodes.
-    Each such link also leaves a 128-bit label at both ends. Labels cancel under XOR when both ends are inside, so
-    ``sealed`` says that none of these links leaves the subtree; it is wrong with a chance of one in 2**128.
+    Each such link also leaves a 128-bit hash at both ends. These cancel under XOR when both ends are inside, so
+    ``sealed`` says that none of those links leaves the subtree, short of a collision of the hashes.
     """
-    forest = spanning_forest(links)
-    tree_links = forest.select(F.least("node", "parent").alias("a"), F.greatest("node", "parent").alias("b"))
-    ring_ends = links.join(tree_links, ["a", "b"], "left_anti").select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.lit(1).alias("ring_ends"),
-        *[F.xxhash64(F.lit(half), "a", "b").alias(half) for half in ("high", "low")],
+    own = links.sparkSession.sql(_OWN_TOTALS, links=links, forest=spanning_forest(links))
+    subtrees = _repeat(_DOUBLED_TOTALS, own, unfinished="ancestor IS NOT NULL").selectExpr(
+        "node", "parent", "coalesce(root, node) AS root", "children + 1 AS size", "ring_ends", "high | low = 0 AS sealed"
     )
-    totals = [
-        *[F.zeroifnull(F.sum(name)).alias(name) for name in ("descendants", "ring_ends")],
-        *[F.zeroifnull(F.bit_xor(half)).alias(half) for half in ("high", "low")],
-    ]
-    pointers = [F.max(name).alias(name) for name in ("parent", "ancestor", "root")]
-
-    # With each pass, ``ancestor`` is twice as far up, and the totals reach twice as far down.
-    def double(state: DataFrame) -> DataFrame:
-        above = state.select(F.col("node").alias("root"), F.struct("ancestor", "root").alias("above"))
-        climbed = state.join(above, "root", "left").withColumns(
-            {"ancestor": F.col("above.ancestor"), "root": F.coalesce("above.root", "root")}
-        )
-        handed_up = state.where(F.isnotnull("ancestor")).select(
-            F.col("ancestor").alias("node"), "descendants", "ring_ends", "high", "low"
-        )
-        return stack([climbed.drop("above"), handed_up]).groupBy("node").agg(*pointers, *totals)
-
-    start = stack(
-        [
-            forest.withColumns({"ancestor": F.col("parent"), "root": F.col("parent")}),
-            forest.select(F.col("parent").alias("node"), F.lit(1).alias("descendants")),
-            ring_ends,
-        ]
-    )
-    return _repeat(start.groupBy("node").agg(*pointers, *totals), double, F.isnotnull("ancestor")).select(
-        "node",
-        "parent",
-        F.coalesce("root", "node").alias("root"),
-        (F.col("descendants") + 1).alias("size"),
-        "ring_ends",
-        ((F.col("high") == 0) & (F.col("low") == 0)).alias("sealed"),
-    )
-
-
-def _with_tree_total(subtrees: DataFrame, column: str) -> DataFrame:
-    roots = subtrees.where(F.isnull("parent")).select("root", F.col(column).alias(f"tree_{column}"))
-    return subtrees.join(roots, "root")
+    trees = subtrees.where("parent IS NULL").selectExpr("root", "size AS tree_size", "ring_ends AS tree_ring_ends")
+    return subtrees.join(trees, "root")
 
 
+@_keeping_only_the_result
 def bridges(links: DataFrame) -> DataFrame:
     """The links that lie on no ring, with the number of nodes on the ``smaller_side`` of each."""
-    cut = _with_tree_total(_subtrees(links), "size").where(F.col("sealed") & F.isnotnull("parent"))
-    return cut.select(
-        F.least("node", "parent").alias("a"),
-        F.greatest("node", "parent").alias("b"),
-        F.least("size", F.col("tree_size") - F.col("size")).alias("smaller_side"),
+    cut_off = _subtrees(links).where("sealed AND parent IS NOT NULL")
+    return cut_off.selectExpr(
+        "least(node, parent) AS a", "greatest(node, parent) AS b", "least(size, tree_size - size) AS smaller_side"
     )
 
 
+@_keeping_only_the_result
 def nearest_in_two_core(links: DataFrame) -> DataFrame:
     """Each ``node`` of a component with a ring, and the ``nearest`` node on or between rings, which may be itself.
 
     Those nodes form the 2-core: the part of a spanning tree that connects the ends of the ring-closing links.
     """
-    nodes = _with_tree_total(_subtrees(links), "ring_ends").where(F.col("tree_ring_ends") > 0)
-    holds_all = F.col("ring_ends") == F.col("tree_ring_ends")
+    nodes = _subtrees(links).where("tree_ring_ends > 0")
     # The nodes with all ends below them form a path down from the root, and only its lowest is in the core.
-    tops = nodes.where(holds_all).groupBy("root").agg(F.min_by("node", "size").alias("top"))
-    nearest = F.when(holds_all, F.col("top")).when(F.col("ring_ends") > 0, F.col("node")).otherwise(F.col("parent"))
-    start = nodes.join(save(tops).rows, "root").select(
-        "node", nearest.alias("nearest"), (F.col("ring_ends") == 0).alias("climbing")
+    tops = nodes.where("ring_ends = tree_ring_ends").groupBy("root").agg(F.min_by("node", "size").alias("top"))
+    start = nodes.join(save(tops), "root").selectExpr(
+        "node",
+        "CASE ring_ends WHEN tree_ring_ends THEN top WHEN 0 THEN parent ELSE node END AS nearest",
+        "ring_ends = 0 AS climbing",
     )
-
-    def jump(state: DataFrame) -> DataFrame:
-        onward = state.select("node", F.col("nearest").alias("via")).join(state.withColumnRenamed("node", "via"), "via")
-        return onward.drop("via")
-
-    return _repeat(start, jump, F.col("climbing")).drop("climbing")
+    return _repeat(_JUMPED_POINTERS, start, unfinished="climbing").drop("climbing")
 
 
 def _spans(links: DataFrame, stops: DataFrame) -> DataFrame:
-    """From each ``node`` along each of its links to the next junction, dead end or stop: the ``end`` and its ``hops``."""
-    both_ways = arcs(links)
-    sides = both_ways.groupBy("node").agg(
-        F.count("*").alias("degree"), F.min("neighbour").alias("one"), F.max("neighbour").alias("other")
+    """From each ``node`` along each of its links to the next junction, dead end or stop: ``reached``, in ``hops``."""
+    sides = arcs(links).groupBy("node").agg(F.count("*"), F.min("neighbour"), F.max("neighbour"))
+    passable = sides.join(stops, "node", "left_anti").toDF("neighbour", "degree", "one", "other").where("degree = 2")
+    first_steps = arcs(links).join(save(passable), "neighbour", "left")
+    state = save(
+        first_steps.selectExpr("node", "neighbour", "neighbour AS reached", "if(one = node, other, one) AS onward", "1L AS hops")
     )
-    passable = sides.where(F.col("degree") == 2).join(stops, "node", "left_anti").withColumnRenamed("node", "neighbour")
-    onward = F.when(F.col("one") == F.col("node"), F.col("other")).otherwise(F.col("one"))
-    start = both_ways.join(save(passable).rows, "neighbour", "left").select(
-        "node", "neighbour", F.col("neighbour").alias("end"), onward.alias("onward"), F.lit(1).cast("long").alias("hops")
-    )
-    unfinished = F.isnotnull("onward")
-    state, unfinished_before = save(start, unfinished), None
-    # Spans double with each pass. Those around a bare ring never finish, and lead to no stop anyway.
-    while state.count not in (0, unfinished_before):
-        rest = state.rows.toDF("end", "onward", "far_end", "far_onward", "far_hops")
-        longer = state.rows.join(rest, ["end", "onward"]).select(
-            "node", "neighbour", "far_end", "far_onward", F.col("hops") + F.col("far_hops")
-        )
-        earlier, state = state, save(state.rows.where(~unfinished).union(longer), unfinished)
-        unfinished_before = earlier.count
-        earlier.folder.discard()
-    return state.rows.where(~unfinished).select("node", "end", "hops")
+    # Spans around a bare ring never finish, and lead to no stop anyway. Only they are left when a pass finishes none.
+    unfinished_before = None
+    while (unfinished := state.where("onward IS NOT NULL").count()) not in (0, unfinished_before):
+        state, unfinished_before = save(links.sparkSession.sql(_DOUBLED_SPANS, state=state)), unfinished
+    return state.where("onward IS NULL")
 
 
+@_keeping_only_the_result
 def nearest_source(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that reaches one of the ``sources``, with the fewest ``hops`` and the lowest ``source`` that near.
 
     Chains are crossed in one step, so the number of passes follows the junctions on a path and not its length.
     """
     sources = sources.toDF("node")
-    spans = _spans(links, sources)
-
-    def spread(state: DataFrame) -> DataFrame:
-        news = state.where("improved").select(F.col("node").alias("end"), "best")
-        offer = F.struct((F.col("best.hops") + F.col("hops")).alias("hops"), "best.source")
-        offers = spans.join(news, "end").select("node", offer.alias("offer"))
-        best = F.least(F.min("best"), F.min("offer"))
-        improved = ~best.eqNullSafe(F.min("best"))
-        return stack([state, offers]).groupBy("node").agg(best.alias("best"), improved.alias("improved"))
-
-    at_source = F.struct(F.lit(0).cast("long").alias("hops"), F.col("node").alias("source"))
-    start = sources.select("node", at_source.alias("best"), F.lit(True).alias("improved"))
-    return _repeat(spread(start), spread, F.col("improved")).select("node", "best.*")
+    start = sources.selectExpr("node", "struct(0L AS hops, node AS source) AS best", "true AS improved")
+    return _repeat(_SPREAD_DISTANCES, start, unfinished="improved", spans=_spans(links, sources)).select("node", "best.*")

@@ -17,7 +17,7 @@ from portledger.operators.cleaning import stack
 from portledger.operators.joins import join_dimension
 from portledger.sources.scratch import save
 
-LONG_KEY_ROWS = 50_000
+LONG_KEY_ROWS = 10_000
 
 
 def time_blocks(time: str) -> list[Column]:
@@ -86,10 +86,9 @@ class Ordering:
         """Apply ``visit`` to all rows, paying for blocks only on the keys that are counted to be long."""
         keys, plain = list(self.keys), replace(self, blocks=())
         long_keys = save(rows.groupBy(*keys).count().where(F.col("count") > long_key_rows).select(*keys))
-        if not long_keys.count:
-            long_keys.folder.discard()
+        if long_keys.isEmpty():
             return visit(rows, plain)
-        short, long = (rows.join(long_keys.rows, keys, how) for how in ("left_anti", "left_semi"))
+        short, long = (rows.join(long_keys, keys, how) for how in ("left_anti", "left_semi"))
         return visit(short, plain).unionByName(visit(long, self))
 
     def _placed(self, value: str) -> Column:
@@ -98,7 +97,7 @@ class Ordering:
     def _scan(self, rows: DataFrame, scan: _Scan, value: Column, name: str, result: Column) -> DataFrame:
         blocks = {f"_block_{level}": block for level, block in enumerate(self.blocks)}
         rows = rows.withColumns({"_value": value, **blocks})
-        scanned = scan.run(save(rows).rows if blocks else rows, self.keys, list(blocks), self.order)
+        scanned = scan.run(save(rows) if blocks else rows, self.keys, list(blocks), self.order)
         return scanned.withColumn(name, result).drop("_value", "_result", *blocks)
 
 

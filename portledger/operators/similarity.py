@@ -55,7 +55,7 @@ def _rarest_first(names: DataFrame, width: int) -> DataFrame:
     starts = F.sequence(F.lit(1), F.length("name") - width + 1)
     runs = F.array_distinct(F.transform(starts, lambda start: F.substring("name", start, width)))
     pieces = names.where(F.length("name") >= width).select("name", F.explode(runs).alias("piece"))
-    counted = pieces.join(save(pieces.groupBy("piece").count()).rows, "piece")
+    counted = pieces.join(save(pieces.groupBy("piece").count()), "piece")
     return counted.groupBy("name").agg(F.sort_array(F.collect_list(F.struct("count", "piece")))["piece"].alias("pieces"))
 
 
@@ -98,19 +98,19 @@ def _candidates(sets: DataFrame, threshold: Fraction, small_bucket: int) -> Data
     pairs = []
     for length in range(1, MAX_SIGNATURE_PIECES + 1):
         signatures = _extend(growing, length)
-        buckets = save(signatures.groupBy("signature").count().where(F.col("count") > 1)).rows
+        buckets = save(signatures.groupBy("signature").count().where(F.col("count") > 1))
         may_grow = F.lit(length < MAX_SIGNATURE_PIECES) & (F.col("next_count") <= MAX_SIGNATURES_PER_NAME)
         shared = signatures.join(buckets, "signature").withColumn("grows", may_grow & (F.col("count") > small_bucket))
-        members = save(shared.drop("count"), count_where=F.col("grows"))
-        others = members.rows.select("signature", "name", "size", "grows")
-        met = members.rows.where(~F.col("grows")).join(
+        members = save(shared.drop("count"))
+        others = members.select("signature", "name", "size", "grows")
+        met = members.where(~F.col("grows")).join(
             others.toDF("signature", "other", "other_size", "other_grows"), "signature"
         )
         met = met.where(sizes_fit & (F.col("other_grows") | (F.col("name") < F.col("other"))))
         pairs.append(met.select(F.least("name", "other").alias("name_a"), F.greatest("name", "other").alias("name_b")))
-        if not members.count:
+        growing = members.where("grows").drop("grows")
+        if growing.isEmpty():
             break
-        growing = members.rows.where("grows").drop("grows")
     return stack(pairs).distinct()
 
 
@@ -121,7 +121,7 @@ def similar_names(
 
     Similarity is the share of their runs of ``width`` characters that both names have (the Jaccard index).
     """
-    sets = save(_rarest_first(_spread(names), width)).rows
+    sets = save(_rarest_first(_spread(names), width))
     pairs = _candidates(sets, threshold, small_bucket)
     pairs = pairs.join(sets.toDF("name_a", "pieces_a"), "name_a").join(sets.toDF("name_b", "pieces_b"), "name_b")
     both: Column = F.size(F.array_intersect("pieces_a", "pieces_b"))

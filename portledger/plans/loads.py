@@ -82,7 +82,7 @@ class Loads:
         rows = keep_passing(self.raw[feed], feed.rules())
         if feed is DEVICES:
             # The merge, three audits and the core load all read these rows, and finding them takes a shuffle.
-            return save(drop_ambiguous(rows, ["run_date", "epe_name"])).rows
+            return save(drop_ambiguous(rows, ["run_date", "epe_name"]))
         if feed is CORES:
             loaded = [self.accepted(DEVICES)] if DEVICES in self.raw else []
             rows = join_required(rows, known_devices(self.masters(DEVICES.master), *loaded), {"ne_id": "epe_name"})

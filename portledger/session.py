@@ -12,11 +12,16 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these. They let Spark split the partitions of hot join keys, and keep plan building quick.
+# No result depends on these.
 SETTINGS = {
+    # Split the partitions of hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Compile the code of each stage once, also across the micro-batches and restarts of a stream.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Leave out what only serves interactive work.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -6,10 +6,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from portledger.sources.files import NewFolder
 
@@ -23,14 +21,14 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="portledger-"))
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> NewFolder:
-    """A new, unused place in the shared folder."""
+def scratch_folder(spark: SparkSession, purpose: str = "rows") -> NewFolder:
+    """A new, unused place in the shared folder. It lasts as long as the innermost ``scratch_scope``, if any."""
     folder = NewFolder(spark, shared_folder(spark), f"portledger-{purpose}")
     if (scope := _SCOPE.get()) is not None:
         scope.append(folder)
@@ -50,23 +48,12 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-@dataclass(frozen=True)
-class Saved:
-    """An intermediate table, read back from where it was written."""
-
-    rows: DataFrame
-    count: int
-    folder: NewFolder
-
-
-def save(rows: DataFrame, count_where: Column | None = None) -> Saved:
-    """Write ``rows`` once and cut their lineage. The rows that meet ``count_where``, or all, are counted on the way.
+def save(rows: DataFrame, folder: NewFolder | None = None) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage, by writing them to a scratch folder and reading them back.
 
     Unlike a checkpoint, a written table tells Spark its true size and lets later steps read only some columns.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    seen = Observation()
-    counted = F.count_if(F.lit(True) if count_where is None else count_where)
-    rows.observe(seen, counted.alias("count")).write.parquet(folder.path)
-    return Saved(spark.read.schema(rows.schema).parquet(folder.path), seen.get["count"], folder)
+    path = (folder or scratch_folder(spark)).path
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

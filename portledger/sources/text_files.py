@@ -55,11 +55,10 @@ def read_text_feed(spark: SparkSession, path: str, table: Table, line_end: str =
 
 def take_in_text_feed(warehouse: Warehouse, path: str, table: Table, line_end: str = "\n") -> None:
     """Parse the files once. Store the sound records as ``table``, and add the others to its quarantine."""
-    records = save(read_text_feed(warehouse.spark, path, table, line_end))
     with warehouse.step() as step:
+        records = save(read_text_feed(step.spark, path, table, line_end))
         run_together(
-            warehouse.spark,
-            lambda: step.replace(table, records.rows.where(F.isnull(MALFORMED_TEXT))),
-            lambda: step.append(malformed_table(table), records.rows.where(F.isnotnull(MALFORMED_TEXT))),
+            step.spark,
+            lambda: step.replace(table, records.where(F.isnull(MALFORMED_TEXT))),
+            lambda: step.append(malformed_table(table), records.where(F.isnotnull(MALFORMED_TEXT))),
         )
-    records.folder.discard()

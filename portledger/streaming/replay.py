@@ -48,4 +48,4 @@ def replay(job: StreamJob, warehouse: Warehouse, raw: Mapping[Feed, DataFrame],
         per_sitting = max(ceil(len(staged.dates) / sittings), 1)
         for first in range(0, len(staged.dates), per_sitting):
             staged.deliver(staged.dates[first : first + per_sitting])
-            job.drain(Warehouse(warehouse.spark, warehouse.root), staged.inbox)
+            job.drain(warehouse, staged.inbox)

@@ -74,8 +74,8 @@ def _apply_deliveries(geography: DataFrame, step: Step, deliveries: Deliveries)
     merged = dict(zip(loads.raw, run_together(step.spark, *merges)))
     circuits, *lookups = [merged[feed] if feed in merged else step.read(feed.master) for feed in FEEDS]
     affected = save(affected_circuits(circuits, merged))
-    if affected.count:
-        step.replace(LIVE_REPORT, refreshed_report(step.read(LIVE_REPORT), affected.rows, *lookups, geography))
+    if not affected.isEmpty():
+        step.replace(LIVE_REPORT, refreshed_report(step.read(LIVE_REPORT), affected, *lookups, geography))
 
 
 def rebuild_live_report(warehouse: Warehouse, geography: DataFrame) -> None:

@@ -100,8 +100,8 @@ def test_intermediate_tables_go_to_the_shared_folder_and_leave_with_their_scope(
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", SHARED_FOLDER_SETTING: str(tmp_path)})
     (tmp_path / "somebody-elses").mkdir()
     with scratch_scope():
-        (saved,) = run_together(spark, lambda: save(spark.range(10), F.col("id") < 3))
-        assert (saved.count, saved.rows.count(), len(list(tmp_path.iterdir()))) == (3, 10, 2)
+        (saved,) = run_together(spark, lambda: save(spark.range(10)))
+        assert (saved.count(), len(list(tmp_path.iterdir()))) == (10, 2)
     assert [folder.name for folder in tmp_path.iterdir()] == ["somebody-elses"]
 
 
