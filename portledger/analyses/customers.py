@@ -19,7 +19,7 @@ SAME_CUSTOMER = Fraction(4, 5)
 
 
 def billing_groups(*profiles: DataFrame) -> DataFrame:
-    """Each service with its group: all services that a chain of shared billing accounts leads to, past ones included."""
+    """Each service with its group: all services that a chain of shared billing accounts leads to."""
     billed = stack(
         rows.select(identifier("service_id").alias("service"), identifier("billing_account_no").alias("account"))
         for rows in profiles
@@ -34,7 +34,9 @@ def billing_groups(*profiles: DataFrame) -> DataFrame:
     members = services.join(connected_components(links).toDF("service", "component"), "service", "left")
     members = members.withColumn("component", F.coalesce("component", "service"))
     groups = members.groupBy("component").agg(
-        F.min("service").alias("group_id"), F.count("*").alias("group_services"), F.sum("accounts").alias("group_accounts")
+        F.min("service").alias("group_id"),
+        F.count("*").alias("group_services"),
+        F.sum("accounts").alias("group_accounts"),
     )
     return join_required(members, groups, ["component"]).drop("component", "accounts")
 

@@ -38,7 +38,8 @@ def store_key_sketches(warehouse: Warehouse, raw: Mapping[Feed, DataFrame]) -> D
     sketches = keys.groupBy(*delivery).agg(
         F.count("*").alias("feed_rows"), F.hll_sketch_agg("key", SKETCH_BITS).alias("sketch")
     )
-    both = stack([warehouse.read(KEY_SKETCHES).withColumn("is_new", F.lit(False)), sketches.withColumn("is_new", F.lit(True))])
+    earlier = warehouse.read(KEY_SKETCHES).withColumn("is_new", F.lit(False))
+    both = earlier.unionByName(sketches.withColumn("is_new", F.lit(True)))
     newest = both.groupBy(*delivery).agg(*[F.max_by(name, "is_new").alias(name) for name in ("feed_rows", "sketch")])
     return warehouse.full_refresh(KEY_SKETCHES, newest)
 

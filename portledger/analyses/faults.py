@@ -12,7 +12,7 @@ from portledger.operators.joins import join_dimension, join_required
 from portledger.plans.faults import device_faults, port_faults, reported_circuits, with_faults
 from portledger.plans.feeds import CIRCUITS, DEVICES
 from portledger.plans.loads import Loads
-from portledger.plans.report import shown_profiles
+from portledger.plans.report import service_owners
 
 AREA_CODES = ("region_code", "wilayah_code", "zone_code")
 AREA_LEVELS = ("total", "region", "territory", "zone")
@@ -71,11 +71,8 @@ def customer_exposure(circuits: DataFrame, devices: DataFrame, customers: DataFr
         .groupBy(F.lower("red_group_id").alias("service"))
         .agg(F.count("*").alias("circuits"), F.count_if(F.col("faulty") == "1").alias("faulty_circuits"))
     )
-    owners = shown_profiles(customers).select(
-        F.lower("service_id").alias("service"), F.lower("customer_account").alias("customer")
-    )
     return (
-        services.join(owners.dropna(), "service")
+        services.join(service_owners(customers).dropna(), "service")
         .groupBy("customer")
         .agg(
             F.sum("circuits").alias("circuits"),

@@ -51,7 +51,8 @@ def device_as_of(circuit_feed: DataFrame, device_feed: DataFrame) -> DataFrame:
         null_if_blank(strip_text("ip", "\r")).alias("device_ip"),
     )
     records = one_per_key(records, ["device", "updated"], [F.desc("device_seq")])
-    return join_as_of(circuit_feed.select("arrival_seq", *moment), records, "device", "updated").drop("device", "updated")
+    changes = circuit_feed.select("arrival_seq", *moment)
+    return join_as_of(changes, records, "device", "updated").drop("device", "updated")
 
 
 def out_of_order_overwrites(loads: Loads) -> DataFrame:
@@ -91,6 +92,7 @@ def superseded_circuits(circuit_feed: DataFrame, circuits: DataFrame) -> DataFra
         return rows.dropna(subset=line).withColumn(name, F.lower(composite_key(POSITION)))
 
     newest = one_per_key(located(circuit_feed, "feed_position"), line, newest_first()).dropna(subset=CIRCUIT_PORT)
-    both = join_required(located(circuits, "master_position"), newest.select(*line, "feed_position", "delivery_date"), line)
+    reported = newest.select(*line, "feed_position", "delivery_date")
+    both = join_required(located(circuits, "master_position"), reported, line)
     moved = both.where(F.col("master_position") != F.col("feed_position"))
     return moved.select("red_id", "master_position", "feed_position", "delivery_date")

@@ -26,34 +26,47 @@ STEADY_CIRCUIT_COLUMNS = (
 )
 
 
-def profile_columns(raw: Mapping[Feed, DataFrame]) -> DataFrame:
-    """Nulls, blanks, integers, distinct values, greatest length and commonest value of every text column.
+def _profile(feed: Feed, rows: DataFrame) -> DataFrame:
+    columns = feed.table.text_columns
+    # Cells carry their column's number, which is cheaper to hash and shuffle than its name.
+    numbered = ", ".join(f"{number}, {name}" for number, name in enumerate(columns))
+    cells = rows.selectExpr(f"stack({len(columns)}, {numbered}) AS (column_no, value)")
 
-    Each feed is read once. Values are counted before the shuffle, and everything else is worked out per value.
-    """
-    columns = [f"{feed.name}.{name}" for feed in raw for name in feed.table.text_columns]
-    cells = []
-    for feed, rows in raw.items():
-        numbered = [f"{columns.index(f'{feed.name}.{name}')}, {name}" for name in feed.table.text_columns]
-        cells.append(rows.selectExpr(f"stack({len(numbered)}, {', '.join(numbered)}) AS (column_no, value)"))
     value, count = F.col("value"), F.col("count")
     kinds = {"null_rows": value.isNull(), "blank_rows": value == "", "integer_rows": is_integer_text(value)}
     top = F.min(F.when(is_filled(value), F.struct((-count).alias("rank"), value)))
-    per_value = stack(cells).groupBy("column_no", "value").count()
+    per_value = cells.groupBy("column_no", "value").count()
     profiles = per_value.groupBy("column_no").agg(
-        *[F.zeroifnull(F.sum(F.when(test, count))).alias(name) for name, test in kinds.items()],
+        *[F.sum(F.when(test, count)).alias(name) for name, test in kinds.items()],
         F.count(value).alias("distinct_values"),
         F.max(F.octet_length(value)).cast("bigint").alias("max_bytes"),
         top["value"].alias("top_value"),
-        F.zeroifnull(-top["rank"]).alias("top_rows"),
+        (-top["rank"]).alias("top_rows"),
     )
-    names = profiles.sparkSession.range(1).select(F.posexplode(F.split(F.lit(" ".join(columns)), " ")))
-    names = names.select(
-        F.col("pos").alias("column_no"),
-        F.substring_index("col", ".", 1).alias("table_name"),
-        F.substring_index("col", ".", -1).alias("column_name"),
+    names = rows.sparkSession.range(1).select(
+        F.lit(feed.name).alias("table_name"), F.posexplode(F.lit(columns)).alias("column_no", "column_name")
     )
-    return names.join(profiles, "column_no", "left").drop("column_no").fillna(0, [*kinds, "distinct_values", "top_rows"])
+    named = names.join(profiles, "column_no", "left").drop("column_no")
+    return named.fillna(0, [*kinds, "distinct_values", "top_rows"])
+
+
+def profile_columns(raw: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Nulls, blanks, integers, distinct values, greatest length and commonest value of every text column.
+
+    Each feed is read once. Values are counted before the shuffle, and everything else is worked out per value.
+    """
+    return stack(_profile(feed, rows) for feed, rows in raw.items())
+
+
+def _comparisons(counts: DataFrame) -> DataFrame:
+    """Each ``pair`` of successive deliveries, once per side, with a ``weight`` that puts both on a common scale."""
+    by_date = Window.partitionBy("column_name").orderBy("delivery_date")
+    sizes = counts.groupBy("column_name", "delivery_date").agg(F.sum("count").alias("size"))
+    delivery = F.struct("delivery_date", "size")
+    pair = F.struct(delivery.alias("new"), F.lag(delivery).over(by_date).alias("old"))
+    pairs = sizes.select("column_name", pair.alias("pair")).where("pair.old IS NOT NULL")
+    sides = "pair.new.delivery_date, pair.old.size, pair.old.delivery_date, -pair.new.size"
+    return pairs.selectExpr("*", f"stack(2, {sides}) AS (delivery_date, weight)")
 
 
 def delivery_drift(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -61,32 +74,20 @@ def delivery_drift(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     This is the total variation distance. It is summed in whole numbers, so the order of rows cannot change it.
     """
-    cells = raw.select("delivery_date", *[F.lower(name).alias(name) for name in columns])
-    delivery = ["column_name", "delivery_date"]
-    counts = save(cells.unpivot("delivery_date", columns, "column_name", "value").groupBy(*delivery, "value").count())
+    lowered = raw.select("delivery_date", *[F.lower(name).alias(name) for name in columns])
+    cells = lowered.unpivot("delivery_date", columns, "column_name", "value")
+    counts = save(cells.groupBy("column_name", "delivery_date", "value").count())
 
-    by_date = Window.partitionBy("column_name").orderBy("delivery_date")
-    sizes = counts.groupBy(*delivery).agg(F.sum("count").alias("size"))
-    step = F.struct(
-        "delivery_date",
-        "size",
-        F.lag("delivery_date").over(by_date).alias("previous_date"),
-        F.lag("size").over(by_date).alias("previous_size"),
-    )
-    # A delivery is compared twice: as the newer side of its own step, and as the older side of the next one.
-    sides = F.array(
-        F.struct(F.col("step.delivery_date"), F.col("step.previous_size").alias("weight")),
-        F.struct(F.col("step.previous_date").alias("delivery_date"), (-F.col("step.size")).alias("weight")),
-    )
-    steps = sizes.select("column_name", step.alias("step")).where(F.isnotnull("step.previous_date"))
-    weighted = counts.join(steps.select("*", F.inline(sides)), delivery)
-    gaps = weighted.groupBy("column_name", "step", "value").agg(
-        F.abs(F.sum(exact_product(F.col("count"), F.col("weight")))).alias("gap")
+    weighted = counts.join(_comparisons(counts), ["column_name", "delivery_date"])
+    gap = F.abs(F.sum(exact_product(F.col("count"), F.col("weight"))))
+    gaps = weighted.groupBy("column_name", "pair", "value").agg(gap.alias("gap"))
+    if_disjoint = exact_product(2 * F.col("pair.new.size"), F.col("pair.old.size"))
+    distance = F.sum("gap").cast("double") / if_disjoint.cast("double")
+    return (
+        gaps.groupBy("column_name", "pair")
+        .agg(distance.alias("distance"))
+        .selectExpr("column_name", "pair.new.delivery_date", "pair.old.delivery_date AS previous_date", "distance")
     )
-    whole = exact_product(2 * F.col("step.size"), F.col("step.previous_size"))
-    distance = F.sum("gap").cast("double") / whole.cast("double")
-    distances = gaps.groupBy("column_name", "step").agg(distance.alias("distance"))
-    return distances.select("column_name", "step.delivery_date", "step.previous_date", "distance")
 
 
 def error_rate_spikes(raw: Mapping[Feed, DataFrame], days: int = 7, factor: int = 2) -> DataFrame:

@@ -32,7 +32,9 @@ class Network:
         """Each device with its island, named after the lowest device that it is connected to, and the island's size."""
         members = self._for_each_device(graph.connected_components(self.links))
         members = members.withColumn("component", F.coalesce("component", "device"))
-        islands = members.groupBy("component").agg(F.min("device").alias("island"), F.count("*").alias("island_devices"))
+        islands = members.groupBy("component").agg(
+            F.min("device").alias("island"), F.count("*").alias("island_devices")
+        )
         return join_required(members, islands, ["component"]).drop("component")
 
     def hops_to_head_node(self) -> DataFrame:

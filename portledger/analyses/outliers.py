@@ -89,13 +89,13 @@ def score_devices(devices: DataFrame, circuits: DataFrame, cores: DataFrame) ->
     compared = join_dimension(traits, per_model, ["model"])
     compared = compared.withColumn("usual", F.coalesce("usual", traits.agg(_usual()).scalar()))
     deviations = _deviations()
-    strongest = F.greatest(*[F.struct(value.alias("by"), F.lit(name).alias("trait")) for name, value in deviations.items()])
+    labelled = [F.struct(value.alias("deviation"), F.lit(name).alias("trait")) for name, value in deviations.items()]
     return compared.select(
         "device",
         "model",
         "usual.peers",
         F.round(F.sqrt(reduce(add, (value**2 for value in deviations.values()))), 6).alias("score"),
-        strongest["trait"].alias("main_trait"),
+        F.greatest(*labelled)["trait"].alias("main_trait"),
         "circuits",
         "cores",
         *DEFECTS,

@@ -16,10 +16,17 @@ from portledger.sources.warehouse import Warehouse
 from portledger.tables import Table, text
 
 ROLE_MODEL = FrequencyModel(
-    [["upe_port"], ["upe_port", "product"], ["upe_port", "product", "physical_group_slg"], ["upe_port", "product", "primary_no"]]
+    [
+        ["upe_port"],
+        ["upe_port", "product"],
+        ["upe_port", "product", "physical_group_slg"],
+        ["upe_port", "product", "primary_no"],
+    ]
 )
 LEVEL_MODEL = FrequencyModel([["product"], ["product", "circuit_level"], ["product", "circuit_level", "service_id"]])
-MODEL_SCORES = Table("model_scores", {"model": "string", "tested_on": "date", "test_rows": "bigint", "accuracy": "double"})
+MODEL_SCORES = Table(
+    "model_scores", {"model": "string", "tested_on": "date", "test_rows": "bigint", "accuracy": "double"}
+)
 _PREDICTION_TYPES = {"arrival_seq": "bigint"} | text("subset label prediction") | {"confidence": "double"}
 
 
@@ -52,7 +59,9 @@ def predict_roles(warehouse: Warehouse, circuit_feed: DataFrame) -> DataFrame:
 
 def predict_service_levels(warehouse: Warehouse, customer_feed: DataFrame, circuits: DataFrame) -> DataFrame:
     """A service level for each customer row without one, from its product, its circuits' level and its service."""
-    levels = circuits.select(F.lower("red_group_id").alias("service"), identifier("service_sla_slg").alias("circuit_level"))
+    levels = circuits.select(
+        F.lower("red_group_id").alias("service"), identifier("service_sla_slg").alias("circuit_level")
+    )
     levels = levels.dropna().groupBy("service", "circuit_level").count()
     rows = join_one_per_key(customer_feed, levels, {"service_id": "service"}, [F.desc("count"), "circuit_level"])
     label = identifier("commercial_slg")

@@ -69,7 +69,7 @@ def quarantine(warehouse: Warehouse, feed: Feed, raw: DataFrame, devices: DataFr
 
 
 def balanced_totals(outcomes: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Count ``outcomes`` per feed, delivery and outcome. Reading the result fails if they do not add up to ``delivered``."""
+    """Count ``outcomes`` per feed and delivery. Reading the result fails unless they add up to ``delivered``."""
     delivery = ["table_name", "delivery_date"]
     totals = stack([outcomes, delivered]).groupBy(*delivery, "outcome").agg(F.count("*").alias("feed_rows"))
     signed = F.when(F.isnull("outcome"), F.col("feed_rows")).otherwise(-F.col("feed_rows"))

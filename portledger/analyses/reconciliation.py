@@ -15,7 +15,9 @@ PORT = ("device", "card", "slot", "port")
 
 def reconcile_services(circuits: DataFrame, customers: DataFrame) -> DataFrame:
     """Network against billing, per service: not billed, without a circuit, or run at another level than was sold."""
-    levels = circuits.groupBy(identifier("red_group_id").alias("service"), F.lower("service_sla_slg").alias("level")).count()
+    levels = circuits.groupBy(
+        identifier("red_group_id").alias("service"), F.lower("service_sla_slg").alias("level")
+    ).count()
     network = levels.groupBy("service").agg(
         F.sum("count").alias("circuits"), F.sum(F.when(F.isnotnull("level"), F.col("count"))).alias("with_level")
     )
@@ -67,7 +69,7 @@ def reconcile_ports(circuits: DataFrame, cores: DataFrame) -> DataFrame:
 
 
 def reconcile_geography(circuits: DataFrame, devices: DataFrame, geography: DataFrame) -> DataFrame:
-    """Exchanges that the geography lacks or repeats, with the devices and circuits that this misplaces or multiplies."""
+    """Exchanges that the geography lacks or repeats, with the devices and circuits that this affects."""
     device, exchange = F.lower("epe_name").alias("device"), F.lower("exc").alias("exchange")
     named = devices.select(device, exchange).where(F.isnotnull("device"))
     in_use = (

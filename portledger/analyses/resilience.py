@@ -1,13 +1,13 @@
 """What a cable cut would do. Services and cables meet on device ports.
 
 Pairing every service of a port with every cable of it would square the size of a crowded port. So each cable (or
-service) takes its most crowded port as a ready-made total, and spells out only its other ports. What turns up there
-is then looked up on the crowded port, so that nothing is counted twice and the result stays exact.
+service) takes its most crowded port, its main port, as a ready-made total and spells out only its other ports. What
+turns up there is then looked up on the main port, so that nothing is counted twice and the result stays exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portledger.functions.text import identifier, text_in
@@ -15,7 +15,7 @@ from portledger.operators.cleaning import stack
 from portledger.operators.dedup import one_per_key
 from portledger.operators.joins import join_dimension, join_required, mark_referenced
 from portledger.operators.keys import complete_key
-from portledger.plans.report import shown_profiles
+from portledger.plans.report import service_owners
 from portledger.sources.scratch import save
 from portledger.tables import CIRCUIT_PORT, CORE_PORT
 
@@ -28,48 +28,82 @@ def _cables_per_port(cores: DataFrame) -> DataFrame:
     return ends.dropna().distinct()
 
 
-def _split_off_most_crowded(ports: DataFrame, owner: str, crowd: str) -> tuple[DataFrame, DataFrame]:
+def _split_off_main_port(ports: DataFrame, owner: str, crowd: str) -> tuple[DataFrame, DataFrame]:
     """Each owner's row with the largest ``crowd``, and its other rows with that one attached as ``main``."""
     ports = save(ports)
     main = one_per_key(ports, [owner], [F.desc(crowd), "port"])
     others = join_required(ports, main.select(owner, F.struct("*").alias("main")), [owner])
-    return main, others.where(F.col("port") != F.col("main.port"))
+    return main, others.where("port <> main.port")
 
 
-def _sum_per(key: str, parts: list[DataFrame], columns: list[str]) -> DataFrame:
-    return stack(parts).groupBy(key).agg(*[F.zeroifnull(F.sum(F.col(name).cast("bigint"))).alias(name) for name in columns])
+def _add_up(parts: list[DataFrame], key: str, counts: list[str]) -> DataFrame:
+    totals = [F.zeroifnull(F.sum(F.col(name).cast("bigint"))).alias(name) for name in counts]
+    return stack(parts).groupBy(key).agg(*totals)
 
 
-def cut_impact(circuits: DataFrame, cores: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per cable in use: the circuits, services and customers that ride it, and the services with no circuit elsewhere."""
+def _riders(circuits: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per port and service: the circuits ``riding`` the port, the service's circuits ``in_all``, and its customer."""
     ends = circuits.select(complete_key(CIRCUIT_PORT).alias("port"), identifier("red_group_id").alias("service"))
-    owners = shown_profiles(customers).select(
-        F.lower("service_id").alias("service"), F.lower("customer_account").alias("customer")
-    )
-    services = ends.groupBy("service").agg(F.count("*").alias("in_all")).join(owners, "service", "left")
+    services = ends.groupBy("service").agg(F.count("*").alias("in_all"))
     riders = ends.dropna(subset=["port"]).groupBy("port", "service").agg(F.count("*").alias("riding"))
-    riders = save(join_dimension(riders, services, ["service"]))
+    return join_dimension(riders, services.join(service_owners(customers), "service", "left"), ["service"])
+
+
+def _impact_beyond_main_port(other_ports: DataFrame, riders: DataFrame) -> DataFrame:
+    """Per cable, the services, lost services and customers that its main port's totals do not include."""
+    met = (
+        join_required(other_ports.selectExpr("cable", "port", "main.port AS main_port"), riders, ["port"])
+        .dropna(subset=["service"])
+        .groupBy("cable", "main_port", "service", "in_all", "customer")
+        .agg(F.sum("riding").alias("riding"))
+    )
+    on_main = riders.selectExpr("port", "service", "riding AS riding_main")
+    met = join_dimension(met, on_main, {"main_port": "port", "service": "service"})
+    met = mark_referenced(met, riders, {"main_port": "port", "customer": "customer"}, "customer_on_main")
+    return met.groupBy("cable").agg(
+        F.count_if(F.isnull("riding_main")).alias("services"),
+        F.count_if(F.col("riding") + F.zeroifnull("riding_main") == F.col("in_all")).alias("services_lost"),
+        F.count_distinct(F.when(~F.col("customer_on_main"), F.col("customer"))).alias("customers"),
+    )
+
 
+def cut_impact(circuits: DataFrame, cores: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per cable in use: the circuits, services and customers on it, and the services with no circuit elsewhere."""
+    riders = save(_riders(circuits, customers))
     port_totals = riders.groupBy("port").agg(
         F.sum("riding").alias("circuits"),
         F.count("service").alias("services"),
         F.count_if(F.col("riding") == F.col("in_all")).alias("services_lost"),
         F.count_distinct("customer").alias("customers"),
     )
-    main, others = _split_off_most_crowded(join_required(_cables_per_port(cores), port_totals, ["port"]), "cable", "services")
+    ports = join_required(_cables_per_port(cores), port_totals, ["port"])
+    main, others = _split_off_main_port(ports, owner="cable", crowd="services")
+    parts = [main, others.select("cable", "circuits"), _impact_beyond_main_port(others, riders)]
+    return _add_up(parts, "cable", ["circuits", "services", "services_lost", "customers"])
 
-    met = join_required(others.select("cable", "port", F.col("main.port").alias("main_port")), riders, ["port"])
-    met = met.dropna(subset=["service"]).groupBy("cable", "main_port", "service", "in_all", "customer")
-    on_main = riders.select("port", "service", F.col("riding").alias("on_main"))
-    met = join_dimension(met.agg(F.sum("riding").alias("riding")), on_main, {"main_port": "port", "service": "service"})
-    met = mark_referenced(met, riders, {"main_port": "port", "customer": "customer"}, "customer_on_main")
-    further = met.groupBy("cable").agg(
-        F.count_if(F.isnull("on_main")).alias("services"),
-        F.count_if(F.col("riding") + F.zeroifnull("on_main") == F.col("in_all")).alias("services_lost"),
-        F.count_distinct(F.when(~F.col("customer_on_main"), F.col("customer"))).alias("customers"),
+
+def _sides() -> list[Column]:
+    """Whether a group of circuits has a working one, and whether it has a standby."""
+    return [F.bool_or(side).alias(side) for side in ("working", "standby")]
+
+
+def _shared_cables(ends: DataFrame, cores: DataFrame) -> DataFrame:
+    """Rows whose ``shared_cables`` add up, per service, to the cables that both of its sides use."""
+    cables = save(_cables_per_port(cores))
+    ports = ends.where("working OR standby").groupBy("service", "port").agg(*_sides())
+    ports = join_required(ports, cables.groupBy("port").agg(F.count("*").alias("cables")), ["port"])
+    main, others = _split_off_main_port(ports, owner="service", crowd="cables")
+
+    met = join_required(others, cables, ["port"]).groupBy("service", "main", "cable").agg(*_sides())
+    met = mark_referenced(met.withColumn("port", F.col("main.port")), cables, ["port", "cable"], "on_main")
+    works_on_main, waits_on_main = F.expr("on_main AND main.working"), F.expr("on_main AND main.standby")
+    shared = (F.col("working") | works_on_main) & (F.col("standby") | waits_on_main)
+    return stack(
+        [
+            main.where("working AND standby").selectExpr("service", "cables AS shared_cables"),
+            met.where(shared & ~(works_on_main & waits_on_main)).selectExpr("service", "1 AS shared_cables"),
+        ]
     )
-    parts = [main, others.select("cable", "circuits"), further]
-    return _sum_per("cable", parts, ["circuits", "services", "services_lost", "customers"])
 
 
 def redundancy_check(circuits: DataFrame, cores: DataFrame) -> DataFrame:
@@ -81,29 +115,15 @@ def redundancy_check(circuits: DataFrame, cores: DataFrame) -> DataFrame:
         text_in("role", WORKING_ROLES).eqNullSafe(True).alias("working"),
         text_in("role", STANDBY_ROLES).eqNullSafe(True).alias("standby"),
     ).dropna(subset=["service"])
-    working, standby = F.col("working"), F.col("standby")
-    sides = [F.bool_or(working).alias("working"), F.bool_or(standby).alias("standby")]
-    devices = ends.dropna(subset=["device"]).groupBy("service", "device").agg(*sides)
-
-    cables = save(_cables_per_port(cores))
-    ports = ends.where(working | standby).groupBy("service", "port").agg(*sides)
-    main, others = _split_off_most_crowded(join_required(ports, cables.groupBy("port").count(), ["port"]), "service", "count")
-
-    met = join_required(others, cables, ["port"]).groupBy("service", "main", "cable").agg(*sides)
-    met = mark_referenced(met.withColumn("port", F.col("main.port")), cables, ["port", "cable"], "on_main")
-    main_working, main_standby = (F.col("on_main") & F.col(f"main.{side}") for side in ("working", "standby"))
-    newly_shared = (working | main_working) & (standby | main_standby) & ~(main_working & main_standby)
-
-    parts = [
-        ends.select("service", working, standby),
-        devices.where(working & standby).select("service", F.lit(1).alias("shared_devices")),
-        main.where(working & standby).select("service", F.col("count").alias("shared_cables")),
-        met.where(newly_shared).select("service", F.lit(1).alias("shared_cables")),
-    ]
+    devices = ends.groupBy("service", "device").agg(
+        *[F.count_if(side).alias(side) for side in ("working", "standby")],
+        (F.isnotnull("device") & F.bool_or("working") & F.bool_or("standby")).alias("shared_devices"),
+    )
     verdict = (
-        F.when((working == 0) | (standby == 0), "unprotected")
+        F.when(F.least("working", "standby") == 0, "unprotected")
         .when(F.col("shared_devices") > 0, "same_device")
         .when(F.col("shared_cables") > 0, "same_cable")
         .otherwise("diverse")
     )
-    return _sum_per("service", parts, ["working", "standby", "shared_devices", "shared_cables"]).withColumn("verdict", verdict)
+    counts = ["working", "standby", "shared_devices", "shared_cables"]
+    return _add_up([devices, _shared_cables(ends, cores)], "service", counts).withColumn("verdict", verdict)

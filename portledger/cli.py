@@ -47,7 +47,8 @@ def adopt(spark: SparkSession, options: Namespace) -> None:
 
 def cycle(spark: SparkSession, options: Namespace) -> None:
     """Run the daily cycle, or some of its jobs. Jobs that the run date has finished are skipped."""
-    run_cycle(Warehouse(spark, options.warehouse), options.tables, options.run_date, options.job or JOBS, options.source)
+    warehouse = Warehouse(spark, options.warehouse)
+    run_cycle(warehouse, options.tables, options.run_date, options.job or JOBS, options.source)
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:

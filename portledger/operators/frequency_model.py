@@ -44,7 +44,7 @@ class FrequencyModel:
         evidence = F.struct("total", "labels")
         rows = rows.withColumn(seen[0], model.where(F.col("level") == 0).select(evidence).scalar())
         for level, columns in enumerate(self.contexts, start=1):
-            known = model.where(F.col("level") == level).select(F.col("context").alias("_id"), evidence.alias(seen[level]))
+            known = model.where(F.col("level") == level).select("context", evidence).toDF("_id", seen[level])
             rows = rows.withColumn("_id", _context_id(columns)).join(known, "_id", "left")
 
         def scored(label: Column) -> Column:

@@ -56,7 +56,8 @@ WITH parts AS (
     SELECT own.node, own.parent, above.ancestor, coalesce(above.root, own.root) AS root,
         own.children, own.ring_ends, own.high, own.low
     FROM {{state}} own LEFT JOIN {{state}} above ON above.node = own.root
-    UNION ALL SELECT ancestor, NULL, NULL, NULL, children, ring_ends, high, low FROM {{state}} WHERE ancestor IS NOT NULL)
+    UNION ALL SELECT ancestor, NULL, NULL, NULL, children, ring_ends, high, low
+    FROM {{state}} WHERE ancestor IS NOT NULL)
 {_ADD_UP_PER_NODE}"""
 
 _JUMPED_POINTERS = """
@@ -146,7 +147,9 @@ def spanning_forest(links: DataFrame) -> DataFrame:
     """
     forest = arcs(links).limit(0).toDF("node", "parent")
     for level in reversed(_contract(links)):
-        stands_for = level.links.selectExpr("stack(2, a, b, via.a, via.b, b, a, via.b, via.a) AS (node, parent, exit, entry)")
+        stands_for = level.links.selectExpr(
+            "stack(2, a, b, via.a, via.b, b, a, via.b, via.a) AS (node, parent, exit, entry)"
+        )
         exits = forest.join(stands_for, ["node", "parent"]).selectExpr("exit AS node", "entry")
         hung = level.stars.join(exits, "node", "left").selectExpr(
             "stack(2, node, coalesce(entry, centre), centre, if(entry IS NULL, NULL, node)) AS (node, parent)"
@@ -164,7 +167,12 @@ def _subtrees(links: DataFrame) -> DataFrame:
     """
     own = links.sparkSession.sql(_OWN_TOTALS, links=links, forest=spanning_forest(links))
     subtrees = _repeat(_DOUBLED_TOTALS, own, unfinished="ancestor IS NOT NULL").selectExpr(
-        "node", "parent", "coalesce(root, node) AS root", "children + 1 AS size", "ring_ends", "high | low = 0 AS sealed"
+        "node",
+        "parent",
+        "coalesce(root, node) AS root",
+        "children + 1 AS size",
+        "ring_ends",
+        "high = 0 AND low = 0 AS sealed",
     )
     trees = subtrees.where("parent IS NULL").selectExpr("root", "size AS tree_size", "ring_ends AS tree_ring_ends")
     return subtrees.join(trees, "root")
@@ -201,9 +209,8 @@ def _spans(links: DataFrame, stops: DataFrame) -> DataFrame:
     sides = arcs(links).groupBy("node").agg(F.count("*"), F.min("neighbour"), F.max("neighbour"))
     passable = sides.join(stops, "node", "left_anti").toDF("neighbour", "degree", "one", "other").where("degree = 2")
     first_steps = arcs(links).join(save(passable), "neighbour", "left")
-    state = save(
-        first_steps.selectExpr("node", "neighbour", "neighbour AS reached", "if(one = node, other, one) AS onward", "1L AS hops")
-    )
+    onward = "if(one = node, other, one) AS onward"
+    state = save(first_steps.selectExpr("node", "neighbour", "neighbour AS reached", onward, "1L AS hops"))
     # Spans around a bare ring never finish, and lead to no stop anyway. Only they are left when a pass finishes none.
     unfinished_before = None
     while (unfinished := state.where("onward IS NOT NULL").count()) not in (0, unfinished_before):
@@ -219,4 +226,5 @@ def nearest_source(links: DataFrame, sources: DataFrame) -> DataFrame:
     """
     sources = sources.toDF("node")
     start = sources.selectExpr("node", "struct(0L AS hops, node AS source) AS best", "true AS improved")
-    return _repeat(_SPREAD_DISTANCES, start, unfinished="improved", spans=_spans(links, sources)).select("node", "best.*")
+    settled = _repeat(_SPREAD_DISTANCES, start, unfinished="improved", spans=_spans(links, sources))
+    return settled.select("node", "best.*")

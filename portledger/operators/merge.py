@@ -1,7 +1,8 @@
 """Merging a batch into a master table, which holds each key once, ignoring case.
 
 The batch may repeat a key; its first row in the order ``prefer`` wins whole. Picking the winners and joining them
-to the master share one partitioning, so each table is read once and shuffled once.
+to the master share one partitioning, so each table is shuffled once. A master that comes with its match columns,
+from buckets on them, is not shuffled at all.
 """
 
 from __future__ import annotations
@@ -16,12 +17,17 @@ from portledger.operators.dedup import Order, ranked
 from portledger.operators.keys import match_columns, with_match_columns
 
 
+def _own_columns(master: DataFrame, key: str) -> list[str]:
+    return [name for name in master.columns if name not in match_columns([key])]
+
+
 def _side_by_side(master: DataFrame, batch: DataFrame, key: str, prefer: Order, spelling: Order = ()) -> DataFrame:
     """Each non-null key with its master row in columns ``old_…`` and its winner in ``new_…``, null where absent."""
     on, has_key = match_columns([key]), f"{key} IS NOT NULL"
-    old, new = with_match_columns(master.where(has_key), [key]), ranked(batch.where(has_key), [key], prefer, 1)
-    old = old.selectExpr(*on, *[f"{name} AS old_{name}" for name in master.columns])
-    new = new.selectExpr(*on, *[f"{name} AS new_{name}" for name in master.columns])
+    columns = _own_columns(master, key)
+    old = with_match_columns(master, [key]) if columns == master.columns else master
+    old = old.where(has_key).selectExpr(*on, *[f"{name} AS old_{name}" for name in columns])
+    new = ranked(batch.where(has_key), [key], prefer, 1).selectExpr(*on, *[f"{name} AS new_{name}" for name in columns])
     if spelling:
         new = new.drop(f"new_{key}").join(ranked(batch, [key], spelling, 1).selectExpr(*on, f"{key} AS new_{key}"), on)
     return old.join(new, on, "full")
@@ -45,7 +51,8 @@ def upsert(
     With ``watch``, a row that is new or differs in one of those columns gets their earlier values in the struct
     ``previous``, which is null in all other rows.
     """
-    values = {name: f"if(new_{key} IS NULL, old_{name}, new_{name})" for name in master.columns}
+    columns = _own_columns(master, key)
+    values = {name: f"if(new_{key} IS NULL, old_{name}, new_{name})" for name in columns}
     if first_spelling is not None:
         values[key] = f"coalesce(old_{key}, new_{key})"
     if watch:
@@ -55,12 +62,13 @@ def upsert(
     pairs = _side_by_side(master, batch, key, prefer, first_spelling or ())
     merged = pairs.selectExpr(*[f"{value} AS {name}" for name, value in values.items()])
     keyless = [rows.where(f"{key} IS NULL") for rows in (master, batch) if rows.schema[key].nullable]
-    return stack([merged, *[rows.selectExpr(*master.columns) for rows in keyless]])
+    return stack([merged, *[rows.selectExpr(*columns) for rows in keyless]])
 
 
 def change_set(master: DataFrame, batch: DataFrame, key: str, prefer: Order) -> DataFrame:
     """What ``upsert`` would do to each key: its ``action``, and the ``changed_columns`` by exact comparison."""
-    differences = [f"if(old_{name} <=> new_{name}, NULL, '{name}')" for name in sorted(master.columns) if name != key]
+    compared_columns = sorted(set(_own_columns(master, key)) - {key})
+    differences = [f"if(old_{name} <=> new_{name}, NULL, '{name}')" for name in compared_columns]
     stored, sent = F.isnotnull(f"old_{key}"), F.isnotnull(f"new_{key}")
     changed = F.when(stored & sent, F.expr(f"concat_ws(',', {', '.join(differences)})")).otherwise("")
     action = (

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portledger.operators.cleaning import stack
+from portledger.session import shuffle_partitions
 from portledger.sources.scratch import save
 
 # These only trade one kind of work for another. Every setting finds the same pairs.
@@ -20,7 +21,7 @@ _KNOWN_IS_LONGER, _KNOWN_IS_SHORTER = -1, -2
 
 def _spread(names: DataFrame) -> DataFrame:
     """One column of names over all tasks. They are few bytes, but each is about to become dozens of rows."""
-    return names.toDF("name").repartition(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")), "name")
+    return names.toDF("name").repartition(shuffle_partitions(names.sparkSession), "name")
 
 
 def _edit_keys(names: DataFrame, tag_shortened: int, tag_whole: int) -> DataFrame:
@@ -39,10 +40,10 @@ def _edit_keys(names: DataFrame, tag_shortened: int, tag_whole: int) -> DataFram
 
 
 def one_edit_matches(unknown: DataFrame, known: DataFrame) -> DataFrame:
-    """For each unknown ``name`` one insertion, deletion or replacement from a known one: ``matches`` and the ``lowest``.
+    """Each unknown ``name`` that is one edit from known ones, with the number of ``matches`` and the ``lowest``.
 
-    Both tables are one column of distinct names, and they share none. Known names are counted per key before the
-    join, so a name with very many matches still meets one row per key.
+    An edit inserts, deletes or replaces a character. Both tables are one column of distinct names, and share none.
+    Known names are counted per key before the join, so a name with very many matches still meets one row per key.
     """
     offers = _edit_keys(_spread(known), _KNOWN_IS_LONGER, _KNOWN_IS_SHORTER)
     offers = offers.groupBy("tag", "rest").agg(F.count("*").alias("matches"), F.min("name").alias("lowest"))
@@ -56,7 +57,8 @@ def _rarest_first(names: DataFrame, width: int) -> DataFrame:
     runs = F.array_distinct(F.transform(starts, lambda start: F.substring("name", start, width)))
     pieces = names.where(F.length("name") >= width).select("name", F.explode(runs).alias("piece"))
     counted = pieces.join(save(pieces.groupBy("piece").count()), "piece")
-    return counted.groupBy("name").agg(F.sort_array(F.collect_list(F.struct("count", "piece")))["piece"].alias("pieces"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "piece")))
+    return counted.groupBy("name").agg(by_rarity["piece"].alias("pieces"))
 
 
 def _extend(signatures: DataFrame, length: int) -> DataFrame:
@@ -124,7 +126,7 @@ def similar_names(
     sets = save(_rarest_first(_spread(names), width))
     pairs = _candidates(sets, threshold, small_bucket)
     pairs = pairs.join(sets.toDF("name_a", "pieces_a"), "name_a").join(sets.toDF("name_b", "pieces_b"), "name_b")
-    both: Column = F.size(F.array_intersect("pieces_a", "pieces_b"))
+    both = F.size(F.array_intersect("pieces_a", "pieces_b"))
     sizes = F.size("pieces_a") + F.size("pieces_b")
     similar = both * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
     return pairs.where(similar).select("name_a", "name_b", (both / (sizes - both)).alias("similarity"))

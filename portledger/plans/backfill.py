@@ -66,7 +66,8 @@ def daily_reports(loads: Loads, geography: DataFrame, source: str = SOURCE_SYSTE
     sites = device_sites(loads.versions(DEVICES), geography, also=_PERIOD)
     site_columns = [name for name in sites.columns if name not in ("epe_name", *_PERIOD)]
     devices = aggregate_by(sites, ["epe_name"], F.collect_list(F.struct(*site_columns, *_PERIOD)).alias("sites"))
-    listed = [F.collect_set(F.when(F.isnotnull(name), F.struct(name, *_PERIOD))).alias(name) for name in CABLING_COLUMNS]
+    entries = {name: F.when(F.isnotnull(name), F.struct(name, *_PERIOD)) for name in CABLING_COLUMNS}
+    listed = [F.collect_set(entry).alias(name) for name, entry in entries.items()]
     ports = aggregate_by(loads.versions(CORES), CORE_PORT, *listed)
 
     rows = join_dimension(loads.versions(CIRCUITS), _profile_timelines(loads), ON_SERVICE)

@@ -89,16 +89,17 @@ class Loads:
             rows = rows.where("known_since <= run_date").drop("known_since")
         return feed.with_key(rows)
 
-    def master(self, feed: Feed, watch: Sequence[str] = ()) -> DataFrame:
+    def master(self, feed: Feed, stored: DataFrame | None = None, watch: Sequence[str] = ()) -> DataFrame:
         """The master after the last run date: per key, the first row to arrive on the last date that sends it.
 
-        Nothing is ever deleted from a master. For ``watch``, see ``upsert``.
+        Nothing is ever deleted. ``stored`` may supply the earlier master in buckets; for ``watch``, see ``upsert``.
         """
         spelling = None
         if feed.keeps_key_spelling:
             spelling = ["run_date", "arrival_seq"] if len(self.run_dates) > 1 else []
         prefer = [F.desc("run_date"), "arrival_seq"]
-        return upsert(self.masters(feed.master), self.accepted(feed), feed.key, prefer, spelling, watch)
+        stored = self.masters(feed.master) if stored is None else stored
+        return upsert(stored, self.accepted(feed), feed.key, prefer, spelling, watch)
 
     def versions(self, feed: Feed) -> DataFrame:
         """Every keyed row that the master holds at some time: from ``run_date`` until ``replaced_on``, if ever."""
@@ -123,7 +124,8 @@ class Loads:
         """The feed's entries for the error log, per run date."""
         by = ["run_date"]
         if feed is DEVICES:
-            counts = stack([count_violations(self.accepted(feed), accepted_device_audits(), by), self._unsent_devices()])
+            counts = count_violations(self.accepted(feed), accepted_device_audits(), by)
+            counts = stack([counts, self._unsent_devices()])
         else:
             counts = count_violations(self.raw[feed], feed.rules(), by)
         return audit_report(counts, feed.name, by)
@@ -159,7 +161,7 @@ def archive_feed(step: Step, feed: Feed, raw: DataFrame, as_of: date) -> None:
 
 def store_masters(step: Step, loads: Loads) -> None:
     """Merge each feed into its stored master."""
-    merges = [partial(step.replace, feed.master, loads.master(feed)) for feed in loads.raw]
+    merges = [partial(step.merge, feed.master, feed.key, partial(loads.master, feed)) for feed in loads.raw]
     run_together(step.spark, *merges)
 
 

@@ -43,6 +43,11 @@ def shown_profiles(customers: DataFrame) -> DataFrame:
     return one_per_key(customers, ["service_id"], profile_order())
 
 
+def service_owners(customers: DataFrame) -> DataFrame:
+    """Each ``service`` with the ``customer`` that the report shows for it, both lower-cased."""
+    return shown_profiles(customers).selectExpr("lower(service_id) AS service", "lower(customer_account) AS customer")
+
+
 def device_sites(devices: DataFrame, geography: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Devices as the report shows them, with the columns ``also``, once for each geography row of their exchange."""
     shown = project(devices, ON_DEVICE | DEVICE_COLUMNS | {name: name for name in also})

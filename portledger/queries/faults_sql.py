@@ -30,7 +30,8 @@ FROM (SELECT coalesce(upper(region_code), 'UNKNOWN') AS region_code, lower(epe_n
 WHERE faulty_circuits > 0 QUALIFY place <= 10"""
 
 CUSTOMER_FAULT_EXPOSURE = f"""
-SELECT lower(customer_account) AS customer, count(*) AS circuits, count(*) FILTER (remark_code <> '') AS faulty_circuits,
+SELECT lower(customer_account) AS customer, count(*) AS circuits,
+    count(*) FILTER (remark_code <> '') AS faulty_circuits,
     count(DISTINCT service_id) AS services, count(DISTINCT service_id) FILTER (remark_code <> '') AS affected_services,
     services - count(DISTINCT service_id) FILTER (remark_code = '') AS fully_affected_services
 FROM {sql.coded_circuits()} JOIN {sql.shown_profiles()} ON lower(red_group_id) = lower(service_id)

@@ -31,7 +31,8 @@ def out_of_order_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_master_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices and customers that stay in the masters although their newest feed row says that they are gone."""
     return stack(
-        history.stale_rows(feed, *read_tables(spark, data_dir, feed.table, feed.master)) for feed in (DEVICES, CUSTOMERS)
+        history.stale_rows(feed, *read_tables(spark, data_dir, feed.table, feed.master))
+        for feed in (DEVICES, CUSTOMERS)
     )
 
 

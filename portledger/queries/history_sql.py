@@ -4,7 +4,8 @@ from portledger.queries import common_sql as sql
 
 _STATE = ("epe_name", "epe_card", "epe_slot", "epe_port", "bandwidth", "upe_port_status")
 _NEWEST_FIRST = "ORDER BY delivery_date DESC, arrival_seq DESC"
-_POSITION = f"lower(concat(epe_name, '/', epe_card, '/', epe_slot, '/', if({sql.is_integer('epe_port')}, epe_port, '')))"
+_PORT = f"if({sql.is_integer('epe_port')}, epe_port, '')"
+_POSITION = f"lower(concat(epe_name, '/', epe_card, '/', epe_slot, '/', {_PORT}))"
 
 CIRCUIT_VERSIONS = f"""
 WITH sightings AS (
@@ -22,7 +23,8 @@ FROM changes WINDOW in_time AS (PARTITION BY line ORDER BY valid_from)"""
 CIRCUIT_DEVICE_AS_OF = """
 SELECT c.arrival_seq, d.arrival_seq AS device_seq, d.updated AS device_updated, d.status AS device_status,
     nullif(replace(d.ip, chr(13), ''), '') AS device_ip
-FROM upe_staging c LEFT JOIN epe_staging d ON nullif(lower(c.epe_name), '') = lower(d.epe_name) AND d.updated <= c.updated
+FROM upe_staging c
+LEFT JOIN epe_staging d ON nullif(lower(c.epe_name), '') = lower(d.epe_name) AND d.updated <= c.updated
 QUALIFY row_number() OVER (PARTITION BY c.arrival_seq ORDER BY d.updated DESC, d.arrival_seq DESC) = 1"""
 
 OUT_OF_ORDER_OVERWRITES = f"""

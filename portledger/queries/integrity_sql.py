@@ -3,7 +3,8 @@
 from portledger.queries import common_sql as sql
 
 FIND_ORPHANS = """
-SELECT red_id, red_group_id, epe_name FROM upe_main WHERE lower(epe_name) NOT IN (SELECT lower(epe_name) FROM epe_main)"""
+SELECT red_id, red_group_id, epe_name FROM upe_main
+WHERE lower(epe_name) NOT IN (SELECT lower(epe_name) FROM epe_main)"""
 
 FLAG_ORPHANS = """
 SELECT arrival_seq, ne_id, lower(ne_id) NOT IN (SELECT lower(epe_name) FROM epe_main) AS not_in_master,
@@ -13,7 +14,8 @@ FROM flash_staging"""
 COUNT_ORPHAN_KEYS = " UNION ALL ".join(
     f"""SELECT '{child}.{key}' AS child, count(*) AS child_rows, count(*) - count(key) AS null_rows,
         count(key) FILTER (absent IS NOT FALSE) AS orphan_rows,
-        count(DISTINCT key) FILTER (absent IS NOT FALSE) AS orphan_keys, count(DISTINCT key) FILTER (absent) AS logged_keys
+        count(DISTINCT key) FILTER (absent IS NOT FALSE) AS orphan_keys,
+        count(DISTINCT key) FILTER (absent) AS logged_keys
     FROM (SELECT lower({key}) AS key, lower({key}) NOT IN (SELECT lower({parent_key}) FROM {parent}) AS absent
         FROM {child})"""
     for child, key, parent, parent_key in (
@@ -59,7 +61,8 @@ strangers AS (
     WHERE epe_name <> '' AND lower(epe_name) NOT IN (FROM known) GROUP BY 1),
 cuts AS (
     SELECT name, left(name, kept) AS head, substr(name, kept + gap + 1) AS tail
-    FROM (SELECT name, unnest(range(length(name) + 1)) AS kept FROM (FROM known UNION SELECT unknown_name FROM strangers)),
+    FROM (SELECT name, unnest(range(length(name) + 1)) AS kept
+            FROM (FROM known UNION SELECT unknown_name FROM strangers)),
         range(2) gaps(gap))
 SELECT unknown_name, feed_rows, count(DISTINCT k.name) AS candidates, min(k.name) AS suggestion
 FROM strangers JOIN cuts u ON u.name = unknown_name

@@ -19,7 +19,8 @@ _OUTCOMES = {
     "flash_staging": _with_duplicates(_KNOWN_CORES, "flash_id"),
     "customer_profile_daily": _with_duplicates(sql.SCREENED_CUSTOMERS, "customer_ref_id"),
     "epe_staging": f"""(SELECT arrival_seq, delivery_date,
-        coalesce(reason, if(count(epe_name) OVER (PARTITION BY reason, lower(epe_name)) > 1, 'ambiguous', NULL)) AS reason
+        coalesce(reason, if(count(epe_name) OVER (PARTITION BY reason, lower(epe_name)) > 1, 'ambiguous', NULL))
+            AS reason
         FROM {sql.SCREENED_DEVICES})""",
 }
 _LOST = "SELECT arrival_seq, reason, kept_seq FROM {} WHERE reason IS NOT NULL"
@@ -97,4 +98,5 @@ SELECT table_name, remarks, batch AS delivery_date, occurrences, feed_rows, occu
 FROM (FROM {sql.circuit_audits(sql.DAILY)} UNION ALL FROM {sql.core_audits(sql.DAILY)}
     UNION ALL FROM {sql.customer_audits(sql.DAILY)})
 WINDOW earlier AS (
-    PARTITION BY table_name, remarks ORDER BY batch RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)"""
+    PARTITION BY table_name, remarks ORDER BY batch
+    RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)"""

@@ -9,7 +9,7 @@ from contextlib import suppress
 from datetime import date
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portledger.operators.cleaning import stack
@@ -30,10 +30,10 @@ class DrillStop(Exception):
 class _StopsBeforeCoreMaster(Warehouse):
     """Lets the core load write its archive and log, and fails on its master."""
 
-    def write(self, table: Table, rows: DataFrame, day: Column | None = None) -> list[str]:
+    def new_folder(self, table: Table, prefix: str) -> str:
         if table is CORES.master:
             raise DrillStop
-        return super().write(table, rows, day)
+        return super().new_folder(table, prefix)
 
 
 class _StopsAfterCommit(Warehouse):
@@ -49,6 +49,8 @@ def daily_cycle_restart(spark: SparkSession, data_dir: str, run_date: date = RUN
     warehouse = new_warehouse(spark, data_dir, *MASTERS, CIRCUIT_ARCHIVE)
     with suppress(DrillStop):
         run_cycle(_StopsBeforeCoreMaster(spark, warehouse.root), data_dir, run_date)
+    if warehouse.holds(REPORT):
+        raise RuntimeError("The drill did not stop the cycle")
     run_cycle(Warehouse(spark, warehouse.root), data_dir, run_date)
     run_cycle(Warehouse(spark, warehouse.root), data_dir, run_date)
     return stack(

@@ -17,8 +17,10 @@ SELECT {sql.LAST_RUN} AS run_date, *
 FROM (FROM {sql.logged(sql.core_audits())} UNION ALL FROM {sql.logged(sql.customer_audits())})"""
 
 PROJECT = f"SELECT epe_name, {_DEVICE_COLUMNS} FROM epe_main"
-BLANK_TO_NULL = f"SELECT arrival_seq, epe_card, role, service_sla_slg, physical_group_slg FROM {sql.screened_circuits()}"
-SENTINEL_TO_NULL = "SELECT arrival_seq, nullif(billing_account_no, '0') AS billing_account_no FROM customer_profile_daily"
+BLANK_TO_NULL = f"""
+SELECT arrival_seq, epe_card, role, service_sla_slg, physical_group_slg FROM {sql.screened_circuits()}"""
+SENTINEL_TO_NULL = """
+SELECT arrival_seq, nullif(billing_account_no, '0') AS billing_account_no FROM customer_profile_daily"""
 CANONICALIZE = f"SELECT arrival_seq, {sql.current_vendor('upe_vendor')} AS upe_vendor FROM upe_staging"
 NULL_INVALID = f"""
 SELECT arrival_seq, if({sql.is_integer("ne_shelf")}, ne_shelf, NULL) AS ne_shelf,
@@ -56,7 +58,8 @@ WHERE occurrences > 0"""
 DROP_AMBIGUOUS = "FROM epe_staging QUALIFY count(epe_name) OVER (PARTITION BY delivery_date, lower(epe_name)) < 2"
 ONE_PER_KEY = """
 FROM flash_staging QUALIFY row_number() OVER (
-    PARTITION BY lower(ne_id), lower(ne_shelf), lower(ne_slot), lower(ne_port), lower(core_no) ORDER BY arrival_seq) = 1"""
+    PARTITION BY lower(ne_id), lower(ne_shelf), lower(ne_slot), lower(ne_port), lower(core_no)
+    ORDER BY arrival_seq) = 1"""
 CONCAT_DISTINCT = f"FROM {sql.port_lists()}"
 
 COMPOSITE_KEY = f"SELECT arrival_seq, {sql.CIRCUIT_KEY} AS red_id FROM upe_staging"

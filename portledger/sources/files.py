@@ -21,6 +21,11 @@ class Folder:
         """The absolute form of the path, with its scheme."""
         return self._system.makeQualified(self._location).toString()
 
+    @property
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._system.getContentSummary(self._location).getLength()
+
     def create(self) -> None:
         self._system.mkdirs(self._location)
 

@@ -35,7 +35,8 @@ def with_origin(rows: DataFrame) -> DataFrame:
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
-    return spark.range(1).selectExpr(*[f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items()]).limit(0)
+    nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items()]
+    return spark.range(1).selectExpr(*nulls).limit(0)
 
 
 def scan_feed(spark: SparkSession, path: str, table: Table) -> DataFrame:

@@ -6,6 +6,7 @@ nothing is overwritten while somebody reads it, and a stopped run is resumed by
 
     <root>/journal/0000000007.json
     <root>/<table>/rows-<id>/part-….parquet
+    <root>/<table>/rows-in-2000-buckets-<id>/part-….parquet
     <root>/<table>/rows-<id>/day=2024-01-30/part-….parquet
 """
 
@@ -21,11 +22,17 @@ from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from portledger.operators.keys import match_columns, with_match_columns
+from portledger.session import shuffle_partitions
+from portledger.sources.buckets import read_buckets, write_buckets
 from portledger.sources.files import Folder, NewFolder
 from portledger.sources.parquet import empty_table
 from portledger.sources.scratch import scratch_scope
 from portledger.tables import Table
 
+# A table is kept in buckets from this size per shuffle partition. Below it, buckets would only mean small files.
+BUCKET_BYTES = 8 * 2**20
+
 _DAY_FOLDER = re.compile(r"/day=(\d{4}-\d\d-\d\d)$")
 _COMMITS = Lock()
 
@@ -50,8 +57,9 @@ def _is_adopted(folder: str) -> bool:
 class Warehouse:
     """The tables below one root folder. All state is in storage, so a new object resumes where another stopped."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, bucket_bytes: int = BUCKET_BYTES):
         self.spark = spark
+        self.bucket_bytes = bucket_bytes
         self.root = str(root).rstrip("/")
         self._journal = Folder(spark, f"{self.root}/journal")
         self._written: dict[str, NewFolder] = {}
@@ -74,8 +82,10 @@ class Warehouse:
     def read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, table)
-        paths = [folder if _is_adopted(folder) else f"{self.root}/{folder}" for folder in folders]
-        return self.spark.read.schema(table.schema).parquet(*paths).selectExpr(*table.columns)
+        return self.spark.read.schema(table.schema).parquet(*map(self.path_of, folders)).selectExpr(*table.columns)
+
+    def path_of(self, folder: str) -> str:
+        return folder if _is_adopted(folder) else f"{self.root}/{folder}"
 
     def adopt(self, paths: Mapping[Table, str]) -> None:
         """Let tables start from existing Parquet files, which are neither copied nor ever changed."""
@@ -98,14 +108,12 @@ class Warehouse:
 
     def write(self, table: Table, rows: DataFrame, day: Column | None = None) -> list[str]:
         """Write rows to new folders, one per ``day`` if that is given. No reader sees them before a commit."""
-        target = NewFolder(self.spark, f"{self.root}/{table.name}", "rows")
-        folder = f"{table.name}/{target.name}"
-        self._written[folder] = target
+        folder = self.new_folder(table, "rows")
         rows = rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()])
         if day is None:
-            rows.write.parquet(target.path)
+            rows.write.parquet(self.path_of(folder))
             return [folder]
-        rows.withColumn("day", day).write.partitionBy("day").parquet(target.path)
+        rows.withColumn("day", day).write.partitionBy("day").parquet(self.path_of(folder))
         return self._subfolders(folder, "day=")
 
     def commit(self, step: Step) -> None:
@@ -133,6 +141,13 @@ class Warehouse:
                 retired += self._subfolders(folder, "day=") if folder in partly_live else [folder]
         return [f"{self.root}/{folder}" for folder in retired if folder not in live]
 
+    def new_folder(self, table: Table, prefix: str) -> str:
+        """Name a folder for new rows of the table, and remember that it is this run's own."""
+        target = NewFolder(self.spark, self.path_of(table.name), prefix)
+        folder = f"{table.name}/{target.name}"
+        self._written[folder] = target
+        return folder
+
     def _subfolders(self, parent: str, prefix: str) -> list[str]:
         names = Folder(self.spark, f"{self.root}/{parent}").names()
         return [f"{parent}/{name}" for name in names if name.startswith(prefix)]
@@ -166,6 +181,31 @@ class Step:
         self.set_folders(table, self.warehouse.write(table, rows))
         return self.warehouse.read_folders(table, self._folders(table))
 
+    def merge(self, table: Table, key: str, merged: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the table with ``merged(stored rows)``, a join on the text ``key``, and return that as stored.
+
+        A large table is kept in one bucket per shuffle partition, with the key's match columns. The next merge then
+        shuffles only its batch. Columns that ``merged`` adds are stored too, but a plain read does not show them.
+        """
+        warehouse, count, on = self.warehouse, shuffle_partitions(self.spark), match_columns([key])
+        stored = [Folder(self.spark, warehouse.path_of(folder)) for folder in self._before.get(table.name, [])]
+        prefix = f"rows-in-{count}-buckets"
+        in_buckets = len(stored) == 1 and stored[0].path.rpartition("/")[2].startswith(prefix)
+        if in_buckets:
+            schema = "{}, {} bigint, {} string".format(table.schema, *on)
+            rows = merged(read_buckets(self.spark, stored[0].uri, schema, on, count))
+        else:
+            rows = merged(self.read(table))
+
+        written = Table(table.name, dict(rows.dtypes))
+        if sum(folder.size for folder in stored) < count * warehouse.bucket_bytes:
+            return self.replace(written, rows)
+        keyed, folder = with_match_columns(rows, [key]), warehouse.new_folder(table, prefix)
+        target = Folder(self.spark, warehouse.path_of(folder))
+        write_buckets(keyed if in_buckets else keyed.repartition(count, *on), target.uri, on, count)
+        self.set_folders(table, [folder])
+        return warehouse.read_folders(written, [folder])
+
     def append(self, table: Table, rows: DataFrame) -> None:
         self.add_folders(table, self.warehouse.write(table, rows))
 

@@ -27,7 +27,8 @@ _NEEDED = ("primary_no", *CIRCUIT_PORT)
 def line_positions(circuit_feed: DataFrame) -> DataFrame:
     """Where each raw row puts its line. Rows that lack the line or a piece of the position say nothing."""
     complete = blank_to_null(circuit_feed, _NEEDED).dropna(subset=_NEEDED)
-    return complete.select(*ARRIVAL, F.lower("primary_no").alias("line"), F.lower(composite_key(POSITION)).alias("position"))
+    position = F.lower(composite_key(POSITION)).alias("position")
+    return complete.select(*ARRIVAL, F.lower("primary_no").alias("line"), position)
 
 
 def moves(last_seen: DataFrame, reported: DataFrame, long_key_rows: int = LONG_KEY_ROWS) -> DataFrame:
@@ -36,7 +37,9 @@ def moves(last_seen: DataFrame, reported: DataFrame, long_key_rows: int = LONG_K
     ordering = Ordering(
         ["line"], ["delivery_date", "arrival_seq"], [F.col("delivery_date"), *number_blocks("arrival_seq")]
     )
-    compared = ordering.walk(positions, lambda rows, order: order.previous(rows, "position", "old_position"), long_key_rows)
+    compared = ordering.walk(
+        positions, lambda rows, order: order.previous(rows, "position", "old_position"), long_key_rows
+    )
     moved = compared.where(F.col("is_new") & (F.col("position") != F.col("old_position")))
     return moved.select(*ARRIVAL, "line", "old_position", F.col("position").alias("new_position"))
 

@@ -82,7 +82,10 @@ class StreamJob:
         """A name for each delivery's content, with its feed and date. Further rows for an old date get a new name."""
         checksum = F.sum(F.xxhash64("arrival_seq").cast("decimal(19,0)"))
         summaries = batch.groupBy("feed", "delivery_date").agg(F.count("*"), checksum).collect()
-        return {f"{self.name}/{feed}/{day}/{size}/{int(total) % 2**64:x}": (feed, day) for feed, day, size, total in summaries}
+        return {
+            f"{self.name}/{feed}/{day}/{size}/{int(total) % 2**64:x}": (feed, day)
+            for feed, day, size, total in summaries
+        }
 
     def _consume(self, warehouse: Warehouse, batch: DataFrame) -> None:
         batch.persist()

@@ -6,7 +6,7 @@ held before. That leads to the affected circuits without comparing two versions
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -28,7 +28,7 @@ from portledger.session import run_together
 from portledger.sources.scratch import save
 from portledger.sources.warehouse import Step, Warehouse
 from portledger.streaming.deliveries import Deliveries, StreamJob
-from portledger.tables import LIVE_REPORT, MASTERS, Table
+from portledger.tables import LIVE_REPORT, MASTERS
 
 # How a circuit finds its rows in each other master, and all the columns of each master that bear on the report.
 _LINKS = {DEVICES: ON_DEVICE, CORES: ON_PORT, CUSTOMERS: ON_SERVICE}
@@ -40,26 +40,29 @@ _WATCHED = {
 }
 
 
-def _merge_noting_changes(step: Step, loads: Loads, feed: Feed) -> DataFrame:
-    """Store the new master with the extra column ``previous``, which readers by the declared schema never see."""
-    previous = ", ".join(f"{name}: string" for name in _WATCHED[feed])
-    noted = Table(feed.master.name, {**feed.master.types, "previous": f"struct<{previous}>"})
-    return step.replace(noted, loads.master(feed, watch=_WATCHED[feed]))
+def _touched(master: DataFrame, link: Collection[str]) -> DataFrame:
+    """The ``link`` columns of the changed rows, as they are and as they were, since a row may have moved."""
+    places = [F.struct(*link), F.struct(*[f"previous.{name}" for name in link])]
+    return master.where("previous IS NOT NULL").select(F.inline(F.array(*places)))
 
 
 def affected_circuits(circuits: DataFrame, merged: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The circuits that changed, or whose device, port or service did. A row that moves counts in both places."""
+    """The circuits that the merges changed, or whose device, port or service they changed."""
     reasons = ["previous IS NOT NULL"] if CIRCUITS in merged else []
-    for feed in (feed for feed in _LINKS if feed in merged):
-        places = [", ".join(row + name for name in _LINKS[feed].values()) for row in ("", "previous.")]
-        changed = merged[feed].where("previous IS NOT NULL").selectExpr("inline(array(struct({}), struct({})))".format(*places))
-        circuits = mark_referenced(circuits, changed, _LINKS[feed], feed.name)
-        reasons.append(feed.name)
+    for feed, on in _LINKS.items():
+        if feed in merged:
+            circuits = mark_referenced(circuits, _touched(merged[feed], on.values()), on, feed.name)
+            reasons.append(feed.name)
     return circuits.where(" OR ".join(reasons)).selectExpr(*CIRCUITS.master.columns)
 
 
 def refreshed_report(
-    report: DataFrame, circuits: DataFrame, devices: DataFrame, cores: DataFrame, customers: DataFrame, geography: DataFrame
+    report: DataFrame,
+    circuits: DataFrame,
+    devices: DataFrame,
+    cores: DataFrame,
+    customers: DataFrame,
+    geography: DataFrame,
 ) -> DataFrame:
     """The report with the rows of ``circuits`` built anew. Only their own ports and services are rolled up."""
     cores = keep_referenced(cores, circuits, {theirs: ours for ours, theirs in ON_PORT.items()})
@@ -70,7 +73,10 @@ def refreshed_report(
 
 def _apply_deliveries(geography: DataFrame, step: Step, deliveries: Deliveries) -> None:
     loads = Loads.by_delivery(step.read, deliveries.delivered, deliveries.all_dates)
-    merges = [partial(_merge_noting_changes, step, loads, feed) for feed in loads.raw]
+    merges = [
+        partial(step.merge, feed.master, feed.key, partial(loads.master, feed, watch=_WATCHED[feed]))
+        for feed in loads.raw
+    ]
     merged = dict(zip(loads.raw, run_together(step.spark, *merges)))
     circuits, *lookups = [merged[feed] if feed in merged else step.read(feed.master) for feed in FEEDS]
     affected = save(affected_circuits(circuits, merged))
@@ -85,4 +91,5 @@ def rebuild_live_report(warehouse: Warehouse, geography: DataFrame) -> None:
 
 def report_upkeep_job(geography: DataFrame) -> StreamJob:
     """Merge all four feeds into their masters, and the rows that this affects into the live report."""
-    return StreamJob("report_upkeep", {feed: feed.table.columns for feed in FEEDS}, partial(_apply_deliveries, geography))
+    reads = {feed: feed.table.columns for feed in FEEDS}
+    return StreamJob("report_upkeep", reads, partial(_apply_deliveries, geography))

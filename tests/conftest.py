@@ -17,8 +17,9 @@ TEST_SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session("local[*]", TEST_SETTINGS)
+def spark(tmp_path_factory) -> SparkSession:
+    catalog = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))}
+    session = build_session("local[*]", TEST_SETTINGS | catalog)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -75,7 +75,9 @@ def small_inventory() -> Inventory:
             ("S9", "Suspended", first, "B9", "Iota", "Gold"),
             ("é" * 7, "Active", first, "B10", "Kappa", "Gold"),
         ),
-        tables.GEOGRAPHY: _rows("exc zone_code wilayah_code region_code", ("X1", "Z1", "W1", "R1"), ("X2", "Z2", "W2", "R2")),
+        tables.GEOGRAPHY: _rows(
+            "exc zone_code wilayah_code region_code", ("X1", "Z1", "W1", "R1"), ("X2", "Z2", "W2", "R2")
+        ),
     }
 
 
@@ -85,6 +87,7 @@ _POSITIONS = ["1"] * 22 + ["2"] * 6 + ["01", "-1", "?", "8x", "1\r", "1\n", " 1"
 _SERVICES = [f"SV{n}" for n in range(50)] + ["SVÜ"] * 10 + ["S" * 12, "S" * 13, "é" * 7, "SV1_EPE"]
 _VENDORS = ["HUAWEI"] * 4 + ["NOKIA", "ALCATEL", "ALCATEL-LUCENT", "LUCENT", "Other"]
 _LEVELS = ["Gold", "Silver", "Bronze"]
+_CUSTOMERS = ["Acme Trading Ltd", "Acme Trading Ltd.", "Acme Tradings Ltd", "Ü 物流", "Ü 物流 ", "ab", "aaa", "aaaa"]
 _VALUES = {
     **dict.fromkeys(["epe_name", "ne_id"], _BUSY_DEVICES),
     **dict.fromkeys(["epe_slot", "epe_port", "ne_shelf", "ne_slot", "ne_port"], _POSITIONS),
@@ -106,7 +109,7 @@ _VALUES = {
     "core_no": ["1", "2", "3", "10", "1a"],
     "core_status": ["Used", "Spare", "Spare", "Faulty"],
     "billing_account_no": [f"B{n}" for n in range(3)] + ["0"],
-    "customer_account": ["Acme Trading Ltd", "Acme Trading Ltd.", "Acme Tradings Ltd", "Ünal 物流", "Ünal 物流 ", "ab", "aaa", "aaaa"],
+    "customer_account": _CUSTOMERS,
     "installation_address": ['1 "Long" Road, Flat 2', "a\\b\\", "two\nlines", "two\r\nlines", " NULL ", "NULL", "\r"],
 }
 _STATUSES = {
@@ -143,7 +146,7 @@ def _awkward_row(table: Table, chance: random.Random) -> dict:
 
 
 def awkward_inventory(seed: int, size: int = 600) -> Inventory:
-    """Random tables over very few values, so that keys collide, times tie, and nulls and odd text turn up everywhere."""
+    """Random tables over very few values, so that keys collide, times tie, and nulls and odd text are everywhere."""
     chance = random.Random(seed)
     inventory = {
         tables.CIRCUIT_ARCHIVE: [_awkward_row(tables.CIRCUIT_ARCHIVE, chance) for _ in range(size // 2)] * 2,

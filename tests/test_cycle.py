@@ -11,7 +11,7 @@ from portledger import tables
 from portledger.cli import main
 from portledger.plans.backfill import backfill_error_log, run_backfill
 from portledger.plans.cycle import JOBS, run_cycle, step_name
-from portledger.plans.feeds import CIRCUITS, CORES, DEVICES, FEEDS
+from portledger.plans.feeds import CIRCUITS, CORES, CUSTOMERS, DEVICES, FEEDS
 from portledger.queries.common import new_warehouse, read_feeds
 from portledger.sources.parquet import read_table
 from portledger.sources.warehouse import Warehouse
@@ -72,7 +72,7 @@ def test_error_log(first_day):
         "ne_slot is empty or ?": 1,
         "ne_port is empty or ?": 1,
     }
-    assert logged(first_day, tables.CUSTOMER_FEED) == {
+    assert logged(first_day, CUSTOMERS) == {
         "Empty service_id": 1,
         "Empty commercial_slg": 2,
         "INACTIVE status and length(service_id) > 12": 4,
@@ -125,9 +125,10 @@ def test_a_cycle_that_fails_midway_resumes(spark, first_day, warehouse, small_di
 
 def test_the_next_day_from_the_command_line(spark, first_day, warehouse, tmp_path, capsys):
     nameless = {"epe_name": "", "ip": "10.0.0.2"}
+    known_customer = small_inventory()[tables.CUSTOMER_FEED][7]
     feeds = {
         tables.DEVICE_FEED: [{"epe_name": "e1", "ip": "", "updated": at(25)}, nameless, nameless],
-        tables.CUSTOMER_FEED: [small_inventory()[tables.CUSTOMER_FEED][7] | {"status": "Inactive", "updated": at(24, 23)}],
+        tables.CUSTOMER_FEED: [known_customer | {"status": "Inactive", "updated": at(24, 23)}],
     }
     exported, feed_dir = str(tmp_path / "exported"), write_tables(tmp_path / "feeds", feeds)
     main(["export", *[table.name for table in STORED], "--warehouse", first_day.root, "--tables", exported])

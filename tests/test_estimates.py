@@ -2,7 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import datetime, time
+from datetime import datetime, time, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,16 +29,20 @@ def deliveries(data_dir):
     return grouped
 
 
+def by_delivery(result):
+    return {(row.table_name, row.delivery_date): row for row in result.collect()}
+
+
 def test_distinct_keys(spark, data_dir):
     sent = deliveries(data_dir)
     keys = {
         (feed, day): {(row[estimates.COUNTED_KEYS[feed]] or "").lower() for row in rows} - {""}
         for (feed, day), rows in sent.items()
     }
-    found = {(row.table_name, row.delivery_date): row for row in queries.approx_distinct_keys(spark, data_dir).collect()}
+    found = by_delivery(queries.approx_distinct_keys(spark, data_dir))
     assert len(found) == len(sent)
     for (feed, day), rows in sent.items():
-        week = set().union(*[some for (other, earlier), some in keys.items() if other is feed and 0 <= (day - earlier).days < 7])
+        week = {key for back in range(7) for key in keys.get((feed, day - timedelta(back)), ())}
         row = found[feed.name, day]
         assert row.feed_rows == len(rows)
         assert (row.keys_day, row.keys_week) == pytest.approx((len(keys[feed, day]), len(week)), rel=0.05, abs=2)
@@ -50,7 +54,8 @@ def test_stored_sketches_add_up_and_ignore_repeats_and_order(spark, warehouse):
         return sorted(estimates.distinct_keys(sketches).select("delivery_date", "keys_day", "keys_week").collect())
 
     def lines(day, first):
-        return spark.range(first, first + 60_000, 1, 1).selectExpr(f"DATE '{day}' AS delivery_date", "string(id) AS primary_no")
+        numbers = spark.range(first, first + 60_000, 1, 1)
+        return numbers.selectExpr(f"DATE '{day}' AS delivery_date", "string(id) AS primary_no")
 
     estimates_after(lines(january(1), 0))
     second = lines(january(2), 30_000)
@@ -60,9 +65,10 @@ def test_stored_sketches_add_up_and_ignore_repeats_and_order(spark, warehouse):
 
 
 def test_lateness(spark, data_dir):
-    found = {(row.table_name, row.delivery_date): row for row in queries.approx_feed_lateness(spark, data_dir).collect()}
+    found = by_delivery(queries.approx_feed_lateness(spark, data_dir))
     for (feed, day), rows in deliveries(data_dir).items():
-        lags = sorted((datetime.combine(day, time()) - row["updated"]).total_seconds() for row in rows if row["updated"])
+        delivered = datetime.combine(day, time())
+        lags = sorted((delivered - row["updated"]).total_seconds() for row in rows if row["updated"])
         row = found.pop((feed.name, day))
         assert (row.timed_rows, row.expired_rows) == (len(lags), sum(lag > feed.retention_days * 86_400 for lag in lags))
         for name, quantile in estimates.LAG_QUANTILES.items():

@@ -25,7 +25,10 @@ CASES = {
         | {"12\r": False, "12\n": False, "７": False},
     ),
     "text_in": (lambda text: text_in(text, ["Active", "É"]), {"ACTIVE": True, "é": True, "e": False, "active ": False}),
-    "pattern": (lambda text: matches_pattern(text, "^[NE]"), {"n1": True, "E": True, "UN": False, "": False, "\nN": False}),
+    "pattern": (
+        lambda text: matches_pattern(text, "^[NE]"),
+        {"n1": True, "E": True, "UN": False, "": False, "\nN": False},
+    ),
     "bytes": (lambda text: longer_than(text, 12), {"a" * 12: False, "a" * 13: True, "é" * 7: True}),
     "strip": (lambda text: strip_text(text, "\r"), {"\r1\r.2\r": "1.2", "\r": "", "\n": "\n"}),
     "identifier": (identifier, {"ÉPE ": "épe ", "": None}),

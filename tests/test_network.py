@@ -87,7 +87,8 @@ def data_dir(request, tmp_path_factory):
 def test_islands(spark, data_dir):
     neighbours = read_neighbours(data_dir)
     reach = {device: distances(neighbours, device) for device in neighbours}
-    assert_rows(network.network_islands(spark, data_dir), [(name, min(seen), len(seen)) for name, seen in reach.items()])
+    expected = [(device, min(seen), len(seen)) for device, seen in reach.items()]
+    assert_rows(network.network_islands(spark, data_dir), expected)
 
 
 def test_hops_to_head_node(spark, data_dir):
@@ -150,7 +151,8 @@ def test_billing_groups_on_sample_tables(spark):
 
 def test_billing_groups_follow_chains_but_not_stand_ins(spark, tmp_path):
     chain = [(f"S{n + step}", f"A{n}") for n in range(30) for step in (0, 1)]
-    odd = [("x", "0"), ("y", "0"), ("x", ""), ("y", None), ("", "A1"), (None, "A1"), ("s0", "own"), ("É", "b"), ("z", "B")]
+    odd = [("x", "0"), ("y", "0"), ("x", ""), ("y", None), ("", "A1"), (None, "A1")]
+    odd += [("s0", "own"), ("É", "b"), ("z", "B")]
     inventory = {
         table: [{"service_id": service, "billing_account_no": account} for service, account in rows]
         for table, rows in ((tables.CUSTOMER_MASTER, chain), (tables.CUSTOMER_FEED, odd * 2))

@@ -119,8 +119,8 @@ def test_a_null_parent_leaves_orphans_undecided(spark, parents, flags, totals):
 @pytest.fixture
 def master_and_batch(spark):
     master = frame(spark, "k, v", [("Aa", "old"), ("b", "same"), ("c", "kept"), (None, "nameless")])
-    sent = [("aA", "first", 1), ("AA", None, 2), ("b", "same", 3), ("Dd", "x", 4), ("dd", "y", 5), (None, "nameless", 6)]
-    return master, frame(spark, "k, v, seq int", sent)
+    sent = [("aA", "first"), ("AA", None), ("b", "same"), ("Dd", "x"), ("dd", "y"), (None, "nameless")]
+    return master, frame(spark, "k, v, seq int", [(*row, seq) for seq, row in enumerate(sent)])
 
 
 @pytest.mark.parametrize(("spelling", "keys"), [(None, "AA dd"), ([], "Aa dd"), (["seq"], "Aa Dd")])

@@ -1,6 +1,8 @@
 """Properties of the physical plans that the results cannot show, but that decide whether a job scales."""
 
 import re
+from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,10 +11,12 @@ from portledger import tables
 from portledger.analyses import resilience
 from portledger.operators import dedup, joins, rules
 from portledger.plans.feeds import CIRCUITS, CORES, CUSTOMERS
-from portledger.queries import steps
+from portledger.plans.loads import Loads
+from portledger.queries import steps, streams_sql
 from portledger.queries.common import one_run
-from portledger.sources.parquet import empty_table, read_table
-from tests.support import assert_rows, plan_of, sample_dir
+from portledger.sources.parquet import delivery_dates, empty_table, read_table, table_path
+from portledger.sources.warehouse import Warehouse
+from tests.support import assert_matches_sql, assert_rows, plan_of, sample_dir
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Sizes at which a few thousand rows count as a hot partition.
@@ -40,8 +44,30 @@ def test_a_merge_shuffles_feed_and_master_once_each(spark, configure, feed):
     assert plan_of(one_run(spark, sample_dir("sf0.001"), feed).master(feed)).count("hashpartitioning") == 2
 
 
+def test_a_large_master_is_kept_in_buckets_and_not_shuffled_again(spark, configure, awkward_dir, tmp_path):
+    configure(NO_BROADCAST)
+    warehouse = Warehouse(spark, tmp_path / "it's bucketed", bucket_bytes=1)
+    warehouse.adopt({CIRCUITS.master: table_path(awkward_dir, CIRCUITS.master)})
+    raw, shuffles = read_table(spark, awkward_dir, CIRCUITS.table), []
+
+    def merged(day, stored):
+        loads = Loads.on_date(warehouse.read, {CIRCUITS: raw.where(F.col("delivery_date") == day)}, day)
+        shuffles.append(plan_of(loads.master(CIRCUITS, stored)).count("hashpartitioning"))
+        return loads.master(CIRCUITS, stored)
+
+    day_without_rows = date(2024, 2, 1)
+    for day, partitions in zip([*delivery_dates(raw), day_without_rows], [8, 8, 8, 5, 5, 5, 5], strict=True):
+        configure({"spark.sql.shuffle.partitions": str(partitions)})
+        with warehouse.step() as step:
+            stored = step.merge(CIRCUITS.master, CIRCUITS.key, partial(merged, day))
+        assert len(stored.inputFiles()) == partitions
+    assert shuffles == [2, 1, 1, 2, 1, 1, 1]
+    assert_matches_sql(warehouse.read(CIRCUITS.master), awkward_dir, streams_sql.DRAIN_UPE_FEED)
+
+
 def test_a_key_is_cut_to_one_row_before_the_shuffle(spark):
-    assert ", 1, Partial" in plan_of(dedup.one_per_key(spark.range(9).selectExpr("id", "id % 2 AS key"), ["key"], ["id"]))
+    rows = spark.range(9).selectExpr("id", "id % 2 AS key")
+    assert ", 1, Partial" in plan_of(dedup.one_per_key(rows, ["key"], ["id"]))
 
 
 @pytest.mark.parametrize(
@@ -59,7 +85,7 @@ def test_a_key_is_cut_to_one_row_before_the_shuffle(spark):
 )
 def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, configure, join):
     configure(NO_BROADCAST | SMALL_PARTITIONS)
-    rows = spark.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, 'k0', 'k' || id) AS key", "md5(string(id)) AS payload")
+    rows = spark.range(0, 30_000, 1, 8).selectExpr("'k' || if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload")
     joined = join(rows, spark.range(9_000).selectExpr("'K' || id AS key", "string(id) AS value"), ["key"])
     joined.collect()
     assert "skew=true" in plan_of(joined)
@@ -68,7 +94,7 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, configure, jo
 def test_a_crowded_port_is_not_squared(spark):
     """Pairing this port's services with its cables would make ten billion rows."""
     size, port = 100_000, dict.fromkeys(tables.CIRCUIT_PORT + tables.CORE_PORT, F.lit("1"))
-    rows = spark.range(size).withColumns(port | dict.fromkeys(["red_group_id", "cable_name"], F.col("id").cast("string")))
+    rows = spark.range(size).selectExpr("string(id) AS red_group_id", "string(id) AS cable_name").withColumns(port)
     circuits = rows.withColumn("role", F.explode(F.lit(["PRIMARY", "SECONDARY"])))
 
     impact = resilience.cut_impact(circuits, rows, empty_table(spark, tables.CUSTOMER_MASTER))

@@ -17,14 +17,15 @@ from tests.support import assert_matches_sql, assert_rows, at, frame
 @pytest.mark.parametrize("long_key_rows", [0, 30, 10_000])
 def test_as_of_join_against_a_search_of_all_records(spark, long_key_rows):
     chance = random.Random(5)
-    times = [at(day, 0, 0, second) + timedelta(microseconds=n) for day in range(1, 9) for second in range(4) for n in range(3)]
+    seconds = [at(day, 0, 0, second) for day in range(1, 9) for second in range(4)]
+    times = [second + timedelta(microseconds=n) for second in seconds for n in range(3)]
     keys = ["hub"] * 8 + ["HUB", "spur", "other", None]
     records = {(chance.choice(["hub"] * 9 + ["Spur", None]), chance.choice([*times, None])): n for n in range(30)}
     asked = [(chance.choice(keys), chance.choice([*times, None])) for _ in range(400)]
 
     def in_force(key, time):
-        known = [(since, n) for (name, since), n in records.items() if key and name and since and key.lower() == name.lower()]
-        return max((entry for entry in known if time and entry[0] <= time), default=(None, None))[1]
+        known = [(since, n) for (name, since), n in records.items() if name and since and key.lower() == name.lower()]
+        return max((entry for entry in known if entry[0] <= time), default=(None, None))[1]
 
     joined = join_as_of(
         frame(spark, "key, time timestamp_ntz", asked),
@@ -33,7 +34,7 @@ def test_as_of_join_against_a_search_of_all_records(spark, long_key_rows):
         "time",
         long_key_rows,
     )
-    assert_rows(joined, [(key, time, in_force(key, time)) for key, time in asked])
+    assert_rows(joined, [(key, time, key and time and in_force(key, time)) for key, time in asked])
 
 
 def test_versions_of_long_lines(spark, awkward_dir):

@@ -30,7 +30,9 @@ def test_every_name_one_edit_away_is_counted_once(spark):
     assert_rows(one_edit_matches(names_of(spark, unknown), names_of(spark, known)), expected)
 
 
-@pytest.mark.parametrize(("threshold", "small_bucket"), [(Fraction(4, 5), 1000), (Fraction(4, 5), 1), (Fraction(1, 2), 4)])
+@pytest.mark.parametrize(
+    ("threshold", "small_bucket"), [(Fraction(4, 5), 1000), (Fraction(4, 5), 1), (Fraction(1, 2), 4)]
+)
 def test_splitting_crowded_buckets_loses_no_pair(spark, threshold, small_bucket):
     chance = random.Random(2)
     stems = ["".join(chance.choices("abcde物 ", k=length)) for length in [3, 4, 6, 8, 12, 15, 25, 25, 40, 120] * 2]
@@ -40,7 +42,8 @@ def test_splitting_crowded_buckets_loses_no_pair(spark, threshold, small_bucket)
         names |= {stem, stem[:place] + chance.choice(["", "a", "zz"]) + stem[place + chance.randrange(2) :]}
     pieces = {name: {name[start : start + 3] for start in range(len(name) - 2)} for name in names if len(name) > 2}
     shares = {
-        (a, b): Fraction(len(pieces[a] & pieces[b]), len(pieces[a] | pieces[b])) for a, b in combinations(sorted(pieces), 2)
+        (a, b): Fraction(len(pieces[a] & pieces[b]), len(pieces[a] | pieces[b]))
+        for a, b in combinations(sorted(pieces), 2)
     }
     assert threshold in shares.values()
     assert_rows(

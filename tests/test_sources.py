@@ -11,12 +11,13 @@ from tests.support import assert_rows, frame, january, table_of
 
 NOTES = Table("notes", {"seq": "bigint", "note": "string", "day": "date"})
 # Made-up text, put together from everything that is special to some reader of comma-separated files.
-PIECES = ['"', '""', ",", "\\", "\r", "\n", "\r\n", " ", "\t", "#", "NULL", "\\N", "é", "物", "😀", "\ufeff", "\x00", "'", "a"]
+PIECES = [*"\",\\\r\n \t#é物😀\ufeff\x00'a", '""', "\r\n", "NULL", "\\N"]
 
 
 def test_deliveries_bind_by_name(spark, tmp_path):
     frame(spark, "note, seq bigint", [("", 1), ("a\r", 2)]).write.parquet(str(tmp_path / "first"))
-    frame(spark, "day date, extra, seq bigint", [(january(2), "x", 3)]).write.parquet(str(tmp_path / "later" / "second"))
+    later = frame(spark, "day date, extra, seq bigint", [(january(2), "x", 3)])
+    later.write.parquet(str(tmp_path / "later" / "second"))
     assert_rows(scan_feed(spark, str(tmp_path), NOTES), [(1, "", None), (2, "a\r", None), (3, None, january(2))])
 
 
@@ -46,7 +47,8 @@ def test_text_files_return_every_value_unchanged(spark, tmp_path):
     times = [None, datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1999, 12, 31)]
     rows = [
         {name: chance.choice([text, *chance.sample(texts, 2)]) for name in CUSTOMER_FEED.text_columns}
-        | {"product": text, "updated": chance.choice(times), "installation_date": chance.choice([None, date(2020, 2, 29)])}
+        | {"product": text, "updated": chance.choice(times)}
+        | {"installation_date": chance.choice([None, date(2020, 2, 29)])}
         for text in texts
     ]
     feed = table_of(spark, CUSTOMER_FEED, rows)

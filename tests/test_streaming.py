@@ -1,7 +1,5 @@
 """The streaming jobs give the same result however deliveries are cut into batches, delayed or sent again."""
 
-from pathlib import Path
-
 import pytest
 
 from portledger import tables
@@ -51,6 +49,15 @@ def test_one_batch_per_delivery(spark, awkward_dir, job, result, sql):
     assert_matches_sql(result(warehouse), awkward_dir, sql)
 
 
+def test_upkeep_of_masters_that_are_kept_in_buckets(spark, awkward_dir):
+    warehouse = Warehouse(spark, new_warehouse(spark, awkward_dir, *tables.MASTERS).root, bucket_bytes=1)
+    geography = read_table(spark, awkward_dir, tables.GEOGRAPHY)
+    report_upkeep.rebuild_live_report(warehouse, geography)
+    replay(report_upkeep.report_upkeep_job(geography), warehouse, read_feeds(spark, awkward_dir, FEEDS), sittings=4)
+    assert_matches_sql(warehouse.read(tables.LIVE_REPORT), awkward_dir, streams_sql.STREAM_REPORT_UPKEEP)
+    assert_matches_sql(warehouse.read(tables.DEVICE_MASTER), awkward_dir, streams_sql.DRAIN_EPE_FEED)
+
+
 def test_a_delivery_sent_again_changes_nothing_but_a_supplement_is_loaded(warehouse, send):
     job, delivery = load_job(DEVICES), [{"epe_name": "E1"}, {"epe_name": ""}]
     send(job, warehouse, DEVICES, 30, *delivery)
@@ -115,11 +122,11 @@ def test_upkeep_rebuilds_only_the_circuits_that_a_delivery_changes(spark, send,
         tables.DEVICE_MASTER: devices,
         tables.CORE_MASTER: [PORT | {"flash_id": "E1_1/2/3_1", "ne_id": "E2", "core_no": "1"}],
     }
-    data_dir = write_tables(Path(tmp_path) / "tables", inventory)
-    warehouse, geography = new_warehouse(spark, data_dir, *tables.MASTERS), read_table(spark, data_dir, tables.GEOGRAPHY)
+    data_dir = write_tables(tmp_path / "tables", inventory)
+    warehouse = new_warehouse(spark, data_dir, *tables.MASTERS)
+    geography = read_table(spark, data_dir, tables.GEOGRAPHY)
     report_upkeep.rebuild_live_report(warehouse, geography)
     job, rebuilt, build = report_upkeep.report_upkeep_job(geography), [], report_upkeep.report_rows
-    assert list(job.reads) == list(FEEDS)
 
     def watched_build(circuits, *lookups):
         rebuilt.append({row.red_id for row in circuits.collect()})
