@@ -31,7 +31,7 @@ class _StopsBeforeCoreMaster(Warehouse):
     """Lets the core load write its archive and log, and fails on its master."""
 
     def new_folder(self, table: Table, prefix: str) -> str:
-        if table is CORES.master:
+        if table.name == CORES.master.name:
             raise DrillStop
         return super().new_folder(table, prefix)
 

@@ -70,7 +70,8 @@ def test_lateness(spark, data_dir):
         delivered = datetime.combine(day, time())
         lags = sorted((delivered - row["updated"]).total_seconds() for row in rows if row["updated"])
         row = found.pop((feed.name, day))
-        assert (row.timed_rows, row.expired_rows) == (len(lags), sum(lag > feed.retention_days * 86_400 for lag in lags))
+        assert row.timed_rows == len(lags)
+        assert row.expired_rows == sum(lag > feed.retention_days * 86_400 for lag in lags)
         for name, quantile in estimates.LAG_QUANTILES.items():
             first, last, slack = bisect_left(lags, row[name]) + 1, bisect_right(lags, row[name]), 0.005 * len(lags) + 1
             assert first <= last and first - slack <= quantile * len(lags) <= last + slack
