@@ -84,9 +84,10 @@ def export(spark: SparkSession, options: Namespace) -> None:
 
 
 def status(spark: SparkSession, options: Namespace) -> None:
-    """Print the finished steps, each table's folders and the folders that may be cleaned up, as JSON."""
+    """Print the finished steps, each table's folders and the paths that may be cleaned up, as JSON."""
     warehouse = Warehouse(spark, options.warehouse)
-    print(json.dumps(asdict(warehouse.latest()) | {"retired": warehouse.retired_folders()}, indent=2))
+    retired = warehouse.retired_folders() + warehouse.journal.superseded()
+    print(json.dumps(asdict(warehouse.journal.latest()) | {"retired": retired}, indent=2))
 
 
 def query(spark: SparkSession, options: Namespace) -> None:

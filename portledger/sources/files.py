@@ -36,6 +36,9 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._location))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def holds(self, name: str) -> bool:
+        return self._system.exists(self._inside(name))
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._inside(name))
         try:
@@ -57,8 +60,9 @@ class Folder:
         """Give an entry another name inside this folder. Raises ``FileExistsError`` rather than replace one."""
         destination = self._inside(target)
         self._system.mkdirs(destination.getParent())
-        if self._system.exists(destination) or not self._system.rename(self._inside(source), destination):
-            raise FileExistsError(f"Cannot move {source} to {target} in {self.path}")
+        if self.holds(target) or not self._system.rename(self._inside(source), destination):
+            failure = FileExistsError if self.holds(target) else OSError
+            raise failure(f"Cannot move {source} to {target} in {self.path}")
 
     def _inside(self, name: str):
         if ".." in name.split("/"):

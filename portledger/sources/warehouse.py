@@ -12,13 +12,10 @@ nothing is overwritten while somebody reads it, and a stopped run is resumed by
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
 from datetime import date
-from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -26,6 +23,7 @@ from portledger.operators.keys import match_columns, with_match_columns
 from portledger.session import shuffle_partitions
 from portledger.sources.buckets import read_buckets, write_buckets
 from portledger.sources.files import Folder, NewFolder
+from portledger.sources.journal import Journal, JournalEntry
 from portledger.sources.parquet import empty_table
 from portledger.sources.scratch import scratch_scope
 from portledger.tables import Table
@@ -34,22 +32,12 @@ from portledger.tables import Table
 BUCKET_BYTES = 8 * 2**20
 
 _DAY_FOLDER = re.compile(r"/day=(\d{4}-\d\d-\d\d)$")
-_COMMITS = Lock()
 
 
 class ConflictError(RuntimeError):
     """Another writer finished the same step, or changed a table that this step replaces. Nothing was committed."""
 
 
-@dataclass
-class JournalEntry:
-    """The finished steps and each table's folders: relative to the root, or a full URI if adopted from outside."""
-
-    number: int = 0
-    finished: list[str] = field(default_factory=list)
-    tables: dict[str, list[str]] = field(default_factory=dict)
-
-
 def _is_adopted(folder: str) -> bool:
     return ":/" in folder
 
@@ -61,23 +49,19 @@ class Warehouse:
         self.spark = spark
         self.bucket_bytes = bucket_bytes
         self.root = str(root).rstrip("/")
-        self._journal = Folder(spark, f"{self.root}/journal")
+        self.journal = Journal(Folder(spark, f"{self.root}/journal"))
         self._written: dict[str, NewFolder] = {}
 
-    def latest(self) -> JournalEntry:
-        names = self._journal.names()
-        return JournalEntry(**json.loads(self._journal.read_text(names[-1]))) if names else JournalEntry()
-
     def finished_steps(self) -> set[str]:
-        return set(self.latest().finished)
+        return set(self.journal.latest().finished)
 
     def holds(self, table: Table) -> bool:
         """Whether any step has stored the table, even without rows."""
-        return table.name in self.latest().tables
+        return table.name in self.journal.latest().tables
 
     def read(self, table: Table) -> DataFrame:
         """The table as the last finished step left it. A table that was never stored is empty."""
-        return self.read_folders(table, self.latest().tables.get(table.name, []))
+        return self.read_folders(table, self.journal.latest().tables.get(table.name, []))
 
     def read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
@@ -117,12 +101,8 @@ class Warehouse:
         return self._subfolders(folder, "day=")
 
     def commit(self, step: Step) -> None:
-        """Add the step's journal entry on top of whatever other steps have finished in the meantime."""
-        with _COMMITS:
-            entry = self.latest()
-            step.apply_to(entry)
-            entry.number += 1
-            self._journal.publish_text(f"{entry.number:010d}.json", json.dumps(asdict(entry)))
+        """Make the step's changes count, and then delete the days that it dropped if this run wrote them."""
+        self.journal.add(step.apply_to)
         for folder in step.dropped_days:
             parent, _, day = folder.rpartition("/")
             if parent in self._written:
@@ -133,7 +113,7 @@ class Warehouse:
 
         A run never removes what another run wrote. Hand this list to the storage's clean-up while no job runs.
         """
-        live = {folder for folders in self.latest().tables.values() for folder in folders}
+        live = {folder for folders in self.journal.latest().tables.values() for folder in folders}
         partly_live = {folder.rpartition("/")[0] for folder in live}
         retired = []
         for table in Folder(self.spark, self.root).names():
@@ -161,7 +141,7 @@ class Step:
         self.spark = warehouse.spark
         self.names = names
         self.dropped_days: list[str] = []
-        self._before = warehouse.latest().tables
+        self._before = warehouse.journal.latest().tables
         self._after: dict[str, list[str]] = {}
         self._replaced: set[str] = set()
 

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from portledger import tables
@@ -105,3 +107,17 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     columns, expected = run_sql(data_dir, sql)
     assert sorted(actual.columns) == sorted(columns)
     assert_rows(actual.select(*columns), expected)
+
+
+def side_by_side(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[Callable[..., None]]:
+    """The body of a fixture that runs ``check`` with the parameters of each selected test that uses it, a few at once.
+
+    Small Spark jobs mostly wait for planning, so this saves minutes. A test calls the fixture with its parameters,
+    which waits for its own check and raises what that raised.
+    """
+    users = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in users if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    running = {frozenset(case.items()): pool.submit(check, **case) for case in cases}
+    yield lambda **case: running[frozenset(case.items())].result()
+    pool.shutdown(cancel_futures=True)

@@ -9,7 +9,7 @@ from portledger import tables
 from portledger.analyses.network import Network
 from portledger.operators import graph
 from portledger.queries import network
-from tests.support import assert_rows, frame, records, sample_dir, write_tables
+from tests.support import assert_rows, frame, records, sample_dir, side_by_side, write_tables
 
 
 def distances(neighbours, start, without=frozenset()):
@@ -68,55 +68,67 @@ def shapes():
     ]
 
 
-@pytest.fixture(scope="module", params=["shapes", "sample"])
-def data_dir(request, tmp_path_factory):
-    if request.param == "sample":
-        return sample_dir("sf0.01")
+def shapes_inventory():
     links = shapes()
     names = {name.lower(): name for link in links for name in link}
-    inventory = {
+    ignored = [("hub", None), ("hub", "stranger"), ("stranger", "chain3")]
+    return {
         tables.DEVICE_MASTER: [{"epe_name": name} for name in [*names.values(), "npe-uncabled", None, None]],
-        tables.CORE_MASTER: [
-            {"ne_id": near, "ne_id2": far}
-            for near, far in [*links, ("hub", None), ("hub", "stranger"), ("stranger", "chain3")]
-        ],
+        tables.CORE_MASTER: [{"ne_id": near, "ne_id2": far} for near, far in links + ignored],
     }
-    return write_tables(tmp_path_factory.mktemp("network"), inventory)
 
 
-def test_islands(spark, data_dir):
-    neighbours = read_neighbours(data_dir)
-    reach = {device: distances(neighbours, device) for device in neighbours}
-    expected = [(device, min(seen), len(seen)) for device, seen in reach.items()]
-    assert_rows(network.network_islands(spark, data_dir), expected)
+def islands(neighbours):
+    for device in neighbours:
+        reached = distances(neighbours, device)
+        yield device, min(reached), len(reached)
 
 
-def test_hops_to_head_node(spark, data_dir):
-    neighbours, expected = read_neighbours(data_dir), []
+def nearest_heads(neighbours):
     for device in neighbours:
         heads = [(hops, name) for name, hops in distances(neighbours, device).items() if name.startswith("npe")]
-        expected.append((device, *min(heads, default=(None, None))))
-    assert_rows(network.hops_to_head_node(spark, data_dir), expected)
+        yield device, *min(heads, default=(None, None))
 
 
-def test_ring_membership(spark, data_dir):
-    neighbours, expected = read_neighbours(data_dir), []
+def backbone_by_peeling(neighbours):
     backbone = set(neighbours)
     while loose := {device for device in backbone if len(neighbours[device] & backbone) < 2}:
         backbone -= loose
     for device in neighbours:
         nearest = next((name for name in distances(neighbours, device) if name in backbone), None)
-        expected.append((device, len(neighbours[device]), device in backbone, nearest))
-    assert_rows(network.ring_membership(spark, data_dir), expected)
+        yield device, len(neighbours[device]), device in backbone, nearest
 
 
-def test_critical_links(spark, data_dir):
-    neighbours, expected = read_neighbours(data_dir), []
+def splitting_links(neighbours):
     for a, b in ((a, b) for a in neighbours for b in neighbours[a] if a < b):
         side = distances(neighbours, a, without={a, b})
         if b not in side:
-            expected.append((a, b, min(len(side), len(distances(neighbours, b, without={a, b})))))
-    assert_rows(network.critical_links(spark, data_dir), expected)
+            yield a, b, min(len(side), len(distances(neighbours, b, without={a, b})))
+
+
+SEARCHES = {
+    network.network_islands: islands,
+    network.hops_to_head_node: nearest_heads,
+    network.ring_membership: backbone_by_peeling,
+    network.critical_links: splitting_links,
+}
+
+
+@pytest.fixture(scope="module")
+def outcome(request, spark, tmp_path_factory):
+    shapes_dir = write_tables(tmp_path_factory.mktemp("network"), shapes_inventory())
+
+    def check(query, cabling):
+        data_dir = shapes_dir if cabling == "shapes" else sample_dir("sf0.01")
+        assert_rows(query(spark, data_dir), SEARCHES[query](read_neighbours(data_dir)))
+
+    yield from side_by_side(request, check)
+
+
+@pytest.mark.parametrize("cabling", ["shapes", "sample"])
+@pytest.mark.parametrize("query", SEARCHES)
+def test_against_a_plain_search(outcome, query, cabling):
+    outcome(query=query, cabling=cabling)
 
 
 @pytest.mark.parametrize("question", [Network.islands, Network.hops_to_head_node])

@@ -1,4 +1,4 @@
-"""Every query that SQL can state is compared with DuckDB, row for row."""
+"""Every query runs on sample, awkward and empty tables. Where SQL can state it, it must equal DuckDB row for row."""
 
 import re
 
@@ -6,40 +6,37 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from portledger.queries.catalog import all_queries, sql_of
-from tests.support import assert_matches_sql, plan_of, sample_dir
+from portledger.sources.scratch import scratch_scope
+from tests.support import assert_matches_sql, plan_of, sample_dir, side_by_side
 
 QUERIES = all_queries()
-WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
 
 
-def check(spark, name, data_dir):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_of(QUERIES[name]))
+@pytest.fixture(scope="module")
+def outcome(request, spark, awkward_dir, empty_dir):
+    folders = {"sample": sample_dir("sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
+    write = DataFrameWriter.parquet
 
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_sample_tables_with_plans_that_scale(spark, name, monkeypatch):
-    plans, write = [], DataFrameWriter.parquet
-
-    def watched_write(writer, path):
-        plans.append(plan_of(writer._df))
+    def checked_write(writer, path):
+        assert not UNSCALABLE.findall(plan_of(writer._df))
         write(writer, path)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
-    result = QUERIES[name](spark, sample_dir("sf0.01"))
-    if name in WITH_SQL:
-        assert_matches_sql(result, sample_dir("sf0.01"), sql_of(QUERIES[name]))
-    assert not UNSCALABLE.findall("".join([*plans, plan_of(result)]))
-
+    def check(name, tables):
+        with scratch_scope():
+            result = QUERIES[name](spark, folders[tables])
+            assert not UNSCALABLE.findall(plan_of(result))
+            if sql := sql_of(QUERIES[name]):
+                assert_matches_sql(result, folders[tables], sql)
+            else:
+                assert bool(result.collect()) == (tables != "empty")
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables(spark, name, awkward_dir):
-    check(spark, name, awkward_dir)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield from side_by_side(request, check)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, name, empty_dir):
-    if name in WITH_SQL:
-        check(spark, name, empty_dir)
-    else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+def test_result_and_plans(outcome, name, tables):
+    outcome(name=name, tables=tables)

@@ -15,9 +15,16 @@ from portledger.streaming.core_quality import CORE_QUALITY, core_quality_job
 from portledger.streaming.early_cores import EARLY_CORES_JOB, PARKED_CORES, RELEASED_CORES, early_cores
 from portledger.streaming.loads import load_job
 from portledger.streaming.replay import replay
-from tests.support import assert_matches_sql, assert_rows, at, january, table_of, write_tables
+from tests.support import assert_matches_sql, assert_rows, at, january, side_by_side, table_of, write_tables
 
 PORT = dict(zip(tables.CIRCUIT_PORT + tables.CORE_PORT, ["E1", "1", "2", "3"] * 2))
+JOBS = {
+    "load": (load_job(CIRCUITS), lambda stored: stored.read(tables.CIRCUIT_MASTER), streams_sql.DRAIN_UPE_FEED),
+    "moves": (CIRCUIT_MOVES_JOB, lambda stored: stored.read(CIRCUIT_MOVES), streams_sql.STREAM_CIRCUIT_MOVES),
+    "quality": (core_quality_job(), lambda stored: stored.read(CORE_QUALITY), streams_sql.STREAM_CORE_QUALITY_HOURLY),
+    "match": (CORE_MATCH_JOB, core_matches, streams_sql.STREAM_CIRCUIT_CORE_MATCH),
+    "early": (EARLY_CORES_JOB, early_cores, streams_sql.STREAM_PARK_EARLY_CORES),
+}
 
 
 @pytest.fixture
@@ -32,21 +39,20 @@ def send(spark, tmp_path):
     return deliver_and_drain
 
 
-@pytest.mark.parametrize(
-    ("job", "result", "sql"),
-    [
-        (load_job(CIRCUITS), lambda stored: stored.read(tables.CIRCUIT_MASTER), streams_sql.DRAIN_UPE_FEED),
-        (CIRCUIT_MOVES_JOB, lambda stored: stored.read(CIRCUIT_MOVES), streams_sql.STREAM_CIRCUIT_MOVES),
-        (core_quality_job(), lambda stored: stored.read(CORE_QUALITY), streams_sql.STREAM_CORE_QUALITY_HOURLY),
-        (CORE_MATCH_JOB, core_matches, streams_sql.STREAM_CIRCUIT_CORE_MATCH),
-        (EARLY_CORES_JOB, early_cores, streams_sql.STREAM_PARK_EARLY_CORES),
-    ],
-    ids=["load", "moves", "quality", "match", "early"],
-)
-def test_one_batch_per_delivery(spark, awkward_dir, job, result, sql):
-    warehouse = new_warehouse(spark, awkward_dir, *tables.MASTERS)
-    replay(job, warehouse, read_feeds(spark, awkward_dir, job.reads), sittings=31)
-    assert_matches_sql(result(warehouse), awkward_dir, sql)
+@pytest.fixture(scope="module")
+def outcome(request, spark, awkward_dir):
+    def check(name):
+        job, result, sql = JOBS[name]
+        warehouse = new_warehouse(spark, awkward_dir, *tables.MASTERS)
+        replay(job, warehouse, read_feeds(spark, awkward_dir, job.reads), sittings=31)
+        assert_matches_sql(result(warehouse), awkward_dir, sql)
+
+    yield from side_by_side(request, check)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_one_batch_per_delivery(outcome, name):
+    outcome(name=name)
 
 
 def test_upkeep_of_masters_that_are_kept_in_buckets(spark, awkward_dir):
@@ -61,9 +67,9 @@ def test_upkeep_of_masters_that_are_kept_in_buckets(spark, awkward_dir):
 def test_a_delivery_sent_again_changes_nothing_but_a_supplement_is_loaded(warehouse, send):
     job, delivery = load_job(DEVICES), [{"epe_name": "E1"}, {"epe_name": ""}]
     send(job, warehouse, DEVICES, 30, *delivery)
-    stored = warehouse.latest()
+    stored = warehouse.journal.latest()
     send(job, warehouse, DEVICES, 30, *delivery)
-    assert warehouse.latest() == stored
+    assert warehouse.journal.latest() == stored
 
     send(job, warehouse, DEVICES, 30, {"arrival_seq": 3, "epe_name": "E2"})
     assert_rows(warehouse.read(tables.DEVICE_MASTER).select("epe_name"), [("E1",), (None,), ("E2",)])

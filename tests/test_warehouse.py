@@ -68,6 +68,19 @@ def test_a_step_cannot_overwrite_what_it_has_not_seen_or_finish_twice(spark, war
     assert_rows(warehouse.read(NOTES), notes(spark, 2))
 
 
+def test_a_writer_that_loses_the_race_for_an_entry_builds_on_the_winner(warehouse):
+    rival = Path(warehouse.root, "journal", "0000000001.json")
+
+    def finish(entry):
+        rival.parent.mkdir(parents=True, exist_ok=True)
+        rival.write_text('{"number": 1, "finished": ["theirs"]}')
+        entry.finished.append("ours")
+
+    warehouse.journal.add(finish)
+    assert warehouse.journal.latest().finished == ["theirs", "ours"]
+    assert warehouse.journal.superseded() == [str(rival)]
+
+
 def test_a_purge_removes_this_runs_folders_and_lists_those_of_earlier_runs(spark, warehouse, tmp_path):
     existing = str(tmp_path / "existing")
     notes(spark, 1, 2).write.parquet(existing)
