@@ -94,7 +94,7 @@ def score_devices(devices: DataFrame, circuits: DataFrame, cores: DataFrame) ->
         "device",
         "model",
         "usual.peers",
-        F.round(F.sqrt(reduce(add, (value**2 for value in deviations.values()))), 6).alias("score"),
+        F.round(F.sqrt(reduce(add, (value**2 for value in deviations.values()))), 2).alias("score"),
         F.greatest(*labelled)["trait"].alias("main_trait"),
         "circuits",
         "cores",
@@ -102,8 +102,12 @@ def score_devices(devices: DataFrame, circuits: DataFrame, cores: DataFrame) ->
     )
 
 
-def unusual_devices(devices: DataFrame, circuits: DataFrame, cores: DataFrame, size: int = 100) -> DataFrame:
-    """A work list of the ``size`` devices with the highest score, numbered in ``place``."""
-    order = [F.desc("score"), "device"]
-    highest = score_devices(devices, circuits, cores).orderBy(*order).limit(size)
-    return highest.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+def unusual_devices(devices: DataFrame, circuits: DataFrame, cores: DataFrame) -> DataFrame:
+    """All named devices in order, with ``place`` 1 for the highest score. Equal scores share a place.
+
+    Places are worked out from the number of devices per score, so no single task has to number the devices.
+    """
+    scored = save(score_devices(devices, circuits, cores))
+    this_or_higher = F.sum("count").over(Window.orderBy(F.desc("score")))
+    places = scored.groupBy("score").count().select("score", (this_or_higher - F.col("count") + 1).alias("place"))
+    return join_dimension(scored, places, ["score"]).select("place", *scored.columns).orderBy("place", "device")

@@ -14,23 +14,27 @@ from portledger.plans.backfill import run_backfill
 from portledger.plans.cycle import JOBS, run_cycle
 from portledger.plans.faults import SOURCE_SYSTEM
 from portledger.plans.feeds import FEEDS
-from portledger.plans.restore import restore_circuit_master
+from portledger.plans.restore import RESTORED_CIRCUITS, restore_circuit_master
 from portledger.queries.catalog import all_queries
 from portledger.queries.common import read_feeds
 from portledger.session import build_session
 from portledger.sources.files import Folder
 from portledger.sources.parquet import read_table, table_path
 from portledger.sources.scratch import scratch_scope
+from portledger.sources.text_files import malformed_table, take_in_text_feed
 from portledger.sources.warehouse import Warehouse
-from portledger.streaming.circuit_moves import CIRCUIT_MOVES_JOB
-from portledger.streaming.core_match import CORE_MATCH_JOB
-from portledger.streaming.core_quality import core_quality_job
-from portledger.streaming.early_cores import EARLY_CORES_JOB
+from portledger.streaming.circuit_moves import CIRCUIT_MOVES, CIRCUIT_MOVES_JOB
+from portledger.streaming.core_match import CORE_MATCH_JOB, OPEN_MATCHES, SETTLED_MATCHES
+from portledger.streaming.core_quality import CORE_QUALITY, core_quality_job
+from portledger.streaming.early_cores import EARLY_CORES_JOB, PARKED_CORES, RELEASED_CORES
 from portledger.streaming.loads import load_job
 from portledger.streaming.report_upkeep import rebuild_live_report, report_upkeep_job
 from portledger.tables import ARCHIVES, ERROR_LOG, GEOGRAPHY, LIVE_REPORT, MASTERS, REPORT, REPORT_HISTORY
 
-STORED_TABLES = {table.name: table for table in (*MASTERS, *ARCHIVES, REPORT, REPORT_HISTORY, LIVE_REPORT, ERROR_LOG)}
+CYCLE_TABLES = (*MASTERS, *ARCHIVES, REPORT, REPORT_HISTORY, ERROR_LOG)
+STREAM_TABLES = (LIVE_REPORT, CIRCUIT_MOVES, CORE_QUALITY, PARKED_CORES, RELEASED_CORES, OPEN_MATCHES, SETTLED_MATCHES)
+INTAKE_TABLES = tuple(table for feed in FEEDS for table in (feed.table, malformed_table(feed.table)))
+STORED_TABLES = {table.name: table for table in (*CYCLE_TABLES, RESTORED_CIRCUITS, *STREAM_TABLES, *INTAKE_TABLES)}
 STREAMS = {
     "all_feeds": load_job(*FEEDS),
     **{feed.name: load_job(feed) for feed in FEEDS},
@@ -41,10 +45,16 @@ STREAMS = {
 def adopt(spark: SparkSession, options: Namespace) -> None:
     """Start a warehouse from existing masters, archives and reports. Tables that it already holds stay."""
     warehouse = Warehouse(spark, options.warehouse)
-    paths = {table: table_path(options.tables, table) for table in STORED_TABLES.values() if not warehouse.holds(table)}
+    paths = {table: table_path(options.tables, table) for table in CYCLE_TABLES if not warehouse.holds(table)}
     warehouse.adopt({table: path for table, path in paths.items() if Folder(spark, path).names()})
 
 
+def intake(spark: SparkSession, options: Namespace) -> None:
+    """Parse a feed's comma-separated files into the warehouse, setting malformed records aside."""
+    line_end = "\r\n" if options.crlf else "\n"
+    take_in_text_feed(Warehouse(spark, options.warehouse), options.files, STORED_TABLES[options.name], line_end)
+
+
 def cycle(spark: SparkSession, options: Namespace) -> None:
     """Run the daily cycle, or some of its jobs. Jobs that the run date has finished are skipped."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -104,6 +114,8 @@ _OPTIONS = {
     "--warehouse": {"required": True, "help": "root folder of the stored tables"},
     "--tables": {"required": True, "help": "folder with one <table>.parquet per table"},
     "--inbox": {"required": True, "help": "folder with one subfolder of deliveries per feed"},
+    "--files": {"required": True, "help": "comma-separated file, or a folder of them"},
+    "--crlf": {"action": "store_true", "help": "lines end in a carriage return and a line feed"},
     "--every": {"help": "keep running and look for deliveries at an interval such as '5 minutes'"},
     "--run-date": {"type": date.fromisoformat, "default": date.today(), "help": "yyyy-mm-dd (default: today)"},
     "--job": {"action": "append", "choices": JOBS, "help": "run only this job; may be repeated"},
@@ -126,6 +138,7 @@ def _parser() -> ArgumentParser:
         return command
 
     add(adopt, "--warehouse", "--tables")
+    add(intake, "--warehouse", "--files", "--crlf").add_argument("name", choices=[feed.name for feed in FEEDS])
     add(cycle, "--warehouse", "--tables", "--run-date", "--job", "--source")
     add(backfill, "--warehouse", "--tables", "--source")
     add(restore, "--warehouse", "--moment")

@@ -21,15 +21,23 @@ def _own_columns(master: DataFrame, key: str) -> list[str]:
     return [name for name in master.columns if name not in match_columns([key])]
 
 
-def _side_by_side(master: DataFrame, batch: DataFrame, key: str, prefer: Order, spelling: Order = ()) -> DataFrame:
+def _is_bucketed(master: DataFrame, key: str) -> bool:
+    return _own_columns(master, key) != master.columns
+
+
+def _matchable(master: DataFrame, key: str) -> DataFrame:
+    return master if _is_bucketed(master, key) else with_match_columns(master, [key])
+
+
+def _side_by_side(master: DataFrame, batch: DataFrame, key: str, prefer: Order, spell_like: Order = ()) -> DataFrame:
     """Each non-null key with its master row in columns ``old_…`` and its winner in ``new_…``, null where absent."""
     on, has_key = match_columns([key]), f"{key} IS NOT NULL"
     columns = _own_columns(master, key)
-    old = with_match_columns(master, [key]) if columns == master.columns else master
-    old = old.where(has_key).selectExpr(*on, *[f"{name} AS old_{name}" for name in columns])
+    old = _matchable(master, key).where(has_key).selectExpr(*on, *[f"{name} AS old_{name}" for name in columns])
     new = ranked(batch.where(has_key), [key], prefer, 1).selectExpr(*on, *[f"{name} AS new_{name}" for name in columns])
-    if spelling:
-        new = new.drop(f"new_{key}").join(ranked(batch, [key], spelling, 1).selectExpr(*on, f"{key} AS new_{key}"), on)
+    if spell_like:
+        spellings = ranked(batch, [key], spell_like, 1).selectExpr(*on, f"{key} AS new_{key}")
+        new = new.drop(f"new_{key}").join(spellings, on)
     return old.join(new, on, "full")
 
 
@@ -38,33 +46,43 @@ def upsert(
     batch: DataFrame,
     key: str,
     prefer: Order,
-    first_spelling: Order | None = None,
+    keep_key_spelling: bool = False,
+    spell_like: Order = (),
     watch: Sequence[str] = (),
 ) -> DataFrame:
     """Replace the master rows that the batch names, nulls included, add its other keys, and leave the rest.
 
     A null key matches nothing, so all such rows of both tables stay.
 
-    A key is spelled as the winner spells it, unless ``first_spelling`` is given. Then the master's spelling stays,
-    and a new key takes that of its first row in this order, or the winner's if the order is empty.
+    A key is spelled like its winner, or like its first row in the order ``spell_like`` if that is given. With
+    ``keep_key_spelling``, a key that the master has keeps its spelling.
 
     With ``watch``, a row that is new or differs in one of those columns gets their earlier values in the struct
     ``previous``, which is null in all other rows.
     """
     columns = _own_columns(master, key)
     values = {name: f"if(new_{key} IS NULL, old_{name}, new_{name})" for name in columns}
-    if first_spelling is not None:
+    if keep_key_spelling:
         values[key] = f"coalesce(old_{key}, new_{key})"
     if watch:
         same = " AND ".join(f"old_{name} <=> new_{name}" for name in (key, *watch))
         earlier = ", ".join(f"old_{name} AS {name}" for name in watch)
         values["previous"] = f"if(new_{key} IS NULL OR {same}, NULL, struct({earlier}))"
-    pairs = _side_by_side(master, batch, key, prefer, first_spelling or ())
+    pairs = _side_by_side(master, batch, key, prefer, spell_like)
     merged = pairs.selectExpr(*[f"{value} AS {name}" for name, value in values.items()])
     keyless = [rows.where(f"{key} IS NULL") for rows in (master, batch) if rows.schema[key].nullable]
     return stack([merged, *[rows.selectExpr(*columns) for rows in keyless]])
 
 
+def replace_keys(stored: DataFrame, keys: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Take out all stored rows of the ``keys`` and add ``rows``. Here a key may have any number of rows, or none."""
+    on = match_columns([key])
+    kept = _matchable(stored, key).join(with_match_columns(keys, [key]), on, "left_anti")
+    added = with_match_columns(rows, [key])
+    # New rows must line up with the buckets too, or every task would write a file to each of them.
+    return kept.unionByName(added.repartition(*on) if _is_bucketed(stored, key) else added).drop(*on)
+
+
 def change_set(master: DataFrame, batch: DataFrame, key: str, prefer: Order) -> DataFrame:
     """What ``upsert`` would do to each key: its ``action``, and the ``changed_columns`` by exact comparison."""
     compared_columns = sorted(set(_own_columns(master, key)) - {key})

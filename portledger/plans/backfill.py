@@ -14,7 +14,7 @@ from portledger.operators.cleaning import stack
 from portledger.operators.dedup import comma_list, one_per_key
 from portledger.operators.joins import join_dimension, join_required
 from portledger.operators.keys import aggregate_by
-from portledger.plans.cycle import JOBS, step_name
+from portledger.plans.cycle import JOBS, finished_jobs, step_name
 from portledger.plans.faults import SOURCE_SYSTEM, with_faults
 from portledger.plans.feeds import CIRCUITS, CORES, CUSTOMERS, DEVICES, Feed
 from portledger.plans.loads import (
@@ -106,10 +106,13 @@ def run_backfill(
 
     It is one step, so it finishes or leaves nothing behind. Loads that a stopped cycle had finished are not redone.
     """
-    finished = warehouse.finished_steps()
+    finished = finished_jobs(warehouse)
     run_dates = [day for day in delivery_dates(*raw.values()) if step_name(day, REPORT.name) not in finished]
     if not run_dates:
         return []
+    last_published = max((name for name in finished if name.endswith(f"/{REPORT.name}")), default="")
+    if step_name(run_dates[0], REPORT.name) < last_published:
+        raise ValueError(f"Catching up on {run_dates[0]} would put older data over that of {last_published}")
     due = {job: [day for day in run_dates if step_name(day, job) not in finished] for job in JOBS}
     pending = {feed: rows.where(F.col("delivery_date").isin(due[feed.name])) for feed, rows in raw.items()}
 

@@ -30,12 +30,17 @@ def step_name(run_date: date, job: str) -> str:
     return f"{run_date}/{job}"
 
 
+def finished_jobs(warehouse: Warehouse) -> set[str]:
+    """The step names of all finished jobs. A delivery that a stream has loaded counts as that date's load."""
+    return {"/".join(name.split("/")[:2]) for name in warehouse.finished_steps()}
+
+
 def run_load(
     warehouse: Warehouse, feed: Feed, raw: DataFrame, run_date: date, outputs: Sequence[Output] = ALL_OUTPUTS
 ) -> None:
     """Load ``raw`` as the feed's one batch of ``run_date``, unless that has been done."""
     name = step_name(run_date, feed.name)
-    if name not in warehouse.finished_steps():
+    if name not in finished_jobs(warehouse):
         with warehouse.step(name) as step:
             store_loads(step, Loads.on_date(step.read, {feed: raw}, run_date), outputs)
 
@@ -43,7 +48,7 @@ def run_load(
 def run_report(warehouse: Warehouse, geography: DataFrame, run_date: date, source: str = SOURCE_SYSTEM) -> None:
     """Publish the report of ``run_date``, stamped with its midnight, unless that has been done."""
     name = step_name(run_date, REPORT.name)
-    if name not in warehouse.finished_steps():
+    if name not in finished_jobs(warehouse):
         with warehouse.step(name) as step:
             publish_report(step, geography, datetime.combine(run_date, time()), source)
 

@@ -94,12 +94,15 @@ class Loads:
 
         Nothing is ever deleted. ``stored`` may supply the earlier master in buckets; for ``watch``, see ``upsert``.
         """
-        spelling = None
-        if feed.keeps_key_spelling:
-            spelling = ["run_date", "arrival_seq"] if len(self.run_dates) > 1 else []
-        prefer = [F.desc("run_date"), "arrival_seq"]
-        stored = self.masters(feed.master) if stored is None else stored
-        return upsert(stored, self.accepted(feed), feed.key, prefer, spelling, watch)
+        return upsert(
+            self.masters(feed.master) if stored is None else stored,
+            self.accepted(feed),
+            feed.key,
+            prefer=[F.desc("run_date"), "arrival_seq"],
+            keep_key_spelling=feed.keeps_key_spelling,
+            spell_like=["run_date", "arrival_seq"] if feed.keeps_key_spelling and len(self.run_dates) > 1 else (),
+            watch=watch,
+        )
 
     def versions(self, feed: Feed) -> DataFrame:
         """Every keyed row that the master holds at some time: from ``run_date`` until ``replaced_on``, if ever."""
@@ -143,8 +146,7 @@ class Loads:
 
 def append_error_log(step: Step, entries: DataFrame, replacing: Collection[date] = ()) -> None:
     """Add entries to the error log. Earlier entries stay, except those of the run dates in ``replacing``."""
-    step.drop_days(ERROR_LOG, lambda day: day in replacing)
-    step.append_by_day(ERROR_LOG, entries, F.col("run_date"))
+    step.append_by_day(ERROR_LOG, entries, F.col("run_date"), replacing)
 
 
 def archive_feed(step: Step, feed: Feed, raw: DataFrame, as_of: date) -> None:

@@ -39,5 +39,5 @@ def predict_missing_service_level(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def unusual_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred devices whose circuits, cores and defects are least like those of their model's other devices."""
+    """All devices, ranked by how unlike their model's other devices they are in circuits, cores and defects."""
     return outliers.unusual_devices(*read_tables(spark, data_dir, DEVICE_MASTER, CIRCUIT_MASTER, CORE_MASTER))

@@ -66,7 +66,7 @@ def stream_report_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark, data_dir, *MASTERS)
     geography = read_table(spark, data_dir, GEOGRAPHY)
     rebuild_live_report(warehouse, geography)
-    replay(report_upkeep_job(geography), warehouse, read_feeds(spark, data_dir, FEEDS))
+    replay(report_upkeep_job(geography, also=()), warehouse, read_feeds(spark, data_dir, FEEDS))
     return warehouse.read(LIVE_REPORT)
 
 

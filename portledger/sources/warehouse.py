@@ -13,12 +13,13 @@ nothing is overwritten while somebody reads it, and a stopped run is resumed by
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from portledger.operators.cleaning import delete_where
 from portledger.operators.keys import match_columns, with_match_columns
 from portledger.session import shuffle_partitions
 from portledger.sources.buckets import read_buckets, write_buckets
@@ -193,11 +194,16 @@ class Step:
         """Append all that ``source`` holds now. Folders never change, so the two tables share them without a copy."""
         self.add_folders(table, self._folders(source))
 
-    def append_by_day(self, table: Table, rows: DataFrame, day: Column) -> None:
-        """Append rows in one folder per day. Adopted files have no such layout, so they are rewritten along, once."""
+    def append_by_day(self, table: Table, rows: DataFrame, day: Column, replacing: Collection[date] = ()) -> None:
+        """Append rows in one folder per day, in place of what is stored for the days in ``replacing``.
+
+        Adopted files have no such layout, so the first append rewrites them along with its own rows.
+        """
+        self.drop_days(table, lambda stored_day: stored_day in replacing)
         adopted = [folder for folder in self._folders(table) if _is_adopted(folder)]
         if adopted:
-            rows = rows.selectExpr(*table.columns).unionByName(self.warehouse.read_folders(table, adopted))
+            earlier = delete_where(self.warehouse.read_folders(table, adopted), day.isin(*replacing))
+            rows = rows.selectExpr(*table.columns).unionByName(earlier)
         kept = [folder for folder in self._folders(table) if not _is_adopted(folder)]
         # Rebalancing spreads a busy day over many tasks, and keeps a quiet day from becoming one file per task.
         by_day = rows.withColumn("day", day).hint("rebalance", "day")

@@ -11,15 +11,16 @@ under new file names, is recognised by that receipt and changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from portledger.operators.cleaning import stack
+from portledger.plans.cycle import step_name
 from portledger.plans.feeds import Feed
 from portledger.sources.parquet import stream_feed
 from portledger.sources.warehouse import Step, Warehouse
@@ -34,9 +35,8 @@ class Deliveries:
     dates: Mapping[Feed, list[date]]
 
     @property
-    def delivered(self) -> dict[Feed, DataFrame]:
-        """The feeds that have rows."""
-        return {feed: rows for feed, rows in self.rows.items() if self.dates[feed]}
+    def feeds_with_rows(self) -> list[Feed]:
+        return [feed for feed, days in self.dates.items() if days]
 
     @property
     def all_dates(self) -> list[date]:
@@ -47,13 +47,15 @@ class Deliveries:
 class StreamJob:
     """A streaming job: the columns that it ``reads`` of each feed, and how it ``stores`` new deliveries.
 
-    ``name`` identifies its progress within a warehouse. ``prepare`` may add stateful operators to the stream.
+    ``name`` identifies its progress within a warehouse. ``prepare`` may add stateful operators to the stream. Jobs
+    that load masters share their receipts with each other and with the daily cycle, so one can take over from another.
     """
 
     name: str
     reads: Mapping[Feed, Sequence[str]]
     stores: Callable[[Step, Deliveries], None]
     prepare: Callable[[DataFrame], DataFrame] | None = None
+    loads_masters: bool = False
 
     def start(self, warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
         """Look for deliveries at an interval such as ``"5 minutes"``, or without one stop after those present."""
@@ -78,30 +80,31 @@ class StreamJob:
     def _columns(self, feed: Feed) -> list[str]:
         return list(dict.fromkeys([*ARRIVAL, *self.reads[feed]]))
 
-    def _receipts(self, batch: DataFrame) -> dict[str, tuple[str, date]]:
-        """A name for each delivery's content, with its feed and date. Further rows for an old date get a new name."""
-        checksum = F.sum(F.xxhash64("arrival_seq").cast("decimal(19,0)"))
-        summaries = batch.groupBy("feed", "delivery_date").agg(F.count("*"), checksum).collect()
-        return {
-            f"{self.name}/{feed}/{day}/{size}/{int(total) % 2**64:x}": (feed, day)
-            for feed, day, size, total in summaries
-        }
+    def _new_receipts(self, batch: DataFrame, finished: set[str]) -> dict[str, Row]:
+        """The deliveries not yet consumed, under a name for their content. More rows for an old date get a new name."""
+        checksum = F.sum(F.xxhash64("arrival_seq").cast("decimal(19,0)")).alias("checksum")
+        receipts = {}
+        for delivery in batch.groupBy("feed", "delivery_date").agg(checksum).collect():
+            whole_day = step_name(delivery.delivery_date, delivery.feed)
+            whole_day = whole_day if self.loads_masters else f"{self.name}/{whole_day}"
+            receipt = f"{whole_day}/{int(delivery.checksum) % 2**64:016x}"
+            if finished.isdisjoint([whole_day, receipt]):
+                receipts[receipt] = delivery
+        return receipts
+
+    def _split(self, batch: DataFrame, new: Collection[Row]) -> Deliveries:
+        rows, dates = {}, {}
+        for feed in self.reads:
+            dates[feed] = sorted(delivery.delivery_date for delivery in new if delivery.feed == feed.name)
+            wanted = (F.col("feed") == feed.name) & F.col("delivery_date").isin(dates[feed])
+            rows[feed] = batch.where(wanted).selectExpr(*self._columns(feed))
+        return Deliveries(rows, dates)
 
     def _consume(self, warehouse: Warehouse, batch: DataFrame) -> None:
         batch.persist()
         try:
-            finished = warehouse.finished_steps()
-            new = {receipt: delivery for receipt, delivery in self._receipts(batch).items() if receipt not in finished}
-            if not new:
-                return
-            dates = {feed: sorted(day for name, day in new.values() if name == feed.name) for feed in self.reads}
-            rows = {
-                feed: batch.where((F.col("feed") == feed.name) & F.col("delivery_date").isin(days)).selectExpr(
-                    *self._columns(feed)
-                )
-                for feed, days in dates.items()
-            }
-            with warehouse.step(*new) as step:
-                self.stores(step, Deliveries(rows, dates))
+            if receipts := self._new_receipts(batch, warehouse.finished_steps()):
+                with warehouse.step(*receipts) as step:
+                    self.stores(step, self._split(batch, receipts.values()))
         finally:
             batch.unpersist()

@@ -17,4 +17,4 @@ def load_job(*feeds: Feed, outputs: Sequence[Output] = ALL_OUTPUTS) -> StreamJob
         store_loads(step, Loads.by_delivery(step.read, deliveries.rows, deliveries.all_dates), outputs)
 
     name = "-".join(["load", *sorted(feed.name for feed in feeds)])
-    return StreamJob(name, {feed: feed.table.columns for feed in feeds}, store)
+    return StreamJob(name, {feed: feed.table.columns for feed in feeds}, store, loads_masters=True)

@@ -6,16 +6,17 @@ held before. That leads to the affected circuits without comparing two versions
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portledger.operators.cleaning import stack
-from portledger.operators.joins import join_on, keep_referenced, mark_referenced
+from portledger.operators.joins import keep_referenced
+from portledger.operators.merge import replace_keys
 from portledger.plans.feeds import CIRCUITS, CORES, CUSTOMERS, DEVICES, FEEDS, Feed
-from portledger.plans.loads import Loads
+from portledger.plans.loads import Loads, Output, store_archives, store_errors, store_loads
 from portledger.plans.report import (
     CABLING_COLUMNS,
     CUSTOMER_COLUMNS,
@@ -49,48 +50,48 @@ def _touched(master: DataFrame, link: Collection[str]) -> DataFrame:
 
 def affected_circuits(circuits: DataFrame, merged: Mapping[Feed, DataFrame]) -> DataFrame:
     """The circuits that the merges changed, or whose device, port or service they changed."""
-    reasons = ["previous IS NOT NULL"] if CIRCUITS in merged else []
+    found = [circuits.where("previous IS NOT NULL")] if CIRCUITS in merged else []
     for feed, on in _LINKS.items():
         if feed in merged:
-            circuits = mark_referenced(circuits, _touched(merged[feed], on.values()), on, feed.name)
-            reasons.append(feed.name)
-    return circuits.where(" OR ".join(reasons)).selectExpr(*CIRCUITS.master.columns)
-
-
-def refreshed_report(
-    report: DataFrame,
-    circuits: DataFrame,
-    devices: DataFrame,
-    cores: DataFrame,
-    customers: DataFrame,
-    geography: DataFrame,
+            found.append(keep_referenced(circuits, _touched(merged[feed], on.values()), on))
+    keys = stack(rows.select("red_id") for rows in found)
+    return keep_referenced(circuits, keys, ["red_id"]).selectExpr(*CIRCUITS.master.columns)
+
+
+def _report_rows_of(
+    circuits: DataFrame, devices: DataFrame, cores: DataFrame, customers: DataFrame, geography: DataFrame
 ) -> DataFrame:
-    """The report with the rows of ``circuits`` built anew. Only their own ports and services are rolled up."""
+    """The report rows of some circuits. Only their own ports and services are rolled up."""
     cores = keep_referenced(cores, circuits, {theirs: ours for ours, theirs in ON_PORT.items()})
     customers = keep_referenced(customers, circuits, {theirs: ours for ours, theirs in ON_SERVICE.items()})
-    untouched = join_on(report, circuits, ["red_id"], "left_anti")
-    return stack([untouched, report_rows(circuits, devices, cores, customers, geography)])
+    return report_rows(circuits, devices, cores, customers, geography)
+
 
+def _update_masters_and_report(step: Step, loads: Loads, feeds: Sequence[Feed], geography: DataFrame) -> None:
+    def merge(feed: Feed) -> DataFrame:
+        return step.merge(feed.master, feed.key, lambda stored: loads.master(feed, stored, _WATCHED[feed]))
 
-def _apply_deliveries(geography: DataFrame, step: Step, deliveries: Deliveries) -> None:
-    loads = Loads.by_delivery(step.read, deliveries.delivered, deliveries.all_dates)
-    merges = [
-        partial(step.merge, feed.master, feed.key, partial(loads.master, feed, watch=_WATCHED[feed]))
-        for feed in loads.raw
-    ]
-    merged = dict(zip(loads.raw, run_together(step.spark, *merges)))
+    merged = dict(zip(feeds, run_together(step.spark, *[partial(merge, feed) for feed in feeds])))
     circuits, *lookups = [merged[feed] if feed in merged else step.read(feed.master) for feed in FEEDS]
     affected = save(affected_circuits(circuits, merged))
     if not affected.isEmpty():
-        step.replace(LIVE_REPORT, refreshed_report(step.read(LIVE_REPORT), affected, *lookups, geography))
+        rows = _report_rows_of(affected, *lookups, geography)
+        step.merge(LIVE_REPORT, "red_id", lambda report: replace_keys(report, affected, rows, "red_id"))
 
 
 def rebuild_live_report(warehouse: Warehouse, geography: DataFrame) -> None:
-    """Build the live report whole. Do this before the first delivery, and again when the geography changes."""
+    """Build the live report whole. Do this at first, and when the geography or another job changes its inputs."""
     warehouse.full_refresh(LIVE_REPORT, report_rows(*[warehouse.read(master) for master in MASTERS], geography))
 
 
-def report_upkeep_job(geography: DataFrame) -> StreamJob:
-    """Merge all four feeds into their masters, and the rows that this affects into the live report."""
-    reads = {feed: feed.table.columns for feed in FEEDS}
-    return StreamJob("report_upkeep", reads, partial(_apply_deliveries, geography))
+def report_upkeep_job(geography: DataFrame, also: Sequence[Output] = (store_errors, store_archives)) -> StreamJob:
+    """Merge all four feeds into their masters, and the rows that this affects into the live report.
+
+    It takes the place of the other loads, and stores their further outputs as listed in ``also``.
+    """
+
+    def store(step: Step, deliveries: Deliveries) -> None:
+        update = partial(_update_masters_and_report, feeds=deliveries.feeds_with_rows, geography=geography)
+        store_loads(step, Loads.by_delivery(step.read, deliveries.rows, deliveries.all_dates), [update, *also])
+
+    return StreamJob("report_upkeep", {feed: feed.table.columns for feed in FEEDS}, store, loads_masters=True)

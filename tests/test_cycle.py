@@ -191,6 +191,11 @@ def test_a_backfill_stores_what_one_cycle_per_date_stores(spark, tmp_path):
         assert_rows(at_once.read(table), one_by_one.read(table))
 
 
+def test_a_backfill_does_not_go_behind_the_published_report(spark, first_day, awkward_dir):
+    with pytest.raises(ValueError, match="older data"):
+        run_backfill(first_day, read_feeds(spark, awkward_dir, FEEDS), read_table(spark, awkward_dir, tables.GEOGRAPHY))
+
+
 def test_backfilling_the_log_again_replaces_only_those_dates(spark, warehouse, small_dir):
     run_cycle(warehouse, small_dir, january(1), jobs=[CORES.name])
     backfill_error_log(warehouse, read_feeds(spark, small_dir, FEEDS))

@@ -179,7 +179,8 @@ def test_planted_oddities_top_the_list_of_unusual_devices(spark):
     masters = {tables.DEVICE_MASTER: devices, tables.CIRCUIT_MASTER: circuits, tables.CORE_MASTER: cores}
 
     ranked = sorted(outliers.unusual_devices(*[table_of(spark, *master) for master in masters.items()]).collect())
-    assert [row.place for row in ranked] == list(range(1, len(fleet) + 1))
+    assert sorted(row.device for row in ranked) == sorted(fleet)
+    assert all(row.place == 1 + sum(other.score > row.score for other in ranked) for row in ranked)
     assert {row.device: row.main_trait for row in ranked[:3]} == {
         "overfull": "circuit_count",
         "uncabled": "cores_per_circuit",

@@ -123,9 +123,11 @@ def master_and_batch(spark):
     return master, frame(spark, "k, v, seq int", [(*row, seq) for seq, row in enumerate(sent)])
 
 
-@pytest.mark.parametrize(("spelling", "keys"), [(None, "AA dd"), ([], "Aa dd"), (["seq"], "Aa Dd")])
-def test_upsert_overwrites_with_nulls_and_adds_every_keyless_row(master_and_batch, spelling, keys):
-    merged = merge.upsert(*master_and_batch, "k", [F.desc("seq")], first_spelling=spelling)
+@pytest.mark.parametrize(
+    ("keep", "like", "keys"), [(False, [], "AA dd"), (True, [], "Aa dd"), (True, ["seq"], "Aa Dd")]
+)
+def test_upsert_overwrites_with_nulls_and_adds_every_keyless_row(master_and_batch, keep, like, keys):
+    merged = merge.upsert(*master_and_batch, "k", [F.desc("seq")], keep_key_spelling=keep, spell_like=like)
     unchanged = [("b", "same"), ("c", "kept"), (None, "nameless"), (None, "nameless")]
     assert_rows(merged, [*zip(keys.split(), [None, "y"]), *unchanged])
 

@@ -3,6 +3,7 @@
 import pytest
 
 from portledger import tables
+from portledger.plans.cycle import run_load
 from portledger.plans.feeds import CIRCUITS, CORES, DEVICES, FEEDS
 from portledger.queries import streams_sql
 from portledger.queries.common import new_warehouse, read_feeds
@@ -62,6 +63,7 @@ def test_upkeep_of_masters_that_are_kept_in_buckets(spark, awkward_dir):
     replay(report_upkeep.report_upkeep_job(geography), warehouse, read_feeds(spark, awkward_dir, FEEDS), sittings=4)
     assert_matches_sql(warehouse.read(tables.LIVE_REPORT), awkward_dir, streams_sql.STREAM_REPORT_UPKEEP)
     assert_matches_sql(warehouse.read(tables.DEVICE_MASTER), awkward_dir, streams_sql.DRAIN_EPE_FEED)
+    assert_matches_sql(warehouse.read(tables.ERROR_LOG), awkward_dir, streams_sql.DRAIN_FEED)
 
 
 def test_a_delivery_sent_again_changes_nothing_but_a_supplement_is_loaded(warehouse, send):
@@ -75,6 +77,16 @@ def test_a_delivery_sent_again_changes_nothing_but_a_supplement_is_loaded(wareho
     assert_rows(warehouse.read(tables.DEVICE_MASTER).select("epe_name"), [("E1",), (None,), ("E2",)])
 
 
+def test_streams_and_the_cycle_take_over_from_each_other(spark, warehouse, send):
+    nameless = {"epe_name": ""}
+    run_load(warehouse, DEVICES, table_of(spark, DEVICES.table, [nameless]), january(20))
+    send(load_job(DEVICES), warehouse, DEVICES, 20, nameless)
+    send(load_job(DEVICES), warehouse, DEVICES, 21, nameless | {"arrival_seq": 2})
+    run_load(warehouse, DEVICES, table_of(spark, DEVICES.table, [nameless]), january(21))
+    send(load_job(DEVICES, CORES), warehouse, DEVICES, 22, nameless | {"arrival_seq": 3})
+    assert warehouse.read(tables.DEVICE_MASTER).count() == 3
+
+
 def test_the_archive_is_purged_as_deliveries_advance(warehouse, send):
     job = load_job(DEVICES)
     send(job, warehouse, DEVICES, 20, {"updated": at(13)}, {"updated": at(14)}, {"updated": at(12, 23)})
