@@ -12,7 +12,7 @@ from portledger.session import shuffle_partitions
 from portledger.sources.scratch import save
 
 # These only trade one kind of work for another. Every setting finds the same pairs.
-SMALL_BUCKET = 64
+SMALL_BUCKET = 256
 MAX_SIGNATURE_PIECES = 6
 MAX_SIGNATURES_PER_NAME = 256
 
@@ -21,7 +21,7 @@ _KNOWN_IS_LONGER, _KNOWN_IS_SHORTER = -1, -2
 
 def _spread(names: DataFrame) -> DataFrame:
     """One column of names over all tasks. They are few bytes, but each is about to become dozens of rows."""
-    return names.toDF("name").repartition(shuffle_partitions(names.sparkSession), "name")
+    return names.toDF("name").repartition(shuffle_partitions(names.sparkSession), F.xxhash64("name"))
 
 
 def _edit_keys(names: DataFrame, tag_shortened: int, tag_whole: int) -> DataFrame:
@@ -52,16 +52,38 @@ def one_edit_matches(unknown: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _rarest_first(names: DataFrame, width: int) -> DataFrame:
-    """Each ``name`` with its distinct runs of ``width`` characters as ``pieces``, from the rarest to the commonest."""
+    """Each ``name`` with its distinct runs of ``width`` characters as ``pieces``, from the rarest to the commonest.
+
+    Each piece also sets one of 64 ``bits``, which lets most unlike names be told apart without their pieces.
+    """
     starts = F.sequence(F.lit(1), F.length("name") - width + 1)
     runs = F.array_distinct(F.transform(starts, lambda start: F.substring("name", start, width)))
     pieces = names.where(F.length("name") >= width).select("name", F.explode(runs).alias("piece"))
     counted = pieces.join(save(pieces.groupBy("piece").count()), "piece")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "piece")))
-    return counted.groupBy("name").agg(by_rarity["piece"].alias("pieces"))
+    bits = F.expr("bit_or(shiftleft(1L, pmod(hash(piece), 64)))")
+    return counted.groupBy("name").agg(by_rarity["piece"].alias("pieces"), bits.alias("bits"))
+
+
+def _empty_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each name before its first piece is chosen: the pieces ``ahead``, and how many of them it can ``spare``."""
+    size = F.size("pieces")
+    misses = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator).cast("int")
+    # Padding that all names share gives short names enough pieces for the longest signature.
+    padded = F.concat("pieces", F.array_repeat(F.lit(""), MAX_SIGNATURE_PIECES))
+    return sets.select(
+        "name",
+        size.alias("size"),
+        "bits",
+        misses.alias("misses"),
+        misses.alias("spare"),
+        (misses + 1.0).alias("signatures_if_grown"),
+        F.slice(padded, 1, misses + MAX_SIGNATURE_PIECES).alias("ahead"),
+        F.lit(0).cast("long").alias("signature"),
+    )
 
 
-def _extend(signatures: DataFrame, length: int) -> DataFrame:
+def _grow(signatures: DataFrame, length: int) -> DataFrame:
     """Grow each signature to ``length`` pieces in every way that skips no more pieces than the name can spare."""
     skipped = F.col("skipped")
     choices = signatures.select("*", F.posexplode(F.slice("ahead", 1, F.col("spare") + 1)).alias("skipped", "piece"))
@@ -70,11 +92,26 @@ def _extend(signatures: DataFrame, length: int) -> DataFrame:
             "signature": F.xxhash64("signature", "piece"),
             "ahead": F.slice("ahead", skipped + 2, F.size("ahead")),
             "spare": F.col("spare") - skipped,
-            "next_count": F.col("next_count") * (F.col("misses") + length + 1) / (length + 1),
+            "signatures_if_grown": F.col("signatures_if_grown") * (F.col("misses") + length + 1) / (length + 1),
         }
     ).drop("skipped", "piece")
 
 
+def _plausible_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pair the names whose signature stops growing with the others of their bucket, if they can still be similar.
+
+    Two names differ in at least as many pieces as their sizes do, and as their ``bits`` do.
+    """
+    named = members.select("signature", F.struct("name", "size", "bits", "grows").alias("one"))
+    met = named.where("NOT one.grows").join(named.withColumnRenamed("one", "other"), "signature")
+    differing = F.expr("greatest(abs(one.size - other.size), bit_count(one.bits ^ other.bits))")
+    allowed = (1 - threshold) / (1 + threshold)
+    close = differing * allowed.denominator <= F.expr("one.size + other.size") * allowed.numerator
+    once = F.expr("other.grows OR one.name < other.name")
+    ends = [F.least("one.name", "other.name").alias("name_a"), F.greatest("one.name", "other.name").alias("name_b")]
+    return met.where(close & once).select(*ends)
+
+
 def _candidates(sets: DataFrame, threshold: Fraction, small_bucket: int) -> DataFrame:
     """Pairs of names that include every similar pair.
 
@@ -82,34 +119,14 @@ def _candidates(sets: DataFrame, threshold: Fraction, small_bucket: int) -> Data
     come early in both, and both list that combination as a signature. Signatures start at one piece. Where a bucket
     is crowded they grow by another, which splits the bucket without losing a pair.
     """
-    size = F.size("pieces")
-    misses = F.floor(size * (threshold.denominator - threshold.numerator) / threshold.denominator).cast("int")
-    # Padding that all names share gives short names enough pieces for the longest signature.
-    padded = F.concat("pieces", F.array_repeat(F.lit(""), MAX_SIGNATURE_PIECES))
-    growing = sets.select(
-        "name",
-        size.alias("size"),
-        misses.alias("misses"),
-        misses.alias("spare"),
-        (misses + 1.0).alias("next_count"),
-        F.slice(padded, 1, misses + MAX_SIGNATURE_PIECES).alias("ahead"),
-        F.lit(0).cast("long").alias("signature"),
-    )
-    smaller, larger = F.least("size", "other_size"), F.greatest("size", "other_size")
-    sizes_fit = smaller * threshold.denominator >= larger * threshold.numerator
-    pairs = []
+    growing, pairs = _empty_signatures(sets, threshold), []
     for length in range(1, MAX_SIGNATURE_PIECES + 1):
-        signatures = _extend(growing, length)
-        buckets = save(signatures.groupBy("signature").count().where(F.col("count") > 1))
-        may_grow = F.lit(length < MAX_SIGNATURE_PIECES) & (F.col("next_count") <= MAX_SIGNATURES_PER_NAME)
+        signatures = _grow(growing, length)
+        buckets = save(signatures.groupBy("signature").count().where("count > 1"))
+        may_grow = F.lit(length < MAX_SIGNATURE_PIECES) & (F.col("signatures_if_grown") <= MAX_SIGNATURES_PER_NAME)
         shared = signatures.join(buckets, "signature").withColumn("grows", may_grow & (F.col("count") > small_bucket))
         members = save(shared.drop("count"))
-        others = members.select("signature", "name", "size", "grows")
-        met = members.where(~F.col("grows")).join(
-            others.toDF("signature", "other", "other_size", "other_grows"), "signature"
-        )
-        met = met.where(sizes_fit & (F.col("other_grows") | (F.col("name") < F.col("other"))))
-        pairs.append(met.select(F.least("name", "other").alias("name_a"), F.greatest("name", "other").alias("name_b")))
+        pairs.append(_plausible_pairs(members, threshold))
         growing = members.where("grows").drop("grows")
         if growing.isEmpty():
             break
@@ -125,7 +142,8 @@ def similar_names(
     """
     sets = save(_rarest_first(_spread(names), width))
     pairs = _candidates(sets, threshold, small_bucket)
-    pairs = pairs.join(sets.toDF("name_a", "pieces_a"), "name_a").join(sets.toDF("name_b", "pieces_b"), "name_b")
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.selectExpr(f"name AS name_{side}", f"pieces AS pieces_{side}"), f"name_{side}")
     both = F.size(F.array_intersect("pieces_a", "pieces_b"))
     sizes = F.size("pieces_a") + F.size("pieces_b")
     similar = both * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
