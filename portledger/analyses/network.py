@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from portledger.operators import graph
 from portledger.operators.joins import join_required
+from portledger.operators.paths import nearest_source
 from portledger.sources.scratch import save
 
 HEAD_NODE_PREFIX = "npe"
@@ -40,7 +41,7 @@ class Network:
     def hops_to_head_node(self) -> DataFrame:
         """Each device with its nearest head node and the links to it, both null if it reaches none."""
         heads = self.devices.where(F.col("device").startswith(HEAD_NODE_PREFIX))
-        nearest = self._for_each_device(graph.nearest_source(self.links, heads))
+        nearest = self._for_each_device(nearest_source(self.links, heads))
         return nearest.select("device", F.col("hops").cast("int"), F.col("source").alias("head_node"))
 
     def ring_membership(self) -> DataFrame:

@@ -2,19 +2,18 @@
 
 Everything is joins and aggregations: a hub's links are combined on the map side, and no task gathers a node's
 neighbours. Components, spanning trees and sums over subtrees take a number of passes that grows with the logarithm
-of the graph's size, however long its paths are. Every pass is saved in the shared folder until the result is there.
+of the graph's size, however long its paths are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import wraps
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portledger.sources.scratch import save, scratch_folder, scratch_scope
+from portledger.operators.passes import keeping_only_the_result, repeat
+from portledger.sources.scratch import save
 
 # Every node picks a neighbour by hash, and joins it unless it was picked itself. About half of all nodes join.
 # Of two nodes that pick each other, the higher may still join, or a lone pair would never merge.
@@ -63,38 +62,6 @@ WITH parts AS (
 _JUMPED_POINTERS = """
 SELECT own.node, onward.nearest, onward.climbing FROM {state} own JOIN {state} onward ON onward.node = own.nearest"""
 
-_DOUBLED_SPANS = """
-SELECT * FROM {state} WHERE onward IS NULL
-UNION ALL SELECT own.node, own.neighbour, rest.reached, rest.onward, own.hops + rest.hops
-FROM {state} own JOIN {state} rest ON rest.node = own.reached AND rest.neighbour = own.onward"""
-
-_SPREAD_DISTANCES = """
-WITH offers AS (
-    SELECT node, best AS offer, false AS is_news FROM {state}
-    UNION ALL SELECT span.node, struct(best.hops + span.hops AS hops, best.source AS source), true
-    FROM {spans} span JOIN {state} known ON known.node = span.reached WHERE improved)
-SELECT node, min(offer) AS best, min(struct(offer, is_news)).is_news AS improved FROM offers GROUP BY node"""
-
-
-def _keeping_only_the_result(algorithm: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Save an algorithm's result, and then remove the passes that led to it."""
-
-    @wraps(algorithm)
-    def run(links: DataFrame, *arguments: DataFrame) -> DataFrame:
-        result = scratch_folder(links.sparkSession)
-        with scratch_scope():
-            return save(algorithm(links, *arguments), result)
-
-    return run
-
-
-def _repeat(statement: str, start: DataFrame, unfinished: str, **tables: DataFrame) -> DataFrame:
-    """Apply a statement to its own result, as ``state``, until no row is unfinished."""
-    state = save(start)
-    while not state.where(unfinished).isEmpty():
-        state = save(state.sparkSession.sql(statement, state=state, **tables))
-    return state
-
 
 def undirected(pairs: DataFrame, one: str, other: str) -> DataFrame:
     """Links from pairs of nodes in any direction, without repeats, nulls or loops."""
@@ -102,9 +69,9 @@ def undirected(pairs: DataFrame, one: str, other: str) -> DataFrame:
     return pairs.where(F.col(one) != F.col(other)).select(*ends).distinct()
 
 
-def arcs(links: DataFrame) -> DataFrame:
-    """Each link as seen from both ends: ``node`` and ``neighbour``."""
-    return links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+def arcs(links: DataFrame, *also: str) -> DataFrame:
+    """Each link as seen from both ends: ``node``, ``neighbour`` and the columns ``also``."""
+    return links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", *also)
 
 
 class _Level(NamedTuple):
@@ -127,7 +94,7 @@ def _contract(links: DataFrame) -> list[_Level]:
     return levels
 
 
-@_keeping_only_the_result
+@keeping_only_the_result
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``, which is named after an arbitrary one of its nodes."""
     *finer_levels, coarsest = _contract(links)
@@ -138,7 +105,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels.toDF("node", "component")
 
 
-@_keeping_only_the_result
+@keeping_only_the_result
 def spanning_forest(links: DataFrame) -> DataFrame:
     """A rooted tree of links for every component: each ``node`` but the root, with its ``parent``.
 
@@ -166,7 +133,7 @@ def _subtrees(links: DataFrame) -> DataFrame:
     ``sealed`` says that none of those links leaves the subtree, short of a collision of the hashes.
     """
     own = links.sparkSession.sql(_OWN_TOTALS, links=links, forest=spanning_forest(links))
-    subtrees = _repeat(_DOUBLED_TOTALS, own, unfinished="ancestor IS NOT NULL").selectExpr(
+    subtrees = repeat(_DOUBLED_TOTALS, own, unfinished="ancestor IS NOT NULL").selectExpr(
         "node",
         "parent",
         "coalesce(root, node) AS root",
@@ -178,7 +145,7 @@ def _subtrees(links: DataFrame) -> DataFrame:
     return subtrees.join(trees, "root")
 
 
-@_keeping_only_the_result
+@keeping_only_the_result
 def bridges(links: DataFrame) -> DataFrame:
     """The links that lie on no ring, with the number of nodes on the ``smaller_side`` of each."""
     cut_off = _subtrees(links).where("sealed AND parent IS NOT NULL")
@@ -187,7 +154,7 @@ def bridges(links: DataFrame) -> DataFrame:
     )
 
 
-@_keeping_only_the_result
+@keeping_only_the_result
 def nearest_in_two_core(links: DataFrame) -> DataFrame:
     """Each ``node`` of a component with a ring, and the ``nearest`` node on or between rings, which may be itself.
 
@@ -201,30 +168,4 @@ def nearest_in_two_core(links: DataFrame) -> DataFrame:
         "CASE ring_ends WHEN tree_ring_ends THEN top WHEN 0 THEN parent ELSE node END AS nearest",
         "ring_ends = 0 AS climbing",
     )
-    return _repeat(_JUMPED_POINTERS, start, unfinished="climbing").drop("climbing")
-
-
-def _spans(links: DataFrame, stops: DataFrame) -> DataFrame:
-    """From each ``node`` along each of its links to the next junction, dead end or stop: ``reached``, in ``hops``."""
-    sides = arcs(links).groupBy("node").agg(F.count("*"), F.min("neighbour"), F.max("neighbour"))
-    passable = sides.join(stops, "node", "left_anti").toDF("neighbour", "degree", "one", "other").where("degree = 2")
-    first_steps = arcs(links).join(save(passable), "neighbour", "left")
-    onward = "if(one = node, other, one) AS onward"
-    state = save(first_steps.selectExpr("node", "neighbour", "neighbour AS reached", onward, "1L AS hops"))
-    # Spans around a bare ring never finish, and lead to no stop anyway. Only they are left when a pass finishes none.
-    unfinished_before = None
-    while (unfinished := state.where("onward IS NOT NULL").count()) not in (0, unfinished_before):
-        state, unfinished_before = save(links.sparkSession.sql(_DOUBLED_SPANS, state=state)), unfinished
-    return state.where("onward IS NULL")
-
-
-@_keeping_only_the_result
-def nearest_source(links: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each ``node`` that reaches one of the ``sources``, with the fewest ``hops`` and the lowest ``source`` that near.
-
-    Chains are crossed in one step, so the number of passes follows the junctions on a path and not its length.
-    """
-    sources = sources.toDF("node")
-    start = sources.selectExpr("node", "struct(0L AS hops, node AS source) AS best", "true AS improved")
-    settled = _repeat(_SPREAD_DISTANCES, start, unfinished="improved", spans=_spans(links, sources))
-    return settled.select("node", "best.*")
+    return repeat(_JUMPED_POINTERS, start, unfinished="climbing").drop("climbing")

@@ -4,10 +4,11 @@ import random
 from collections import defaultdict, deque
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from portledger import tables
 from portledger.analyses.network import Network
-from portledger.operators import graph
+from portledger.operators import paths
 from portledger.queries import network
 from tests.support import assert_rows, frame, records, sample_dir, side_by_side, write_tables
 
@@ -42,11 +43,14 @@ def ring(prefix, length):
 
 
 def shapes():
-    """Long chains and rings, a hub, a tie between head nodes, a random tangle, and links that must be ignored."""
+    """Long chains and rings, a hub, a tie between head nodes and a random tangle."""
     chance = random.Random(7)
     return [
         *path("chain", 150),
         ("NPE-chain", "chain0"),
+        *[(f"chain{n}", f"spur{n}") for n in range(20, 150, 4)],
+        *[(f"spur{n}", f"twig{n}-{side}") for n in range(20, 150, 4) for side in "ab"],
+        *[(f"chain{n}", f"chain{n + 2}") for n in range(21, 140, 12)],
         *ring("bare", 37),
         *ring("left", 5),
         *ring("right", 3),
@@ -68,8 +72,7 @@ def shapes():
     ]
 
 
-def shapes_inventory():
-    links = shapes()
+def inventory_of(links):
     names = {name.lower(): name for link in links for name in link}
     ignored = [("hub", None), ("hub", "stranger"), ("stranger", "chain3")]
     return {
@@ -116,7 +119,7 @@ SEARCHES = {
 
 @pytest.fixture(scope="module")
 def outcome(request, spark, tmp_path_factory):
-    shapes_dir = write_tables(tmp_path_factory.mktemp("network"), shapes_inventory())
+    shapes_dir = write_tables(tmp_path_factory.mktemp("network"), inventory_of(shapes()))
 
     def check(query, cabling):
         data_dir = shapes_dir if cabling == "shapes" else sample_dir("sf0.01")
@@ -132,15 +135,26 @@ def test_against_a_plain_search(outcome, query, cabling):
 
 
 @pytest.mark.parametrize("question", [Network.islands, Network.hops_to_head_node])
-def test_a_long_chain_takes_few_passes(spark, monkeypatch, question):
-    links = [("npe", "n0"), *path("n", 2000)]
+def test_a_long_chain_with_spurs_takes_few_passes(spark, monkeypatch, question):
+    links = [("npe", "n0"), *path("n", 2000), *[(f"n{n}", f"spur{n}") for n in range(2000)]]
     devices = frame(spark, "epe_name", {(name,) for link in links for name in link})
-    passes, save = [], graph.save
-    monkeypatch.setattr(graph, "save", lambda *arguments: passes.append(1) or save(*arguments))
-    assert question(Network.of(devices, frame(spark, "ne_id, ne_id2", links))).dropna().count() == 2002
+    passes, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *arguments: passes.append(write(*arguments)))
+    assert question(Network.of(devices, frame(spark, "ne_id, ne_id2", links))).dropna().count() == 4002
     assert len(passes) < 40
 
 
+def test_thinning_the_graph_at_once_changes_no_distance(spark, monkeypatch, tmp_path):
+    chance, links = random.Random(11), []
+    for island in range(60):
+        names = [f"{'npe' if chance.random() < 0.04 else 'epe'}-{island}-{n}" for n in range(40)]
+        links += [(names[n], names[max(n - chance.randint(1, 3), 0)]) for n in range(1, 40)]
+        links += [(names[n], names[n - chance.randint(2, 5)]) for n in chance.sample(range(5, 40), island % 20)]
+    monkeypatch.setattr(paths, "PASSES_BEFORE_THINNING", 1)
+    data_dir = write_tables(tmp_path, inventory_of(links))
+    assert_rows(network.hops_to_head_node(spark, data_dir), nearest_heads(read_neighbours(data_dir)))
+
+
 def expected_billing_groups(data_dir):
     neighbours = defaultdict(set)
     for row in records(data_dir, tables.CUSTOMER_MASTER) + records(data_dir, tables.CUSTOMER_FEED):
