@@ -25,7 +25,7 @@ from portledger.sources.text_files import malformed_table, take_in_text_feed
 from portledger.sources.warehouse import Warehouse
 from portledger.streaming.circuit_moves import CIRCUIT_MOVES, CIRCUIT_MOVES_JOB
 from portledger.streaming.core_match import CORE_MATCH_JOB, OPEN_MATCHES, SETTLED_MATCHES
-from portledger.streaming.core_quality import CORE_QUALITY, core_quality_job
+from portledger.streaming.core_quality import CORE_QUALITY, CORE_QUALITY_JOB
 from portledger.streaming.early_cores import EARLY_CORES_JOB, PARKED_CORES, RELEASED_CORES
 from portledger.streaming.loads import load_job
 from portledger.streaming.report_upkeep import rebuild_live_report, report_upkeep_job
@@ -38,7 +38,7 @@ STORED_TABLES = {table.name: table for table in (*CYCLE_TABLES, RESTORED_CIRCUIT
 STREAMS = {
     "all_feeds": load_job(*FEEDS),
     **{feed.name: load_job(feed) for feed in FEEDS},
-    **{job.name: job for job in (EARLY_CORES_JOB, CIRCUIT_MOVES_JOB, CORE_MATCH_JOB, core_quality_job())},
+    **{job.name: job for job in (EARLY_CORES_JOB, CIRCUIT_MOVES_JOB, CORE_MATCH_JOB, CORE_QUALITY_JOB)},
 }
 
 

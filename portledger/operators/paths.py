@@ -30,7 +30,7 @@ WITH offers AS (
 SELECT node, min(offer) AS best, min(struct(offer, is_news)).is_news AS improved FROM offers GROUP BY node"""
 
 _THINNED_LINKS = """
-WITH junctions AS (SELECT node FROM {spans} GROUP BY node HAVING count(*) > 2 UNION SELECT node FROM {sources})
+WITH junctions AS (SELECT node FROM {spans} GROUP BY node HAVING count(*) > 2 UNION ALL SELECT node FROM {sources})
 SELECT node AS a, reached AS b, min(hops) AS hops FROM {spans}
 WHERE node < reached AND node IN (SELECT node FROM junctions) AND reached IN (SELECT node FROM junctions)
 GROUP BY ALL"""

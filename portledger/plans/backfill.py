@@ -37,7 +37,7 @@ from portledger.plans.report import (
     snapshot_report,
 )
 from portledger.sources.parquet import delivery_dates
-from portledger.sources.warehouse import Step, Warehouse
+from portledger.sources.warehouse import Step, Warehouse, day_of
 from portledger.tables import CORE_PORT, REPORT, REPORT_HISTORY
 
 _PERIOD = ("run_date", "replaced_on")
@@ -94,7 +94,7 @@ def _store_reports(step: Step, loads: Loads, geography: DataFrame, source: str)
     """Write all reports at once; the last date's folder becomes the report and the others join the history."""
     snapshot_report(step)
     days = step.warehouse.write(REPORT, daily_reports(loads, geography, source), F.col("updated").cast("date"))
-    current = [folder for folder in days if folder.endswith(f"={loads.run_dates[-1]}")]
+    current = [folder for folder in days if day_of(folder) == loads.run_dates[-1]]
     step.add_folders(REPORT_HISTORY, [folder for folder in days if folder not in current])
     step.set_folders(REPORT, current)
 

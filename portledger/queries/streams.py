@@ -10,7 +10,7 @@ from portledger.sources.parquet import read_table
 from portledger.sources.warehouse import Warehouse
 from portledger.streaming.circuit_moves import CIRCUIT_MOVES, CIRCUIT_MOVES_JOB
 from portledger.streaming.core_match import CORE_MATCH_JOB, core_matches
-from portledger.streaming.core_quality import CORE_QUALITY, core_quality_job
+from portledger.streaming.core_quality import CORE_QUALITY, CORE_QUALITY_JOB
 from portledger.streaming.deliveries import StreamJob
 from portledger.streaming.early_cores import EARLY_CORES_JOB, early_cores
 from portledger.streaming.loads import load_job
@@ -82,7 +82,7 @@ def stream_circuit_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_core_quality_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Core rows, and those with a bad shelf, slot or port, per hour of source time."""
-    return _after(core_quality_job(), spark, data_dir).read(CORE_QUALITY)
+    return _after(CORE_QUALITY_JOB, spark, data_dir).read(CORE_QUALITY)
 
 
 def stream_circuit_core_match(spark: SparkSession, data_dir: str) -> DataFrame:

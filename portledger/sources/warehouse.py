@@ -43,6 +43,12 @@ def _is_adopted(folder: str) -> bool:
     return ":/" in folder
 
 
+def day_of(folder: str) -> date | None:
+    """The day whose rows a folder holds, if it is such a folder."""
+    dated = _DAY_FOLDER.search(folder)
+    return date.fromisoformat(dated[1]) if dated else None
+
+
 class Warehouse:
     """The tables below one root folder. All state is in storage, so a new object resumes where another stopped."""
 
@@ -150,6 +156,11 @@ class Step:
         """The table as it was when the step began."""
         return self.warehouse.read_folders(table, self._before.get(table.name, []))
 
+    def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
+        """Like ``read``, for some days of a table that is appended to by day. No other folder is even listed."""
+        folders = [folder for folder in self._before.get(table.name, []) if day_of(folder) in days]
+        return self.warehouse.read_folders(table, folders)
+
     def set_folders(self, table: Table, folders: list[str]) -> None:
         self._after[table.name] = folders
         self._replaced.add(table.name)
@@ -213,8 +224,10 @@ class Step:
         """Take whole days out of a table without reading a row. Rows without a day always stay."""
         kept = []
         for folder in self._folders(table):
-            dated = _DAY_FOLDER.search(folder)
-            (self.dropped_days if dated and unwanted(date.fromisoformat(dated[1])) else kept).append(folder)
+            if (day := day_of(folder)) and unwanted(day):
+                self.dropped_days.append(folder)
+            else:
+                kept.append(folder)
         self._after[table.name] = kept
 
     def apply_to(self, entry: JournalEntry) -> None:

@@ -1,8 +1,4 @@
-"""Alerts for lines that are reported on another device port than the last time.
-
-Each line's last position is a stored table, not per-key stream state. One line may make up a large part of a
-delivery, and a table lets its rows be compared in blocks instead of in one task.
-"""
+"""Alerts for lines that are reported on another device port than the last time."""
 
 from __future__ import annotations
 

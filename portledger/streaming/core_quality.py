@@ -1,12 +1,17 @@
 """Hourly counts of bad port positions in the core stream, by the time of the change at the source.
 
-Source times run months late and into the future, so a watermark on them would drop rows that count. The watermark
-is on the delivery date instead, and only bounds the memory of rows already seen. Hours are never closed: each
-batch's counts are added to the stored ones.
+Source times run months late and into the future, so a watermark on them would drop rows that count. Hours are
+therefore never closed: each batch's counts are added to the stored ones. Only rows without a time, and those too old
+for the archive on delivery, are left out.
+
+Copies of a row count once, also if they fall into different batches. They share a delivery date, so the numbers of
+the counted rows are stored per delivery, and are read again only when more rows of that delivery turn up.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,39 +19,36 @@ from portledger.functions.dates import midnight, retention_cutoff
 from portledger.functions.text import is_integer_text
 from portledger.operators.cleaning import stack
 from portledger.plans.feeds import CORES
+from portledger.session import run_together
+from portledger.sources.scratch import save
 from portledger.sources.warehouse import Step
 from portledger.streaming.deliveries import Deliveries, StreamJob
-from portledger.tables import Table
+from portledger.tables import ARRIVAL, Table
 
 _CHECKED = {"bad_shelf": "ne_shelf", "bad_slot": "ne_slot", "bad_port": "ne_port"}
 _COUNTS = ("feed_rows", *_CHECKED)
 CORE_QUALITY = Table("core_quality_hourly", {"hour_start": "timestamp_ntz"} | dict.fromkeys(_COUNTS, "bigint"))
+COUNTED_CORES = Table("counted_cores", ARRIVAL)
 
 
-def _add_counts(step: Step, deliveries: Deliveries) -> None:
+def _verdicts(cores: DataFrame) -> DataFrame:
+    """Each row that counts, once, with its hour and what it adds to each count."""
+    timely = cores.where(F.col("updated") >= retention_cutoff("delivery_date", CORES.retention_days))
     hour_start = midnight(F.col("updated").cast("date")) + F.make_dt_interval(hours=F.hour("updated"))
-    counts = (
-        deliveries.rows[CORES]
-        .groupBy(hour_start.alias("hour_start"))
-        .agg(
-            F.count("*").alias("feed_rows"),
-            *[F.count_if(~is_integer_text(column)).alias(name) for name, column in _CHECKED.items()],
-        )
-    )
-    totals = stack([step.read(CORE_QUALITY), counts]).groupBy("hour_start")
-    step.replace(CORE_QUALITY, totals.agg(*[F.sum(name).alias(name) for name in _COUNTS]))
+    bad = [F.when(~is_integer_text(column), 1).otherwise(0).alias(name) for name, column in _CHECKED.items()]
+    return timely.select(*ARRIVAL, hour_start.alias("hour_start"), F.lit(1).alias("feed_rows"), *bad).distinct()
 
 
-def core_quality_job(delivery_lag: str = "2 days") -> StreamJob:
-    """Count each core row once, also when its copies fall into different batches.
-
-    Rows without a time, or too old for the archive on delivery, are left out. Files may trail the newest delivery by
-    less than ``delivery_lag``; older ones are taken for a replay.
-    """
+def _add_counts(step: Step, deliveries: Deliveries) -> None:
+    dates = deliveries.dates[CORES]
+    new = save(_verdicts(deliveries.rows[CORES]).join(step.read_days(COUNTED_CORES, dates), "arrival_seq", "left_anti"))
+    hours = stack([step.read(CORE_QUALITY), new]).groupBy("hour_start")
+    run_together(
+        step.spark,
+        lambda: step.replace(CORE_QUALITY, hours.agg(*[F.sum(name).alias(name) for name in _COUNTS])),
+        lambda: step.append_by_day(COUNTED_CORES, new, F.col("delivery_date")),
+    )
+    step.drop_days(COUNTED_CORES, lambda day: day < dates[-1] - timedelta(days=CORES.retention_days))
 
-    def once_each(cores: DataFrame) -> DataFrame:
-        timely = cores.where(F.col("updated") >= retention_cutoff("delivery_date", CORES.retention_days))
-        stamped = timely.withColumn("delivered_at", F.col("delivery_date").cast("timestamp"))
-        return stamped.withWatermark("delivered_at", delivery_lag).dropDuplicates(["arrival_seq", "delivered_at"])
 
-    return StreamJob("core_quality", {CORES: ["updated", *_CHECKED.values()]}, _add_counts, once_each)
+CORE_QUALITY_JOB = StreamJob("core_quality", {CORES: ["updated", *_CHECKED.values()]}, _add_counts)

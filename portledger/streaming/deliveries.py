@@ -7,6 +7,9 @@ one, so catching up on a week costs one rewrite of their tables, not seven.
 Spark's checkpoint remembers the files read. The warehouse also records a receipt for every delivery in the very
 step that stores its outputs. A batch that Spark replays after a crash, or a delivery that its source sends again
 under new file names, is recognised by that receipt and changes nothing.
+
+What a job remembers between batches is a table stored in the same step. Spark's own stream state would send all
+rows of a key to one task, and one line, port or repeated row may make up much of a delivery.
 """
 
 from __future__ import annotations
@@ -47,14 +50,13 @@ class Deliveries:
 class StreamJob:
     """A streaming job: the columns that it ``reads`` of each feed, and how it ``stores`` new deliveries.
 
-    ``name`` identifies its progress within a warehouse. ``prepare`` may add stateful operators to the stream. Jobs
-    that load masters share their receipts with each other and with the daily cycle, so one can take over from another.
+    ``name`` identifies its progress within a warehouse. Jobs that load masters share their receipts with each other
+    and with the daily cycle, so that one can take over from another.
     """
 
     name: str
     reads: Mapping[Feed, Sequence[str]]
     stores: Callable[[Step, Deliveries], None]
-    prepare: Callable[[DataFrame], DataFrame] | None = None
     loads_masters: bool = False
 
     def start(self, warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
@@ -66,8 +68,7 @@ class StreamJob:
             for feed in self.reads
         )
         return (
-            (self.prepare(stream) if self.prepare else stream)
-            .writeStream.foreachBatch(lambda batch, _: self._consume(warehouse, batch))
+            stream.writeStream.foreachBatch(lambda batch, _: self._consume(warehouse, batch))
             .option("checkpointLocation", f"{warehouse.root}/checkpoints/{self.name}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()

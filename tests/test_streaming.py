@@ -12,7 +12,7 @@ from portledger.sources.warehouse import Warehouse
 from portledger.streaming import report_upkeep
 from portledger.streaming.circuit_moves import CIRCUIT_MOVES, CIRCUIT_MOVES_JOB
 from portledger.streaming.core_match import CORE_MATCH_JOB, OPEN_MATCHES, RECENT_CORES, core_matches
-from portledger.streaming.core_quality import CORE_QUALITY, core_quality_job
+from portledger.streaming.core_quality import CORE_QUALITY, CORE_QUALITY_JOB
 from portledger.streaming.early_cores import EARLY_CORES_JOB, PARKED_CORES, RELEASED_CORES, early_cores
 from portledger.streaming.loads import load_job
 from portledger.streaming.replay import replay
@@ -22,7 +22,7 @@ PORT = dict(zip(tables.CIRCUIT_PORT + tables.CORE_PORT, ["E1", "1", "2", "3"] *
 JOBS = {
     "load": (load_job(CIRCUITS), lambda stored: stored.read(tables.CIRCUIT_MASTER), streams_sql.DRAIN_UPE_FEED),
     "moves": (CIRCUIT_MOVES_JOB, lambda stored: stored.read(CIRCUIT_MOVES), streams_sql.STREAM_CIRCUIT_MOVES),
-    "quality": (core_quality_job(), lambda stored: stored.read(CORE_QUALITY), streams_sql.STREAM_CORE_QUALITY_HOURLY),
+    "quality": (CORE_QUALITY_JOB, lambda stored: stored.read(CORE_QUALITY), streams_sql.STREAM_CORE_QUALITY_HOURLY),
     "match": (CORE_MATCH_JOB, core_matches, streams_sql.STREAM_CIRCUIT_CORE_MATCH),
     "early": (EARLY_CORES_JOB, early_cores, streams_sql.STREAM_PARK_EARLY_CORES),
 }
@@ -108,9 +108,10 @@ def test_a_running_stream_picks_up_new_deliveries(spark, warehouse, tmp_path):
 
 
 def test_copies_in_different_batches_count_once(warehouse, send):
-    job, bad = core_quality_job(), {"arrival_seq": 1, "ne_port": "8x", "updated": at(10, 5, 59)}
-    send(job, warehouse, CORES, 30, bad, {"arrival_seq": 2, "updated": at(31, 23)})
-    send(job, warehouse, CORES, 30, bad, {"arrival_seq": 3, "updated": at(10, 5)})
+    job, bad = CORE_QUALITY_JOB, {"arrival_seq": 1, "ne_port": "8x", "updated": at(10, 5, 59)}
+    send(job, warehouse, CORES, 20, bad, bad)
+    send(job, warehouse, CORES, 30, {"arrival_seq": 2, "updated": at(31, 23)})
+    send(job, warehouse, CORES, 20, bad, {"arrival_seq": 3, "updated": at(10, 5)})
     assert_rows(warehouse.read(CORE_QUALITY), [(at(10, 5), 2, 0, 0, 1), (at(31, 23), 1, 0, 0, 0)])
 
 
