@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from portledger.functions.text import composite_key, identifier, strip_text, template_columns, text_in
 from portledger.operators.cleaning import stack
 from portledger.operators.dedup import duplicate_keys
+from portledger.operators.joins import join_dimension, mark_referenced
+from portledger.operators.keys import aggregate_by
 from portledger.operators.orphans import count_orphan_keys
+from portledger.operators.rules import keep_passing
 from portledger.operators.similarity import one_edit_matches
-from portledger.plans.feeds import CIRCUITS
+from portledger.plans.feeds import CIRCUITS, DEVICES
 from portledger.plans.report import CUSTOMER_COLUMNS, shown_profiles
 from portledger.tables import CIRCUIT_MASTER, CORE_FEED, CUSTOMER_MASTER, DEVICE_MASTER, GEOGRAPHY, Table
 
@@ -47,6 +50,23 @@ def repeated_device_names(device_feed: DataFrame) -> DataFrame:
     ).withColumnRenamed("row_count", "feed_rows")
 
 
+def resolve_ambiguous_devices(device_feed: DataFrame, devices: DataFrame, circuits: DataFrame) -> DataFrame:
+    """Names that a daily load drops as ambiguous, with a row to load instead and the circuits that are at stake.
+
+    A planned replacement repeats the name of the device that it replaces, so a lone row in service is proposed. So is
+    the first of rows that all say the same. Circuits are out of the report as long as the master lacks the name.
+    """
+    content, in_service = F.struct(*map(F.lower, DEVICE_MASTER.columns)), text_in("status", ["In Service"])
+    proposal = F.when(F.count_if(in_service) == 1, F.min(F.when(in_service, F.col("arrival_seq"))))
+    proposal = proposal.when(F.min(content) == F.max(content), F.min("arrival_seq"))
+    named = keep_passing(device_feed, DEVICES.rules()).dropna(subset=["epe_name"])
+    ambiguous = duplicate_keys(named, ["delivery_date", "epe_name"], proposal.alias("proposed_seq"))
+
+    in_use = aggregate_by(circuits, ["epe_name"], F.count("*").alias("circuits"))
+    weighed = mark_referenced(join_dimension(ambiguous, in_use, ["epe_name"]), devices, ["epe_name"], "in_master")
+    return weighed.withColumnsRenamed({"epe_name": "device", "row_count": "feed_rows"}).fillna(0, ["circuits"])
+
+
 def conflicting_profiles(customers: DataFrame) -> DataFrame:
     """Services whose profiles name several customers or service levels, with the profile that the report shows."""
     service = F.lower("service_id").alias("service")

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from portledger.operators.cleaning import stack
 from portledger.operators.dedup import duplicate_keys, one_per_key
-from portledger.operators.joins import join_dimension, mark_referenced
+from portledger.operators.joins import join_dimension, join_required, mark_referenced
 from portledger.operators.rules import repair, repaired_columns, screen
 from portledger.plans.feeds import CORES, DEVICES, Feed
+from portledger.plans.loads import Loads
 from portledger.sources.warehouse import Warehouse
 from portledger.tables import Table
 
@@ -90,6 +91,27 @@ def row_accounting(raw: Mapping[Feed, DataFrame], devices: DataFrame) -> DataFra
     return balanced_totals(stack(outcomes), stack(delivered))
 
 
+def conflicting_duplicates(loads: Loads, feed: Feed) -> DataFrame:
+    """Rows that a load discards as duplicates although they say something else than the row that it keeps.
+
+    A change of case alone is no conflict. ``is_newer`` tells that the discarded row was changed later at the source.
+    """
+    accepted, keys = loads.accepted(feed), [feed.key, "run_date"]
+    compared = sorted(set(feed.master.text_columns) - {feed.key})
+    kept_values = [f"{name} AS kept_{name}" for name in ("arrival_seq", "updated", *compared)]
+    kept = one_per_key(accepted, keys, ["arrival_seq"]).selectExpr(*keys, *kept_values)
+    differences = ", ".join(f"if(lower({name}) <=> lower(kept_{name}), NULL, '{name}')" for name in compared)
+    discarded = join_required(accepted, kept, keys).where("arrival_seq <> kept_arrival_seq")
+    conflicts = discarded.selectExpr(
+        f"'{feed.name}' AS table_name",
+        "arrival_seq",
+        "kept_arrival_seq AS kept_seq",
+        f"concat_ws(',', {differences}) AS differing_columns",
+        "(updated > kept_updated) IS TRUE AS is_newer",
+    )
+    return conflicts.where("differing_columns <> ''").distinct()
+
+
 def repair_trail(feed: Feed, raw: DataFrame) -> DataFrame:
     """Every value that the feed's repairs change, old and new, also in rows that are rejected. Copies count once."""
     rules = feed.rules()

@@ -1,13 +1,15 @@
-"""Holding the masters against each other. Each side is counted per key first, so every join is one to one."""
+"""Holding the masters against each other. Rows are counted per key before they are joined."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portledger.functions.text import identifier
+from portledger.functions.text import identifier, plain_spelling
 from portledger.operators.cleaning import stack
-from portledger.plans.report import profile_order
+from portledger.operators.joins import drop_referenced, join_required
+from portledger.operators.keys import aggregate_by
+from portledger.plans.report import ON_PORT, profile_order
 from portledger.tables import CIRCUIT_PORT, CORE_PORT
 
 PORT = ("device", "card", "slot", "port")
@@ -68,6 +70,19 @@ def reconcile_ports(circuits: DataFrame, cores: DataFrame) -> DataFrame:
     return ports.withColumn("outcome", outcome)
 
 
+def near_miss_ports(circuits: DataFrame, cores: DataFrame) -> DataFrame:
+    """Circuits that the report shows without cabling only because the cores spell their port another way."""
+
+    def plainly(rows: DataFrame, port: tuple[str, ...]) -> DataFrame:
+        plain = {name: plain_spelling(column) for name, column in zip(PORT, port)}
+        return rows.withColumns(plain | {"spelling": F.concat_ws("/", *port)})
+
+    totals = [F.min("spelling").alias("cabled_as"), F.count("*").alias("cores")]
+    cabled = aggregate_by(plainly(cores, CORE_PORT), PORT, *totals)
+    uncabled = plainly(drop_referenced(circuits, cores, ON_PORT), CIRCUIT_PORT)
+    return join_required(uncabled, cabled, PORT).selectExpr("red_id", "spelling AS position", "cabled_as", "cores")
+
+
 def reconcile_geography(circuits: DataFrame, devices: DataFrame, geography: DataFrame) -> DataFrame:
     """Exchanges that the geography lacks or repeats, with the devices and circuits that this affects."""
     device, exchange = F.lower("epe_name").alias("device"), F.lower("exc").alias("exchange")

@@ -1,4 +1,4 @@
-"""Tests and repairs of text. Comparisons ignore case, nothing is trimmed, and a null gives a null."""
+"""Tests and repairs of text. Comparisons ignore case and trim nothing, and a null gives a null."""
 
 from __future__ import annotations
 
@@ -52,6 +52,12 @@ def identifier(column: Column | str) -> Column:
     return F.lower(null_if_blank(column))
 
 
+def plain_spelling(column: Column | str) -> Column:
+    """The text without outer white space, with ASCII digits for full-width ones, and without leading zeros."""
+    trimmed = F.regexp_replace(F.translate(column, "０１２３４５６７８９", "0123456789"), r"\A\s+|\s+\z", "")
+    return F.regexp_replace(trimmed, r"\A0+(?=[0-9])", "")
+
+
 def composite_key(template: str) -> Column:
     """Fill a template such as ``"{device}/{port}"`` from columns. A null piece is left empty and delimiters stay."""
     pieces = []

@@ -1,7 +1,7 @@
 """Ordered cleaning rules, applied in one pass over the rows.
 
-Order matters: a rule sees the repairs before it, and a rejected row escapes the audits after it. Rows are marked
-instead of removed, so the clean rows, the audit counts and the quarantine all come from the same definition.
+Order matters: a rule sees the repairs before it, and a rejected row escapes the audits after it. The clean rows,
+the audit counts and the reasons for the quarantine all come from the same list.
 """
 
 from __future__ import annotations

@@ -110,9 +110,9 @@ def run_backfill(
     run_dates = [day for day in delivery_dates(*raw.values()) if step_name(day, REPORT.name) not in finished]
     if not run_dates:
         return []
-    last_published = max((name for name in finished if name.endswith(f"/{REPORT.name}")), default="")
-    if step_name(run_dates[0], REPORT.name) < last_published:
-        raise ValueError(f"Catching up on {run_dates[0]} would put older data over that of {last_published}")
+    for day, _, job in (name.partition("/") for name in finished):
+        if job in JOBS and day > str(run_dates[0]):
+            raise ValueError(f"Catching up on {run_dates[0]} would put older data over that of {day}")
     due = {job: [day for day in run_dates if step_name(day, job) not in finished] for job in JOBS}
     pending = {feed: rows.where(F.col("delivery_date").isin(due[feed.name])) for feed, rows in raw.items()}
 

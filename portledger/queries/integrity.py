@@ -43,6 +43,12 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.repeated_device_names(read_table(spark, data_dir, DEVICE_FEED))
 
 
+def resolve_ambiguous_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each device name that a delivery makes ambiguous, the row to load instead and the circuits at stake."""
+    inputs = read_tables(spark, data_dir, DEVICE_FEED, DEVICE_MASTER, CIRCUIT_MASTER)
+    return integrity.resolve_ambiguous_devices(*inputs)
+
+
 def one_per_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Services for which the report's choice of one profile decides the customer or service level shown."""
     return integrity.conflicting_profiles(read_table(spark, data_dir, CUSTOMER_MASTER))

@@ -33,6 +33,17 @@ SELECT delivery_date, nullif(lower(epe_name), '') AS device, count(*) AS feed_ro
     count(*) FILTER (lower(status) = 'pending installation') AS pending_rows
 FROM epe_staging GROUP BY ALL HAVING feed_rows > 1"""
 
+RESOLVE_AMBIGUOUS_DEVICES = f"""
+SELECT *, (SELECT count(*) FROM upe_main WHERE lower(epe_name) = device) AS circuits,
+    EXISTS (FROM epe_main WHERE lower(epe_name) = device) AS in_master
+FROM (SELECT delivery_date, lower(epe_name) AS device, count(*) AS feed_rows, CASE
+        WHEN count(*) FILTER (serves) = 1 THEN min(arrival_seq) FILTER (serves)
+        WHEN count(DISTINCT content) = 1 THEN min(arrival_seq) END AS proposed_seq
+    FROM (SELECT *, lower(status) = 'in service' AS serves,
+        [lower(v) FOR v IN [customer_id, ptt, exc, status, vendor, model_eq, serial, ip]] AS content
+        FROM {sql.SCREENED_DEVICES} WHERE reason IS NULL AND epe_name IS NOT NULL)
+    GROUP BY 1, 2 HAVING feed_rows > 1)"""
+
 ONE_PER_KEY_CONFLICTS = f"""
 SELECT counts.*, customer_ref_id, customer_account, commercial_slg
 FROM (SELECT lower(service_id) AS service, count(*) AS profiles, count(DISTINCT lower(customer_account)) AS customers,

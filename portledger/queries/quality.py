@@ -8,7 +8,7 @@ from portledger.analyses import monitoring, quarantine
 from portledger.operators.cleaning import stack
 from portledger.operators.merge import change_set
 from portledger.plans.feeds import CIRCUITS, CORES, CUSTOMERS, DEVICES, FEEDS, Feed
-from portledger.queries.common import new_warehouse, one_run, read_feeds
+from portledger.queries.common import daily_runs, new_warehouse, one_run, read_feeds
 from portledger.sources.parquet import read_table, with_origin
 from portledger.tables import CIRCUIT_FEED, CIRCUIT_MASTER, DEVICE_MASTER, Table, text
 
@@ -47,6 +47,12 @@ def feed_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.row_accounting(raw, read_table(spark, data_dir, DEVICE_MASTER))
 
 
+def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that lose to an earlier row of their key in the same delivery although their content differs."""
+    loads = daily_runs(spark, data_dir, CIRCUITS, CORES, CUSTOMERS)
+    return stack(quarantine.conflicting_duplicates(loads, feed) for feed in loads.raw)
+
+
 def repair_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that cleaning changes in any feed, old and new, for the sources to fix."""
     return stack(quarantine.repair_trail(feed, rows) for feed, rows in read_feeds(spark, data_dir, FEEDS).items())

@@ -1,7 +1,16 @@
 """The results of the feed quality queries in SQL."""
 
 from portledger.queries import common_sql as sql
-from portledger.tables import CIRCUIT_FEED, CIRCUIT_MASTER, CORE_FEED, CUSTOMER_FEED, DEVICE_FEED
+from portledger.tables import (
+    CIRCUIT_FEED,
+    CIRCUIT_MASTER,
+    CORE_FEED,
+    CORE_MASTER,
+    CUSTOMER_FEED,
+    CUSTOMER_MASTER,
+    DEVICE_FEED,
+    Table,
+)
 
 
 def _with_duplicates(screened: str, key: str) -> str:
@@ -38,6 +47,24 @@ FEED_ROW_ACCOUNTING = " UNION ALL ".join(
     for name, outcomes in _OUTCOMES.items()
 )
 
+
+def _conflicts(name: str, master: Table, accepted: str) -> str:
+    key, *values = master.text_columns
+    differences = [f"if(lower(d.{c}) IS DISTINCT FROM lower(k.{c}), '{c}', NULL)" for c in sorted(values)]
+    return f"""SELECT '{name}' AS table_name, d.arrival_seq, k.arrival_seq AS kept_seq,
+        concat_ws(',', {", ".join(differences)}) AS differing_columns,
+        coalesce(d.updated > k.updated, false) AS is_newer
+    FROM {accepted} d
+    JOIN (FROM {accepted} QUALIFY arrival_seq = min(arrival_seq) OVER (PARTITION BY lower({key}), delivery_date)) k
+        ON lower(d.{key}) = lower(k.{key}) AND d.delivery_date = k.delivery_date
+    WHERE differing_columns <> ''"""
+
+
+CONFLICTING_DUPLICATES = f"""
+{_conflicts("upe_staging", CIRCUIT_MASTER, sql.accepted_circuits())}
+UNION {_conflicts("flash_staging", CORE_MASTER, sql.accepted_cores())}
+UNION {_conflicts("customer_profile_daily", CUSTOMER_MASTER, sql.accepted_customers())}"""
+
 _REPAIRS = (
     ("upe_staging", sql.screened_circuits(), "upe_vendor epe_card role service_sla_slg physical_group_slg epe_port"),
     ("epe_staging", sql.SCREENED_DEVICES, "vendor ip epe_name"),

@@ -19,6 +19,11 @@ def reconcile_ports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.reconcile_ports(*read_tables(spark, data_dir, CIRCUIT_MASTER, CORE_MASTER))
 
 
+def near_miss_ports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Circuits that lose their cabling in the report to a spelling such as 07 for 7, or to stray white space."""
+    return reconciliation.near_miss_ports(*read_tables(spark, data_dir, CIRCUIT_MASTER, CORE_MASTER))
+
+
 def reconcile_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exchanges that the geography lacks or repeats, and the report rows that this leaves unplaced or multiplies."""
     return reconciliation.reconcile_geography(*read_tables(spark, data_dir, CIRCUIT_MASTER, DEVICE_MASTER, GEOGRAPHY))

@@ -2,6 +2,13 @@
 
 from portledger.queries import common_sql as sql
 
+
+def _plain_port(*columns: str) -> str:
+    white_space = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+    trimmed = [f"trim(translate(lower({name}), '０１２３４５６７８９', '0123456789'), {white_space})" for name in columns]
+    return "[" + ", ".join(rf"regexp_replace({value}, '^0+(\d)', '\1')" for value in trimmed) + "]"
+
+
 RECONCILE_SERVICES = f"""
 SELECT service, count(red_id) AS circuits, count(*) - count(red_id) AS profiles, commercial_slg,
     count(*) FILTER (lower(service_sla_slg) <> lower(commercial_slg)) AS mismatched_circuits,
@@ -20,6 +27,14 @@ FROM (SELECT epe_name, epe_card, epe_slot, epe_port, red_id, red_group_id FROM u
     UNION ALL SELECT ne_id, ne_shelf, ne_slot, ne_port, NULL, NULL FROM flash_main)
 WHERE epe_name || epe_card || epe_slot || epe_port IS NOT NULL GROUP BY 1, 2, 3, 4"""
 
+NEAR_MISS_PORTS = f"""
+SELECT red_id, concat_ws('/', epe_name, epe_card, epe_slot, epe_port) AS position,
+    min(concat_ws('/', ne_id, ne_shelf, ne_slot, ne_port)) AS cabled_as, count(*) AS cores
+FROM upe_main c JOIN flash_main
+    ON {_plain_port("epe_name", "epe_card", "epe_slot", "epe_port")}
+        = {_plain_port("ne_id", "ne_shelf", "ne_slot", "ne_port")}
+WHERE ne_id || ne_shelf || ne_slot || ne_port IS NOT NULL GROUP BY 1, 2 HAVING NOT bool_or({sql.SAME_PORT})"""
+
 RECONCILE_GEOGRAPHY = """
 SELECT *, circuits * greatest(geography_rows - 1, 0) AS extra_report_rows
 FROM (SELECT *, (SELECT count(*) FROM inv_detail WHERE lower(exc) = exchange) AS geography_rows

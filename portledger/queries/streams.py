@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from portledger.plans.feeds import CIRCUITS, CORES, CUSTOMERS, DEVICES, FEEDS
+from portledger.plans.loads import store_masters
 from portledger.queries.common import new_warehouse, read_feeds
 from portledger.sources.parquet import read_table
 from portledger.sources.warehouse import Warehouse
@@ -22,7 +23,6 @@ from portledger.tables import (
     CORE_MASTER,
     CUSTOMER_MASTER,
     DEVICE_MASTER,
-    ERROR_LOG,
     GEOGRAPHY,
     LIVE_REPORT,
     MASTERS,
@@ -57,8 +57,9 @@ def drain_customer_profile_feed(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def drain_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dated error log after one stream has loaded all four feeds together, in dependency order."""
-    return _after(load_job(*FEEDS), spark, data_dir, *MASTERS, CIRCUIT_ARCHIVE).read(ERROR_LOG)
+    """The core master after one stream has merged devices and cores, so that a core meets the devices of its day."""
+    job = load_job(DEVICES, CORES, outputs=[store_masters])
+    return _after(job, spark, data_dir, DEVICE_MASTER, CORE_MASTER).read(CORE_MASTER)
 
 
 def stream_report_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:

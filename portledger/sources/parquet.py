@@ -17,9 +17,15 @@ def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
+def read_declared(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
+    """Exactly the declared columns, in order. One may also come from folder names such as ``delivery_date=…``."""
+    rows = spark.read.schema(table.schema).parquet(*paths)
+    return rows if rows.columns == table.columns else rows.selectExpr(*table.columns)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """One table of a folder of tables. A column may also come from folder names such as ``delivery_date=…``."""
-    return spark.read.schema(table.schema).parquet(table_path(data_dir, table)).selectExpr(*table.columns)
+    """One table of a folder of tables."""
+    return read_declared(spark, table, table_path(data_dir, table))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
@@ -47,7 +53,8 @@ def scan_feed(spark: SparkSession, path: str, table: Table) -> DataFrame:
 def stream_feed(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """The deliveries below ``path`` as a stream, bound like ``scan_feed``. The folder is made if it is missing."""
     Folder(spark, path).create()
-    return spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(path)
+    # By default, Spark skips a file that was written over a week before the newest one it has seen.
+    return spark.readStream.schema(table.schema).options(recursiveFileLookup=True, maxFileAge="36500d").parquet(path)
 
 
 def write_deliveries(rows: DataFrame, path: str) -> None:

@@ -25,7 +25,7 @@ from portledger.session import shuffle_partitions
 from portledger.sources.buckets import read_buckets, write_buckets
 from portledger.sources.files import Folder, NewFolder
 from portledger.sources.journal import Journal, JournalEntry
-from portledger.sources.parquet import empty_table
+from portledger.sources.parquet import empty_table, read_declared
 from portledger.sources.scratch import scratch_scope
 from portledger.tables import Table
 
@@ -73,7 +73,7 @@ class Warehouse:
     def read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, table)
-        return self.spark.read.schema(table.schema).parquet(*map(self.path_of, folders)).selectExpr(*table.columns)
+        return read_declared(self.spark, table, *map(self.path_of, folders))
 
     def path_of(self, folder: str) -> str:
         return folder if _is_adopted(folder) else f"{self.root}/{folder}"

@@ -12,6 +12,7 @@ from portledger.functions.text import (
     is_integer_text,
     longer_than,
     matches_pattern,
+    plain_spelling,
     strip_text,
     text_in,
 )
@@ -31,6 +32,7 @@ CASES = {
     ),
     "bytes": (lambda text: longer_than(text, 12), {"a" * 12: False, "a" * 13: True, "é" * 7: True}),
     "strip": (lambda text: strip_text(text, "\r"), {"\r1\r.2\r": "1.2", "\r": "", "\n": "\n"}),
+    "plain": (plain_spelling, {" 07\r": "7", "７": "7", "000": "0", "0a": "0a", "10": "10", "a 01": "a 01"}),
     "identifier": (identifier, {"ÉPE ": "épe ", "": None}),
     "number": (
         lenient_number,

@@ -1,11 +1,13 @@
 """The streaming jobs give the same result however deliveries are cut into batches, delayed or sent again."""
 
+import os
+
 import pytest
 
 from portledger import tables
 from portledger.plans.cycle import run_load
 from portledger.plans.feeds import CIRCUITS, CORES, DEVICES, FEEDS
-from portledger.queries import streams_sql
+from portledger.queries import cycles_sql, streams_sql
 from portledger.queries.common import new_warehouse, read_feeds
 from portledger.sources.parquet import read_table, write_deliveries
 from portledger.sources.warehouse import Warehouse
@@ -63,7 +65,7 @@ def test_upkeep_of_masters_that_are_kept_in_buckets(spark, awkward_dir):
     replay(report_upkeep.report_upkeep_job(geography), warehouse, read_feeds(spark, awkward_dir, FEEDS), sittings=4)
     assert_matches_sql(warehouse.read(tables.LIVE_REPORT), awkward_dir, streams_sql.STREAM_REPORT_UPKEEP)
     assert_matches_sql(warehouse.read(tables.DEVICE_MASTER), awkward_dir, streams_sql.DRAIN_EPE_FEED)
-    assert_matches_sql(warehouse.read(tables.ERROR_LOG), awkward_dir, streams_sql.DRAIN_FEED)
+    assert_matches_sql(warehouse.read(tables.ERROR_LOG), awkward_dir, cycles_sql.BACKFILL_ERROR_LOG)
 
 
 def test_a_delivery_sent_again_changes_nothing_but_a_supplement_is_loaded(warehouse, send):
@@ -107,6 +109,16 @@ def test_a_running_stream_picks_up_new_deliveries(spark, warehouse, tmp_path):
     assert_rows(warehouse.read(CIRCUIT_MOVES), [(1, january(31), "ln", "e1/1/2/3", "e1/1/2/4")])
 
 
+def test_a_delivery_that_was_written_long_ago_is_not_skipped(spark, warehouse, send, tmp_path):
+    job, old = load_job(DEVICES), tmp_path / "inbox" / DEVICES.name / "old"
+    send(job, warehouse, DEVICES, 30, {"epe_name": "E1"})
+    table_of(spark, DEVICES.table, [{"arrival_seq": 2, "epe_name": "E2"}]).write.parquet(str(old))
+    for file in old.iterdir():
+        os.utime(file, (at(1).timestamp(),) * 2)
+    job.drain(warehouse, str(tmp_path / "inbox"))
+    assert warehouse.read(tables.DEVICE_MASTER).count() == 2
+
+
 def test_copies_in_different_batches_count_once(warehouse, send):
     job, bad = CORE_QUALITY_JOB, {"arrival_seq": 1, "ne_port": "8x", "updated": at(10, 5, 59)}
     send(job, warehouse, CORES, 20, bad, bad)
