@@ -1,8 +1,8 @@
 """Merging a batch into a master table, which holds each key once, ignoring case.
 
 The batch may repeat a key; its first row in the order ``prefer`` wins whole. Picking the winners and joining them
-to the master share one partitioning, so each table is shuffled once. A master that comes with its match columns,
-from buckets on them, is not shuffled at all.
+to the master share one partitioning, so each table is shuffled once. A master that comes with its match columns is
+one that is kept in buckets on them. The result then lines up with those, and a master read from them is not shuffled.
 """
 
 from __future__ import annotations
@@ -26,14 +26,15 @@ def _is_bucketed(master: DataFrame, key: str) -> bool:
 
 
 def _matchable(master: DataFrame, key: str) -> DataFrame:
-    return master if _is_bucketed(master, key) else with_match_columns(master, [key])
+    """The master ready to be joined. Spark leaves out the shuffle asked for here if its rows are already in place."""
+    return master.repartition(*match_columns([key])) if _is_bucketed(master, key) else with_match_columns(master, [key])
 
 
 def _side_by_side(master: DataFrame, batch: DataFrame, key: str, prefer: Order, spell_like: Order = ()) -> DataFrame:
     """Each non-null key with its master row in columns ``old_…`` and its winner in ``new_…``, null where absent."""
     on, has_key = match_columns([key]), f"{key} IS NOT NULL"
     columns = _own_columns(master, key)
-    old = _matchable(master, key).where(has_key).selectExpr(*on, *[f"{name} AS old_{name}" for name in columns])
+    old = _matchable(master.where(has_key), key).selectExpr(*on, *[f"{name} AS old_{name}" for name in columns])
     new = ranked(batch.where(has_key), [key], prefer, 1).selectExpr(*on, *[f"{name} AS new_{name}" for name in columns])
     if spell_like:
         spellings = ranked(batch, [key], spell_like, 1).selectExpr(*on, f"{key} AS new_{key}")

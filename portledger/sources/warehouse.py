@@ -176,27 +176,26 @@ class Step:
     def merge(self, table: Table, key: str, merged: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the table with ``merged(stored rows)``, a join on the text ``key``, and return that as stored.
 
-        A large table is kept in one bucket per shuffle partition, with the key's match columns. The next merge then
-        shuffles only its batch. Columns that ``merged`` adds are stored too, but a plain read does not show them.
+        A large table is kept in one bucket per shuffle partition, so that the next merge shuffles only its batch.
+        ``merged`` then gets the key's match columns too, and must leave its rows partitioned by them. Columns that it
+        adds are stored, but a plain read does not show them.
         """
         warehouse, count, on = self.warehouse, shuffle_partitions(self.spark), match_columns([key])
-        stored = [Folder(self.spark, warehouse.path_of(folder)) for folder in self._before.get(table.name, [])]
+        folders = [Folder(self.spark, warehouse.path_of(folder)) for folder in self._before.get(table.name, [])]
+        if sum(folder.size for folder in folders) < count * warehouse.bucket_bytes:
+            rows = merged(self.read(table))
+            return self.replace(Table(table.name, dict(rows.dtypes)), rows)
+
         prefix = f"rows-in-{count}-buckets"
-        in_buckets = len(stored) == 1 and stored[0].path.rpartition("/")[2].startswith(prefix)
-        if in_buckets:
+        if len(folders) == 1 and folders[0].path.rpartition("/")[2].startswith(prefix):
             schema = "{}, {} bigint, {} string".format(table.schema, *on)
-            rows = merged(read_buckets(self.spark, stored[0].uri, schema, on, count))
+            rows = merged(read_buckets(self.spark, folders[0].uri, schema, on, count))
         else:
-            rows = merged(self.read(table))
-
-        written = Table(table.name, dict(rows.dtypes))
-        if sum(folder.size for folder in stored) < count * warehouse.bucket_bytes:
-            return self.replace(written, rows)
-        keyed, folder = with_match_columns(rows, [key]), warehouse.new_folder(table, prefix)
-        target = Folder(self.spark, warehouse.path_of(folder))
-        write_buckets(keyed if in_buckets else keyed.repartition(count, *on), target.uri, on, count)
-        self.set_folders(table, [folder])
-        return warehouse.read_folders(written, [folder])
+            rows = merged(with_match_columns(self.read(table), [key]))
+        target = warehouse.new_folder(table, prefix)
+        write_buckets(with_match_columns(rows, [key]), Folder(self.spark, warehouse.path_of(target)).uri, on, count)
+        self.set_folders(table, [target])
+        return warehouse.read_folders(Table(table.name, dict(rows.dtypes)), [target])
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self.add_folders(table, self.warehouse.write(table, rows))

@@ -55,13 +55,14 @@ def test_a_large_master_is_kept_in_buckets_and_not_shuffled_again(spark, configu
         shuffles.append(plan_of(loads.master(CIRCUITS, stored)).count("hashpartitioning"))
         return loads.master(CIRCUITS, stored)
 
-    day_without_rows = date(2024, 2, 1)
-    for day, partitions in zip([*delivery_dates(raw), day_without_rows], [8, 8, 8, 5, 5, 5, 5], strict=True):
+    without_rows = date(2024, 2, 1)
+    days = [without_rows, *delivery_dates(raw), without_rows]
+    for day, partitions in zip(days, [8, 8, 8, 8, 5, 5, 5, 5], strict=True):
         configure({"spark.sql.shuffle.partitions": str(partitions)})
         with warehouse.step() as step:
             stored = step.merge(CIRCUITS.master, CIRCUITS.key, partial(merged, day))
         assert len(stored.inputFiles()) == partitions
-    assert shuffles == [2, 1, 1, 2, 1, 1, 1]
+    assert shuffles == [2, 1, 1, 1, 2, 1, 1, 1]
     assert_matches_sql(warehouse.read(CIRCUITS.master), awkward_dir, streams_sql.DRAIN_UPE_FEED)
 
 
