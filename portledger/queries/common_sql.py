@@ -1,9 +1,11 @@
 """The load and report rules in DuckDB's SQL, as pieces that the other ``_sql`` modules combine.
 
-They are written apart from the Spark code on purpose and share no constant with it. A table argument is a table's
+They are written apart from the Spark code on purpose and share no rule with it. A table argument is a table's
 name or a query in parentheses, and every piece that yields rows comes in parentheses too.
 """
 
+from portledger.tables import LIVE_REPORT
+
 LAST_RUN = "DATE '2024-01-31'"
 
 CIRCUIT_KEY = (
@@ -143,7 +145,8 @@ def live_report(
     cores: str = "flash_main",
     customers: str = "customer_profile_main",
 ) -> str:
-    return f"""(SELECT c.*, k.cable_name, k.core_no, p.customer_account, p.commercial_slg, g.* EXCLUDE (exc),
+    return f"""(SELECT {", ".join(LIVE_REPORT.columns)} FROM (
+        SELECT c.*, k.cable_name, k.core_no, p.customer_account, p.commercial_slg, g.* EXCLUDE (exc),
         if(remark_code = '', '0', '1') AS faulty,
         coalesce(CASE right(remark_code, 2) WHEN '' THEN NULL WHEN '78' THEN 'IP address EPE/NPE'
             WHEN '80' THEN 'EPE/NPE slot' WHEN '81' THEN 'EPE/NPE port' ELSE 'EPE/NPE card' END
@@ -151,7 +154,7 @@ def live_report(
         FROM {coded_circuits(circuits, devices)} c
         LEFT JOIN inv_detail g ON lower(exc_abb) = lower(g.exc)
         LEFT JOIN {shown_profiles(customers)} p ON lower(red_group_id) = lower(service_id)
-        LEFT JOIN {port_lists(cores)} k ON {SAME_PORT})"""
+        LEFT JOIN {port_lists(cores)} k ON {SAME_PORT}))"""
 
 
 def stamped(report: str, run_date: str = LAST_RUN) -> str:

@@ -23,7 +23,8 @@ FROM (SELECT epe_name, remark_code, coalesce(upper(region_code), 'UNKNOWN') AS r
 GROUP BY ROLLUP (r, w, z) HAVING report_rows > 0"""
 
 WORST_DEVICES_PER_REGION = f"""
-SELECT *, (row_number() OVER (PARTITION BY region_code ORDER BY faulty_circuits DESC, device))::INT AS place
+SELECT region_code, (row_number() OVER (PARTITION BY region_code ORDER BY faulty_circuits DESC, device))::INT AS place,
+    device, circuits, faulty_circuits
 FROM (SELECT coalesce(upper(region_code), 'UNKNOWN') AS region_code, lower(epe_name) AS device,
         count(DISTINCT red_id) AS circuits, count(DISTINCT red_id) FILTER (remark_code <> '') AS faulty_circuits
     FROM {sql.coded_circuits()} LEFT JOIN inv_detail ON lower(exc) = lower(exc_abb) GROUP BY 1, 2)

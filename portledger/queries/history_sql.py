@@ -17,7 +17,8 @@ states AS (
     QUALIFY row_number() OVER (PARTITION BY line, valid_from
         ORDER BY {", ".join(name + " NULLS FIRST" for name in _STATE)}) = 1),
 changes AS (FROM states QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY line ORDER BY valid_from))
-SELECT * EXCLUDE (state), (row_number() OVER in_time)::INT AS version_no, lead(valid_from) OVER in_time AS valid_to
+SELECT line, (row_number() OVER in_time)::INT AS version_no, valid_from, lead(valid_from) OVER in_time AS valid_to,
+    {", ".join(_STATE)}
 FROM changes WINDOW in_time AS (PARTITION BY line ORDER BY valid_from)"""
 
 CIRCUIT_DEVICE_AS_OF = """

@@ -51,9 +51,10 @@ FROM (SELECT lower(service_id) AS service, count(*) AS profiles, count(DISTINCT
 JOIN {sql.shown_profiles()} ON service = lower(service_id) WHERE customers > 1 OR levels > 1"""
 
 COMPOSITE_KEY_COLLISIONS = f"""
-SELECT lower({sql.CIRCUIT_KEY}) AS key_text, count(*) AS feed_rows, min(arrival_seq) AS first_seq,
+SELECT lower({sql.CIRCUIT_KEY}) AS key_text,
     count(DISTINCT [lower(red_group_id), lower(epe_name), lower(epe_card), lower(epe_slot), lower(epe_port),
-        lower(primary_no), lower(role)]) AS variants
+        lower(primary_no), lower(role)]) AS variants,
+    count(*) AS feed_rows, min(arrival_seq) AS first_seq
 FROM upe_staging GROUP BY 1 HAVING variants > 1"""
 
 SHARED_DEVICE_IDENTIFIERS = """

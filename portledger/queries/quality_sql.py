@@ -84,9 +84,9 @@ _DIFFERENCES = ", ".join(
 )
 UPSERT_CHANGE_SET = f"""
 SELECT coalesce(m.red_id, w.red_id) AS red_id,
-    if(m.red_id IS NULL OR w.red_id IS NULL, '', concat_ws(',', {_DIFFERENCES})) AS changed_columns,
     CASE WHEN m.red_id IS NULL THEN 'inserted' WHEN w.red_id IS NULL THEN 'not_sent'
-        WHEN changed_columns = '' THEN 'unchanged' ELSE 'updated' END AS action
+        WHEN coalesce({_DIFFERENCES}) IS NULL THEN 'unchanged' ELSE 'updated' END AS action,
+    if(action = 'updated', concat_ws(',', {_DIFFERENCES}), '') AS changed_columns
 FROM upe_main m FULL JOIN (
     FROM {sql.accepted_circuits()} QUALIFY arrival_seq = min(arrival_seq) OVER (PARTITION BY lower(red_id))
 ) w ON lower(m.red_id) = lower(w.red_id)"""

@@ -36,7 +36,7 @@ FROM upe_main c JOIN flash_main
 WHERE ne_id || ne_shelf || ne_slot || ne_port IS NOT NULL GROUP BY 1, 2 HAVING NOT bool_or({sql.SAME_PORT})"""
 
 RECONCILE_GEOGRAPHY = """
-SELECT *, circuits * greatest(geography_rows - 1, 0) AS extra_report_rows
+SELECT exchange, geography_rows, devices, circuits, circuits * greatest(geography_rows - 1, 0) AS extra_report_rows
 FROM (SELECT *, (SELECT count(*) FROM inv_detail WHERE lower(exc) = exchange) AS geography_rows
     FROM (SELECT lower(exc) AS exchange, count(DISTINCT d.epe_name) AS devices, count(red_id) AS circuits
         FROM epe_main d LEFT JOIN upe_main c ON lower(c.epe_name) = lower(d.epe_name)

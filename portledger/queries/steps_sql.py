@@ -33,8 +33,8 @@ FROM upe_staging WHERE upe_port_status IS NULL OR lower(upe_port_status) IN ('ac
 DROP_LIKE = "FROM epe_staging WHERE epe_name IS NULL OR NOT contains(lower(epe_name), '-sh')"
 DROP_PLACEHOLDERS = "FROM flash_staging WHERE ne_port IS NULL OR ne_port NOT IN ('', '?')"
 FILL_DEFAULTS = f"""
-SELECT red_id, {sql.FAULT_CODE} AS remark_code, if(remark_code = '', '0', '1') AS faulty
-FROM (SELECT *, 'any' AS ip FROM upe_main)"""
+SELECT red_id, if(remark_code = '', '0', '1') AS faulty, remark_code
+FROM (SELECT red_id, 'any' AS ip, {sql.FAULT_CODE} AS remark_code FROM upe_main)"""
 
 KEEP_REFERENCED = "FROM flash_staging WHERE lower(ne_id) IN (SELECT lower(epe_name) FROM epe_main)"
 DROP_REFERENCED = "FROM epe_main d WHERE NOT EXISTS (FROM upe_main c WHERE lower(c.epe_name) = lower(d.epe_name))"

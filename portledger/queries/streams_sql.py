@@ -25,7 +25,8 @@ WHERE ne_id <> '' AND (released_on IS NULL OR released_on > delivery_date)
     AND NOT EXISTS (FROM epe_main WHERE lower(epe_name) = lower(ne_id))"""
 
 STREAM_CIRCUIT_MOVES = """
-SELECT *, lag(new_position) OVER (PARTITION BY line ORDER BY delivery_date, arrival_seq) AS old_position
+SELECT arrival_seq, delivery_date, line,
+    lag(new_position) OVER (PARTITION BY line ORDER BY delivery_date, arrival_seq) AS old_position, new_position
 FROM (SELECT arrival_seq, delivery_date, lower(primary_no) AS line,
         lower(concat_ws('/', epe_name, epe_card, epe_slot, epe_port)) AS new_position
     FROM upe_staging WHERE '' NOT IN (primary_no, epe_name, epe_card, epe_slot, epe_port))

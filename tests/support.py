@@ -105,8 +105,8 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     columns, expected = run_sql(data_dir, sql)
-    assert sorted(actual.columns) == sorted(columns)
-    assert_rows(actual.select(*columns), expected)
+    assert actual.columns == columns
+    assert_rows(actual, expected)
 
 
 def side_by_side(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[Callable[..., None]]:
