@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from portledger.functions.text import INTEGER_PATTERN, composite_key, identifier, null_if_blank, strip_text
 from portledger.operators.cleaning import blank_to_null, null_invalid, stack
 from portledger.operators.dedup import one_per_key
-from portledger.operators.joins import join_required
+from portledger.operators.joins import join_required, never_broadcast
 from portledger.operators.rules import repair
 from portledger.operators.sequences import LONG_KEY_ROWS, Ordering, join_as_of, time_blocks
 from portledger.plans.feeds import CUSTOMERS, DEVICES, POSITION, Feed, customer_is_gone, device_is_gone, newest_first
@@ -74,7 +74,7 @@ def stale_rows(feed: Feed, raw: DataFrame, master: DataFrame) -> DataFrame:
     is_gone = {DEVICES: device_is_gone, CUSTOMERS: customer_is_gone}[feed]
     newest = one_per_key(feed.with_key(repair(raw, feed.rules())), [feed.key], newest_first())
     gone = newest.where(is_gone()).select(feed.key, F.col("status").alias("feed_status"), "delivery_date")
-    return join_required(master, gone, [feed.key]).select(
+    return join_required(master, never_broadcast(gone), [feed.key]).select(
         F.lit(feed.master.name).alias("table_name"),
         F.col(feed.key).alias("master_key"),
         F.col("status").alias("master_status"),
@@ -93,6 +93,6 @@ def superseded_circuits(circuit_feed: DataFrame, circuits: DataFrame) -> DataFra
 
     newest = one_per_key(located(circuit_feed, "feed_position"), line, newest_first()).dropna(subset=CIRCUIT_PORT)
     reported = newest.select(*line, "feed_position", "delivery_date")
-    both = join_required(located(circuits, "master_position"), reported, line)
+    both = join_required(located(circuits, "master_position"), never_broadcast(reported), line)
     moved = both.where(F.col("master_position") != F.col("feed_position"))
     return moved.select("red_id", "master_position", "feed_position", "delivery_date")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from portledger.operators.cleaning import stack
 from portledger.operators.dedup import duplicate_keys, one_per_key
-from portledger.operators.joins import join_dimension, join_required, mark_referenced
+from portledger.operators.joins import join_dimension, join_required, mark_referenced, never_broadcast
 from portledger.operators.rules import repair, repaired_columns, screen
 from portledger.plans.feeds import CORES, DEVICES, Feed
 from portledger.plans.loads import Loads
@@ -34,7 +34,7 @@ def _mark_duplicates(rows: DataFrame, key: str) -> DataFrame:
     passing, arrival = F.isnull("reason"), F.struct("arrival_seq", "origin")
     firsts = one_per_key(rows.where(passing), [key], ["arrival_seq", "origin"]).select(key, arrival.alias("first"))
     duplicate = passing & (arrival != F.col("first"))
-    return join_dimension(rows, firsts, [key]).withColumns(
+    return join_dimension(rows, never_broadcast(firsts), [key]).withColumns(
         {
             "reason": F.coalesce("reason", F.when(duplicate, "duplicate")),
             "kept_seq": F.when(duplicate, F.col("first.arrival_seq")),
@@ -101,7 +101,7 @@ def conflicting_duplicates(loads: Loads, feed: Feed) -> DataFrame:
     kept_values = [f"{name} AS kept_{name}" for name in ("arrival_seq", "updated", *compared)]
     kept = one_per_key(accepted, keys, ["arrival_seq"]).selectExpr(*keys, *kept_values)
     differences = ", ".join(f"if(lower({name}) <=> lower(kept_{name}), NULL, '{name}')" for name in compared)
-    discarded = join_required(accepted, kept, keys).where("arrival_seq <> kept_arrival_seq")
+    discarded = join_required(accepted, never_broadcast(kept), keys).where("arrival_seq <> kept_arrival_seq")
     conflicts = discarded.selectExpr(
         f"'{feed.name}' AS table_name",
         "arrival_seq",

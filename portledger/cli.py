@@ -123,6 +123,7 @@ _OPTIONS = {
     "--moment": {"type": datetime.fromisoformat, "required": True, "help": "yyyy-mm-ddThh:mm:ss"},
     "--rebuild": {"action": "store_true", "help": "first build the report whole, as after a change of geography"},
     "--out": {"help": "new folder for the result as Parquet"},
+    "--conf": {"action": "append", "default": [], "metavar": "KEY=VALUE", "help": "Spark setting; may be repeated"},
 }
 
 
@@ -133,7 +134,7 @@ def _parser() -> ArgumentParser:
     def add(action: Callable[[SparkSession, Namespace], None], *options: str) -> ArgumentParser:
         command = commands.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
-        for option in options:
+        for option in (*options, "--conf"):
             command.add_argument(option, **_OPTIONS[option])
         return command
 
@@ -152,4 +153,4 @@ def _parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    options.action(build_session(), options)
+    options.action(build_session(settings=dict(pair.split("=", 1) for pair in options.conf)), options)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portledger.operators.dedup import top_per_key
+from portledger.operators.joins import never_broadcast
 
 MODEL_TYPES = {"level": "int", "context": "bigint", "total": "bigint", "labels": "map<string,bigint>"}
 
@@ -36,7 +37,7 @@ class FrequencyModel:
         commonest = top_per_key(counts, keys, [F.desc("count"), "label"], self.candidates)
         labels = F.map_from_entries(F.collect_list(F.struct("label", "count"))).alias("labels")
         totals = counts.groupBy(keys).agg(F.sum("count").alias("total"))
-        return totals.join(commonest.groupBy(keys).agg(labels), keys)
+        return never_broadcast(totals).join(commonest.groupBy(keys).agg(labels), keys)
 
     def predict(self, model: DataFrame, rows: DataFrame) -> DataFrame:
         """Add the likeliest label as ``prediction`` and its probability as ``confidence``; null for an empty model."""

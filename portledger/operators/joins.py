@@ -2,7 +2,7 @@
 
 ``on`` maps columns of the first table to columns of the second. The second table's key columns are not returned.
 
-Nothing here forces a broadcast: Spark picks one only when it has measured a side to be small. Otherwise the side
+Nothing here forces a broadcast: Spark picks one only for a side below its size threshold. Otherwise the side
 that may repeat keys is reduced to one row per key first, and both sides enter the join straight from a shuffle.
 That is the shape in which adaptive execution splits the partition of a hot key over many tasks.
 """
@@ -28,6 +28,14 @@ def _distinct_keys(rows: DataFrame, on: On) -> DataFrame:
     return aggregate_by(rows, list(_pairs(on).values()), F.lit(True).alias("_found"))
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that is far larger than Spark would estimate from the files that it comes from.
+
+    That goes for a few columns of nearly every row of a wide feed, and for rows that have been multiplied.
+    """
+    return rows.hint("merge")
+
+
 def join_on(rows: DataFrame, other: DataFrame, on: On, how: str) -> DataFrame:
     """The join that all others here are made of. A list in ``on`` names columns that both sides share."""
     ours, theirs = zip(*_pairs(on).items())

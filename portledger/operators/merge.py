@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from portledger.operators.cleaning import stack
 from portledger.operators.dedup import Order, ranked
+from portledger.operators.joins import never_broadcast
 from portledger.operators.keys import match_columns, with_match_columns
 
 
@@ -38,7 +39,7 @@ def _side_by_side(master: DataFrame, batch: DataFrame, key: str, prefer: Order,
     new = ranked(batch.where(has_key), [key], prefer, 1).selectExpr(*on, *[f"{name} AS new_{name}" for name in columns])
     if spell_like:
         spellings = ranked(batch, [key], spell_like, 1).selectExpr(*on, f"{key} AS new_{key}")
-        new = new.drop(f"new_{key}").join(spellings, on)
+        new = new.drop(f"new_{key}").join(never_broadcast(spellings), on)
     return old.join(new, on, "full")
 
 

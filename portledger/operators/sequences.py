@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portledger.operators.cleaning import stack
-from portledger.operators.joins import join_dimension
+from portledger.operators.joins import join_dimension, never_broadcast
 from portledger.sources.scratch import save
 
 LONG_KEY_ROWS = 10_000
@@ -121,4 +121,4 @@ def join_as_of(
         timeline, lambda part, ordering: ordering.previous(part, "_record", "_found"), long_key_rows
     )
     answers = answered.where("_asked").select(key, time, "_found.*")
-    return join_dimension(rows, answers, [key, time])
+    return join_dimension(rows, never_broadcast(answers), [key, time])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portledger.operators.cleaning import stack
+from portledger.operators.joins import never_broadcast
 from portledger.session import shuffle_partitions
 from portledger.sources.scratch import save
 
@@ -36,7 +37,8 @@ def _edit_keys(names: DataFrame, tag_shortened: int, tag_whole: int) -> DataFram
         .when(starts_run, F.array(place, F.lit(tag_shortened)))
         .otherwise(F.array(place))
     )
-    return places.select("name", rest.alias("rest"), F.explode(tags).alias("tag"))
+    keys = places.select("name", rest.alias("rest"), F.explode(tags).alias("tag"))
+    return keys.withColumn("hash", F.xxhash64("tag", "rest"))
 
 
 def one_edit_matches(unknown: DataFrame, known: DataFrame) -> DataFrame:
@@ -45,9 +47,10 @@ def one_edit_matches(unknown: DataFrame, known: DataFrame) -> DataFrame:
     An edit inserts, deletes or replaces a character. Both tables are one column of distinct names, and share none.
     Known names are counted per key before the join, so a name with very many matches still meets one row per key.
     """
+    on = ["hash", "tag", "rest"]
     offers = _edit_keys(_spread(known), _KNOWN_IS_LONGER, _KNOWN_IS_SHORTER)
-    offers = offers.groupBy("tag", "rest").agg(F.count("*").alias("matches"), F.min("name").alias("lowest"))
-    found = _edit_keys(_spread(unknown), _KNOWN_IS_SHORTER, _KNOWN_IS_LONGER).join(offers, ["tag", "rest"])
+    offers = offers.groupBy(on).agg(F.count("*").alias("matches"), F.min("name").alias("lowest"))
+    found = _edit_keys(_spread(unknown), _KNOWN_IS_SHORTER, _KNOWN_IS_LONGER).join(never_broadcast(offers), on)
     return found.groupBy("name").agg(F.sum("matches").alias("matches"), F.min("lowest").alias("lowest"))
 
 

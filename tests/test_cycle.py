@@ -158,8 +158,11 @@ def test_the_next_day_from_the_command_line(spark, first_day, warehouse, tmp_pat
     )
 
 
-def test_a_query_from_the_command_line(spark, small_dir, tmp_path):
-    main(["query", "quarantine_devices", "--tables", small_dir, "--out", str(tmp_path / "lost")])
+def test_a_query_from_the_command_line(spark, configure, small_dir, tmp_path):
+    configure({"spark.sql.parquet.compression.codec": "snappy"})
+    query = ["query", "quarantine_devices", "--tables", small_dir, "--out", str(tmp_path / "lost")]
+    main([*query, "--conf", "spark.sql.parquet.compression.codec=zstd"])
+    assert list((tmp_path / "lost").glob("*.zstd.parquet"))
     assert_rows(
         spark.read.parquet(str(tmp_path / "lost")).drop("epe_name"),
         [(3, "sub_shelf"), (4, "status"), (5, "vendor"), (6, "dummy"), (7, "ambiguous"), (8, "ambiguous")],

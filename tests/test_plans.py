@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from portledger import tables
 from portledger.analyses import resilience
-from portledger.operators import dedup, joins, rules
+from portledger.operators import dedup, joins, rules, similarity
 from portledger.plans.feeds import CIRCUITS, CORES, CUSTOMERS
 from portledger.plans.loads import Loads
 from portledger.queries import steps, streams_sql
@@ -18,7 +18,7 @@ from portledger.sources.parquet import delivery_dates, empty_table, read_table,
 from portledger.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_rows, plan_of, sample_dir
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 # Sizes at which a few thousand rows count as a hot partition.
 SMALL_PARTITIONS = {
     "spark.sql.shuffle.partitions": "32",
@@ -92,6 +92,11 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, configure, jo
     assert "skew=true" in plan_of(joined)
 
 
+def test_names_are_not_broadcast_once_they_have_multiplied(spark):
+    names = spark.range(100).selectExpr("'epe-' || id")
+    assert "Broadcast" not in plan_of(similarity.one_edit_matches(names, names))
+
+
 def test_a_crowded_port_is_not_squared(spark):
     """Pairing this port's services with its cables would make ten billion rows."""
     size, port = 100_000, dict.fromkeys(tables.CIRCUIT_PORT + tables.CORE_PORT, F.lit("1"))
