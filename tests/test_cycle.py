@@ -6,17 +6,19 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from portledger import tables
 from portledger.cli import main
 from portledger.plans.backfill import backfill_error_log, run_backfill
-from portledger.plans.cycle import JOBS, run_cycle, step_name
+from portledger.plans.cycle import JOBS, run_cycle, run_load, step_name
 from portledger.plans.feeds import CIRCUITS, CORES, CUSTOMERS, DEVICES, FEEDS
+from portledger.plans.restore import restore_circuit_master
 from portledger.queries.common import new_warehouse, read_feeds
-from portledger.sources.parquet import read_table
+from portledger.sources.parquet import read_table, scan_feed
 from portledger.sources.warehouse import Warehouse
 from tests.made_up import awkward_inventory, small_inventory
-from tests.support import assert_rows, at, january, write_tables
+from tests.support import assert_rows, at, january, table_of, write_tables
 
 TODAY, TOMORROW = january(31), date(2024, 2, 1)
 STORED = (*tables.MASTERS, *tables.ARCHIVES, tables.ERROR_LOG, tables.REPORT, tables.REPORT_HISTORY)
@@ -206,3 +208,26 @@ def test_backfilling_the_log_again_replaces_only_those_dates(spark, warehouse, s
     backfill_error_log(warehouse, read_feeds(spark, small_dir, FEEDS))
     assert {entry.run_date for entry in once} == {january(1), TODAY}
     assert_rows(warehouse.read(tables.ERROR_LOG), once)
+
+
+def test_an_adopted_log_has_its_dates_replaced_too(spark, first_day, warehouse, small_dir, tmp_path):
+    log = first_day.read(tables.ERROR_LOG)
+    earlier = log.union(log.withColumn("run_date", F.lit(january(1))))
+    earlier.write.parquet(str(tmp_path / "log"))
+    warehouse.adopt({tables.ERROR_LOG: str(tmp_path / "log")})
+    backfill_error_log(warehouse, read_feeds(spark, small_dir, FEEDS))
+    assert_rows(warehouse.read(tables.ERROR_LOG), earlier)
+
+
+def test_rows_that_expire_on_arrival_leave_no_file(spark, warehouse):
+    kept, expired = [at(24), datetime(2030, 1, 1), None], [at(23, 23, 59, 59), datetime(1999, 1, 1)]
+    run_load(warehouse, DEVICES, table_of(spark, DEVICES.table, [{"updated": time} for time in kept + expired]), TODAY)
+    in_any_file = scan_feed(spark, warehouse.path_of(DEVICES.archive.name), DEVICES.archive)
+    assert_rows(in_any_file.select("updated"), [(time,) for time in kept])
+
+
+def test_a_restore_leaves_the_current_master_alone(spark, warehouse):
+    versions = [{"bandwidth": "3M", "updated": at(15)}, {"bandwidth": "2M", "updated": at(14)}, {"bandwidth": "1M"}]
+    run_load(warehouse, CIRCUITS, table_of(spark, CIRCUITS.table, versions), TODAY)
+    assert_rows(restore_circuit_master(warehouse, at(15)).select("bandwidth"), [("2M",)])
+    assert_rows(warehouse.read(tables.CIRCUIT_MASTER).select("bandwidth"), [("3M",)])
