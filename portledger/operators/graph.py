@@ -1,4 +1,4 @@
-"""Connectivity in an undirected graph, given as distinct ``links`` with the text columns ``a`` < ``b``.
+"""Connectivity in an undirected graph, given as distinct ``links`` with the columns ``a`` < ``b``.
 
 Everything is joins and aggregations: a hub's links are combined on the map side, and no task gathers a node's
 neighbours. Components, spanning trees and sums over subtrees take a number of passes that grows with the logarithm
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portledger.operators.passes import keeping_only_the_result, repeat
-from portledger.sources.scratch import save
+from portledger.sources.scratch import save, save_and_test
 
 # Every node picks a neighbour by hash, and joins it unless it was picked itself. About half of all nodes join.
 # Of two nodes that pick each other, the higher may still join, or a lone pair would never merge.
@@ -86,10 +86,10 @@ class _Level(NamedTuple):
 
 def _contract(links: DataFrame) -> list[_Level]:
     """Merge stars until each component is one node. Levels shrink geometrically, so all cost a few times the first."""
-    sql, levels = links.sparkSession.sql, []
-    while not levels or not links.isEmpty():
+    sql, levels, linked = links.sparkSession.sql, [], True
+    while linked:
         stars = save(sql(_STARS, arcs=arcs(links), seed=f"level {len(levels)}"))
-        links = save(sql(_LINKS_BETWEEN_STARS, links=links, stars=stars))
+        links, linked = save_and_test(sql(_LINKS_BETWEEN_STARS, links=links, stars=stars))
         levels.append(_Level(stars, links))
     return levels
 

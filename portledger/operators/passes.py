@@ -8,7 +8,7 @@ from itertools import count, islice
 
 from pyspark.sql import DataFrame
 
-from portledger.sources.scratch import save, scratch_folder, scratch_scope
+from portledger.sources.scratch import save, save_and_test, scratch_folder, scratch_scope
 
 
 def keeping_only_the_result(algorithm: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -27,9 +27,9 @@ def repeat(
     statement: str, start: DataFrame, unfinished: str, at_most: int | None = None, **tables: DataFrame
 ) -> DataFrame:
     """Apply a statement to its own result, as ``state``, while some row meets the condition ``unfinished``."""
-    state = save(start)
+    state, goes_on = save_and_test(start, unfinished)
     for _ in islice(count(), at_most):
-        if state.where(unfinished).isEmpty():
+        if not goes_on:
             break
-        state = save(state.sparkSession.sql(statement, state=state, **tables))
+        state, goes_on = save_and_test(state.sparkSession.sql(statement, state=state, **tables), unfinished)
     return state

@@ -47,11 +47,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, content: str) -> None:
+        self.publish(name, content.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Make a small file appear whole or not at all. Raises ``FileExistsError`` rather than replace one."""
         draft = f"_{uuid4().hex}"
         stream = self._system.create(self._inside(draft), False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)

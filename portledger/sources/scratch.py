@@ -7,7 +7,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from portledger.sources.files import NewFolder
 
@@ -57,3 +58,10 @@ def save(rows: DataFrame, folder: NewFolder | None = None) -> DataFrame:
     path = (folder or scratch_folder(spark)).path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def save_and_test(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, bool]:
+    """Save ``rows``, and learn from that very write whether any of them meets the condition."""
+    seen = Observation()
+    saved = save(rows.observe(seen, F.bool_or(F.expr(condition)).alias("any")))
+    return saved, bool(seen.get.get("any"))
