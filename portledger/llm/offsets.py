@@ -30,7 +30,7 @@ def range_starts(rows: DataFrame) -> DataFrame:
 
 def with_offsets(rows: DataFrame, starts: DataFrame) -> DataFrame:
     """Add ``offset``, the size of the group's earlier rows, and any columns that were added to ``starts``."""
-    # The window needs this shuffle anyway, and a broadcast chosen after it would make Spark shuffle again.
-    ranged = rows.select("*", _range_of(rows)).join(starts.drop("size").hint("shuffle_hash"), "range")
+    # The window reuses the join's shuffle only if there is no broadcast, and only by the range as ``starts`` types it.
+    ranged = starts.drop("size").hint("shuffle_hash").join(rows.select("*", _range_of(rows)), "range")
     offset = F.col("start") + _size_before(Window.partitionBy("range").orderBy("draw", "size"))
     return ranged.withColumn("offset", offset).drop("range", "start")
