@@ -9,13 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portledger.llm.byte_bpe import Vocabulary, encode_texts
 from portledger.llm.documents import word_count
 from portledger.llm.exact_dedup import drop_copies
 from portledger.llm.language import fit_languages, keep_identified
 from portledger.llm.mixing import mixed_documents, repeating_weights
-from portledger.llm.pieces import tokenizer_file
-from portledger.llm.queries import BPE_RANKS, SOURCE_WEIGHTS, for_training, read_corpus_table, round_trip_digests
+from portledger.llm.queries import SOURCE_WEIGHTS, encode_with_digests, for_training, read_corpus_table
 from portledger.llm.simhash import drop_near_copies
 from portledger.sources.scratch import save, scratch_folder, scratch_scope
 
@@ -49,8 +47,7 @@ def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def byte_bpe(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's packed token ids, with their count and the digests of a round trip. A null text has no ids."""
-    vocabulary = Vocabulary.from_file(tokenizer_file(BPE_RANKS))
-    return round_trip_digests(encode_texts(docs, vocabulary).select("doc_id", "source", "token_ids"), vocabulary)
+    return encode_with_digests(docs.select("doc_id", "source", "text"))
 
 
 STAGES = [

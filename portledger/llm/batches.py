@@ -21,13 +21,19 @@ from portledger.sources.scratch import shared_folder
 SLICE_BYTES = 2**20
 # What a row costs besides its bytes. It bounds the number of empty texts in a slice.
 _ROW_BYTES = 128
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Compute = Callable[[pa.Array], pa.Array]
 
 
 @cache
-def ship_package(spark: SparkSession) -> None:
-    """Let the session's Python workers import this library, whether or not it is installed on their machines."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library to the session's Python workers, and keep their batches small unless a size has been chosen.
+
+    Batches live outside the heap, in several copies on both sides, and Spark's default lets each reach 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
     package, archive = Path(__file__).resolve().parents[1], BytesIO()
     with ZipFile(archive, "w") as sources:
         for path in package.rglob("*.py"):
@@ -59,7 +65,7 @@ def map_column(
     ``compute`` is broadcast, so a worker loads the model behind it once and keeps its caches from task to task. Every
     model in this package has a size that its parameters or its vocabulary file fix.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(compute)
 
     @F.arrow_udf(result_type)

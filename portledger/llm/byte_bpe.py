@@ -14,7 +14,7 @@ import base64
 import math
 import struct
 from collections.abc import Mapping
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -30,7 +30,7 @@ from portledger.llm.pieces import PieceMemo, cut_into_pieces, join_pieces, safe_
 # How the 50k vocabularies split a text before merging: contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_TYPE = np.dtype("<u4")
-_CACHED_STEPS = 2**17
+_CACHED_STEPS = 2**16
 
 
 class Vocabulary:
@@ -219,6 +219,19 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token
     return rows.withColumn("decoded", map_texts(rows.sparkSession, ids_column, Decoder(vocabulary), "binary"))
 
 
+def _there_and_back(encode: Encoder, decode: Decoder, texts: pa.Array) -> pa.Array:
+    ids = encode(texts)
+    return pa.StructArray.from_arrays([ids, decode(ids)], ["token_ids", "decoded"])
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
+    """``encode_texts`` and then ``decode_ids``, with one Python worker per task in place of two."""
+    both = partial(_there_and_back, Encoder(vocabulary), Decoder(vocabulary))
+    result = map_texts(docs.sparkSession, text_column, both, "struct<token_ids: binary, decoded: binary>")
+    parts = {name: F.col(f"token_ids.{name}") for name in ("token_ids", "decoded")}
+    return docs.withColumn("token_ids", result).withColumns(parts)
+
+
 def edit_encoded(
     rows: DataFrame,
     vocabulary: Vocabulary,

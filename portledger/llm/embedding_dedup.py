@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portledger.llm.batches import as_lists, as_matrix, ship_package
+from portledger.llm.batches import as_lists, as_matrix, prepare_workers
 from portledger.llm.components import unite, with_component_minimum
 from portledger.llm.small_world import FIRST_BEAM, MAX_LINKS, WIDEST_BEAM, Graph, layer_sizes
 from portledger.session import shuffle_partitions
@@ -162,7 +162,7 @@ def find_similar_vectors(
     """
     if not 0 < threshold < 1 or shard_size < 1:
         raise ValueError("threshold must lie between 0 and 1, and shard_size must be positive")
-    ship_package(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     label, vector = F.col(label_column) if label_column else F.lit(0), F.col(vector_column)
     point = F.when(_comparable(label, vector), F.struct(label.alias("label"), vector.alias("vector")))
     rows = embeddings.select(F.col(id_column).alias("vec_id"), point.alias("point"))

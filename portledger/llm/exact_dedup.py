@@ -5,8 +5,7 @@ A bucket that would overflow splits by one more bit, and the directory doubles w
 Each bucket, a range of keys, has one owner task. It chains the texts of each key and compares their bytes, so a
 collision of keys never merges different texts. A later batch rewrites only the buckets that it touches.
 
-Copies are combined in every Arrow batch before the shuffle, so the owner of a very frequent text gets it only once
-per batch.
+Copies are combined before the shuffle, so the owner of a very frequent text gets it about once per input partition.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portledger.llm.batches import ship_package
+from portledger.llm.batches import prepare_workers
 from portledger.llm.documents import kept_rows, sha256, utf8
 from portledger.sources.files import Folder, NewFolder
 from portledger.sources.journal import Journal, JournalEntry
@@ -72,12 +71,18 @@ class Directory:
 
 
 def _combine_and_route(slots: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shift = np.uint64(65 - len(slots).bit_length())
+    """Texts that have come more than once are held back, up to a few megabytes, to meet their further copies."""
+    shift, held = np.uint64(65 - len(slots).bit_length()), _ENTRY_SCHEMA.empty_table()
     for batch in batches:
-        texts = pa.table(batch).group_by(["key", "text", "size"], use_threads=False)
-        entries = texts.aggregate([("keep_id", "max"), ("group_size", "sum"), ("chain_length", "max")])
-        buckets = slots[entries["key"].to_numpy().view(np.uint64) >> shift]
-        yield from pa.table([*entries.columns, buckets], schema=_ENTRY_SCHEMA).to_batches()
+        routed = pa.table([*batch.columns, slots[batch["key"].to_numpy().view(np.uint64) >> shift]], schema=held.schema)
+        texts = pa.concat_tables([held, routed]).group_by(["key", "text", "size"], use_threads=False)
+        sums = texts.aggregate([("keep_id", "max"), ("group_size", "sum"), ("chain_length", "max"), ("bucket", "max")])
+        entries = sums.rename_columns(held.schema.names)
+        repeated = entries["group_size"].to_numpy() > 1
+        waits = repeated & (entries["size"].to_numpy()[repeated].sum() <= _OUTPUT_BYTES)
+        held = entries.filter(waits)
+        yield from entries.filter(~waits).to_batches()
+    yield from held.to_batches()
 
 
 def _chain(entries: Iterable[dict]) -> list[dict]:
@@ -154,7 +159,7 @@ class TextIndex:
         stored = self._read(folders[directory.prefixes[position]] for position in set(hit))
         directory = self._make_room(directory, keys.select("key", "size").union(stored.select("key", "size")))
 
-        ship_package(self.spark)
+        prepare_workers(self.spark)
         schema, target = f"{_ENTRIES.schema}, bucket bigint", NewFolder(self.spark, self.root, "buckets")
         new = rows.selectExpr("key", "text", "size", "doc_id AS keep_id", "1L AS group_size", "1L AS chain_length")
         routed = new.unionByName(stored).mapInArrow(partial(_combine_and_route, directory.slots()), schema)

@@ -16,7 +16,7 @@ import pyarrow as pa
 
 from portledger.llm.batches import as_binary, buffers_of
 
-MEMO_BYTES = 96 * 2**20
+MEMO_BYTES = 64 * 2**20
 _ENTRY_BYTES = 160
 # The last two bytes of each white-space character beyond ASCII.
 _WIDE_SPACE_ENDINGS = [int.from_bytes(c.encode()[-2:], "big") for c in map(chr, range(0x80, 0x3001)) if c.isspace()]

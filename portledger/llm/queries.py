@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portledger.llm.byte_bpe import ID_TYPE, Vocabulary, decode_ids, encode_texts
+from portledger.llm.byte_bpe import ID_TYPE, Vocabulary, encode_and_decode
 from portledger.llm.documents import sha256, utf8, word_count
 from portledger.llm.embedding_dedup import find_similar_vectors
 from portledger.llm.exact_dedup import find_copies
@@ -51,14 +51,15 @@ def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.select("doc_id", _held_out(), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
-def round_trip_digests(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``, which let stored ids be checked against their text."""
+def encode_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Replace ``text`` by its ``token_ids``, their count, and digests that let stored ids be checked against a text."""
+    vocabulary = Vocabulary.from_file(tokenizer_file(BPE_RANKS, tokenizer_dir))
     digests = {
         "n_tokens": (F.length("token_ids") / ID_TYPE.itemsize).cast("long"),
         "ids_sha256": sha256("token_ids"),
         "decoded_sha256": sha256("decoded"),
     }
-    return decode_ids(encoded, vocabulary).withColumns(digests).drop("decoded")
+    return encode_and_decode(docs, vocabulary).withColumns(digests).drop("text", "decoded")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +86,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, and digests of their ids and of the bytes that those decode to."""
-    vocabulary = Vocabulary.from_file(tokenizer_file(BPE_RANKS, tokenizer_dir))
-    encoded = encode_texts(read_corpus_table(spark, data_dir), vocabulary).select("doc_id", "token_ids")
-    return round_trip_digests(encoded, vocabulary).drop("token_ids")
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    return encode_with_digests(docs, tokenizer_dir).drop("token_ids")
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

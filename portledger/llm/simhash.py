@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from portledger.llm.batches import SLICE_BYTES, as_lists, map_texts, ship_package
+from portledger.llm.batches import SLICE_BYTES, as_lists, map_texts, prepare_workers
 from portledger.llm.components import unite, with_component_minimum
 from portledger.llm.documents import kept_rows, sha256
 from portledger.llm.vantage_tree import ALL_BITS, Metric, VantageTree
@@ -175,7 +175,7 @@ def close_fingerprints(
     sample = np.sort(points.where(F.pmod(F.xxhash64("point"), F.lit(one_in)) == 0).toArrow()["point"].to_numpy())
     trees = [VantageTree(sample.view(np.uint64), search.metrics(tree), _SAMPLE_PER_SHARD) for tree in range(2)]
 
-    ship_package(spark)
+    prepare_workers(spark)
     routed = points.mapInArrow(partial(search.route, trees), "shard long, visiting boolean, points array<long>")
     shards = routed.repartition(shuffle_partitions(spark), "shard").sortWithinPartitions("shard", "visiting")
     return shards.mapInArrow(search.search, "a long, b long")

@@ -22,7 +22,8 @@ from portledger.llm.token_counts import TokenCounter
 from tests.llm.corpora import ODD_TEXTS, read_rows
 from tests.support import assert_rows, frame, plan_of, sample_dir
 
-FRAGMENTS = [*"ab the in ing 's 'll . , .. ! - 1 00 é 日 😀 A <|endoftext|>".split(), *" " * 6, *"\n\t\xa0\u2003\x1c\u0301"]
+FRAGMENTS = "ab the in ing 's 'll . , .. ! - 1 00 é 日 😀 A <|endoftext|>".split()
+FRAGMENTS += [*" " * 6, *"\n\t\xa0\u2003\x1c\u0301"]
 
 
 def tricky_texts(count: int) -> list[str]:
