@@ -32,8 +32,8 @@ DEFECTS = {
     "unplaced_cores": "cores",
     "looped_cores": "cores",
 }
-# A model with fewer devices is compared with the whole fleet.
-FEWEST_PEERS = 10
+# What is usual for a model is shrunk towards the whole fleet, which weighs as much as this many of its own devices.
+FLEET_WEIGHT = 3
 # The least spread of a size on the log scale, so that peers that are all alike do not make any difference look huge.
 LEAST_SPREAD = 0.25
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
@@ -69,15 +69,21 @@ def _usual() -> Column:
     return F.struct(F.count("*").alias("peers"), *quartiles, *rates)
 
 
+def _shrunk(figure: str) -> Column:
+    """A figure of ``_usual``, weighed between the device's model and the fleet."""
+    peers = F.col("usual.peers")
+    return (peers * F.expr(f"usual.{figure}") + FLEET_WEIGHT * F.expr(f"fleet.{figure}")) / (peers + FLEET_WEIGHT)
+
+
 def _deviations() -> dict[str, Column]:
     deviations = {}
     for name, size in _sizes().items():
-        lower, median, upper = (F.col(f"usual.{name}")[place] for place in range(3))
+        lower, median, upper = (_shrunk(f"{name}[{place}]") for place in range(3))
         spread = F.greatest((upper - lower) / _QUARTILE_RANGE_IN_DEVIATIONS, F.lit(LEAST_SPREAD))
         deviations[name] = F.abs(size - median) / spread
     for name, among in DEFECTS.items():
         # The root of a count varies by about one half whatever its mean. Having few defects is not unusual.
-        expected = F.col(f"usual.{name}") * F.col(among)
+        expected = _shrunk(name) * F.col(among)
         deviations[name] = F.greatest(2 * (F.sqrt(F.col(name) + 3 / 8) - F.sqrt(expected + 3 / 8)), F.lit(0.0))
     return deviations
 
@@ -85,9 +91,11 @@ def _deviations() -> dict[str, Column]:
 def score_devices(devices: DataFrame, circuits: DataFrame, cores: DataFrame) -> DataFrame:
     """Every named device with its ``score``, the distance from its peers over all traits, and the ``main_trait``."""
     traits = save(device_traits(devices, circuits, cores))
-    per_model = traits.groupBy("model").agg(_usual().alias("usual")).where(F.col("usual.peers") >= FEWEST_PEERS)
-    compared = join_dimension(traits, per_model, ["model"])
-    compared = compared.withColumn("usual", F.coalesce("usual", traits.agg(_usual()).scalar()))
+    # Devices without a model are each other's peers.
+    peer_group = F.coalesce("model", F.lit("")).alias("peer_group")
+    per_model = traits.groupBy(peer_group).agg(_usual().alias("usual"))
+    compared = join_dimension(traits.select("*", peer_group), per_model, ["peer_group"])
+    compared = compared.withColumn("fleet", traits.agg(_usual()).scalar())
     deviations = _deviations()
     labelled = [F.struct(value.alias("deviation"), F.lit(name).alias("trait")) for name, value in deviations.items()]
     return compared.select(

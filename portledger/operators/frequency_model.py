@@ -9,56 +9,50 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from portledger.operators.dedup import top_per_key
+from portledger.operators.dedup import one_per_key
 from portledger.operators.joins import never_broadcast
 
-MODEL_TYPES = {"level": "int", "context": "bigint", "total": "bigint", "labels": "map<string,bigint>"}
+MODEL_TYPES = {"level": "int", "context": "bigint", "label": "string", "count": "bigint"}
 
 
 @dataclass(frozen=True)
 class FrequencyModel:
     """``contexts`` lists groups of text columns from broad to narrow; case is ignored and null is a value.
 
-    A context's fallback weighs as much as ``smoothing`` rows. Only its ``candidates`` commonest labels are stored.
+    A context's fallback weighs as much as ``smoothing`` rows.
     """
 
     contexts: Sequence[Sequence[str]]
     smoothing: float = 1.0
-    candidates: int = 16
 
     def fit(self, labelled: DataFrame, label: str) -> DataFrame:
-        """The model's table. Level 0 is the context of all rows."""
-        contexts = F.posexplode(F.array(*map(_context_id, [(), *self.contexts]))).alias("level", "context")
-        counts = labelled.select(contexts, F.col(label).alias("label")).groupBy("level", "context", "label").count()
-        keys = ["level", "context"]
-        commonest = top_per_key(counts, keys, [F.desc("count"), "label"], self.candidates)
-        labels = F.map_from_entries(F.collect_list(F.struct("label", "count"))).alias("labels")
-        totals = counts.groupBy(keys).agg(F.sum("count").alias("total"))
-        return never_broadcast(totals).join(commonest.groupBy(keys).agg(labels), keys)
+        """The model's table: the count of every label in every context. Level 0 is the context of all rows."""
+        contexts = F.posexplode(self._context_ids()).alias("level", "context")
+        return labelled.select(contexts, F.col(label).alias("label")).groupBy("level", "context", "label").count()
 
     def predict(self, model: DataFrame, rows: DataFrame) -> DataFrame:
-        """Add the likeliest label as ``prediction`` and its probability as ``confidence``; null for an empty model."""
-        seen = [f"_seen_{level}" for level in range(len(self.contexts) + 1)]
-        evidence = F.struct("total", "labels")
-        rows = rows.withColumn(seen[0], model.where(F.col("level") == 0).select(evidence).scalar())
-        for level, columns in enumerate(self.contexts, start=1):
-            known = model.where(F.col("level") == level).select("context", evidence).toDF("_id", seen[level])
-            rows = rows.withColumn("_id", _context_id(columns)).join(known, "_id", "left")
-
-        def scored(label: Column) -> Column:
-            counts = [F.zeroifnull(F.try_element_at(f"{name}.labels", label)) for name in seen]
-            share = counts[0] / F.col(f"{seen[0]}.total")
-            for name, count in zip(seen[1:], counts[1:]):
-                share = (count + self.smoothing * share) / (F.zeroifnull(f"{name}.total") + self.smoothing)
-            return F.struct((-share).alias("doubt"), label.alias("label"))
-
-        labels = F.array_distinct(F.flatten(F.array_compact(F.array(*[F.map_keys(f"{name}.labels") for name in seen]))))
-        best = rows.withColumn("_best", F.array_min(F.transform(labels, scored)))
-        predicted = best.withColumns({"prediction": F.col("_best.label"), "confidence": -F.col("_best.doubt")})
-        return predicted.drop("_id", "_best", *seen)
+        """Add the likeliest label as ``prediction`` and its probability as ``confidence``; null for an empty model.
+
+        Unrolled, the smoothing makes a label's probability a weighted sum of its counts at all levels. That is worked
+        out once for each distinct combination of contexts.
+        """
+        rows, keys = rows.withColumn("_contexts", self._context_ids()), ["level", "context"]
+        levels = rows.select("_contexts").distinct().select("*", F.posexplode("_contexts").alias(*keys))
+        levels = levels.join(never_broadcast(model.groupBy(keys).agg(F.sum("count").alias("total"))), keys)
+        size = F.col("total") + F.when(F.col("level") > 0, self.smoothing).otherwise(0)
+        narrower = Window.partitionBy("_contexts").orderBy("level").rowsBetween(1, Window.unboundedFollowing)
+        passed_down = F.coalesce(F.product(self.smoothing / size).over(narrower), F.lit(1.0))
+        votes = levels.withColumn("weight", passed_down / size).join(model, keys)
+        confidence = F.round(F.sum(F.col("weight") * F.col("count")), 12).alias("confidence")
+        scored = votes.groupBy("_contexts", F.col("label").alias("prediction")).agg(confidence)
+        best = one_per_key(scored, ["_contexts"], [F.desc("confidence"), "prediction"])
+        return rows.join(best, "_contexts", "left").drop("_contexts")
+
+    def _context_ids(self) -> Column:
+        return F.array(*map(_context_id, [(), *self.contexts]))
 
 
 def _context_id(columns: Sequence[str]) -> Column:

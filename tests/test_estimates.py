@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from portledger import tables
 from portledger.analyses import estimates, faults, outliers, predictions
+from portledger.operators.frequency_model import FrequencyModel
 from portledger.plans.feeds import CIRCUIT_ROLES, CIRCUITS, FEEDS
 from portledger.queries import common_sql
 from portledger.queries import estimates as queries
 from portledger.sources.parquet import read_table, read_tables
-from tests.support import assert_rows, january, records, run_sql, sample_dir, table_of
+from tests.support import assert_rows, frame, january, records, run_sql, sample_dir, table_of
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -187,3 +188,26 @@ def test_planted_oddities_top_the_list_of_unusual_devices(spark):
         "broken": "faulty_cores",
     }
     assert ranked[2].score > 3 * ranked[3].score
+
+
+def test_scores_change_smoothly_with_the_number_of_peers(spark):
+    devices, circuits = [{"epe_name": f"idle-{number}", "model_eq": "idle"} for number in range(200)], []
+    for peers in range(8, 12):
+        devices += [{"epe_name": f"{peers}-{number}", "model_eq": str(peers)} for number in range(peers)]
+        circuits += devices[-peers:] * 20
+    masters = {tables.DEVICE_MASTER: devices, tables.CIRCUIT_MASTER: circuits, tables.CORE_MASTER: []}
+    scored = outliers.score_devices(*[table_of(spark, *master) for master in masters.items()])
+    scores = {row.peers: row.score for row in scored.collect()}
+    assert all(0.85 * scores[peers] < scores[peers + 1] < scores[peers] for peers in (8, 9, 10))
+
+
+def test_a_label_that_is_rare_in_every_context_can_still_win(spark):
+    """Twenty labels beat it within the product and twenty others overall, but none in both."""
+    rows = [("p", f"local {n}") for n in range(20)] * 3 + [("q", f"global {n}") for n in range(20)] * 10
+    rows += [("p", "both")] * 2 + [("q", "both")] * 7
+    overall, within = Counter(label for _, label in rows), Counter(label for product, label in rows if product == "p")
+    shares = {label: (within[label] + 100 * overall[label] / len(rows)) / (within.total() + 100) for label in overall}
+    model = FrequencyModel([["product"]], smoothing=100)
+    fitted = model.fit(frame(spark, "product, label", rows), "label")
+    predicted = model.predict(fitted, frame(spark, "product", [("P",)]))
+    assert_rows(predicted, [("P", "both", round(max(shares.values()), 12))])
