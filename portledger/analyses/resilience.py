@@ -1,18 +1,20 @@
 """What a cable cut would do. Services and cables meet on device ports.
 
 Pairing every service of a port with every cable of it would square the size of a crowded port. So each cable (or
-service) takes its most crowded port, its main port, as a ready-made total and spells out only its other ports. What
-turns up there is then looked up on the main port, so that nothing is counted twice and the result stays exact.
+service) has a *bundle*: its busiest port and any others that are crowded on both sides. All owners of the same bundle
+share one ready-made total, and each spells out only its other ports. What turns up there is then looked up in the
+bundle, so that nothing is counted twice and the result stays exact.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portledger.functions.text import identifier, text_in
 from portledger.operators.cleaning import stack
-from portledger.operators.dedup import one_per_key
 from portledger.operators.joins import join_dimension, join_required, mark_referenced
 from portledger.operators.keys import complete_key
 from portledger.plans.report import service_owners
@@ -21,6 +23,8 @@ from portledger.tables import CIRCUIT_PORT, CORE_PORT
 
 WORKING_ROLES = ("PRIMARY", "ACTIVE")
 STANDBY_ROLES = ("SECONDARY", "PASSIVE")
+# Spelling out a port with no more owners or riders than this is cheap. Every value gives the same result.
+_FEW = 16
 
 
 def _cables_per_port(cores: DataFrame) -> DataFrame:
@@ -28,12 +32,28 @@ def _cables_per_port(cores: DataFrame) -> DataFrame:
     return ends.dropna().distinct()
 
 
-def _split_off_main_port(ports: DataFrame, owner: str, crowd: str) -> tuple[DataFrame, DataFrame]:
-    """Each owner's row with the largest ``crowd``, and its other rows with that one attached as ``main``."""
-    ports = save(ports)
-    main = one_per_key(ports, [owner], [F.desc(crowd), "port"])
-    others = join_required(ports, main.select(owner, F.struct("*").alias("main")), [owner])
-    return main, others.where("port <> main.port")
+class _Bundles(NamedTuple):
+    """Each owner's ``bundle``, the ports of each bundle, and the owners' other ports along with their bundle."""
+
+    owners: DataFrame
+    ports: DataFrame
+    other_ports: DataFrame
+
+
+def _bundle(ports: DataFrame, owner: str, riders: DataFrame) -> _Bundles:
+    """Split distinct rows of ``owner``, ``port`` and any traits. A bundle is named by a 128-bit hash of its rows."""
+    ports, content = save(ports), [name for name in ports.columns if name != owner]
+    sides = stack([ports.selectExpr("port", "1 AS owner"), riders.selectExpr("port", "1 AS rider")]).groupBy("port")
+    sizes = sides.agg(F.count("owner").alias("owners"), F.count("rider").alias("riders")).where("riders > 0")
+    sized = join_required(ports, sizes, ["port"])
+    busiest = sized.groupBy(owner).agg(F.max(F.struct("riders", "port")).alias("busiest"))
+    # A port joins the bundle if spelling it out for all its owners would cost more than one more bundle does.
+    bundled = f"port = busiest.port OR least(owners, riders) > {_FEW} AND double(owners) * riders > busiest.riders"
+    marked = save(join_required(sized, busiest, [owner]).selectExpr(owner, *content, f"{bundled} AS bundled"))
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), *content)) for seed in (1, 2)]
+    owners = save(marked.where("bundled").groupBy(owner).agg(F.concat_ws(":", *halves).alias("bundle")))
+    named = join_required(marked, owners, [owner])
+    return _Bundles(owners, named.where("bundled").select("bundle", *content).distinct(), named.where("NOT bundled"))
 
 
 def _add_up(parts: list[DataFrame], key: str, counts: list[str]) -> DataFrame:
@@ -49,36 +69,37 @@ def _riders(circuits: DataFrame, customers: DataFrame) -> DataFrame:
     return join_dimension(riders, services.join(service_owners(customers), "service", "left"), ["service"])
 
 
-def _impact_beyond_main_port(other_ports: DataFrame, riders: DataFrame) -> DataFrame:
-    """Per cable, the services, lost services and customers that its main port's totals do not include."""
-    met = (
-        join_required(other_ports.selectExpr("cable", "port", "main.port AS main_port"), riders, ["port"])
-        .dropna(subset=["service"])
-        .groupBy("cable", "main_port", "service", "in_all", "customer")
-        .agg(F.sum("riding").alias("riding"))
-    )
-    on_main = riders.selectExpr("port", "service", "riding AS riding_main")
-    met = join_dimension(met, on_main, {"main_port": "port", "service": "service"})
-    met = mark_referenced(met, riders, {"main_port": "port", "customer": "customer"}, "customer_on_main")
+def _riders_of(ports: DataFrame, riders: DataFrame, *keys: str) -> DataFrame:
+    """Like ``_riders``, for each group of ports with the same ``keys``."""
+    met = join_required(ports, riders, ["port"]).groupBy(*keys, "service", "in_all", "customer")
+    return met.agg(F.sum("riding").alias("riding"))
+
+
+def _impact_beyond_bundle(met: DataFrame, bundled: DataFrame) -> DataFrame:
+    """Per cable, what the riders ``met`` on its other ports add to the totals of its bundle."""
+    met = join_dimension(met, bundled.selectExpr("bundle", "service", "riding AS in_bundle"), ["bundle", "service"])
+    met = mark_referenced(met, bundled, ["bundle", "customer"], "customer_in_bundle")
     return met.groupBy("cable").agg(
-        F.count_if(F.isnull("riding_main")).alias("services"),
-        F.count_if(F.col("riding") + F.zeroifnull("riding_main") == F.col("in_all")).alias("services_lost"),
-        F.count_distinct(F.when(~F.col("customer_on_main"), F.col("customer"))).alias("customers"),
+        F.sum("riding").alias("circuits"),
+        F.count_if(F.isnotnull("service") & F.isnull("in_bundle")).alias("services"),
+        F.count_if(F.col("riding") + F.zeroifnull("in_bundle") == F.col("in_all")).alias("services_lost"),
+        F.count_distinct(F.when(~F.col("customer_in_bundle"), F.col("customer"))).alias("customers"),
     )
 
 
 def cut_impact(circuits: DataFrame, cores: DataFrame, customers: DataFrame) -> DataFrame:
     """Per cable in use: the circuits, services and customers on it, and the services with no circuit elsewhere."""
     riders = save(_riders(circuits, customers))
-    port_totals = riders.groupBy("port").agg(
+    bundles = _bundle(_cables_per_port(cores), "cable", riders)
+    bundled = save(_riders_of(bundles.ports, riders, "bundle"))
+    totals = bundled.groupBy("bundle").agg(
         F.sum("riding").alias("circuits"),
         F.count("service").alias("services"),
         F.count_if(F.col("riding") == F.col("in_all")).alias("services_lost"),
         F.count_distinct("customer").alias("customers"),
     )
-    ports = join_required(_cables_per_port(cores), port_totals, ["port"])
-    main, others = _split_off_main_port(ports, owner="cable", crowd="services")
-    parts = [main, others.select("cable", "circuits"), _impact_beyond_main_port(others, riders)]
+    beyond = _impact_beyond_bundle(_riders_of(bundles.other_ports, riders, "cable", "bundle"), bundled)
+    parts = [join_required(bundles.owners, totals, ["bundle"]), beyond]
     return _add_up(parts, "cable", ["circuits", "services", "services_lost", "customers"])
 
 
@@ -90,20 +111,14 @@ def _sides() -> list[Column]:
 def _shared_cables(ends: DataFrame, cores: DataFrame) -> DataFrame:
     """Rows whose ``shared_cables`` add up, per service, to the cables that both of its sides use."""
     cables = save(_cables_per_port(cores))
-    ports = ends.where("working OR standby").groupBy("service", "port").agg(*_sides())
-    ports = join_required(ports, cables.groupBy("port").agg(F.count("*").alias("cables")), ["port"])
-    main, others = _split_off_main_port(ports, owner="service", crowd="cables")
-
-    met = join_required(others, cables, ["port"]).groupBy("service", "main", "cable").agg(*_sides())
-    met = mark_referenced(met.withColumn("port", F.col("main.port")), cables, ["port", "cable"], "on_main")
-    works_on_main, waits_on_main = F.expr("on_main AND main.working"), F.expr("on_main AND main.standby")
-    shared = (F.col("working") | works_on_main) & (F.col("standby") | waits_on_main)
-    return stack(
-        [
-            main.where("working AND standby").selectExpr("service", "cables AS shared_cables"),
-            met.where(shared & ~(works_on_main & waits_on_main)).selectExpr("service", "1 AS shared_cables"),
-        ]
-    )
+    bundles = _bundle(ends.where("working OR standby").groupBy("service", "port").agg(*_sides()), "service", cables)
+    bundled = save(join_required(bundles.ports, cables, ["port"]).groupBy("bundle", "cable").agg(*_sides()))
+    totals = bundled.where("working AND standby").groupBy("bundle").agg(F.count("*").alias("shared_cables"))
+
+    met = join_required(bundles.other_ports, cables, ["port"]).groupBy("service", "bundle", "cable").agg(*_sides())
+    met = join_dimension(met, bundled.toDF("bundle", "cable", "works", "waits"), ["bundle", "cable"]).fillna(False)
+    further = met.where("(working OR works) AND (standby OR waits) AND NOT (works AND waits)")
+    return stack([join_required(bundles.owners, totals, ["bundle"]), further.selectExpr("service", "1 shared_cables")])
 
 
 def redundancy_check(circuits: DataFrame, cores: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import wraps
-from itertools import count, islice
 
 from pyspark.sql import DataFrame
 
@@ -23,13 +22,9 @@ def keeping_only_the_result(algorithm: Callable[..., DataFrame]) -> Callable[...
     return run
 
 
-def repeat(
-    statement: str, start: DataFrame, unfinished: str, at_most: int | None = None, **tables: DataFrame
-) -> DataFrame:
+def repeat(statement: str, start: DataFrame, unfinished: str) -> DataFrame:
     """Apply a statement to its own result, as ``state``, while some row meets the condition ``unfinished``."""
     state, goes_on = save_and_test(start, unfinished)
-    for _ in islice(count(), at_most):
-        if not goes_on:
-            break
-        state, goes_on = save_and_test(state.sparkSession.sql(statement, state=state, **tables), unfinished)
+    while goes_on:
+        state, goes_on = save_and_test(state.sparkSession.sql(statement, state=state), unfinished)
     return state

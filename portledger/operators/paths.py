@@ -1,8 +1,10 @@
 """Shortest paths from a set of sources in an undirected graph, given as in ``graph``.
 
-Distances spread outwards, one pass per step. To keep the passes few, a step crosses a whole chain. Where routes
-still run through many junctions, the graph is thinned: spurs are cut off and parallel chains merged, which turns
-those junctions into chains as well. What was cut off gets its distances at the end.
+Distances spread outwards, one pass per step, and a pass writes only the nodes that it brings nearer.
+
+To keep the passes few, a step crosses a whole chain. Where routes still run through many junctions, the graph is
+thinned: spurs are cut off and parallel chains merged, which turns those junctions into chains as well. What was cut
+off gets its distances at the end.
 """
 
 from __future__ import annotations
@@ -11,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portledger.operators.graph import arcs
-from portledger.operators.passes import keeping_only_the_result, repeat
-from portledger.sources.scratch import save
+from portledger.operators.passes import keeping_only_the_result
+from portledger.sources.files import NewFolder
+from portledger.sources.scratch import save, save_and_test, scratch_folder
 
 # The graph is thinned after this many passes, and again after twice as many, and so on.
 PASSES_BEFORE_THINNING = 8
@@ -22,12 +25,11 @@ SELECT * FROM {state} WHERE onward IS NULL
 UNION ALL SELECT own.node, own.neighbour, rest.reached, rest.onward, own.hops + rest.hops
 FROM {state} own JOIN {state} rest ON rest.node = own.reached AND rest.neighbour = own.onward"""
 
-_SPREAD_DISTANCES = """
+_NEXT_FRONTIER = """
 WITH offers AS (
-    SELECT node, best AS offer, false AS is_news FROM {state}
-    UNION ALL SELECT span.node, struct(best.hops + span.hops AS hops, best.source AS source), true
-    FROM {spans} span JOIN {state} known ON known.node = span.reached WHERE improved)
-SELECT node, min(offer) AS best, min(struct(offer, is_news)).is_news AS improved FROM offers GROUP BY node"""
+    SELECT span.node, min(struct(best.hops + span.hops AS hops, best.source AS source)) AS best
+    FROM {spans} span JOIN {frontier} reached ON reached.node = span.reached GROUP BY span.node)
+SELECT * FROM offers LEFT ANTI JOIN {known} known ON known.node = offers.node AND known.best <= offers.best"""
 
 _THINNED_LINKS = """
 WITH junctions AS (SELECT node FROM {spans} GROUP BY node HAVING count(*) > 2 UNION ALL SELECT node FROM {sources})
@@ -50,21 +52,35 @@ def _spans(links: DataFrame, sources: DataFrame) -> DataFrame:
     return state.where("onward IS NULL")
 
 
+def _spread(start: DataFrame, spans: DataFrame, passes: int) -> tuple[DataFrame, bool]:
+    """The ``best`` of each ``node`` after at most so many passes from ``start``, and whether more could improve it."""
+    spark = start.sparkSession
+    folder = scratch_folder(spark, "frontiers").path
+
+    def all_frontiers() -> DataFrame:
+        return spark.read.schema(start.schema).option("recursiveFileLookup", True).parquet(folder)
+
+    frontier, moving = save_and_test(start, folder=NewFolder(spark, folder, "start"))
+    while moving and passes:
+        improved = spark.sql(_NEXT_FRONTIER, spans=spans, frontier=frontier, known=all_frontiers())
+        frontier, moving = save_and_test(improved, folder=NewFolder(spark, folder, "pass"))
+        passes -= 1
+    return all_frontiers().groupBy("node").agg(F.min("best").alias("best")), moving
+
+
 @keeping_only_the_result
 def nearest_source(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that reaches one of the ``sources``, with the fewest ``hops`` and the lowest ``source`` so near."""
     sql, sources, links = links.sparkSession.sql, sources.toDF("node"), links.selectExpr("a", "b", "1L AS hops")
-    known = sources.selectExpr("node", "struct(0L AS hops, node AS source) AS best", "true AS improved")
+    known = sources.selectExpr("node", "struct(0L AS hops, node AS source) AS best")
     thinned_from: list[DataFrame] = []
     while True:
         spans = _spans(links, sources)
-        passes = PASSES_BEFORE_THINNING * 2 ** len(thinned_from)
-        state = repeat(_SPREAD_DISTANCES, known, unfinished="improved", at_most=passes, spans=spans)
-        known = state.withColumn("improved", F.lit(True))
-        if state.where("improved").isEmpty():
+        known, moving = _spread(known, spans, PASSES_BEFORE_THINNING * 2 ** len(thinned_from))
+        if not moving:
             break
         thinned_from.append(spans)
         links = save(sql(_THINNED_LINKS, spans=spans, sources=sources))
     for spans in reversed(thinned_from):
-        known = save(sql(_SPREAD_DISTANCES, state=known, spans=spans)).withColumn("improved", F.lit(True))
+        known, _ = _spread(known, spans, passes=1)
     return known.select("node", "best.*")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from portledger.operators.cleaning import stack
 from portledger.operators.joins import never_broadcast
 from portledger.session import shuffle_partitions
-from portledger.sources.scratch import save
+from portledger.sources.scratch import save, save_and_test
 
 # These only trade one kind of work for another. Every setting finds the same pairs.
 SMALL_BUCKET = 256
@@ -100,13 +100,30 @@ def _grow(signatures: DataFrame, length: int) -> DataFrame:
     ).drop("skipped", "piece")
 
 
-def _plausible_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
+def _meetings(members: DataFrame, small_bucket: int) -> DataFrame:
+    """Each name whose signature stops growing, as ``one``, with every ``other`` of its bucket.
+
+    A crowded bucket is cut into blocks of about ``small_bucket`` names, and every two blocks meet under a key of their
+    own, so its work spreads over all tasks.
+    """
+    blocks = F.ceil(F.col("count") / small_bucket)
+    own_block, every_block = F.pmod(F.xxhash64("name"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    name = F.struct("name", "size", "bits", "grows", F.expr("size - misses + spare AS unskipped"))
+    on, partitions = ["signature", "block", "other_block"], shuffle_partitions(members.sparkSession)
+    ones = members.where("NOT grows").select("signature", own_block, every_block, name).toDF(*on, "one")
+    others = members.select("signature", every_block, own_block, name).toDF(*on, "other")
+    return ones.repartition(partitions, *on).join(never_broadcast(others), on)
+
+
+def _plausible_pairs(members: DataFrame, threshold: Fraction, small_bucket: int) -> DataFrame:
     """Pair the names whose signature stops growing with the others of their bucket, if they can still be similar.
 
-    Two names differ in at least as many pieces as their sizes do, and as their ``bits`` do.
+    Two names differ in at least as many pieces as their sizes do, and as their ``bits`` do. In the signature of the
+    first pieces that they share, they also share none that either has skipped.
     """
-    named = members.select("signature", F.struct("name", "size", "bits", "grows").alias("one"))
-    met = named.where("NOT one.grows").join(named.withColumnRenamed("one", "other"), "signature")
+    met = _meetings(members.where("any_stops"), small_bucket)
+    most_shared = F.least("one.unskipped", "other.unskipped") * (threshold.numerator + threshold.denominator)
+    met = met.where(most_shared >= F.expr("one.size + other.size") * threshold.numerator)
     differing = F.expr("greatest(abs(one.size - other.size), bit_count(one.bits ^ other.bits))")
     allowed = (1 - threshold) / (1 + threshold)
     close = differing * allowed.denominator <= F.expr("one.size + other.size") * allowed.numerator
@@ -125,13 +142,14 @@ def _candidates(sets: DataFrame, threshold: Fraction, small_bucket: int) -> Data
     growing, pairs = _empty_signatures(sets, threshold), []
     for length in range(1, MAX_SIGNATURE_PIECES + 1):
         signatures = _grow(growing, length)
-        buckets = save(signatures.groupBy("signature").count().where("count > 1"))
         may_grow = F.lit(length < MAX_SIGNATURE_PIECES) & (F.col("signatures_if_grown") <= MAX_SIGNATURES_PER_NAME)
+        any_stops = (~F.bool_and(may_grow) | (F.count("*") <= small_bucket)).alias("any_stops")
+        buckets = save(signatures.groupBy("signature").agg(F.count("*").alias("count"), any_stops).where("count > 1"))
         shared = signatures.join(buckets, "signature").withColumn("grows", may_grow & (F.col("count") > small_bucket))
-        members = save(shared.drop("count"))
-        pairs.append(_plausible_pairs(members, threshold))
-        growing = members.where("grows").drop("grows")
-        if growing.isEmpty():
+        members, any_grows = save_and_test(shared, "grows")
+        pairs.append(_plausible_pairs(members, threshold, small_bucket))
+        growing = members.where("grows").drop("grows", "count", "any_stops")
+        if not any_grows:
             break
     return stack(pairs).distinct()
 

@@ -60,8 +60,8 @@ def save(rows: DataFrame, folder: NewFolder | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def save_and_test(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, bool]:
+def save_and_test(rows: DataFrame, condition: str = "true", folder: NewFolder | None = None) -> tuple[DataFrame, bool]:
     """Save ``rows``, and learn from that very write whether any of them meets the condition."""
     seen = Observation()
-    saved = save(rows.observe(seen, F.bool_or(F.expr(condition)).alias("any")))
+    saved = save(rows.observe(seen, F.bool_or(F.expr(condition)).alias("any")), folder)
     return saved, bool(seen.get.get("any"))
