@@ -54,8 +54,15 @@ def read_text_feed(spark: SparkSession, path: str, table: Table, line_end: str =
 
 
 def take_in_text_feed(warehouse: Warehouse, path: str, table: Table, line_end: str = "\n") -> None:
-    """Parse the files once. Store the sound records as ``table``, and add the others to its quarantine."""
-    with warehouse.step() as step:
+    """Parse the files once. Store the sound records as ``table``, and add the others to its quarantine.
+
+    Files with the same names, sizes and times as before have been taken in, and change nothing.
+    """
+    files = warehouse.spark.read.format("binaryFile").load(path)
+    (listing,) = files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
+    if (name := f"intake/{table.name}/{listing}") in warehouse.finished_steps():
+        return
+    with warehouse.step(name) as step:
         records = save(read_text_feed(step.spark, path, table, line_end))
         run_together(
             step.spark,

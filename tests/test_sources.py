@@ -60,7 +60,8 @@ def test_malformed_records_are_set_aside_with_their_text(warehouse, tmp_path):
     # The last four records are corrupted on purpose.
     lines = ["seq,note,day", '1,"",2024-01-02', "2,,", "3,a,0000-00-00", "x,b,2024-01-02", "5,c", '6,"d\ne",2024-02-30']
     (tmp_path / "notes.csv").write_text("\n".join(lines) + "\n")
-    take_in_text_feed(warehouse, str(tmp_path / "notes.csv"), NOTES)
+    for _ in range(2):
+        take_in_text_feed(warehouse, str(tmp_path / "notes.csv"), NOTES)
     assert_rows(warehouse.read(NOTES), [(1, "", january(2)), (2, None, None)])
     fields = [(3, "a", None), (None, "b", january(2)), (5, "c", None), (6, "d\ne", None)]
     assert_rows(warehouse.read(malformed_table(NOTES)), [(*kept, text) for kept, text in zip(fields, lines[3:])])
