@@ -39,6 +39,8 @@ ARROW_TYPES = {
 
 
 def sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -66,11 +68,15 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return table_of(spark, Table("frame", types), [dict(zip(types, row)) for row in rows])
 
 
+def write_rows(folder: Path, table: Table, rows: Iterable[Mapping]) -> None:
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow(table, rows), folder / f"{table.name}.parquet")
+
+
 def write_tables(folder: Path, rows: Mapping[Table, Iterable[Mapping]], without: Table | None = None) -> str:
     """Write all input tables but ``without`` to ``folder``. Those that ``rows`` leaves out are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
     for table in set(INPUT_TABLES) - {without}:
-        pq.write_table(_arrow(table, rows.get(table, [])), folder / f"{table.name}.parquet")
+        write_rows(folder, table, rows.get(table, []))
     return str(folder)
 
 
