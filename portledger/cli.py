@@ -11,7 +11,7 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from portledger.plans.backfill import run_backfill
-from portledger.plans.cycle import JOBS, run_cycle
+from portledger.plans.cycle import JOBS, run_cycle, run_report
 from portledger.plans.faults import SOURCE_SYSTEM
 from portledger.plans.feeds import FEEDS
 from portledger.plans.restore import RESTORED_CIRCUITS, restore_circuit_master
@@ -28,12 +28,13 @@ from portledger.streaming.core_match import CORE_MATCH_JOB, OPEN_MATCHES, SETTLE
 from portledger.streaming.core_quality import CORE_QUALITY, CORE_QUALITY_JOB
 from portledger.streaming.early_cores import EARLY_CORES_JOB, PARKED_CORES, RELEASED_CORES
 from portledger.streaming.loads import load_job
+from portledger.streaming.open_dates import late_rows_table
 from portledger.streaming.report_upkeep import rebuild_live_report, report_upkeep_job
 from portledger.tables import ARCHIVES, ERROR_LOG, GEOGRAPHY, LIVE_REPORT, MASTERS, REPORT, REPORT_HISTORY
 
 CYCLE_TABLES = (*MASTERS, *ARCHIVES, REPORT, REPORT_HISTORY, ERROR_LOG)
 STREAM_TABLES = (LIVE_REPORT, CIRCUIT_MOVES, CORE_QUALITY, PARKED_CORES, RELEASED_CORES, OPEN_MATCHES, SETTLED_MATCHES)
-INTAKE_TABLES = tuple(table for feed in FEEDS for table in (feed.table, malformed_table(feed.table)))
+INTAKE_TABLES = [table for feed in FEEDS for table in (feed.table, malformed_table(feed.table), late_rows_table(feed))]
 STORED_TABLES = {table.name: table for table in (*CYCLE_TABLES, RESTORED_CIRCUITS, *STREAM_TABLES, *INTAKE_TABLES)}
 STREAMS = {
     "all_feeds": load_job(*FEEDS),
@@ -56,11 +57,17 @@ def intake(spark: SparkSession, options: Namespace) -> None:
 
 
 def cycle(spark: SparkSession, options: Namespace) -> None:
-    """Run the daily cycle, or some of its jobs. Jobs that the run date has finished are skipped."""
-    warehouse = Warehouse(spark, options.warehouse)
+    """Run the daily cycle, or some jobs and those that they depend on. Rows already consumed are left out."""
+    warehouse = Warehouse(spark, options.warehouse, options.buckets)
     run_cycle(warehouse, options.tables, options.run_date, options.job or JOBS, options.source)
 
 
+def report(spark: SparkSession, options: Namespace) -> None:
+    """Publish the report from the masters as they are. Give a time of day to publish again on the same date."""
+    geography = read_table(spark, options.tables, GEOGRAPHY)
+    run_report(Warehouse(spark, options.warehouse), geography, options.run_date, options.source)
+
+
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Catch up on every delivery date in the feeds that has no report yet."""
     raw, geography = read_feeds(spark, options.tables, FEEDS), read_table(spark, options.tables, GEOGRAPHY)
@@ -117,8 +124,9 @@ _OPTIONS = {
     "--files": {"required": True, "help": "comma-separated file, or a folder of them"},
     "--crlf": {"action": "store_true", "help": "lines end in a carriage return and a line feed"},
     "--every": {"help": "keep running and look for deliveries at an interval such as '5 minutes'"},
-    "--run-date": {"type": date.fromisoformat, "default": date.today(), "help": "yyyy-mm-dd (default: today)"},
-    "--job": {"action": "append", "choices": JOBS, "help": "run only this job; may be repeated"},
+    "--run-date": {"type": datetime.fromisoformat, "default": date.today(), "help": "yyyy-mm-dd[Thh:mm:ss] (today)"},
+    "--buckets": {"type": int, "help": "store the masters in this many buckets from now on"},
+    "--job": {"action": "append", "choices": JOBS, "help": "run only up to this job; may be repeated"},
     "--source": {"default": SOURCE_SYSTEM, "help": "the system that fault remarks blame"},
     "--moment": {"type": datetime.fromisoformat, "required": True, "help": "yyyy-mm-ddThh:mm:ss"},
     "--rebuild": {"action": "store_true", "help": "first build the report whole, as after a change of geography"},
@@ -140,7 +148,8 @@ def _parser() -> ArgumentParser:
 
     add(adopt, "--warehouse", "--tables")
     add(intake, "--warehouse", "--files", "--crlf").add_argument("name", choices=[feed.name for feed in FEEDS])
-    add(cycle, "--warehouse", "--tables", "--run-date", "--job", "--source")
+    add(cycle, "--warehouse", "--tables", "--run-date", "--job", "--source", "--buckets")
+    add(report, "--warehouse", "--tables", "--run-date", "--source")
     add(backfill, "--warehouse", "--tables", "--source")
     add(restore, "--warehouse", "--moment")
     add(stream, "--warehouse", "--inbox", "--every").add_argument("name", choices=STREAMS)

@@ -1,8 +1,8 @@
 """Merging a batch into a master table, which holds each key once, ignoring case.
 
 The batch may repeat a key; its first row in the order ``prefer`` wins whole. Picking the winners and joining them
-to the master share one partitioning, so each table is shuffled once. A master that comes with its match columns is
-one that is kept in buckets on them. The result then lines up with those, and a master read from them is not shuffled.
+to the master share one partitioning, so each table is shuffled once. A master that is kept in buckets comes with
+its match columns. The result then lines up with those buckets, and a master read from them is not shuffled.
 """
 
 from __future__ import annotations
@@ -22,25 +22,20 @@ def _own_columns(master: DataFrame, key: str) -> list[str]:
     return [name for name in master.columns if name not in match_columns([key])]
 
 
-def _is_bucketed(master: DataFrame, key: str) -> bool:
-    return _own_columns(master, key) != master.columns
-
-
-def _matchable(master: DataFrame, key: str) -> DataFrame:
-    """The master ready to be joined. Spark leaves out the shuffle asked for here if its rows are already in place."""
-    return master.repartition(*match_columns([key])) if _is_bucketed(master, key) else with_match_columns(master, [key])
-
-
-def _side_by_side(master: DataFrame, batch: DataFrame, key: str, prefer: Order, spell_like: Order = ()) -> DataFrame:
+def _side_by_side(
+    master: DataFrame, batch: DataFrame, key: str, prefer: Order, spell_like: Order = (), buckets: int | None = None
+) -> DataFrame:
     """Each non-null key with its master row in columns ``old_…`` and its winner in ``new_…``, null where absent."""
     on, has_key = match_columns([key]), f"{key} IS NOT NULL"
     columns = _own_columns(master, key)
-    old = _matchable(master.where(has_key), key).selectExpr(*on, *[f"{name} AS old_{name}" for name in columns])
+    # Spark leaves out a shuffle into the buckets where the rows are already in place.
+    old = master.where(has_key).repartition(buckets, *on) if buckets else with_match_columns(master, [key])
+    old = old.where(has_key).selectExpr(*on, *[f"{name} AS old_{name}" for name in columns])
     new = ranked(batch.where(has_key), [key], prefer, 1).selectExpr(*on, *[f"{name} AS new_{name}" for name in columns])
     if spell_like:
         spellings = ranked(batch, [key], spell_like, 1).selectExpr(*on, f"{key} AS new_{key}")
         new = new.drop(f"new_{key}").join(never_broadcast(spellings), on)
-    return old.join(new, on, "full")
+    return old.join(new.repartition(buckets, *on) if buckets else new, on, "full")
 
 
 def upsert(
@@ -51,6 +46,7 @@ def upsert(
     keep_key_spelling: bool = False,
     spell_like: Order = (),
     watch: Sequence[str] = (),
+    buckets: int | None = None,
 ) -> DataFrame:
     """Replace the master rows that the batch names, nulls included, add its other keys, and leave the rest.
 
@@ -70,21 +66,12 @@ def upsert(
         same = " AND ".join(f"old_{name} <=> new_{name}" for name in (key, *watch))
         earlier = ", ".join(f"old_{name} AS {name}" for name in watch)
         values["previous"] = f"if(new_{key} IS NULL OR {same}, NULL, struct({earlier}))"
-    pairs = _side_by_side(master, batch, key, prefer, spell_like)
+    pairs = _side_by_side(master, batch, key, prefer, spell_like, buckets)
     merged = pairs.selectExpr(*[f"{value} AS {name}" for name, value in values.items()])
     keyless = [rows.where(f"{key} IS NULL") for rows in (master, batch) if rows.schema[key].nullable]
     return stack([merged, *[rows.selectExpr(*columns) for rows in keyless]])
 
 
-def replace_keys(stored: DataFrame, keys: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Take out all stored rows of the ``keys`` and add ``rows``. Here a key may have any number of rows, or none."""
-    on = match_columns([key])
-    kept = _matchable(stored, key).join(with_match_columns(keys, [key]), on, "left_anti")
-    added = with_match_columns(rows, [key])
-    # New rows must line up with the buckets too, or every task would write a file to each of them.
-    return kept.unionByName(added.repartition(*on) if _is_bucketed(stored, key) else added).drop(*on)
-
-
 def change_set(master: DataFrame, batch: DataFrame, key: str, prefer: Order) -> DataFrame:
     """What ``upsert`` would do to each key: its ``action``, and the ``changed_columns`` by exact comparison."""
     compared_columns = sorted(set(_own_columns(master, key)) - {key})

@@ -14,9 +14,10 @@ from portledger.operators.cleaning import stack
 from portledger.operators.dedup import comma_list, one_per_key
 from portledger.operators.joins import join_dimension, join_required
 from portledger.operators.keys import aggregate_by
-from portledger.plans.cycle import JOBS, finished_jobs, step_name
+from portledger.plans.cycle import JOBS, step_name
 from portledger.plans.faults import SOURCE_SYSTEM, with_faults
 from portledger.plans.feeds import CIRCUITS, CORES, CUSTOMERS, DEVICES, Feed
+from portledger.plans.ledger import Ledger
 from portledger.plans.loads import (
     Loads,
     append_error_log,
@@ -36,6 +37,7 @@ from portledger.plans.report import (
     profile_order,
     snapshot_report,
 )
+from portledger.session import run_together
 from portledger.sources.parquet import delivery_dates
 from portledger.sources.warehouse import Step, Warehouse, day_of
 from portledger.tables import CORE_PORT, REPORT, REPORT_HISTORY
@@ -57,6 +59,22 @@ def _profile_timelines(loads: Loads) -> DataFrame:
     return services.withColumn("profiles", F.sort_array(F.array_distinct(F.array_compact(shown))))
 
 
+def _port_timelines(loads: Loads) -> DataFrame:
+    """Per port, each of its finished lists with the date ``since`` which it holds, the latest first."""
+
+    def lists(name: str) -> Column:
+        changes = F.array_compact(F.array_union(f"{name}.run_date", f"{name}.replaced_on"))
+
+        def from_then_on(day: Column) -> Column:
+            return F.struct(day.alias("since"), comma_list(F.array_distinct(_in_force(name, day)[name])).alias("list"))
+
+        return F.transform(F.sort_array(changes, asc=False), from_then_on)
+
+    entries = [F.collect_set(F.when(F.isnotnull(n), F.struct(n, *_PERIOD))).alias(n) for n in CABLING_COLUMNS]
+    ports = aggregate_by(loads.versions(CORES), CORE_PORT, *entries)
+    return ports.withColumns({name: lists(name) for name in CABLING_COLUMNS})
+
+
 def daily_reports(loads: Loads, geography: DataFrame, source: str = SOURCE_SYSTEM) -> DataFrame:
     """The report of every run date, stamped with that date's midnight.
 
@@ -66,25 +84,18 @@ def daily_reports(loads: Loads, geography: DataFrame, source: str = SOURCE_SYSTE
     sites = device_sites(loads.versions(DEVICES), geography, also=_PERIOD)
     site_columns = [name for name in sites.columns if name not in ("epe_name", *_PERIOD)]
     devices = aggregate_by(sites, ["epe_name"], F.collect_list(F.struct(*site_columns, *_PERIOD)).alias("sites"))
-    entries = {name: F.when(F.isnotnull(name), F.struct(name, *_PERIOD)) for name in CABLING_COLUMNS}
-    listed = [F.collect_set(entry).alias(name) for name, entry in entries.items()]
-    ports = aggregate_by(loads.versions(CORES), CORE_PORT, *listed)
 
     rows = join_dimension(loads.versions(CIRCUITS), _profile_timelines(loads), ON_SERVICE)
-    rows = join_dimension(join_required(rows, devices, ON_DEVICE), ports, ON_PORT)
+    rows = join_dimension(join_required(rows, devices, ON_DEVICE), _port_timelines(loads), ON_PORT)
 
     day = F.col("run_date")
     rows = loads.on_each_date(rows).withColumns(
-        {
-            "site": F.explode(_in_force("sites", day)),
-            "profile": F.get(_in_force("profiles", day), 0),
-            **{name: F.array_distinct(_in_force(name, day)[name]) for name in CABLING_COLUMNS},
-        }
+        {"site": F.explode(_in_force("sites", day)), "profile": F.get(_in_force("profiles", day), 0)}
     )
     shown = {
         **{name: F.col(f"site.{name}") for name in site_columns},
         **{name: F.col(f"profile.{name}") for name in CUSTOMER_COLUMNS},
-        **{name: comma_list(F.col(name)) for name in CABLING_COLUMNS},
+        **{name: F.get(F.filter(name, lambda entry: entry["since"] <= day), 0)["list"] for name in CABLING_COLUMNS},
         "updated": midnight(day),
     }
     return with_faults(rows.withColumns(shown), source).selectExpr(*REPORT.columns)
@@ -104,26 +115,32 @@ def run_backfill(
 ) -> list[date]:
     """Run the cycle for each delivery date of the feeds that has no report yet, and return those dates.
 
-    It is one step, so it finishes or leaves nothing behind. Loads that a stopped cycle had finished are not redone.
+    It is one step, so it finishes or leaves nothing behind. Rows that another load has consumed are left out.
     """
-    finished = finished_jobs(warehouse)
+    finished = warehouse.finished_steps()
     run_dates = [day for day in delivery_dates(*raw.values()) if step_name(day, REPORT.name) not in finished]
     if not run_dates:
         return []
-    for day, _, job in (name.partition("/") for name in finished):
-        if job in JOBS and day > str(run_dates[0]):
-            raise ValueError(f"Catching up on {run_dates[0]} would put older data over that of {day}")
-    due = {job: [day for day in run_dates if step_name(day, job) not in finished] for job in JOBS}
-    pending = {feed: rows.where(F.col("delivery_date").isin(due[feed.name])) for feed, rows in raw.items()}
-
-    def store_due_errors(step: Step, loads: Loads) -> None:
-        entries = [loads.errors(feed).where(F.col("run_date").isin(due[feed.name])) for feed in raw]
-        append_error_log(step, stack(entries))
-
-    store_reports = partial(_store_reports, geography=geography, source=source)
-    with warehouse.step(*[step_name(day, job) for job, days in due.items() for day in days]) as step:
+    names = {step_name(day, job) for day in run_dates for job in JOBS} - finished
+    with warehouse.step(*sorted(names)) as step:
+        ledgers = {feed: Ledger(step, feed) for feed in raw}
+        loaded = [run[:10] for run, _, job in (name.partition("/") for name in finished) if job.startswith(JOBS)]
+        latest = max([*loaded, *(str(day) for ledger in ledgers.values() for day in ledger.dates)], default="")
+        if latest > str(run_dates[0]):
+            raise ValueError(f"Catching up on {run_dates[0]} would put older data over that of {latest}")
+        pending, due = {}, {}
+        for feed, ledger in ledgers.items():
+            pending[feed] = ledger.unconsumed(raw[feed].where(F.col("delivery_date").isin(run_dates)), run_dates)
+            due[feed] = [day for day in run_dates if step_name(day, feed.name) in names and day not in ledger.dates]
+            due[feed] += [] if due[feed] == run_dates else delivery_dates(pending[feed])
+
+        def store_due_errors(step: Step, loads: Loads) -> None:
+            append_error_log(step, stack(loads.errors(feed).where(F.col("run_date").isin(due[feed])) for feed in raw))
+
+        outputs = [partial(_store_reports, geography=geography, source=source), store_masters, store_archives]
         loads = Loads.by_delivery(step.read, pending, run_dates)
-        store_loads(step, loads, [store_reports, store_masters, store_due_errors, store_archives])
+        records = [partial(ledger.record, pending[feed]) for feed, ledger in ledgers.items()]
+        run_together(step.spark, partial(store_loads, step, loads, [*outputs, store_due_errors]), *records)
     return run_dates
 
 

@@ -1,67 +1,102 @@
 """The daily cycle: four loads in dependency order, then the report.
 
-Each job is one warehouse step, named after its run date. That name is what marks a feed as consumed, so the feed's
-files are never touched, and running a date again does only the jobs that it has not finished.
+A run is named by its date, or by its time if there are several in a day. Each job is one warehouse step. A load takes
+whatever is staged and not yet consumed, so the feed's files are never touched, and starting a run again does only what
+it has not finished or what has been staged since.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime, time
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from portledger.plans.faults import SOURCE_SYSTEM
-from portledger.plans.feeds import CIRCUITS, CORES, CUSTOMERS, DEVICES, Feed
-from portledger.plans.loads import ALL_OUTPUTS, Loads, Output, store_loads
+from portledger.plans.feeds import CIRCUITS, CORES, CUSTOMERS, DEVICES, FEEDS, Feed
+from portledger.plans.ledger import FULL_LOAD, Ledger
+from portledger.plans.loads import ALL_OUTPUTS, Loads, Output, consumer_of, store_loads
 from portledger.plans.report import publish_report
 from portledger.session import run_together
-from portledger.sources.parquet import read_table
+from portledger.sources.parquet import delivery_dates, read_table
 from portledger.sources.warehouse import Warehouse
-from portledger.tables import GEOGRAPHY, REPORT
+from portledger.tables import GEOGRAPHY, REPORT, Table
 
-# The device audit reads the new circuit master, and the core load reads the new device master.
-LOAD_STAGES = ((CIRCUITS, CUSTOMERS), (DEVICES,), (CORES,))
-JOBS = (*(feed.name for stage in LOAD_STAGES for feed in stage), REPORT.name)
+# The device audit reads the new circuit master, and the core load the new device master. No load reads customers.
+LOAD_CHAINS = ((CIRCUITS, DEVICES, CORES), (CUSTOMERS,))
+JOBS = (*(feed.name for chain in LOAD_CHAINS for feed in chain), REPORT.name)
 
+Run = date | datetime
 
-def step_name(run_date: date, job: str) -> str:
-    return f"{run_date}/{job}"
 
+def _time_of(run: Run) -> datetime:
+    return run if isinstance(run, datetime) else datetime.combine(run, time())
 
-def finished_jobs(warehouse: Warehouse) -> set[str]:
-    """The step names of all finished jobs. A delivery that a stream has loaded counts as that date's load."""
-    return {"/".join(name.split("/")[:2]) for name in warehouse.finished_steps()}
 
+def step_name(run: Run, job: str) -> str:
+    return f"{_time_of(run).isoformat().removesuffix('T00:00:00')}/{job}"
 
-def run_load(
-    warehouse: Warehouse, feed: Feed, raw: DataFrame, run_date: date, outputs: Sequence[Output] = ALL_OUTPUTS
-) -> None:
-    """Load ``raw`` as the feed's one batch of ``run_date``, unless that has been done."""
-    name = step_name(run_date, feed.name)
-    if name not in finished_jobs(warehouse):
-        with warehouse.step(name) as step:
-            store_loads(step, Loads.on_date(step.read, {feed: raw}, run_date), outputs)
+
+def _batches_loaded(finished: Collection[str], name: str) -> int:
+    return sum(done.partition("#")[0] == name for done in finished)
 
 
-def run_report(warehouse: Warehouse, geography: DataFrame, run_date: date, source: str = SOURCE_SYSTEM) -> None:
-    """Publish the report of ``run_date``, stamped with its midnight, unless that has been done."""
-    name = step_name(run_date, REPORT.name)
-    if name not in finished_jobs(warehouse):
+def run_load(
+    warehouse: Warehouse, feed: Feed, raw: DataFrame, run: Run, outputs: Sequence[Output] = ALL_OUTPUTS
+) -> None:
+    """Load the rows of ``raw`` that are not yet consumed, as one batch. If all of them are, nothing changes.
+
+    A load with only some ``outputs`` keeps its own record, and leaves the rows to the full load as well.
+    """
+    consumer = consumer_of(outputs)
+    name = step_name(run, feed.name if consumer == FULL_LOAD else f"{feed.name}-{consumer}")
+    earlier = _batches_loaded(warehouse.finished_steps(), name)
+    with warehouse.step(*([] if earlier else [name])) as step:
+        ledger = Ledger(step, feed, consumer)
+        dates = delivery_dates(raw) if ledger.dates else []
+        new = ledger.unconsumed(raw, dates)
+        if (earlier or dates) and new.isEmpty():
+            return
+        if earlier:
+            step.names += (f"{name}#{earlier + 1}",)
+        loads = Loads.on_date(step.read, {feed: new}, _time_of(run).date())
+        run_together(step.spark, partial(store_loads, step, loads, outputs), partial(ledger.record, new))
+
+
+def run_report(warehouse: Warehouse, geography: DataFrame, run: Run, source: str = SOURCE_SYSTEM) -> None:
+    """Publish the report, stamped with the run's time, unless the run has published it and loaded nothing since."""
+    finished = warehouse.finished_steps()
+    loads = sum(_batches_loaded(finished, step_name(run, feed.name)) for feed in FEEDS)
+    name = step_name(run, REPORT.name) + ("" if loads == len(FEEDS) else f"#after-{loads}-loads")
+    if name not in finished:
         with warehouse.step(name) as step:
-            publish_report(step, geography, datetime.combine(run_date, time()), source)
+            publish_report(step, geography, _time_of(run), source)
 
 
-def run_cycle(
-    warehouse: Warehouse, feed_dir: str, run_date: date, jobs: Collection[str] = JOBS, source: str = SOURCE_SYSTEM
+def run_jobs(
+    warehouse: Warehouse,
+    read: Callable[[Table], DataFrame],
+    run: Run,
+    jobs: Collection[str] = JOBS,
+    source: str = SOURCE_SYSTEM,
 ) -> None:
-    """Run the cycle, or only the named ``jobs``, on the feeds and the geography in ``feed_dir``."""
+    """Run ``jobs``, each after those that it depends on, over the feeds and the geography that ``read`` gives."""
     if unknown := set(jobs) - set(JOBS):
         raise ValueError(f"Unknown jobs {sorted(unknown)}; choose from {', '.join(JOBS)}")
-    read = partial(read_table, warehouse.spark, feed_dir)
-    for stage in LOAD_STAGES:
-        loads = [partial(run_load, warehouse, feed, read(feed.table), run_date) for feed in stage if feed.name in jobs]
-        run_together(warehouse.spark, *loads)
+
+    def run_chain(chain: Sequence[Feed]) -> None:
+        for place, feed in enumerate(chain):
+            if REPORT.name in jobs or any(dependent.name in jobs for dependent in chain[place:]):
+                run_load(warehouse, feed, read(feed.table), run)
+
+    run_together(warehouse.spark, *[partial(run_chain, chain) for chain in LOAD_CHAINS])
     if REPORT.name in jobs:
-        run_report(warehouse, read(GEOGRAPHY), run_date, source)
+        run_report(warehouse, read(GEOGRAPHY), run, source)
+
+
+def run_cycle(
+    warehouse: Warehouse, feed_dir: str, run: Run, jobs: Collection[str] = JOBS, source: str = SOURCE_SYSTEM
+) -> None:
+    """Run the cycle on the tables in ``feed_dir``, or only ``jobs`` and those that they depend on."""
+    run_jobs(warehouse, partial(read_table, warehouse.spark, feed_dir), run, jobs, source)

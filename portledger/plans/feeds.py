@@ -60,6 +60,7 @@ class Feed:
     rules: Callable[[], list[Rule]]
     key_template: str | None = None
     keeps_key_spelling: bool = False
+    repeats_rows: bool = False
 
     @property
     def name(self) -> str:
@@ -165,6 +166,7 @@ CORES = Feed(
     retention_days=28,
     rules=core_rules,
     key_template="{ne_id}_{ne_shelf}/{ne_slot}/{ne_port}_{core_no}",
+    repeats_rows=True,
 )
 CUSTOMERS = Feed(
     tables.CUSTOMER_FEED,

@@ -23,6 +23,7 @@ from portledger.operators.merge import upsert
 from portledger.operators.orphans import count_orphan_keys
 from portledger.operators.rules import audit_report, count_violations, keep_passing
 from portledger.plans.feeds import CIRCUITS, CORES, DEVICES, Feed, accepted_device_audits
+from portledger.plans.ledger import FULL_LOAD
 from portledger.session import run_together
 from portledger.sources.scratch import save
 from portledger.sources.warehouse import Step
@@ -89,10 +90,12 @@ class Loads:
             rows = rows.where("known_since <= run_date").drop("known_since")
         return feed.with_key(rows)
 
-    def master(self, feed: Feed, stored: DataFrame | None = None, watch: Sequence[str] = ()) -> DataFrame:
+    def master(
+        self, feed: Feed, stored: DataFrame | None = None, buckets: int | None = None, watch: Sequence[str] = ()
+    ) -> DataFrame:
         """The master after the last run date: per key, the first row to arrive on the last date that sends it.
 
-        Nothing is ever deleted. ``stored`` may supply the earlier master in buckets; for ``watch``, see ``upsert``.
+        Nothing is ever deleted. ``stored`` may supply the earlier master in ``buckets``; for ``watch``, see ``upsert``.
         """
         return upsert(
             self.masters(feed.master) if stored is None else stored,
@@ -102,6 +105,7 @@ class Loads:
             keep_key_spelling=feed.keeps_key_spelling,
             spell_like=["run_date", "arrival_seq"] if feed.keeps_key_spelling and len(self.run_dates) > 1 else (),
             watch=watch,
+            buckets=buckets,
         )
 
     def versions(self, feed: Feed) -> DataFrame:
@@ -161,9 +165,9 @@ def archive_feed(step: Step, feed: Feed, raw: DataFrame, as_of: date) -> None:
     step.drop_days(feed.archive, lambda day: day <= last_expired)
 
 
-def store_masters(step: Step, loads: Loads) -> None:
-    """Merge each feed into its stored master."""
-    merges = [partial(step.merge, feed.master, feed.key, partial(loads.master, feed)) for feed in loads.raw]
+def store_masters(step: Step, loads: Loads, feeds: Sequence[Feed] = ()) -> None:
+    """Merge each feed, or only ``feeds``, into its stored master."""
+    merges = [partial(step.merge, feed.master, feed.key, partial(loads.master, feed)) for feed in feeds or loads.raw]
     run_together(step.spark, *merges)
 
 
@@ -182,6 +186,11 @@ Output = Callable[[Step, Loads], None]
 ALL_OUTPUTS = (store_masters, store_errors, store_archives)
 
 
+def consumer_of(outputs: Sequence[Output]) -> str:
+    """The name under which a load with these outputs records the rows that it has taken."""
+    return FULL_LOAD if set(outputs) == set(ALL_OUTPUTS) else "-".join(sorted(output.__name__ for output in outputs))
+
+
 def store_loads(step: Step, loads: Loads, outputs: Sequence[Output] = ALL_OUTPUTS) -> None:
     """Write the outputs of the loads side by side. They become visible together when the step commits."""
     run_together(step.spark, *[partial(output, step, loads) for output in outputs])

@@ -7,7 +7,9 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from portledger.operators.cleaning import stack
 from portledger.plans.feeds import Feed
 from portledger.plans.loads import Loads
 from portledger.sources.parquet import delivery_dates, read_table, table_path
@@ -27,6 +29,17 @@ def new_warehouse(spark: SparkSession, data_dir: str, *starting_from: Table) ->
     return warehouse
 
 
+def stored_rows(warehouse: Warehouse, tables: Iterable[Table], without: Iterable[str] = ()) -> DataFrame:
+    """Every row of several tables in one shape: ``stored_table``, its values as one ``content``, and ``updated``."""
+
+    def listing(table: Table) -> DataFrame:
+        values = [f"coalesce(string({name}), '<null>')" for name in table.columns if name not in ("updated", *without)]
+        updated = F.col("updated") if "updated" in table.types else F.lit(None).cast("timestamp_ntz")
+        return warehouse.read(table).select(F.lit(table.name), F.expr(f"concat_ws('|', {', '.join(values)})"), updated)
+
+    return stack(listing(table).toDF("stored_table", "content", "updated") for table in tables)
+
+
 def read_feeds(spark: SparkSession, data_dir: str, feeds: Iterable[Feed]) -> dict[Feed, DataFrame]:
     return {feed: read_table(spark, data_dir, feed.table) for feed in feeds}
 

@@ -4,7 +4,7 @@ They are written apart from the Spark code on purpose and share no rule with it.
 name or a query in parentheses, and every piece that yields rows comes in parentheses too.
 """
 
-from portledger.tables import LIVE_REPORT
+from portledger.tables import ARCHIVES, LIVE_REPORT, MASTERS, Table
 
 LAST_RUN = "DATE '2024-01-31'"
 
@@ -166,6 +166,23 @@ def archived(rows: str, days: int, as_of: str = LAST_RUN) -> str:
         WHERE updated IS NULL OR updated >= {as_of} - {days})"""
 
 
+def listed(stored: dict[Table, str], without: str = "") -> str:
+    """All rows of several tables, each with its values joined into one text."""
+    parts = []
+    for table, rows in stored.items():
+        values = [f"coalesce({name}::VARCHAR, '<null>')" for name in table.columns if name not in ("updated", without)]
+        parts.append(f"""SELECT '{table.name}' AS stored_table, concat_ws('|', {", ".join(values)}) AS content,
+            {"updated" if "updated" in table.columns else "NULL::TIMESTAMP"} AS updated FROM {rows}""")
+    return " UNION ALL ".join(parts)
+
+
+def masters_and_archives(batch: str, as_of: str = LAST_RUN, until: str = ALWAYS) -> dict[Table, str]:
+    masters = [circuit_master(batch, until), device_master(batch, until), core_master(batch, until, after_devices=True)]
+    feeds = ["(FROM upe_staging UNION ALL BY NAME FROM upe_staging_hist)", "epe_staging", "flash_staging"]
+    archives = [archived(rows, days, as_of) for rows, days in zip([*feeds, "customer_profile_daily"], [60, 7, 28, 7])]
+    return dict(zip([*MASTERS, *ARCHIVES], [*masters, customer_master(batch, until), *archives]))
+
+
 def _audits(table_name: str, batch: str, conditions: dict[str, str]) -> str:
     counts = [
         f"""SELECT {batch} AS batch, '{table_name}' AS table_name, '{remark}' AS remarks,

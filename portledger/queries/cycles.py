@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +10,26 @@ from pyspark.sql import functions as F
 
 from portledger.operators.cleaning import stack
 from portledger.plans import backfill
-from portledger.plans.cycle import run_cycle, run_load, run_report
+from portledger.plans.cycle import run_cycle, run_jobs, run_load, run_report
 from portledger.plans.feeds import CIRCUITS, CORES, CUSTOMERS, DEVICES, FEEDS
 from portledger.plans.loads import store_errors, store_masters
+from portledger.plans.report_periods import REPORT_PERIODS, compact_reports
 from portledger.plans.restore import restore_circuit_master
-from portledger.queries.common import RUN_DATE, new_warehouse, read_feeds
+from portledger.queries.common import RUN_DATE, daily_runs, new_warehouse, read_feeds, stored_rows
 from portledger.session import run_together
 from portledger.sources.parquet import read_table
-from portledger.tables import CIRCUIT_ARCHIVE, CIRCUIT_MASTER, ERROR_LOG, GEOGRAPHY, MASTERS, REPORT, REPORT_HISTORY
+from portledger.sources.warehouse import Warehouse
+from portledger.tables import (
+    ARCHIVES,
+    CIRCUIT_ARCHIVE,
+    CIRCUIT_MASTER,
+    ERROR_LOG,
+    GEOGRAPHY,
+    MASTERS,
+    REPORT,
+    REPORT_HISTORY,
+    Table,
+)
 
 RESTORE_POINT = datetime(2024, 1, 15)
 
@@ -60,6 +72,26 @@ def daily_cycle_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(ERROR_LOG).drop("run_date")
 
 
+def same_day_rerun(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Every stored row after two cycles on one day: at 6:00 over earlier deliveries, and at 18:00 over the rest."""
+
+    def staged(in_the_morning: bool, table: Table) -> DataFrame:
+        rows = read_table(spark, data_dir, table)
+        return rows if table is GEOGRAPHY else rows.where((F.col("delivery_date") < run_date) == in_the_morning)
+
+    warehouse = new_warehouse(spark, data_dir, *MASTERS, CIRCUIT_ARCHIVE)
+    for hour in (6, 18):
+        run_jobs(Warehouse(spark, warehouse.root), partial(staged, hour < 12), datetime.combine(run_date, time(hour)))
+    return stored_rows(warehouse, [*MASTERS, *ARCHIVES, ERROR_LOG, REPORT, REPORT_HISTORY], without=["run_date"])
+
+
+def compact_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports of all delivery dates, stored as the periods in which each row stood unchanged."""
+    loads = daily_runs(spark, data_dir, *FEEDS)
+    reports = backfill.daily_reports(loads, read_table(spark, data_dir, GEOGRAPHY))
+    return new_warehouse(spark, data_dir).full_refresh(REPORT_PERIODS, compact_reports(reports, loads.run_dates))
+
+
 def backfill_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on every delivery date, and count each day's stored report rows per fault code."""
     warehouse = new_warehouse(spark, data_dir, *MASTERS, CIRCUIT_ARCHIVE)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from portledger.operators.cleaning import stack
 from portledger.plans.cycle import run_cycle
 from portledger.plans.feeds import CORES
-from portledger.plans.loads import store_archives, store_errors
 from portledger.queries.common import RUN_DATE, new_warehouse, read_feeds
 from portledger.sources.warehouse import Step, Warehouse
 from portledger.streaming.loads import load_job
@@ -62,7 +61,7 @@ def daily_cycle_restart(spark: SparkSession, data_dir: str, run_date: date = RUN
 def drain_feed_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log entries per audit, and archived rows, after a core stream is stopped in its first delivery and resumed."""
     warehouse = new_warehouse(spark, data_dir)
-    job = load_job(CORES, outputs=[store_errors, store_archives])
+    job = load_job(CORES)
     with StagedDeliveries(spark, read_feeds(spark, data_dir, [CORES])) as staged:
         staged.deliver(staged.dates[:1])
         try:
@@ -70,6 +69,9 @@ def drain_feed_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         except StreamingQueryException as failure:
             if DrillStop.__name__ not in str(failure):
                 raise
+        else:
+            if staged.dates:
+                raise RuntimeError("The drill did not stop the stream")
         staged.deliver(staged.dates[1:])
         job.drain(Warehouse(spark, warehouse.root), staged.inbox)
 

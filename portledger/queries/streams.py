@@ -1,12 +1,11 @@
-"""The streaming jobs. Each query plays the feed tables through its job, with one stop and restart on the way."""
+"""The streaming jobs. Each query plays the feed tables through its job, with a restart and a re-sent delivery."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from portledger.plans.feeds import CIRCUITS, CORES, CUSTOMERS, DEVICES, FEEDS
-from portledger.plans.loads import store_masters
-from portledger.queries.common import new_warehouse, read_feeds
+from portledger.queries.common import new_warehouse, read_feeds, stored_rows
 from portledger.sources.parquet import read_table
 from portledger.sources.warehouse import Warehouse
 from portledger.streaming.circuit_moves import CIRCUIT_MOVES, CIRCUIT_MOVES_JOB
@@ -18,11 +17,13 @@ from portledger.streaming.loads import load_job
 from portledger.streaming.replay import replay
 from portledger.streaming.report_upkeep import rebuild_live_report, report_upkeep_job
 from portledger.tables import (
+    ARCHIVES,
     CIRCUIT_ARCHIVE,
     CIRCUIT_MASTER,
     CORE_MASTER,
     CUSTOMER_MASTER,
     DEVICE_MASTER,
+    ERROR_LOG,
     GEOGRAPHY,
     LIVE_REPORT,
     MASTERS,
@@ -57,9 +58,14 @@ def drain_customer_profile_feed(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def drain_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The core master after one stream has merged devices and cores, so that a core meets the devices of its day."""
-    job = load_job(DEVICES, CORES, outputs=[store_masters])
-    return _after(job, spark, data_dir, DEVICE_MASTER, CORE_MASTER).read(CORE_MASTER)
+    """The core master after one stream has fully loaded all four feeds, so that a core meets the devices of its day."""
+    return _after(load_job(*FEEDS), spark, data_dir, *MASTERS, CIRCUIT_ARCHIVE).read(CORE_MASTER)
+
+
+def drain_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the masters, the archives and the dated error log after one stream has loaded all four feeds."""
+    warehouse = _after(load_job(*FEEDS), spark, data_dir, *MASTERS, CIRCUIT_ARCHIVE)
+    return stored_rows(warehouse, [*MASTERS, *ARCHIVES, ERROR_LOG])
 
 
 def stream_report_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +73,7 @@ def stream_report_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark, data_dir, *MASTERS)
     geography = read_table(spark, data_dir, GEOGRAPHY)
     rebuild_live_report(warehouse, geography)
-    replay(report_upkeep_job(geography, also=()), warehouse, read_feeds(spark, data_dir, FEEDS))
+    replay(report_upkeep_job(geography), warehouse, read_feeds(spark, data_dir, FEEDS))
     return warehouse.read(LIVE_REPORT)
 
 

@@ -2,12 +2,17 @@
 
 from portledger.queries import common_sql as sql
 from portledger.queries.common_sql import DAILY
+from portledger.queries.cycles_sql import BACKFILL_ERROR_LOG, RUN_DATES
+from portledger.tables import ERROR_LOG
 
 DRAIN_UPE_FEED = f"FROM {sql.circuit_master(DAILY)}"
 DRAIN_EPE_FEED = f"FROM {sql.device_master(DAILY)}"
 DRAIN_FLASH_FEED = f"FROM {sql.core_master(DAILY)}"
 DRAIN_CUSTOMER_PROFILE_FEED = f"FROM {sql.customer_master(DAILY)}"
 DRAIN_FEED = f"FROM {sql.core_master(DAILY, after_devices=True)}"
+DRAIN_ALL_FEEDS = sql.listed(
+    sql.masters_and_archives(DAILY, f"(SELECT max(run_date) FROM {RUN_DATES})") | {ERROR_LOG: f"({BACKFILL_ERROR_LOG})"}
+)
 
 STREAM_REPORT_UPKEEP = "FROM " + sql.live_report(
     sql.circuit_master(DAILY),

@@ -29,9 +29,7 @@ from portledger.sources.parquet import empty_table, read_declared
 from portledger.sources.scratch import scratch_scope
 from portledger.tables import Table
 
-# A table is kept in buckets from this size per shuffle partition. Below it, buckets would only mean small files.
-BUCKET_BYTES = 8 * 2**20
-
+_BUCKETED_FOLDER = re.compile(r"/rows-in-(\d+)-buckets-\w+$")
 _DAY_FOLDER = re.compile(r"/day=(\d{4}-\d\d-\d\d)$")
 
 
@@ -43,6 +41,11 @@ def _is_adopted(folder: str) -> bool:
     return ":/" in folder
 
 
+def _writes_behind(tables: Mapping[str, list[str]]) -> set[str]:
+    """The folders, one per write, that the tables use wholly or in part."""
+    return {"/".join(folder.split("/")[:2]) for folders in tables.values() for folder in folders}
+
+
 def day_of(folder: str) -> date | None:
     """The day whose rows a folder holds, if it is such a folder."""
     dated = _DAY_FOLDER.search(folder)
@@ -50,14 +53,19 @@ def day_of(folder: str) -> date | None:
 
 
 class Warehouse:
-    """The tables below one root folder. All state is in storage, so a new object resumes where another stopped."""
+    """The tables below one root folder. All state is in storage, so a new object resumes where another stopped.
 
-    def __init__(self, spark: SparkSession, root: str, bucket_bytes: int = BUCKET_BYTES):
+    A merged table keeps the number of buckets that it first got, which is that of the shuffle partitions. Giving
+    ``buckets`` changes it at the table's next merge.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
-        self.bucket_bytes = bucket_bytes
+        self.buckets = buckets
         self.root = str(root).rstrip("/")
         self.journal = Journal(Folder(spark, f"{self.root}/journal"))
         self._written: dict[str, NewFolder] = {}
+        self._committed: set[str] = set()
 
     def finished_steps(self) -> set[str]:
         return set(self.journal.latest().finished)
@@ -95,26 +103,34 @@ class Warehouse:
         step = Step(self, names)
         with scratch_scope():
             yield step
-        self.commit(step)
+        if step.names or step.changes:
+            self.commit(step)
 
-    def write(self, table: Table, rows: DataFrame, day: Column | None = None) -> list[str]:
-        """Write rows to new folders, one per ``day`` if that is given. No reader sees them before a commit."""
+    def write(self, table: Table, rows: DataFrame, by: Column | None = None, unit: str = "day") -> list[str]:
+        """Write rows to new folders, one per value of ``by`` if given. No reader sees them before a commit."""
         folder = self.new_folder(table, "rows")
         rows = rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()])
-        if day is None:
+        if by is None:
             rows.write.parquet(self.path_of(folder))
             return [folder]
-        rows.withColumn("day", day).write.partitionBy("day").parquet(self.path_of(folder))
-        return self._subfolders(folder, "day=")
+        rows.withColumn(unit, by).write.partitionBy(unit).parquet(self.path_of(folder))
+        return self._subfolders(folder, f"{unit}=")
 
     def commit(self, step: Step) -> None:
         """Make the step's changes count, and then delete the days that it dropped if this run wrote them."""
         self.journal.add(step.apply_to)
+        self._committed |= _writes_behind(step.changes) & self._written.keys()
         for folder in step.dropped_days:
             parent, _, day = folder.rpartition("/")
             if parent in self._written:
                 self._written[parent].discard(day)
 
+    def discard_own_retired(self) -> None:
+        """Delete what this run has committed and no table uses any more. A long-running job calls this as it goes."""
+        for folder in set(self._committed) - _writes_behind(self.journal.latest().tables):
+            self._written[folder].discard()
+            self._committed.discard(folder)
+
     def retired_folders(self) -> list[str]:
         """Folders that no table uses: replaced versions, days purged from earlier runs, output of stopped steps.
 
@@ -149,7 +165,7 @@ class Step:
         self.names = names
         self.dropped_days: list[str] = []
         self._before = warehouse.journal.latest().tables
-        self._after: dict[str, list[str]] = {}
+        self.changes: dict[str, list[str]] = {}
         self._replaced: set[str] = set()
 
     def read(self, table: Table) -> DataFrame:
@@ -161,38 +177,54 @@ class Step:
         folders = [folder for folder in self._before.get(table.name, []) if day_of(folder) in days]
         return self.warehouse.read_folders(table, folders)
 
+    def days(self, table: Table) -> set[date]:
+        """The days that such a table had rows of when the step began."""
+        return set(map(day_of, self._before.get(table.name, []))) - {None}
+
+    def folders(self, table: Table) -> list[str]:
+        """The table's folders, with the changes of this step so far."""
+        return self.changes.get(table.name, self._before.get(table.name, []))
+
+    def swap_folders(self, table: Table, old: Collection[str], new: list[str]) -> None:
+        self.changes[table.name] = [folder for folder in self.folders(table) if folder not in old] + new
+
     def set_folders(self, table: Table, folders: list[str]) -> None:
-        self._after[table.name] = folders
+        self.changes[table.name] = folders
         self._replaced.add(table.name)
 
     def add_folders(self, table: Table, folders: list[str]) -> None:
-        self._after[table.name] = self._folders(table) + folders
+        self.changes[table.name] = self.folders(table) + folders
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the table's content and return it as stored."""
         self.set_folders(table, self.warehouse.write(table, rows))
-        return self.warehouse.read_folders(table, self._folders(table))
+        return self.warehouse.read_folders(table, self.folders(table))
+
+    def replace_parts(
+        self, table: Table, part: Column, parts: Collection[int], replaced: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Of a table with one folder per value of ``part``, replace only ``parts`` with ``replaced(their rows)``."""
+        old = [folder for folder in self.folders(table) if int(folder.rpartition("/part=")[2]) in parts]
+        rows = replaced(self.warehouse.read_folders(table, old)).withColumn("part", part).hint("rebalance", "part")
+        self.swap_folders(table, old, self.warehouse.write(table, rows, part, "part"))
+        self._replaced.add(table.name)
 
-    def merge(self, table: Table, key: str, merged: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Replace the table with ``merged(stored rows)``, a join on the text ``key``, and return that as stored.
+    def merge(self, table: Table, key: str, merged: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+        """Replace the table with ``merged(stored rows, buckets)``, a join on the text ``key``; return that as stored.
 
-        A large table is kept in one bucket per shuffle partition, so that the next merge shuffles only its batch.
-        ``merged`` then gets the key's match columns too, and must leave its rows partitioned by them. Columns that it
-        adds are stored, but a plain read does not show them.
+        The table is kept in buckets, so that the next merge shuffles only its batch. ``merged`` gets the key's match
+        columns too, and must leave its rows partitioned by them. Columns that it adds are stored, but a plain read does
+        not show them.
         """
-        warehouse, count, on = self.warehouse, shuffle_partitions(self.spark), match_columns([key])
-        folders = [Folder(self.spark, warehouse.path_of(folder)) for folder in self._before.get(table.name, [])]
-        if sum(folder.size for folder in folders) < count * warehouse.bucket_bytes:
-            rows = merged(self.read(table))
-            return self.replace(Table(table.name, dict(rows.dtypes)), rows)
-
-        prefix = f"rows-in-{count}-buckets"
-        if len(folders) == 1 and folders[0].path.rpartition("/")[2].startswith(prefix):
-            schema = "{}, {} bigint, {} string".format(table.schema, *on)
-            rows = merged(read_buckets(self.spark, folders[0].uri, schema, on, count))
+        warehouse, folders, on = self.warehouse, self.folders(table), match_columns([key])
+        recorded = len(folders) == 1 and _BUCKETED_FOLDER.search(folders[0])
+        count = warehouse.buckets or (int(recorded[1]) if recorded else shuffle_partitions(self.spark))
+        if recorded and int(recorded[1]) == count:
+            uri = Folder(self.spark, warehouse.path_of(folders[0])).uri
+            stored = read_buckets(self.spark, uri, "{}, {} bigint, {} string".format(table.schema, *on), on, count)
         else:
-            rows = merged(with_match_columns(self.read(table), [key]))
-        target = warehouse.new_folder(table, prefix)
+            stored = with_match_columns(warehouse.read_folders(table, folders), [key])
+        rows, target = merged(stored, count), warehouse.new_folder(table, f"rows-in-{count}-buckets")
         write_buckets(with_match_columns(rows, [key]), Folder(self.spark, warehouse.path_of(target)).uri, on, count)
         self.set_folders(table, [target])
         return warehouse.read_folders(Table(table.name, dict(rows.dtypes)), [target])
@@ -202,7 +234,7 @@ class Step:
 
     def append_table(self, table: Table, source: Table) -> None:
         """Append all that ``source`` holds now. Folders never change, so the two tables share them without a copy."""
-        self.add_folders(table, self._folders(source))
+        self.add_folders(table, self.folders(source))
 
     def append_by_day(self, table: Table, rows: DataFrame, day: Column, replacing: Collection[date] = ()) -> None:
         """Append rows in one folder per day, in place of what is stored for the days in ``replacing``.
@@ -210,36 +242,33 @@ class Step:
         Adopted files have no such layout, so the first append rewrites them along with its own rows.
         """
         self.drop_days(table, lambda stored_day: stored_day in replacing)
-        adopted = [folder for folder in self._folders(table) if _is_adopted(folder)]
+        adopted = [folder for folder in self.folders(table) if _is_adopted(folder)]
         if adopted:
             earlier = delete_where(self.warehouse.read_folders(table, adopted), day.isin(*replacing))
             rows = rows.selectExpr(*table.columns).unionByName(earlier)
-        kept = [folder for folder in self._folders(table) if not _is_adopted(folder)]
+        kept = [folder for folder in self.folders(table) if not _is_adopted(folder)]
         # Rebalancing spreads a busy day over many tasks, and keeps a quiet day from becoming one file per task.
         by_day = rows.withColumn("day", day).hint("rebalance", "day")
-        self._after[table.name] = kept + self.warehouse.write(table, by_day, day)
+        self.changes[table.name] = kept + self.warehouse.write(table, by_day, day)
 
     def drop_days(self, table: Table, unwanted: Callable[[date], bool]) -> None:
         """Take whole days out of a table without reading a row. Rows without a day always stay."""
         kept = []
-        for folder in self._folders(table):
+        for folder in self.folders(table):
             if (day := day_of(folder)) and unwanted(day):
                 self.dropped_days.append(folder)
             else:
                 kept.append(folder)
-        self._after[table.name] = kept
+        self.changes[table.name] = kept
 
     def apply_to(self, entry: JournalEntry) -> None:
         """Carry the step's changes over to the newest entry. Appends by other steps are kept."""
         if repeated := set(self.names) & set(entry.finished):
             raise ConflictError(f"Already finished: {sorted(repeated)}")
-        for name, after in self._after.items():
+        for name, after in self.changes.items():
             before, current = self._before.get(name, []), entry.tables.get(name, [])
             if name in self._replaced and current != before:
                 raise ConflictError(f"{name} changed while this step was running")
             removed, added = set(before) - set(after), set(after) - set(before)
             entry.tables[name] = [folder for folder in current if folder not in removed] + sorted(added)
         entry.finished.extend(self.names)
-
-    def _folders(self, table: Table) -> list[str]:
-        return self._after.get(table.name, self._before.get(table.name, []))

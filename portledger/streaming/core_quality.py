@@ -4,14 +4,11 @@ Source times run months late and into the future, so a watermark on them would d
 therefore never closed: each batch's counts are added to the stored ones. Only rows without a time, and those too old
 for the archive on delivery, are left out.
 
-Copies of a row count once, also if they fall into different batches. They share a delivery date, so the numbers of
-the counted rows are stored per delivery, and are read again only when more rows of that delivery turn up.
+Copies of a row count once: within a batch they are merged here, and across batches the ledger leaves them out.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +16,6 @@ from portledger.functions.dates import midnight, retention_cutoff
 from portledger.functions.text import is_integer_text
 from portledger.operators.cleaning import stack
 from portledger.plans.feeds import CORES
-from portledger.session import run_together
-from portledger.sources.scratch import save
 from portledger.sources.warehouse import Step
 from portledger.streaming.deliveries import Deliveries, StreamJob
 from portledger.tables import ARRIVAL, Table
@@ -28,7 +23,6 @@ from portledger.tables import ARRIVAL, Table
 _CHECKED = {"bad_shelf": "ne_shelf", "bad_slot": "ne_slot", "bad_port": "ne_port"}
 _COUNTS = ("feed_rows", *_CHECKED)
 CORE_QUALITY = Table("core_quality_hourly", {"hour_start": "timestamp_ntz"} | dict.fromkeys(_COUNTS, "bigint"))
-COUNTED_CORES = Table("counted_cores", ARRIVAL)
 
 
 def _verdicts(cores: DataFrame) -> DataFrame:
@@ -40,15 +34,8 @@ def _verdicts(cores: DataFrame) -> DataFrame:
 
 
 def _add_counts(step: Step, deliveries: Deliveries) -> None:
-    dates = deliveries.dates[CORES]
-    new = save(_verdicts(deliveries.rows[CORES]).join(step.read_days(COUNTED_CORES, dates), "arrival_seq", "left_anti"))
-    hours = stack([step.read(CORE_QUALITY), new]).groupBy("hour_start")
-    run_together(
-        step.spark,
-        lambda: step.replace(CORE_QUALITY, hours.agg(*[F.sum(name).alias(name) for name in _COUNTS])),
-        lambda: step.append_by_day(COUNTED_CORES, new, F.col("delivery_date")),
-    )
-    step.drop_days(COUNTED_CORES, lambda day: day < dates[-1] - timedelta(days=CORES.retention_days))
+    hours = stack([step.read(CORE_QUALITY), _verdicts(deliveries.rows[CORES])]).groupBy("hour_start")
+    step.replace(CORE_QUALITY, hours.agg(*[F.sum(name).alias(name) for name in _COUNTS]))
 
 
 CORE_QUALITY_JOB = StreamJob("core_quality", {CORES: ["updated", *_CHECKED.values()]}, _add_counts)

@@ -1,12 +1,11 @@
 """Consuming feed deliveries from an inbox, each exactly once.
 
-Sources put each delivery below ``<inbox>/<feed name>/``, in date order and all at once, for example by moving a
+Sources put each sending in a folder of its own below ``<inbox>/<feed name>/``, in date order, for example by moving a
 finished folder there. A micro-batch may hold any number of deliveries. Jobs treat them as if they had come one by
 one, so catching up on a week costs one rewrite of their tables, not seven.
 
-Spark's checkpoint remembers the files read. The warehouse also records a receipt for every delivery in the very
-step that stores its outputs. A batch that Spark replays after a crash, or a delivery that its source sends again
-under new file names, is recognised by that receipt and changes nothing.
+Spark's checkpoint remembers the files read, and a ledger the rows consumed. A batch that Spark replays after a crash,
+or a delivery that its source sends again in whole or in part, therefore brings only the rows that are new.
 
 What a job remembers between batches is a table stored in the same step. Spark's own stream state would send all
 rows of a key to one task, and one line, port or repeated row may make up much of a delivery.
@@ -17,18 +16,24 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from portledger.operators.cleaning import stack
-from portledger.plans.cycle import step_name
+from portledger.operators.dedup import one_per_key
 from portledger.plans.feeds import Feed
-from portledger.sources.parquet import stream_feed
+from portledger.plans.ledger import Ledger
+from portledger.session import run_together
+from portledger.sources.parquet import delivery_dates, stream_feed
+from portledger.sources.scratch import save, scratch_scope
 from portledger.sources.warehouse import Step, Warehouse
 from portledger.tables import ARRIVAL
 
+_FOLDER_OF_FILE = "left(_metadata.file_path, length(_metadata.file_path) - length(_metadata.file_name))"
+
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -45,25 +50,40 @@ class Deliveries:
     def all_dates(self) -> list[date]:
         return sorted({day for days in self.dates.values() for day in days})
 
+    def without(self, unwanted: Mapping[Feed, Collection[date]]) -> Deliveries:
+        dates = {feed: [day for day in days if day not in unwanted[feed]] for feed, days in self.dates.items()}
+        rows = {feed: self.rows[feed].where(F.col("delivery_date").isin(days)) for feed, days in dates.items()}
+        return Deliveries(rows, dates)
+
+
+def _sent_once(feed: Feed, rows: DataFrame) -> DataFrame:
+    """Each row from one ``sending`` only. Where a feed repeats rows itself, the copies within that sending stay."""
+    if not feed.repeats_rows:
+        return one_per_key(rows, list(ARRIVAL), ["sending"])
+    sendings = rows.groupBy(*ARRIVAL, "sending").count()
+    fullest = one_per_key(sendings, list(ARRIVAL), [F.desc("count"), "sending"])
+    return rows.join(fullest, [*ARRIVAL, "sending"], "left_semi")
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A streaming job: the columns that it ``reads`` of each feed, and how it ``stores`` new deliveries.
 
-    ``name`` identifies its progress within a warehouse. Jobs that load masters share their receipts with each other
-    and with the daily cycle, so that one can take over from another.
+    ``name`` identifies its progress within a warehouse. Jobs that name the same ``consumer`` share their ledger, so one
+    can take over from another. Deliveries after the date that ``stores_apart_after`` gives get a step of their own.
     """
 
     name: str
     reads: Mapping[Feed, Sequence[str]]
     stores: Callable[[Step, Deliveries], None]
-    loads_masters: bool = False
+    consumer: str | None = None
+    stores_apart_after: Callable[[Step], date | None] | None = None
 
     def start(self, warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
         """Look for deliveries at an interval such as ``"5 minutes"``, or without one stop after those present."""
         stream = stack(
             stream_feed(warehouse.spark, f"{inbox}/{feed.name}", feed.table).selectExpr(
-                f"'{feed.name}' AS feed", *self._columns(feed)
+                f"'{feed.name}' AS feed", f"xxhash64({_FOLDER_OF_FILE}) AS sending", *self._columns(feed)
             )
             for feed in self.reads
         )
@@ -81,31 +101,39 @@ class StreamJob:
     def _columns(self, feed: Feed) -> list[str]:
         return list(dict.fromkeys([*ARRIVAL, *self.reads[feed]]))
 
-    def _new_receipts(self, batch: DataFrame, finished: set[str]) -> dict[str, Row]:
-        """The deliveries not yet consumed, under a name for their content. More rows for an old date get a new name."""
-        checksum = F.sum(F.xxhash64("arrival_seq").cast("decimal(19,0)")).alias("checksum")
-        receipts = {}
-        for delivery in batch.groupBy("feed", "delivery_date").agg(checksum).collect():
-            whole_day = step_name(delivery.delivery_date, delivery.feed)
-            whole_day = whole_day if self.loads_masters else f"{self.name}/{whole_day}"
-            receipt = f"{whole_day}/{int(delivery.checksum) % 2**64:016x}"
-            if finished.isdisjoint([whole_day, receipt]):
-                receipts[receipt] = delivery
-        return receipts
-
-    def _split(self, batch: DataFrame, new: Collection[Row]) -> Deliveries:
-        rows, dates = {}, {}
-        for feed in self.reads:
-            dates[feed] = sorted(delivery.delivery_date for delivery in new if delivery.feed == feed.name)
-            wanted = (F.col("feed") == feed.name) & F.col("delivery_date").isin(dates[feed])
-            rows[feed] = batch.where(wanted).selectExpr(*self._columns(feed))
-        return Deliveries(rows, dates)
+    def _ledger(self, step: Step, feed: Feed) -> Ledger:
+        return Ledger(step, feed, self.consumer or self.name)
+
+    def _new_deliveries(self, stored: Step, batch: DataFrame) -> Deliveries:
+        sent = batch.select("feed", "delivery_date").distinct().collect()
+
+        def of_feed(feed: Feed) -> tuple[DataFrame, list[date]]:
+            rows = batch.where(F.col("feed") == feed.name).select("sending", *self._columns(feed))
+            if not (dates := sorted(day for name, day in sent if name == feed.name)):
+                return rows.drop("sending").limit(0), []
+            ledger = self._ledger(stored, feed)
+            new = save(_sent_once(feed, ledger.unconsumed(rows, dates)).select(*self._columns(feed)))
+            return new, delivery_dates(new) if ledger.dates & set(dates) else dates
+
+        rows, dates = zip(*run_together(stored.spark, *[partial(of_feed, feed) for feed in self.reads]))
+        return Deliveries(dict(zip(self.reads, rows)), dict(zip(self.reads, dates)))
 
     def _consume(self, warehouse: Warehouse, batch: DataFrame) -> None:
-        batch.persist()
-        try:
-            if receipts := self._new_receipts(batch, warehouse.finished_steps()):
-                with warehouse.step(*receipts) as step:
-                    self.stores(step, self._split(batch, receipts.values()))
-        finally:
-            batch.unpersist()
+        # Readers have had the time between two batches to finish with the versions that the last one replaced.
+        warehouse.discard_own_retired()
+        stored = Step(warehouse, ())
+        with scratch_scope():
+            try:
+                new = self._new_deliveries(stored, batch.persist())
+            finally:
+                batch.unpersist()
+            cut = (self.stores_apart_after and self.stores_apart_after(stored)) or date.max
+            later = {day for day in new.all_dates if day > cut}
+            for left_out in (later, set(new.all_dates) - later):
+                if (part := new.without(dict.fromkeys(self.reads, left_out))).all_dates:
+                    self._store(warehouse, part)
+
+    def _store(self, warehouse: Warehouse, new: Deliveries) -> None:
+        with warehouse.step() as step:
+            records = [partial(self._ledger(step, feed).record, new.rows[feed]) for feed in new.feeds_with_rows]
+            run_together(step.spark, partial(self.stores, step, new), *records)

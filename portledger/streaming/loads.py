@@ -1,20 +1,23 @@
-"""The feed loads as streams. Each delivery is one run, so a later delivery wins whatever ``updated`` says."""
+"""The feed loads as streams. Each delivery date is one run, so a later delivery wins whatever ``updated`` says."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from portledger.plans.feeds import Feed
-from portledger.plans.loads import ALL_OUTPUTS, Loads, Output, store_loads
-from portledger.sources.warehouse import Step
-from portledger.streaming.deliveries import Deliveries, StreamJob
+from portledger.plans.ledger import FULL_LOAD
+from portledger.plans.loads import store_masters
+from portledger.streaming.deliveries import StreamJob
+from portledger.streaming.open_dates import OpenDates, StoreMasters
 
 
-def load_job(*feeds: Feed, outputs: Sequence[Output] = ALL_OUTPUTS) -> StreamJob:
-    """Keep the feeds' masters, the error log and their archives current. Archives are purged as deliveries advance."""
+def loading_with(store: StoreMasters, name: str, feeds: Sequence[Feed]) -> StreamJob:
+    """A full load of the feeds, which leaves it to ``store`` to merge their masters."""
+    dates = OpenDates(name, feeds, store)
+    return StreamJob(name, {feed: feed.table.columns for feed in feeds}, dates.load, FULL_LOAD, dates.last_date)
 
-    def store(step: Step, deliveries: Deliveries) -> None:
-        store_loads(step, Loads.by_delivery(step.read, deliveries.rows, deliveries.all_dates), outputs)
 
+def load_job(*feeds: Feed) -> StreamJob:
+    """Keep the feeds' masters, the error log and their archives current. Archives are purged as deliveries advance."""
     name = "-".join(["load", *sorted(feed.name for feed in feeds)])
-    return StreamJob(name, {feed: feed.table.columns for feed in feeds}, store, loads_masters=True)
+    return loading_with(lambda step, loads, changed, _: store_masters(step, loads, changed), name, feeds)

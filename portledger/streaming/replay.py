@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portledger.plans.feeds import Feed
 from portledger.session import run_together
-from portledger.sources.parquet import stored_deliveries, write_deliveries
+from portledger.sources.files import Folder, NewFolder
+from portledger.sources.parquet import scan_feed, stored_deliveries, write_deliveries
 from portledger.sources.scratch import scratch_folder
 from portledger.sources.warehouse import Warehouse
 from portledger.streaming.deliveries import StreamJob
@@ -21,7 +22,7 @@ class StagedDeliveries:
     """Feed tables split into deliveries that wait in the shared folder. Leaving the ``with`` block removes them."""
 
     def __init__(self, spark: SparkSession, raw: Mapping[Feed, DataFrame]):
-        self._folder = scratch_folder(spark, "replay")
+        self._spark, self._folder = spark, scratch_folder(spark, "replay")
         self.inbox = f"{self._folder.path}/inbox"
         paths = {feed: f"{self._folder.path}/waiting/{feed.name}" for feed in raw}
         run_together(spark, *[partial(write_deliveries, raw[feed], path) for feed, path in paths.items()])
@@ -35,6 +36,17 @@ class StagedDeliveries:
                 delivery = f"{feed.name}/{folders.pop(day)}"
                 self._folder.move(f"waiting/{delivery}", f"inbox/{delivery}")
 
+    def send_again(self) -> None:
+        """Put another copy of each feed's first delivery in the inbox, as a source does that doubts it arrived."""
+
+        def copy(feed: Feed) -> None:
+            path = f"{self.inbox}/{feed.name}"
+            for first in Folder(self._spark, path).names()[:1]:
+                again = NewFolder(self._spark, path, "sent-again")
+                scan_feed(self._spark, f"{path}/{first}", feed.table).write.parquet(again.path)
+
+        run_together(self._spark, *[partial(copy, feed) for feed in self._waiting])
+
     def __enter__(self) -> StagedDeliveries:
         return self
 
@@ -43,9 +55,14 @@ class StagedDeliveries:
 
 
 def replay(job: StreamJob, warehouse: Warehouse, raw: Mapping[Feed, DataFrame], sittings: int = 2) -> None:
-    """Deliver the feeds in date order over some ``sittings``. After each, the job stops and keeps only stored state."""
+    """Deliver the feeds in date order over some ``sittings``. After each, the job stops and keeps only stored state.
+
+    The last sitting also gets each feed's first delivery once more.
+    """
     with StagedDeliveries(warehouse.spark, raw) as staged:
         per_sitting = max(ceil(len(staged.dates) / sittings), 1)
         for first in range(0, len(staged.dates), per_sitting):
             staged.deliver(staged.dates[first : first + per_sitting])
+            if first + per_sitting >= len(staged.dates):
+                staged.send_again()
             job.drain(warehouse, staged.inbox)

@@ -1,7 +1,8 @@
 """Keeping the masters and a live report current from all four feeds, recomputing only the rows that can change.
 
 Each merge notes in the new master's own files which rows it changed in a way that the report can see, and what they
-held before. That leads to the affected circuits without comparing two versions of any master.
+held before. That leads to the affected circuits without comparing two versions of any master. The report is kept in
+parts by a hash of the circuit, and only the parts with an affected circuit are rewritten.
 """
 
 from __future__ import annotations
@@ -9,14 +10,13 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portledger.operators.cleaning import stack
-from portledger.operators.joins import keep_referenced
-from portledger.operators.merge import replace_keys
+from portledger.operators.joins import drop_referenced, keep_referenced
 from portledger.plans.feeds import CIRCUITS, CORES, CUSTOMERS, DEVICES, FEEDS, Feed
-from portledger.plans.loads import Loads, Output, store_archives, store_errors, store_loads
+from portledger.plans.loads import Loads
 from portledger.plans.report import (
     CABLING_COLUMNS,
     CUSTOMER_COLUMNS,
@@ -29,8 +29,11 @@ from portledger.plans.report import (
 from portledger.session import run_together
 from portledger.sources.scratch import save
 from portledger.sources.warehouse import Step, Warehouse
-from portledger.streaming.deliveries import Deliveries, StreamJob
-from portledger.tables import LIVE_REPORT, MASTERS
+from portledger.streaming.deliveries import StreamJob
+from portledger.streaming.loads import loading_with
+from portledger.tables import LIVE_REPORT, MASTERS, Table
+
+REPORT_PARTS = 32
 
 # How a circuit finds its rows in each other master, and all the columns of each master that bear on the report.
 _LINKS = {DEVICES: ON_DEVICE, CORES: ON_PORT, CUSTOMERS: ON_SERVICE}
@@ -42,6 +45,10 @@ _WATCHED = {
 }
 
 
+def _part() -> Column:
+    return F.pmod(F.xxhash64(F.lower("red_id")), F.lit(REPORT_PARTS))
+
+
 def _touched(master: DataFrame, link: Collection[str]) -> DataFrame:
     """The ``link`` columns of the changed rows, as they are and as they were, since a row may have moved."""
     places = [F.struct(*link), F.struct(*[f"previous.{name}" for name in link])]
@@ -50,7 +57,7 @@ def _touched(master: DataFrame, link: Collection[str]) -> DataFrame:
 
 def affected_circuits(circuits: DataFrame, merged: Mapping[Feed, DataFrame]) -> DataFrame:
     """The circuits that the merges changed, or whose device, port or service they changed."""
-    found = [circuits.where("previous IS NOT NULL")] if CIRCUITS in merged else []
+    found = [merged[CIRCUITS].where("previous IS NOT NULL")] if CIRCUITS in merged else []
     for feed, on in _LINKS.items():
         if feed in merged:
             found.append(keep_referenced(circuits, _touched(merged[feed], on.values()), on))
@@ -67,31 +74,33 @@ def _report_rows_of(
     return report_rows(circuits, devices, cores, customers, geography)
 
 
-def _update_masters_and_report(step: Step, loads: Loads, feeds: Sequence[Feed], geography: DataFrame) -> None:
+def _update_masters_and_report(
+    geography: DataFrame, step: Step, loads: Loads, feeds: Sequence[Feed], redone: Collection[Feed]
+) -> None:
     def merge(feed: Feed) -> DataFrame:
-        return step.merge(feed.master, feed.key, lambda stored: loads.master(feed, stored, _WATCHED[feed]))
+        return step.merge(feed.master, feed.key, partial(loads.master, feed, watch=_WATCHED[feed]))
 
     merged = dict(zip(feeds, run_together(step.spark, *[partial(merge, feed) for feed in feeds])))
     circuits, *lookups = [merged[feed] if feed in merged else step.read(feed.master) for feed in FEEDS]
+    for feed in redone:
+        # What the earlier merge of the same dates had changed may now have been changed back.
+        merged[feed] = stack([merged[feed], step.read(Table(feed.master.name, dict(merged[feed].dtypes)))])
     affected = save(affected_circuits(circuits, merged))
-    if not affected.isEmpty():
+    if parts := {part for (part,) in affected.select(_part()).distinct().collect()}:
         rows = _report_rows_of(affected, *lookups, geography)
-        step.merge(LIVE_REPORT, "red_id", lambda report: replace_keys(report, affected, rows, "red_id"))
+        step.replace_parts(
+            LIVE_REPORT, _part(), parts, lambda stored: stack([drop_referenced(stored, affected, ["red_id"]), rows])
+        )
 
 
 def rebuild_live_report(warehouse: Warehouse, geography: DataFrame) -> None:
     """Build the live report whole. Do this at first, and when the geography or another job changes its inputs."""
-    warehouse.full_refresh(LIVE_REPORT, report_rows(*[warehouse.read(master) for master in MASTERS], geography))
-
-
-def report_upkeep_job(geography: DataFrame, also: Sequence[Output] = (store_errors, store_archives)) -> StreamJob:
-    """Merge all four feeds into their masters, and the rows that this affects into the live report.
-
-    It takes the place of the other loads, and stores their further outputs as listed in ``also``.
-    """
+    with warehouse.step() as step:
+        rows = report_rows(*map(step.read, MASTERS), geography)
+        step.set_folders(LIVE_REPORT, [])
+        step.replace_parts(LIVE_REPORT, _part(), range(REPORT_PARTS), lambda _: rows)
 
-    def store(step: Step, deliveries: Deliveries) -> None:
-        update = partial(_update_masters_and_report, feeds=deliveries.feeds_with_rows, geography=geography)
-        store_loads(step, Loads.by_delivery(step.read, deliveries.rows, deliveries.all_dates), [update, *also])
 
-    return StreamJob("report_upkeep", {feed: feed.table.columns for feed in FEEDS}, store, loads_masters=True)
+def report_upkeep_job(geography: DataFrame) -> StreamJob:
+    """Load all four feeds in place of the other loads, and merge the rows that this affects into the live report."""
+    return loading_with(partial(_update_masters_and_report, geography), "report_upkeep", FEEDS)

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from portledger import tables
 from portledger.cli import main
 from portledger.plans.backfill import backfill_error_log, run_backfill
-from portledger.plans.cycle import JOBS, run_cycle, run_load, step_name
+from portledger.plans.cycle import JOBS, run_cycle, run_load, run_report, step_name
 from portledger.plans.feeds import CIRCUITS, CORES, CUSTOMERS, DEVICES, FEEDS
+from portledger.plans.loads import store_errors
+from portledger.plans.report_periods import compact_reports, report_on
 from portledger.plans.restore import restore_circuit_master
 from portledger.queries.common import new_warehouse, read_feeds
 from portledger.sources.parquet import read_table, scan_feed
@@ -137,7 +139,7 @@ def test_the_next_day_from_the_command_line(spark, first_day, warehouse, tmp_pat
     main(["adopt", "--warehouse", warehouse.root, "--tables", exported])
     cycle = ["cycle", "--warehouse", warehouse.root, "--tables", feed_dir, "--run-date", str(TOMORROW)]
     main([*cycle, "--job", DEVICES.name])
-    assert warehouse.finished_steps() == {step_name(TOMORROW, DEVICES.name)}
+    assert warehouse.finished_steps() == {step_name(TOMORROW, feed.name) for feed in (CIRCUITS, DEVICES)}
     main([*cycle, "--source", "the planning system"])
     main(["status", "--warehouse", warehouse.root])
 
@@ -171,6 +173,44 @@ def test_a_query_from_the_command_line(spark, configure, small_dir, tmp_path):
     )
 
 
+@pytest.mark.parametrize("job", [CORES.name, tables.REPORT.name])
+def test_a_named_job_and_then_the_cycle_equal_one_cycle(first_day, warehouse, small_dir, job):
+    run_cycle(warehouse, small_dir, TODAY, [job])
+    run_cycle(warehouse, small_dir, TODAY)
+    for table in STORED:
+        assert_rows(warehouse.read(table), first_day.read(table))
+
+
+def test_the_report_is_published_again_at_another_time_or_after_another_load(spark, warehouse, small_dir):
+    geography, circuits = (read_table(spark, small_dir, table) for table in (tables.GEOGRAPHY, CIRCUITS.table))
+    run_load(warehouse, CIRCUITS, circuits.where("upe_name = 'U1'"), at(31, 6))
+    for seq, ip, hour in [(1, "old", 6), (1, "old", 6), (2, "new", 6), (2, "new", 18)]:
+        device = table_of(spark, DEVICES.table, [{"arrival_seq": seq, "epe_name": "E1", "ip": ip}])
+        run_load(warehouse, DEVICES, device, at(31, hour))
+        run_report(warehouse, geography, at(31, hour))
+    assert_rows(warehouse.read(tables.REPORT).select("epe_ip", "updated"), [("new", at(31, 18))])
+    assert_rows(warehouse.read(tables.REPORT_HISTORY).select("epe_ip"), [("old",), ("new",)])
+
+
+def test_a_partial_load_leaves_its_rows_to_the_full_one(spark, warehouse):
+    devices = table_of(spark, DEVICES.table, [{"epe_name": "E1"}])
+    run_load(warehouse, DEVICES, devices, TODAY, [store_errors])
+    run_load(warehouse, DEVICES, devices, TODAY)
+    assert warehouse.read(DEVICES.master).count() == warehouse.read(DEVICES.archive).count() == 1
+
+
+def test_each_report_is_read_back_from_its_periods(spark):
+    roles = {1: ["a", "a", None], 2: ["a", "a", ""], 5: ["a", None, ""], 6: []}
+    reports = table_of(spark, tables.REPORT, [{"role": role, "updated": at(d)} for d in roles for role in roles[d]])
+    periods = compact_reports(reports, list(map(january, roles)))
+    assert_rows(
+        periods.selectExpr("role", "copies", "day(valid_from)", "day(valid_to)"),
+        [("a", 2, 1, 5), ("a", 1, 5, 6), (None, 1, 1, 2), (None, 1, 5, 6), ("", 1, 2, 6)],
+    )
+    for day in (1, 5):
+        assert_rows(report_on(periods, january(day)).select("role"), zip(roles[day]))
+
+
 def test_unknown_jobs_are_refused(warehouse, small_dir):
     with pytest.raises(ValueError, match="nonsense"):
         run_cycle(warehouse, small_dir, TODAY, ["nonsense"])

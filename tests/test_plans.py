@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from fractions import Fraction
 from functools import partial
 
 import pytest
@@ -9,14 +10,14 @@ from pyspark.sql import functions as F
 
 from portledger import tables
 from portledger.analyses import resilience
-from portledger.operators import dedup, joins, rules, similarity
+from portledger.operators import dedup, joins, paths, rules, similarity
 from portledger.plans.feeds import CIRCUITS, CORES, CUSTOMERS
 from portledger.plans.loads import Loads
 from portledger.queries import steps, streams_sql
 from portledger.queries.common import one_run
 from portledger.sources.parquet import delivery_dates, empty_table, read_table, table_path
 from portledger.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_rows, plan_of, sample_dir
+from tests.support import assert_matches_sql, assert_rows, frame, plan_of, sample_dir
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 # Sizes at which a few thousand rows count as a hot partition.
@@ -44,25 +45,28 @@ def test_a_merge_shuffles_feed_and_master_once_each(spark, configure, feed):
     assert plan_of(one_run(spark, sample_dir("sf0.001"), feed).master(feed)).count("hashpartitioning") == 2
 
 
-def test_a_large_master_is_kept_in_buckets_and_not_shuffled_again(spark, configure, awkward_dir, tmp_path):
+def test_a_master_keeps_its_buckets_and_is_not_shuffled_again(spark, configure, awkward_dir, tmp_path):
     configure(NO_BROADCAST)
-    warehouse = Warehouse(spark, tmp_path / "it's bucketed", bucket_bytes=1)
+    warehouse = Warehouse(spark, tmp_path / "it's bucketed")
     warehouse.adopt({CIRCUITS.master: table_path(awkward_dir, CIRCUITS.master)})
     raw, shuffles = read_table(spark, awkward_dir, CIRCUITS.table), []
 
-    def merged(day, stored):
+    def merged(day, stored, buckets):
         loads = Loads.on_date(warehouse.read, {CIRCUITS: raw.where(F.col("delivery_date") == day)}, day)
-        shuffles.append(plan_of(loads.master(CIRCUITS, stored)).count("hashpartitioning"))
-        return loads.master(CIRCUITS, stored)
+        shuffles.append(plan_of(loads.master(CIRCUITS, stored, buckets)).count("hashpartitioning"))
+        return loads.master(CIRCUITS, stored, buckets)
 
     without_rows = date(2024, 2, 1)
     days = [without_rows, *delivery_dates(raw), without_rows]
-    for day, partitions in zip(days, [8, 8, 8, 8, 5, 5, 5, 5], strict=True):
+    settings = [(8, None, 8), (8, None, 8), (5, None, 8), (13, None, 8), (8, 5, 5), *[(8, None, 5)] * 3]
+    for day, (partitions, warehouse.buckets, files) in zip(days, settings, strict=True):
         configure({"spark.sql.shuffle.partitions": str(partitions)})
         with warehouse.step() as step:
             stored = step.merge(CIRCUITS.master, CIRCUITS.key, partial(merged, day))
-        assert len(stored.inputFiles()) == partitions
-    assert shuffles == [2, 1, 1, 1, 2, 1, 1, 1]
+        assert len(stored.inputFiles()) == files
+    # The batch is shuffled once, and once more if the partitions differ from the buckets. The rest is the master.
+    of_batch = [1 + (partitions != files) for partitions, _, files in settings]
+    assert [total - batch for total, batch in zip(shuffles, of_batch)] == [1, 0, 0, 0, 1, 0, 0, 0]
     assert_matches_sql(warehouse.read(CIRCUITS.master), awkward_dir, streams_sql.DRAIN_UPE_FEED)
 
 
@@ -97,13 +101,46 @@ def test_names_are_not_broadcast_once_they_have_multiplied(spark):
     assert "Broadcast" not in plan_of(similarity.one_edit_matches(names, names))
 
 
-def test_a_crowded_port_is_not_squared(spark):
-    """Pairing this port's services with its cables would make ten billion rows."""
-    size, port = 100_000, dict.fromkeys(tables.CIRCUIT_PORT + tables.CORE_PORT, F.lit("1"))
-    rows = spark.range(size).selectExpr("string(id) AS red_group_id", "string(id) AS cable_name").withColumns(port)
+@pytest.mark.parametrize("crowded", [1, 2, 3])
+def test_crowded_ports_are_not_squared(spark, crowded):
+    """Pairing one such port's services with its cables would make ten billion rows. Each also has a port of its own."""
+    size, port = 100_000, dict.fromkeys(tables.CIRCUIT_PORT + tables.CORE_PORT, F.col("port"))
+    ports = f"explode(array_append(CAST(sequence(1, {crowded}) AS array<string>), 'own ' || id)) AS port"
+    rows = spark.range(size).selectExpr("string(id) red_group_id", "string(id) cable_name", ports).withColumns(port)
     circuits = rows.withColumn("role", F.explode(F.lit(["PRIMARY", "SECONDARY"])))
 
     impact = resilience.cut_impact(circuits, rows, empty_table(spark, tables.CUSTOMER_MASTER))
-    assert_rows(impact.groupBy(impact.columns[1:]).count(), [(2 * size, size, size, 0, size)])
+    assert_rows(impact.groupBy(impact.columns[1:]).count(), [(2 * size * crowded + 2, size, 1, 0, size)])
     redundancy = resilience.redundancy_check(circuits, rows)
-    assert_rows(redundancy.groupBy(redundancy.columns[1:]).count(), [(1, 1, 1, size, "same_device", size)])
+    assert_rows(redundancy.groupBy(redundancy.columns[1:]).count(), [(*[crowded + 1] * 3, size, "same_device", size)])
+
+
+def test_a_bucket_of_long_names_with_one_stem_is_spread_over_tasks(spark, monkeypatch):
+    meet, loads = similarity._meetings, []
+
+    def watched(*arguments):
+        loads.extend(row[1] for row in meet(*arguments).groupBy(F.spark_partition_id()).count().collect())
+        return meet(*arguments)
+
+    monkeypatch.setattr(similarity, "_meetings", watched)
+    # Each name has 29 pieces of its own and can miss 29, so all share exactly one signature, which may not grow.
+    stem = "".join(map(chr, range(0x400, 0x400 + 120)))
+    names = [(stem + "".join(chr(0x4E00 + 29 * number + place) for place in range(29)),) for number in range(300)]
+    assert similarity.similar_names(frame(spark, "name", names), Fraction(4, 5), small_bucket=20).isEmpty()
+    assert sum(loads) == len(names) ** 2 and max(loads) < sum(loads) / 4
+
+
+def test_a_pass_over_a_grid_writes_only_its_frontier(spark, monkeypatch):
+    side, save, written = 7, paths.save_and_test, []
+
+    def watched(rows, folder):
+        saved, moving = save(rows, folder=folder)
+        written.extend([saved.count()] if folder.name.startswith("pass") else [])
+        return saved, moving
+
+    monkeypatch.setattr(paths, "save_and_test", watched)
+    links = [(f"{x},{y}", f"{x},{y + 1}") for x in range(side) for y in range(side - 1)]
+    links += [(one[::-1], other[::-1]) for one, other in links]
+    found = paths.nearest_source(frame(spark, "a, b", links), frame(spark, "node", [("0,0",)]))
+    assert_rows(found, [(f"{x},{y}", x + y, "0,0") for x in range(side) for y in range(side)])
+    assert 0 < max(written) <= 2 * side

@@ -59,7 +59,7 @@ def test_one_batch_per_delivery(outcome, name):
 
 
 def test_upkeep_of_masters_that_are_kept_in_buckets(spark, awkward_dir):
-    warehouse = Warehouse(spark, new_warehouse(spark, awkward_dir, *tables.MASTERS).root, bucket_bytes=1)
+    warehouse = Warehouse(spark, new_warehouse(spark, awkward_dir, *tables.MASTERS).root, buckets=3)
     geography = read_table(spark, awkward_dir, tables.GEOGRAPHY)
     report_upkeep.rebuild_live_report(warehouse, geography)
     replay(report_upkeep.report_upkeep_job(geography), warehouse, read_feeds(spark, awkward_dir, FEEDS), sittings=4)
@@ -81,10 +81,11 @@ def test_a_delivery_sent_again_changes_nothing_but_a_supplement_is_loaded(wareho
 
 def test_streams_and_the_cycle_take_over_from_each_other(spark, warehouse, send):
     nameless = {"epe_name": ""}
-    run_load(warehouse, DEVICES, table_of(spark, DEVICES.table, [nameless]), january(20))
+    run_load(warehouse, DEVICES, table_of(spark, DEVICES.table, [nameless | {"delivery_date": january(20)}]), at(20))
     send(load_job(DEVICES), warehouse, DEVICES, 20, nameless)
     send(load_job(DEVICES), warehouse, DEVICES, 21, nameless | {"arrival_seq": 2})
-    run_load(warehouse, DEVICES, table_of(spark, DEVICES.table, [nameless]), january(21))
+    second = nameless | {"arrival_seq": 2, "delivery_date": january(21)}
+    run_load(warehouse, DEVICES, table_of(spark, DEVICES.table, [second]), january(21))
     send(load_job(DEVICES, CORES), warehouse, DEVICES, 22, nameless | {"arrival_seq": 3})
     assert warehouse.read(tables.DEVICE_MASTER).count() == 3
 
@@ -127,6 +128,14 @@ def test_copies_in_different_batches_count_once(warehouse, send):
     assert_rows(warehouse.read(CORE_QUALITY), [(at(10, 5), 2, 0, 0, 1), (at(31, 23), 1, 0, 0, 0)])
 
 
+def test_a_row_sent_again_after_a_month_counts_once(warehouse, send):
+    job, bad = CORE_QUALITY_JOB, {"arrival_seq": 1, "ne_port": "8x", "updated": at(1)}
+    send(job, warehouse, CORES, 1, bad)
+    send(job, warehouse, CORES, 31, {"arrival_seq": 2})
+    send(job, warehouse, CORES, 1, bad, {"arrival_seq": 3, "updated": at(1)})
+    assert_rows(warehouse.read(CORE_QUALITY), [(at(1), 2, 0, 0, 1)])
+
+
 def test_a_parked_core_is_released_once_with_all_its_columns(warehouse, send):
     core = {"arrival_seq": 7, "ne_id": "e1", "cable_name": "FC-1"}
     send(EARLY_CORES_JOB, warehouse, CORES, 20, core, core)
@@ -164,7 +173,11 @@ def test_upkeep_rebuilds_only_the_circuits_that_a_delivery_changes(spark, send,
         return build(circuits, *lookups)
 
     monkeypatch.setattr(report_upkeep, "report_rows", watched_build)
+    before = warehouse.journal.latest().tables
     send(job, warehouse, DEVICES, 20, devices[0], devices[1] | {"ptt": "not shown"}, {"epe_name": "E4"})
+    after, report = warehouse.journal.latest().tables, tables.LIVE_REPORT.name
+    assert [master for master in tables.MASTERS if after[master.name] != before[master.name]] == [DEVICES.master]
+    assert len(set(after[report]) - set(before[report])) == 1 and len(set(after[report]) & set(before[report])) >= 2
     send(job, warehouse, CORES, 21, PORT | {"core_no": "1"})
     assert rebuilt == [{"E4"}, {"E1", "E2"}]
     assert_rows(
