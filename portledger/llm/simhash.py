@@ -201,7 +201,8 @@ def find_near_copies(
     document = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_sha256")
     nodes = save(rows.groupBy(F.col("fingerprint").alias("node")).agg(F.min(document).alias("first")))
     links = close_fingerprints(nodes.select("node"), max_distance, shard_size, only_forest=True)
-    groups = with_component_minimum(nodes, links, "first").withColumnRenamed("node", "fingerprint")
+    # Spark splits the rows of a frequent fingerprint over tasks only if both sides come straight from a shuffle.
+    groups = save(with_component_minimum(nodes, links, "first")).withColumnRenamed("node", "fingerprint")
     verdict = [F.col("first.doc_id").alias("component_id"), (document == F.col("first")).alias("kept")]
     return rows.join(groups, "fingerprint").select(*rows.columns, *verdict)
 
