@@ -37,5 +37,5 @@ def kept_rows(docs: DataFrame, verdicts: DataFrame, id_column: str, text_column:
     rows = docs.select(document.alias("document"), F.struct("*").alias("row"))
     repeats = Window.partitionBy("document").orderBy(F.to_json(F.col("row").dropFields(text_column)))
     firsts = rows.withColumn("place", F.row_number().over(repeats)).where("place = 1")
-    kept = verdicts.where("kept").select(F.struct("doc_id", "text_sha256").alias("document"))
+    kept = verdicts.where("kept").select(F.struct("doc_id", "text_sha256").alias("document")).distinct()
     return firsts.join(kept, "document", "left_semi").select("row.*")
