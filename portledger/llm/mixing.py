@@ -18,7 +18,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from portledger.llm.offsets import range_starts, with_offsets
+from portledger.llm.offsets import range_starts, stored_in_runs, with_offsets
 from portledger.sources.scratch import save
 
 # Sources reach their caps in the order of cap per weight. Supposing that all before one are capped gives a number of
@@ -127,14 +127,13 @@ def mix_sources(
     is an expression over ``source`` and ``source_size``; see ``source_targets``.
 
     Null is a source like any other. A null or negative size is 0, and such a document has no span. Repeated rows each
-    count; rows that are equal in size and ``tell_apart_by`` take their places in any order. ``docs`` is read twice and
-    shuffled once.
+    count; rows that are equal in size and ``tell_apart_by`` take their places in any order, and spread over tasks.
+    ``docs`` is read, stored and shuffled once, and an empty table gives an empty result.
     """
     if min(max_epochs, block_tokens, shards) < 1 or share < 0:
         raise ValueError("max_epochs, block_tokens and shards must be at least 1, and share must not be negative")
     size = F.greatest(size.cast("long"), F.lit(0))
-    rows = docs.select(source_column, F.xxhash64(F.lit(f"mix {seed}"), *tell_apart_by), size, F.struct("*"))
-    rows = rows.toDF("group", "draw", "size", "row")
+    rows = stored_in_runs(docs, F.col(source_column), F.xxhash64(F.lit(f"mix {seed}"), *tell_apart_by), size)
 
     starts = save(range_starts(rows))
     sources = starts.groupBy(F.col("range.group").alias("source")).agg(F.sum("size").alias("source_size"))

@@ -1,8 +1,10 @@
 """Running totals within groups of any size, without sorting a whole group in one task.
 
-Rows have a ``group``, a ``size`` and a uniform 64-bit ``draw`` that orders them. The draw's leading bits cut each
-group into ranges of equal size. Only the totals of those are added up per group, and each range then continues from
-its own start. The number of ranges follows the shuffle partitions and has no effect on the result.
+Rows have a group, a size and a uniform 64-bit draw that orders them. The draw's leading bits cut each group into
+ranges of equal size. Only the totals of those are added up per group, and each range then continues from its own start.
+
+Copies of a row share its draw, so no range could divide them. They form *runs* of bounded length instead: a range sees
+one total per run, and each run is numbered on its own. Neither ranges nor runs have any effect on the result.
 """
 
 from __future__ import annotations
@@ -11,26 +13,44 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from portledger.session import shuffle_partitions
+from portledger.sources.scratch import save
+
+# A run holds the copies among 2 ** RUN_BITS consecutive rows.
+RUN_BITS = 16
+
+
+def stored_in_runs(rows: DataFrame, group: Column, draw: Column, size: Column) -> DataFrame:
+    """Each ``row`` as a struct, with its ``run``. They are stored, so that every read and retry sees the same runs."""
+    part = F.shiftright(F.monotonically_increasing_id(), RUN_BITS)
+    run = F.struct(group.alias("group"), draw.alias("draw"), size.alias("size"), part.alias("part"))
+    return save(rows.select(run.alias("run"), F.struct("*").alias("row")))
 
 
 def _range_of(rows: DataFrame) -> Column:
     bits = shuffle_partitions(rows.sparkSession).bit_length()
-    return F.struct("group", F.shiftright("draw", 64 - bits).alias("prefix")).alias("range")
+    return F.struct("run.group", F.shiftright("run.draw", 64 - bits).alias("prefix")).alias("range")
 
 
 def _size_before(order: WindowSpec) -> Column:
     return F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
 
 
-def range_starts(rows: DataFrame) -> DataFrame:
+def range_starts(stored: DataFrame) -> DataFrame:
     """Each ``range`` (``group``, ``prefix``) with its ``size`` and the ``start`` that its group has reached by then."""
-    totals = rows.groupBy(_range_of(rows)).agg(F.sum("size").alias("size"))
+    totals = stored.groupBy(_range_of(stored)).agg(F.sum("run.size").alias("size"))
     return totals.withColumn("start", _size_before(Window.partitionBy("range.group").orderBy("range.prefix")))
 
 
-def with_offsets(rows: DataFrame, starts: DataFrame) -> DataFrame:
-    """Add ``offset``, the size of the group's earlier rows, and any columns that were added to ``starts``."""
+def _run_starts(stored: DataFrame, starts: DataFrame) -> DataFrame:
+    runs = stored.groupBy("run").agg(F.sum("run.size").alias("size"))
     # The window reuses the join's shuffle only if there is no broadcast, and only by the range as ``starts`` types it.
-    ranged = starts.drop("size").hint("shuffle_hash").join(rows.select("*", _range_of(rows)), "range")
-    offset = F.col("start") + _size_before(Window.partitionBy("range").orderBy("draw", "size"))
-    return ranged.withColumn("offset", offset).drop("range", "start")
+    ranged = starts.drop("size").hint("shuffle_hash").join(runs.select("*", _range_of(runs)), "range")
+    in_range = Window.partitionBy("range").orderBy("run.draw", "run.size", "run.part")
+    return ranged.withColumn("start", F.col("start") + _size_before(in_range)).drop("range", "size")
+
+
+def with_offsets(stored: DataFrame, starts: DataFrame) -> DataFrame:
+    """Add ``group``, ``size``, ``offset`` (the size of the group's earlier rows) and any extra columns of ``starts``."""
+    placed = stored.hint("merge").join(_run_starts(stored, starts), "run").select("*", "run.group", "run.size")
+    offset = F.col("start") + _size_before(Window.partitionBy("run").orderBy(F.lit(0)))
+    return placed.withColumn("offset", offset).drop("run", "start")

@@ -65,7 +65,7 @@ def encode_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot among 16 shards, and its shard once a 17th is added. Only the id decides."""
     size = (F.length(utf8("text")).cast("long") + 1).alias("size")
-    docs = save(read_corpus_table(spark, data_dir).select("doc_id", size, F.crc32(utf8("text")).alias("text_crc32")))
+    docs = read_corpus_table(spark, data_dir).select("doc_id", size, F.crc32(utf8("text")).alias("text_crc32"))
     placed = assign_shards(docs.withColumn("law", F.lit("key")), SHARD_LAYOUT, "doc_id", ["size", "text_crc32"])
     return placed.withColumn("grown_shard", shard_of(F.col("doc_id"), with_extra_shard(SHARD_LAYOUT)))
 
@@ -105,7 +105,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words go into a mix that is as large as the corpus and repeats none over thrice."""
     sizes = [word_count("text").alias("words"), F.xxhash64("text").alias("text_hash")]
-    docs = save(read_corpus_table(spark, data_dir).select("doc_id", "source", *sizes))
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "source", *sizes)
     mixed = mix_sources(docs, F.col("words"), repeating_weights(SOURCE_WEIGHTS), tell_apart_by=["doc_id", "text_hash"])
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", tokens_taken().alias("taken"), "source")
 

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from portledger.llm.offsets import range_starts, with_offsets
+from portledger.llm.offsets import range_starts, stored_in_runs, with_offsets
 
 _LEVELS = ("region", "rack", "number")
 
@@ -79,12 +79,12 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's ``shard``, and its ``slot`` there: its place in a seeded shuffle, gapless from 0.
 
-    Rows of one key, null included, share a shard and get a slot each. The columns ``tell_apart_by`` order such rows
-    and spread them over tasks; rows that are equal in those too take their slots in any order. ``rows`` is read twice.
+    Rows of one key, null included, share a shard and get a slot each. The columns ``tell_apart_by`` order such rows,
+    and those that are equal in these too take consecutive slots in any order. However many they are, they spread over
+    tasks. ``rows`` is read, stored and shuffled once, and an empty table gives an empty result.
     """
     draw = F.xxhash64(F.lit(f"slot {seed}"), key, *tell_apart_by)
-    placed = rows.select(shard_of(F.col(key), layout, seed), draw, F.lit(1), F.struct("*"))
-    placed = placed.toDF("group", "draw", "size", "row")
+    placed = stored_in_runs(rows, shard_of(F.col(key), layout, seed), draw, size=F.lit(1))
     row = F.col("row").withField("shard", F.col("group")).withField("slot", F.col("offset"))
     return with_offsets(placed, range_starts(placed)).select(row.alias("row")).select("row.*")
 

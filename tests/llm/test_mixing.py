@@ -7,7 +7,7 @@ from itertools import cycle
 import pytest
 from pyspark.sql import functions as F
 
-from portledger.llm import queries
+from portledger.llm import offsets, queries
 from portledger.llm.mixing import block_quotas, mix_sources, mixed_documents, named_weights, source_targets
 from tests.support import assert_rows, frame, plan_of, sample_dir
 
@@ -89,6 +89,17 @@ def test_spans_fill_equal_shards_and_take_no_token_twice_in_an_epoch(sized):
     assert {token[0] for token in tokens(seed=1)} != {token[0] for token in taken}
 
 
+def test_copies_of_one_row_spread_over_tasks_and_give_the_same_mix(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(6000, numPartitions=1).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", "doc_id % 2 AS source")
+    in_one_run = mix_sources(rows, F.col("doc_id") % 7 + 5, F.lit(1)).collect()
+    monkeypatch.setattr(offsets, "RUN_BITS", 5)
+    spread = mix_sources(rows, F.col("doc_id") % 7 + 5, F.lit(1)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:-1] for row in spread) == sorted(in_one_run)
+    copies = Counter(row.task for row in spread if row.doc_id == 0)
+    assert max(copies.values()) < copies.total() / 4
+
+
 def test_whole_documents_are_repeated_or_left_out_unchanged(sized):
     before, after = sized.collect(), mixed_documents(sized, F.col("tokens"), F.lit(1), block_tokens=1).collect()
     assert set(after) < set(before) and len(set(after)) < len(after)

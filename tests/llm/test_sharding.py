@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from portledger.llm import queries
+from portledger.llm import offsets, queries
 from portledger.llm.sharding import Shard, assign_shards, even_layout, shard_of, with_extra_shard, write_shards
 from tests.support import assert_rows, plan_of
 
@@ -64,6 +64,17 @@ def test_odd_rows_get_gapless_slots_whatever_the_partitioning(spark, odd_corpus,
     assert_rows(queries.document_shards(spark, odd_corpus), rows)
 
 
+def test_copies_of_one_row_are_numbered_in_many_tasks(spark, configure, monkeypatch):
+    monkeypatch.setattr(offsets, "RUN_BITS", 8)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(KEYS, numPartitions=1).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id")
+    placed = assign_shards(rows, LAYOUT).withColumn("task", F.spark_partition_id()).collect()
+    sizes = Counter(row.shard for row in placed)
+    assert {(row.shard, row.slot) for row in placed} == {(shard, n) for shard in sizes for n in range(sizes[shard])}
+    copies = Counter(row.task for row in placed if row.doc_id is None)
+    assert len(placed) == KEYS and max(copies.values()) < copies.total() / 4
+
+
 def test_written_shards_hold_whole_rows_in_slot_order(odd_docs, odd_rows, tmp_path):
     assigned = assign_shards(odd_docs, even_layout(1, 1, 2))
     assert assigned.columns == odd_docs.columns
