@@ -13,8 +13,9 @@ from __future__ import annotations
 import base64
 import math
 import struct
+import sys
 from collections.abc import Mapping
-from functools import cached_property, lru_cache, partial
+from functools import cache, cached_property, lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -22,6 +23,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
 from portledger.llm.batches import buffers_of, map_column, map_texts
 from portledger.llm.documents import utf8
@@ -31,6 +34,7 @@ from portledger.llm.pieces import PieceMemo, cut_into_pieces, join_pieces, safe_
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_TYPE = np.dtype("<u4")
 _CACHED_STEPS = 2**16
+_LETTERS_AND_DIGITS = r"[\p{L}\p{N}]+"
 
 
 class Vocabulary:
@@ -134,24 +138,37 @@ class PrefixTable:
         return tail, tuple((self._ranks[token], len(token), tail) for token in endings if token in self._ranks)
 
 
+@cache
+def _stand_ins() -> dict[int, str]:
+    """A plain sign for each letter or digit that ``regex`` knows from a newer Unicode than the tokenizer libraries."""
+    known = "".join(regex.findall(_LETTERS_AND_DIGITS, "".join(map(chr, range(sys.maxunicode + 1)))))
+    too_new = Replace(Regex(_LETTERS_AND_DIGITS), "").normalize_str(known)
+    return dict.fromkeys(map(ord, too_new), "\N{REPLACEMENT CHARACTER}")
+
+
 class Encoder:
     """Encodes batches of texts. New words come sorted, so each is a small edit of the one before it in the table."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._matches = regex.compile(vocabulary.pattern)
+        self._matches, self._stand_ins = regex.compile(vocabulary.pattern), _stand_ins()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         pieces, bounds = cut_into_pieces(texts, word_ends=b".,")
         return join_pieces(self._memo(pieces), bounds)
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or (masked := text.translate(self._stand_ins)) == text:
+            return self._matches.findall(text)
+        return [text[match.start() : match.end()] for match in self._matches.finditer(masked)]
+
     @cached_property
     def _memo(self) -> PieceMemo:
         table, ranks = PrefixTable(self._vocabulary), self._vocabulary.ranks
 
         def encode(piece: bytes) -> bytes:
             tokens = []
-            for match in map(str.encode, self._matches.findall(piece.decode(errors="replace"))):
+            for match in map(str.encode, self._split(piece.decode(errors="replace"))):
                 if match in ranks:
                     tokens.append(ranks[match])
                 else:

@@ -2,11 +2,13 @@ from __future__ import annotations
 
 import random
 import struct
+import sys
 from functools import cache
 from hashlib import sha256
 
 import pyarrow as pa
 import pytest
+import regex
 import sentencepiece
 import tiktoken
 from hypothesis import given, settings
@@ -67,6 +69,14 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(name):
     assert Decoder(vocabulary(name))(encoded) == pa.array(texts, pa.binary())
 
 
+def test_every_letter_and_digit_of_unicode_splits_as_in_the_library():
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # A contraction is one token after a letter or digit, but its apostrophe joins any other sign.
+    texts = [f"{character}'s" for character in characters]
+    encoded = Encoder(vocabulary())(pa.array(texts, pa.binary())).to_pylist()
+    assert not [text for text, ids in zip(texts, encoded) if ids != packed(library().encode_ordinary(text))]
+
+
 def test_round_trip_of_whole_tables(spark, odd_corpus):
     for data_dir in (odd_corpus, sample_dir("sf0.001")):
         expected = []
