@@ -1,7 +1,7 @@
 """Cutting texts where no token can cross, and computing something once for each distinct piece.
 
-The safe boundary lies before a space that follows a character other than white space. Tokenizers that split into
-words first never join across it, so a text's tokens are those of its pieces, and most pieces come again and again.
+A safe boundary lies before a *gap*, such as a space, that follows a character other than white space. Tokenizers that
+split into words first never join across it, so a text's tokens are those of its pieces, and most pieces come often.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from portledger.llm.batches import as_binary, buffers_of
 
 MEMO_BYTES = 64 * 2**20
 _ENTRY_BYTES = 160
-# The last two bytes of each white-space character beyond ASCII.
-_WIDE_SPACE_ENDINGS = [int.from_bytes(c.encode()[-2:], "big") for c in map(chr, range(0x80, 0x3001)) if c.isspace()]
+# The two or three bytes of each white-space character beyond ASCII.
+_WIDE_SPACES = [int.from_bytes(c.encode(), "big") for c in map(chr, range(0x80, 0x3001)) if c.isspace()]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -30,21 +30,22 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
-def safe_boundaries(data: np.ndarray) -> np.ndarray:
-    """The positions of all safe boundaries in UTF-8 bytes."""
-    spaces = np.flatnonzero((data[1:] == ord(" ")) & (data[:-1] > ord(" "))) + 1
-    endings = data[spaces - 2].astype(np.uint16) << 8 | data[spaces - 1]
-    return spaces[~np.isin(endings, _WIDE_SPACE_ENDINGS, kind="table")]
+def safe_boundaries(data: np.ndarray, gaps: bytes = b" ") -> np.ndarray:
+    """The positions of all safe boundaries in UTF-8 bytes. ``gaps`` names the ASCII white space to cut before."""
+    spaces = np.flatnonzero(np.isin(data[1:], np.frombuffer(gaps, np.uint8), kind="sort") & (data[:-1] > ord(" "))) + 1
+    after_wide = np.flatnonzero(data[spaces - 1] >= 0x80)
+    endings = sum(data[spaces[after_wide] - 1 - back].astype(np.uint32) << 8 * back for back in range(3))
+    return np.delete(spaces, after_wide[np.isin(endings, _WIDE_SPACES) | np.isin(endings & 0xFFFF, _WIDE_SPACES)])
 
 
-def cut_into_pieces(texts: pa.Array, word_ends: bytes = b"") -> tuple[pa.Array, np.ndarray]:
+def cut_into_pieces(texts: pa.Array, word_ends: bytes = b"", gaps: bytes = b" ") -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts, and where among them each text starts and the last one ends. No piece is empty.
 
     ``word_ends`` may name ASCII signs that the tokenizer never joins to a letter before them, to cut there too.
     """
     data, text_bounds = buffers_of(texts)
     is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[text_bounds] = is_bound[safe_boundaries(data)] = True
+    is_bound[text_bounds] = is_bound[safe_boundaries(data, gaps)] = True
     for sign in word_ends:
         is_bound[1:-1] |= (data[1:] == sign) & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
     bounds = np.flatnonzero(is_bound)

@@ -1,13 +1,14 @@
 """Counting tokens with a tokenizer's own library, without ever handing token ids to Spark.
 
-Texts reach the library through an Arrow function. They are cut at safe boundaries, so a long text is never encoded
-in one go, and the pieces not seen before are encoded in batches of equal bytes. Only lengths come back.
+Texts reach the library through an Arrow function. They are cut at the white space that no token reaches across, also
+at line breaks, since some scripts have no spaces. The pieces not seen before are encoded in batches of equal bytes,
+and only lengths come back.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+import re
 from functools import cached_property, partial
 from pathlib import Path
 
@@ -21,10 +22,12 @@ from portledger.llm.batches import byte_slices, map_texts
 from portledger.llm.pieces import MEMO_BYTES, PieceMemo, cut_into_pieces
 
 BATCH_BYTES = 2**18
+_GAPS = " \t\n\r"
+_GAP_IN_TOKEN = re.compile(r"\S(\s)")
 
 
 class TokenCounter:
-    """Counts by a ``tokenizers`` file (.json) or a ``sentencepiece`` model (.model) whose tokens never span words."""
+    """Counts by a ``tokenizers`` file (.json) or a ``sentencepiece`` model (.model)."""
 
     def __init__(self, path: str | Path, batch_bytes: int = BATCH_BYTES):
         self._format, self._batch_bytes = Path(path).suffix, batch_bytes
@@ -33,7 +36,7 @@ class TokenCounter:
         self._definition = Path(path).read_bytes()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        pieces, bounds = cut_into_pieces(texts)
+        pieces, bounds = cut_into_pieces(texts, gaps=self.safe_gaps.encode())
         at_start, further_on = self._memos
         counts = further_on(pieces).to_numpy().copy()
         firsts = bounds[:-1][np.diff(bounds) > 0]
@@ -41,21 +44,37 @@ class TokenCounter:
         return pa.array(np.diff(np.append(0, np.cumsum(counts))[bounds]))
 
     @cached_property
-    def _encode_batch(self) -> Callable[[list[str]], list]:
+    def safe_gaps(self) -> str:
+        """The white space that texts are cut before: that which no token of the vocabulary joins to a word."""
         if self._format == ".model":
-            return partial(SentencePieceProcessor(model_proto=self._definition).encode, num_threads=1)
+            tokens = [self._library.id_to_piece(number).replace("▁", " ") for number in range(len(self._library))]
+        else:
+            ids = [[number] for number in self._library.get_vocab().values()]
+            tokens = self._library.decode_batch(ids, skip_special_tokens=False)
+        joined = {gap for token in tokens for gap in _GAP_IN_TOKEN.findall(token)}
+        return "".join(gap for gap in _GAPS if gap not in joined)
+
+    @cached_property
+    def _library(self) -> SentencePieceProcessor | Tokenizer:
+        if self._format == ".model":
+            return SentencePieceProcessor(model_proto=self._definition, num_threads=1)
         # A task has one core, and the library would start a thread for each core of the machine.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+        return tokenizer
+
+    def _encode_batch(self, texts: list[str]) -> list:
+        if self._format == ".model":
+            return self._library.encode(texts)
+        return self._library.encode_batch_fast(texts, add_special_tokens=False)
 
     @cached_property
     def _memos(self) -> tuple[PieceMemo, PieceMemo]:
         """Some tokenizers mark the start of a text. Later pieces are then counted as they come out after a word."""
-        word, next_word, both = map(len, self._encode_batch(["a", " b", "a b"]))
-        context = "" if word + next_word == both else "a"
+        later = [f"{gap}b".encode() for gap in self.safe_gaps]
+        context = "" if self._lengths("", later) == self._lengths("a", later) else "a"
         return (
             PieceMemo(partial(self._lengths, ""), pa.int64(), MEMO_BYTES // 8),
             PieceMemo(partial(self._lengths, context), pa.int64()),

@@ -15,17 +15,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from portledger.llm import queries
 from portledger.llm.batches import byte_slices
 from portledger.llm.byte_bpe import SPLIT_PATTERN, Decoder, Encoder, PrefixTable, Vocabulary, edit_encoded, encode_texts
-from portledger.llm.pieces import PieceMemo, tokenizer_file
+from portledger.llm.pieces import PieceMemo, cut_into_pieces, tokenizer_file
 from portledger.llm.token_counts import TokenCounter
 from tests.llm.corpora import ODD_TEXTS, read_rows
 from tests.support import assert_rows, frame, plan_of, sample_dir
 
-FRAGMENTS = "ab the in ing 's 'll . , .. ! - 1 00 é 日 😀 A <|endoftext|>".split()
-FRAGMENTS += [*" " * 6, *"\n\t\xa0\u2003\x1c\u0301"]
+FRAGMENTS = "ab the in ing 's 'll . , .. ! - 1 00 é 日 。 😀 A <|endoftext|>".split()
+FRAGMENTS += [*" " * 6, *"\n\n\r\t\xa0\u2003\u3000\x85\x1c\u0301"]
 
 
 def tricky_texts(count: int) -> list[str]:
@@ -125,6 +126,21 @@ def test_counts_of_pieces_add_up_to_those_of_whole_texts(name):
     assert counter(pa.array([b"", b""])).to_pylist() == [0, 0]
 
 
+@pytest.mark.parametrize("name", [queries.TOKENIZER, "word_bpe_49k.json", "piece_bpe_32k.model"])
+def test_a_text_without_spaces_is_cut_at_its_line_breaks(name):
+    text, counter = "\n".join(f"第{line}行。" for line in range(500)), TokenCounter(tokenizer_file(name))
+    texts = pa.array([text], pa.binary())
+    assert " " in counter.safe_gaps
+    assert len(cut_into_pieces(texts, gaps=counter.safe_gaps.encode())[0]) == 500
+    assert counter(texts).to_pylist() == whole_counts(name, [text])
+
+
+def test_texts_are_not_cut_where_a_token_spans_words(tmp_path):
+    tokens = {token: number for number, token in enumerate(["a", "b", " ", "\n", "a ", "a b"])}
+    Tokenizer(BPE(tokens, [("a", " "), ("a ", "b")])).save(str(tmp_path / "phrases.json"))
+    assert TokenCounter(tmp_path / "phrases.json")(pa.array([b"a b\na b", b"b a"])).to_pylist() == [3, 3]
+
+
 def test_token_counts_of_whole_tables(spark, odd_corpus):
     for data_dir in (odd_corpus, sample_dir("sf0.001")):
         ids, texts = zip(*((doc_id, text or "") for doc_id, text, *_ in read_rows(data_dir, "documents")))
