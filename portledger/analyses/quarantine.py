@@ -13,60 +13,60 @@ from portledger.operators.joins import join_dimension, join_required, mark_refer
 from portledger.operators.rules import repair, repaired_columns, screen
 from portledger.plans.feeds import CORES, DEVICES, Feed
 from portledger.plans.loads import Loads
+from portledger.sources.scratch import save, scratch_scope
 from portledger.sources.warehouse import Warehouse
-from portledger.tables import Table
+from portledger.tables import ARRIVAL, Table
+
+_ROW = [*ARRIVAL, "origin"]
 
 
 def quarantine_table(feed: Feed) -> Table:
     return Table(f"{feed.name}_quarantine", {**feed.table.types, "reason": "string", "kept_seq": "bigint"})
 
 
-def _mark_ambiguous(rows: DataFrame) -> DataFrame:
-    repeated = duplicate_keys(rows.where(F.isnull("reason")), ["epe_name"])
-    ambiguous = F.when(F.isnotnull("row_count"), "ambiguous")
-    return join_dimension(rows, repeated, ["epe_name"]).withColumns(
-        {"reason": F.coalesce("reason", ambiguous), "kept_seq": F.lit(None).cast("bigint")}
-    )
+def _mark_ambiguous(passing: DataFrame) -> DataFrame:
+    marked = join_dimension(passing, duplicate_keys(passing, ["epe_name"]), ["epe_name"])
+    return marked.select(*_ROW, F.when(F.isnotnull("row_count"), "ambiguous").alias("reason"), "kept_seq")
 
 
-def _mark_duplicates(rows: DataFrame, key: str) -> DataFrame:
+def _mark_duplicates(passing: DataFrame, key: str) -> DataFrame:
     """The first row of each key is picked out and joined back, so a key's other rows never meet in one task."""
-    passing, arrival = F.isnull("reason"), F.struct("arrival_seq", "origin")
-    firsts = one_per_key(rows.where(passing), [key], ["arrival_seq", "origin"]).select(key, arrival.alias("first"))
-    duplicate = passing & (arrival != F.col("first"))
-    return join_dimension(rows, never_broadcast(firsts), [key]).withColumns(
-        {
-            "reason": F.coalesce("reason", F.when(duplicate, "duplicate")),
-            "kept_seq": F.when(duplicate, F.col("first.arrival_seq")),
-        }
+    arrival = F.struct("arrival_seq", "origin")
+    firsts = one_per_key(passing, [key], ["arrival_seq", "origin"]).select(key, arrival.alias("first"))
+    duplicate = arrival != F.col("first")
+    return join_dimension(passing, never_broadcast(firsts), [key]).select(
+        *_ROW,
+        F.when(duplicate, "duplicate").alias("reason"),
+        F.when(duplicate, F.col("first.arrival_seq")).alias("kept_seq"),
     )
 
 
-def _with_sent_values(raw: DataFrame, columns: list[str]) -> DataFrame:
-    return raw.selectExpr("*", *[f"{name} AS sent_{name}" for name in columns])
-
-
 def row_outcomes(feed: Feed, raw: DataFrame, devices: DataFrame | None = None) -> DataFrame:
-    """Every row of one batch as sent, with the first ``reason`` for which the load discards it, or null.
+    """The arrival and ``origin`` of every row of one batch, with the first ``reason`` to discard it, or null.
 
     A duplicate also names the row that is loaded in its place, as ``kept_seq``. ``raw`` needs the column ``origin``,
     which tells exact copies apart (see ``with_origin``), and cores need the master of ``devices``.
+
+    The rules and the devices are consulted once, on the few columns that they need. Only the keys of the rows that
+    pass them are then compared with each other.
     """
-    rules = feed.rules()
-    repaired = repaired_columns(rules)
-    rows = feed.with_key(screen(_with_sent_values(raw, repaired), rules))
+    rows = feed.with_key(screen(raw, feed.rules()))
     if feed is CORES:
         rows = mark_referenced(rows, devices, {"ne_id": "epe_name"}, "known")
         rows = rows.withColumn("reason", F.coalesce("reason", F.when(~F.col("known"), "unknown_device")))
-    rows = _mark_ambiguous(rows) if feed is DEVICES else _mark_duplicates(rows, feed.key)
-    as_sent = [f"sent_{name} AS {name}" if name in repaired else name for name in feed.table.columns]
-    return rows.selectExpr(*as_sent, "reason", "kept_seq")
+    screened = save(rows.select(*_ROW, feed.key, "reason")).withColumn("kept_seq", F.lit(None).cast("bigint"))
+    passing, rejected = screened.where(F.isnull("reason")), screened.where(F.isnotnull("reason")).drop(feed.key)
+    return stack([rejected, _mark_ambiguous(passing) if feed is DEVICES else _mark_duplicates(passing, feed.key)])
 
 
 def quarantine(warehouse: Warehouse, feed: Feed, raw: DataFrame, devices: DataFrame | None = None) -> DataFrame:
-    """Store the rows that loading ``raw`` discards, whole and with their reason, and return them as stored."""
-    lost = row_outcomes(feed, raw, devices).where(F.isnotnull("reason"))
-    return warehouse.full_refresh(quarantine_table(feed), lost)
+    """Store the rows that loading ``raw`` discards, whole and with their reason, and return them as stored.
+
+    Whole rows enter just one join, on their own identity, which no device or key can make uneven.
+    """
+    with scratch_scope():
+        lost = row_outcomes(feed, raw, devices).where(F.isnotnull("reason"))
+        return warehouse.full_refresh(quarantine_table(feed), raw.join(lost, _ROW))
 
 
 def balanced_totals(outcomes: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -117,7 +117,8 @@ def repair_trail(feed: Feed, raw: DataFrame) -> DataFrame:
     rules = feed.rules()
     columns = repaired_columns(rules)
     pairs = ", ".join(f"'{name}', sent_{name}, {name}" for name in columns)
-    values = repair(_with_sent_values(raw, columns), rules).selectExpr(
+    with_sent_values = raw.selectExpr("*", *[f"{name} AS sent_{name}" for name in columns])
+    values = repair(with_sent_values, rules).selectExpr(
         f"'{feed.name}' AS table_name",
         "arrival_seq",
         f"stack({len(columns)}, {pairs}) AS (column_name, old_value, new_value)",

@@ -3,7 +3,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from portledger import tables
-from portledger.analyses.quarantine import balanced_totals, quarantine
+from portledger.analyses.quarantine import balanced_totals, quarantine, row_outcomes
 from portledger.plans.feeds import CORES, FEEDS
 from portledger.queries.common import one_run
 from portledger.queries.quality import feed_row_accounting
@@ -25,6 +25,13 @@ def test_lost_rows_are_stored_as_sent_and_one_of_several_copies_is_kept(spark, w
     )
 
 
+def test_outcomes_come_from_stored_keys_without_another_look_at_feed_or_devices(spark, awkward_dir):
+    raw, devices = read_tables(spark, awkward_dir, tables.CORE_FEED, tables.DEVICE_MASTER)
+    outcomes = row_outcomes(CORES, with_origin(raw), devices)
+    assert not set(outcomes.inputFiles()) & {*raw.inputFiles(), *devices.inputFiles()}
+    assert_rows(outcomes.select("origin"), with_origin(raw).select("origin"))
+
+
 def test_the_rows_counted_as_loaded_are_those_that_the_loads_merge(spark, awkward_dir):
     totals = feed_row_accounting(spark, awkward_dir).where("outcome = 'loaded'")
     merged = {feed: one_run(spark, awkward_dir, feed).master(feed, empty_table(spark, feed.master)) for feed in FEEDS}
