@@ -70,16 +70,28 @@ class Directory:
         return Directory(part for prefix in self.prefixes for part in parts(prefix))
 
 
+def _worth_holding(sizes: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """Which texts wait for further copies: the most repeated, and the latest long ones, which rarely share a batch.
+
+    Each kind takes a few megabytes, or four texts if those are longer.
+    """
+    most_repeated = np.argsort(-copies, kind="stable")[: np.count_nonzero(copies > 1)]
+    latest_long = np.flatnonzero((copies == 1) & (sizes > _OUTPUT_BYTES // 16))[::-1]
+    waits = np.zeros(len(sizes), bool)
+    for ranked in (most_repeated, latest_long):
+        waits[ranked] = np.cumsum(sizes[ranked].clip(max=_OUTPUT_BYTES // 4)) <= _OUTPUT_BYTES
+    return waits
+
+
 def _combine_and_route(slots: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts that have come more than once are held back, up to a few megabytes, to meet their further copies."""
+    """Merge the copies within each batch and with the texts held back from earlier ones, and add the ``bucket``."""
     shift, held = np.uint64(65 - len(slots).bit_length()), _ENTRY_SCHEMA.empty_table()
     for batch in batches:
         routed = pa.table([*batch.columns, slots[batch["key"].to_numpy().view(np.uint64) >> shift]], schema=held.schema)
         texts = pa.concat_tables([held, routed]).group_by(["key", "text", "size"], use_threads=False)
         sums = texts.aggregate([("keep_id", "max"), ("group_size", "sum"), ("chain_length", "max"), ("bucket", "max")])
         entries = sums.rename_columns(held.schema.names)
-        repeated = entries["group_size"].to_numpy() > 1
-        waits = repeated & (entries["size"].to_numpy()[repeated].sum() <= _OUTPUT_BYTES)
+        waits = _worth_holding(entries["size"].to_numpy(), entries["group_size"].to_numpy())
         held = entries.filter(waits)
         yield from entries.filter(~waits).to_batches()
     yield from held.to_batches()
@@ -207,6 +219,8 @@ def find_copies(
 
     Of identical texts, the one with the largest integer id stays. A null text equals the empty one, and a null id
     loses to any other. Rows that repeat both id and text each count in ``group_size`` and share their verdict.
+
+    Each bucket is one task and one folder. Owners stream their buckets, so for many terabytes raise ``bucket_bytes``.
     """
     result = scratch_folder(docs.sparkSession)
     with scratch_scope():
@@ -214,6 +228,8 @@ def find_copies(
         return save(index.add(docs, "all", id_column, text_column), result)
 
 
-def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def drop_copies(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", bucket_bytes: int = BUCKET_BYTES
+) -> DataFrame:
     """Exactly one row for each distinct text, with all its columns: the one that ``find_copies`` keeps."""
-    return kept_rows(docs, find_copies(docs, id_column, text_column), id_column, text_column)
+    return kept_rows(docs, find_copies(docs, id_column, text_column, bucket_bytes), id_column, text_column)

@@ -4,11 +4,12 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from portledger.llm import queries
-from portledger.llm.exact_dedup import FIRST_DEPTH, Directory, TextIndex, drop_copies
+from portledger.llm.exact_dedup import FIRST_DEPTH, Directory, TextIndex, _combine_and_route, drop_copies
 from portledger.llm.queries_sql import EXACT_COPIES
 from tests.support import assert_rows, frame, sample_dir
 
@@ -47,6 +48,17 @@ def test_a_growing_index_tells_texts_apart_also_when_keys_collide(spark, tmp_pat
     add("second", second, first + second)
 
 
+@pytest.mark.parametrize("length, per_batch", [(100, 5), (6 * 2**20, 1)])
+def test_a_frequent_text_leaves_its_partition_once_however_long_it_is(length, per_batch):
+    def entry(key: int, text: bytes, doc_id: int) -> dict:
+        return {"key": key, "text": text, "size": len(text), "keep_id": doc_id, "group_size": 1, "chain_length": 1}
+
+    batches = ([entry(0, b"x" * length, n)] * per_batch + [entry(n, bytes([n]) * 2**19, -n)] for n in range(1, 21))
+    routed = _combine_and_route(Directory().slots(), map(pa.RecordBatch.from_pylist, batches))
+    sent = zip(*pa.Table.from_batches(routed).select(["key", "keep_id", "group_size"]).to_pydict().values())
+    assert_rows(sent, [(0, 20, 20 * per_batch), *[(n, -n, 1) for n in range(1, 21)]])
+
+
 def test_one_unchanged_row_of_each_text_stays(odd_docs, odd_rows):
     kept = drop_copies(odd_docs).collect()
     in_order = sorted(odd_rows, key=lambda row: -1 if row[0] is None else row[0])
