@@ -50,7 +50,7 @@ def _run_starts(stored: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def with_offsets(stored: DataFrame, starts: DataFrame) -> DataFrame:
-    """Add ``group``, ``size``, ``offset`` (the size of the group's earlier rows) and any extra columns of ``starts``."""
+    """Add ``group``, ``size``, ``offset`` (the size of the group's earlier rows) and extra columns of ``starts``."""
     placed = stored.hint("merge").join(_run_starts(stored, starts), "run").select("*", "run.group", "run.size")
     offset = F.col("start") + _size_before(Window.partitionBy("run").orderBy(F.lit(0)))
     return placed.withColumn("offset", offset).drop("run", "start")
