@@ -1,14 +1,16 @@
 """Counting tokens with a tokenizer's own library, without ever handing token ids to Spark.
 
 Texts reach the library through an Arrow function. They are cut at the white space that no token reaches across, also
-at line breaks, since some scripts have no spaces. The pieces not seen before are encoded in batches of equal bytes,
-and only lengths come back.
+at line breaks, since some scripts have no spaces. A piece that is still long is cut where a word meets a sign. The
+pieces not seen before are encoded in batches of equal bytes, and only lengths come back.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import string
+from collections.abc import Iterator
 from functools import cached_property, partial
 from pathlib import Path
 
@@ -24,6 +26,10 @@ from portledger.llm.pieces import MEMO_BYTES, PieceMemo, cut_into_pieces
 BATCH_BYTES = 2**18
 _GAPS = " \t\n\r"
 _GAP_IN_TOKEN = re.compile(r"\S(\s)")
+# Punctuation of ASCII and of scripts without spaces. Some tokenizers take an underscore for part of a word.
+_SIGNS = string.punctuation.replace("_", "") + "、。，！？"
+_AFTER_WORD = r"(?<=[^\W_])"
+_WORD = "a"
 
 
 class TokenCounter:
@@ -46,14 +52,28 @@ class TokenCounter:
     @cached_property
     def safe_gaps(self) -> str:
         """The white space that texts are cut before: that which no token of the vocabulary joins to a word."""
-        if self._format == ".model":
-            tokens = [self._library.id_to_piece(number).replace("▁", " ") for number in range(len(self._library))]
-        else:
-            ids = [[number] for number in self._library.get_vocab().values()]
-            tokens = self._library.decode_batch(ids, skip_special_tokens=False)
-        joined = {gap for token in tokens for gap in _GAP_IN_TOKEN.findall(token)}
+        joined = {gap for token in self._tokens() for gap in _GAP_IN_TOKEN.findall(token)}
         return "".join(gap for gap in _GAPS if gap not in joined)
 
+    @cached_property
+    def safe_signs(self) -> str:
+        """The signs that long pieces are cut before: those that the tokenizer never joins to a word before them."""
+        joined = {sign for token in self._tokens() for sign in re.findall(_AFTER_WORD + r"\W", token)}
+        return "".join(sign for sign in _SIGNS if sign not in joined and self._ends_a_word(sign))
+
+    def _tokens(self) -> list[str]:
+        if self._format == ".model":
+            return [self._library.id_to_piece(number).replace("▁", " ") for number in range(len(self._library))]
+        ids = [[number] for number in self._library.get_vocab().values()]
+        return self._library.decode_batch(ids, skip_special_tokens=False)
+
+    def _ends_a_word(self, sign: str) -> bool:
+        """Tokens of a .json file may hold parts of characters, so there the split into words has to agree as well."""
+        if self._format == ".model":
+            return True
+        splitter = self._library.pre_tokenizer
+        return splitter is not None and len(splitter.pre_tokenize_str(_WORD + sign)) == 2
+
     @cached_property
     def _library(self) -> SentencePieceProcessor | Tokenizer:
         if self._format == ".model":
@@ -74,19 +94,39 @@ class TokenCounter:
     def _memos(self) -> tuple[PieceMemo, PieceMemo]:
         """Some tokenizers mark the start of a text. Later pieces are then counted as they come out after a word."""
         later = [f"{gap}b".encode() for gap in self.safe_gaps]
-        context = "" if self._lengths("", later) == self._lengths("a", later) else "a"
+        context = "" if self._lengths("", later) == self._lengths(_WORD, later) else _WORD
         return (
             PieceMemo(partial(self._lengths, ""), pa.int64(), MEMO_BYTES // 8),
             PieceMemo(partial(self._lengths, context), pa.int64()),
         )
 
+    def _length(self, text: str) -> int:
+        return len(self._encode_batch([text])[0])
+
     def _lengths(self, context: str, pieces: list[bytes]) -> list[int]:
-        lengths, own_length = [], len(self._encode_batch([context])[0])
+        lengths, own_length = [], self._length(context)
         for batch in byte_slices(pa.array(pieces, pa.large_binary()), self._batch_bytes):
             strings = [context + piece.decode(errors="replace") for piece in batch.to_numpy(zero_copy_only=False)]
-            lengths += [len(encoding) - own_length for encoding in self._encode_batch(strings)]
+            if len(strings) == 1:
+                lengths.append(self._length_in_parts(strings[0]) - own_length)
+            else:
+                lengths += [len(encoding) - own_length for encoding in self._encode_batch(strings)]
         return lengths
 
+    def _length_in_parts(self, piece: str) -> int:
+        """For a piece that fills a batch alone. The libraries take many times its size in memory."""
+        parts = self._parts(piece)
+        return self._length(next(parts)) + sum(self._length(_WORD + part) - self._length(_WORD) for part in parts)
+
+    def _parts(self, piece: str) -> Iterator[str]:
+        start, characters = 0, self._batch_bytes // 4 + 1
+        if len(piece) > characters and self.safe_signs:
+            word_ends = re.compile(f"{_AFTER_WORD}[{re.escape(self.safe_signs)}]")
+            while sign := word_ends.search(piece, start + characters):
+                yield piece[start : sign.start()]
+                start = sign.start()
+        yield piece[start:]
+
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | Path, text_column: str = "text") -> DataFrame:
     """Add ``n_tokens``: the length of each whole text's encoding, without added special tokens, truncation or padding.

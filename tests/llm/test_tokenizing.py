@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import string
 import struct
 import sys
 from functools import cache
@@ -135,6 +136,18 @@ def test_a_text_without_spaces_is_cut_at_its_line_breaks(name):
     assert counter(texts).to_pylist() == whole_counts(name, [text])
 
 
+@pytest.mark.parametrize("name", [queries.TOKENIZER, "word_bpe_49k.json", "piece_bpe_32k.model"])
+def test_a_text_without_any_white_space_reaches_the_library_in_small_parts(name, monkeypatch):
+    draw, fragments = random.Random(3), [*filter(str.strip, FRAGMENTS), *string.punctuation, *"½，", "<s>"]
+    texts = ["".join(draw.choices(fragments, k=20_000)), "第一行。" * 5000, '{"key":[12,3.5e-7]},' * 2000]
+    counter, sizes = TokenCounter(tokenizer_file(name), batch_bytes=16), []
+    encode = counter._encode_batch
+    monkeypatch.setattr(counter, "_encode_batch", lambda parts: sizes.extend(map(len, parts)) or encode(parts))
+    texts += [f"word {text}" for text in texts]
+    assert counter(pa.array(texts, pa.binary())).to_pylist() == whole_counts(name, texts)
+    assert max(sizes) < 500
+
+
 def test_texts_are_not_cut_where_a_token_spans_words(tmp_path):
     tokens = {token: number for number, token in enumerate(["a", "b", " ", "\n", "a ", "a b"])}
     Tokenizer(BPE(tokens, [("a", " "), ("a ", "b")])).save(str(tmp_path / "phrases.json"))
