@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portledger.llm.batches import as_lists, as_matrix, prepare_workers
-from portledger.llm.components import unite, with_component_minimum
+from portledger.llm.components import with_component_minimum
+from portledger.llm.cosine_links import LinkTally
 from portledger.llm.small_world import FIRST_BEAM, MAX_LINKS, WIDEST_BEAM, Graph, layer_sizes
 from portledger.session import shuffle_partitions
 from portledger.sources.scratch import save
@@ -25,7 +26,6 @@ from portledger.sources.scratch import save
 SHARD_SIZE = 2**16
 MIN_RECALL = 0.95
 AUDIT_QUERIES = 128
-_PAIRS_AT_ONCE = 2**20
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -87,20 +87,6 @@ def _candidate_cells(graphs: list[Graph], min_recall: float) -> tuple[np.ndarray
     return cells, np.column_stack([one, other])[(one != other) | (np.bincount(cells)[one] > 1)]
 
 
-def _verified(vectors: np.ndarray, cells: np.ndarray, candidates: np.ndarray, threshold: float) -> Iterator[tuple]:
-    """Each pair of vectors from candidate cells that reaches the threshold, once, in bounded blocks."""
-    members = np.split(np.argsort(cells, kind="stable"), np.cumsum(np.bincount(cells))[:-1])
-    own_cells, firsts = np.unique(candidates[:, 0], return_index=True)
-    for cell, partner_cells in zip(own_cells, np.split(candidates[:, 1], firsts[1:])):
-        partners = np.concatenate([members[partner] for partner in partner_cells])
-        partner_vectors, step = vectors[partners], max(_PAIRS_AT_ONCE // len(partners), 1)
-        for start in range(0, len(members[cell]), step):
-            block = members[cell][start : start + step]
-            once = (cells[partners] != cell) | (block[:, None] < partners)
-            rows, columns = np.nonzero(once & (vectors[block] @ partner_vectors.T >= threshold))
-            yield block[rows], partners[columns]
-
-
 def _search_shards(threshold: float, min_recall: float, rows: pa.Table) -> pa.Table:
     """For each ``node`` with links in one shard or between two: the rows linked to it, and the ``root`` it reaches."""
     rows = rows.sort_by([("shard", "ascending"), ("position", "ascending")])
@@ -108,12 +94,10 @@ def _search_shards(threshold: float, min_recall: float, rows: pa.Table) -> pa.Ta
     bounds = [*np.flatnonzero(rows["position"].to_numpy() == 0), len(rows)]
     graphs = [_stored_graph(rows[shard], vectors[shard], threshold) for shard in map(slice, bounds, bounds[1:])]
 
-    linked, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
-    for one, other in _verified(vectors, *_candidate_cells(graphs, min_recall), threshold):
-        np.add.at(linked, one, copies[other])
-        np.add.at(linked, other, copies[one])
-        unite(roots, one, other)
-    return pa.table({"node": nodes, "linked": linked, "root": nodes[roots]}).filter(linked > 0)
+    cells, candidates = _candidate_cells(graphs, min_recall)
+    tally = LinkTally(vectors, copies, cells, threshold)
+    tally.verify(candidates)
+    return pa.table({"node": nodes, "linked": tally.linked, "root": nodes[tally.roots()]}).filter(tally.linked > 0)
 
 
 def _comparable(label: Column, vector: Column) -> Column:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from portledger.llm import queries
+from portledger.llm.cosine_links import LinkTally, settle
 from portledger.llm.embedding_dedup import audited_beam, find_similar_vectors
 from portledger.llm.small_world import FIRST_BEAM, WIDEST_BEAM, Graph
 from tests.llm.corpora import groups_of, write_corpus
@@ -50,6 +51,29 @@ def test_the_audit_widens_the_beam_for_a_poor_graph_and_ends_in_an_exact_scan():
     assert beam > WIDEST_BEAM
 
 
+@pytest.mark.parametrize("threshold", [0.1, 0.93, 0.999])
+@pytest.mark.parametrize("length", [1, 2, 3, 16])
+def test_the_tally_over_all_pairs_of_cells_equals_brute_force(length, threshold):
+    random = np.random.default_rng(length)
+    cells = random.integers(40, size=400) ** 2 // 40
+    spreads = random.choice([0, 0.01, 0.1, 0.4, 5], size=(40, 1))
+    vectors = unit(random.standard_normal((8, length))[cells % 8] + spreads[cells] * random.normal(size=(400, length)))
+    cells[:30], copies = np.arange(40, 70), random.integers(1, 2**40, size=400)
+    tally, used = LinkTally(vectors, copies, cells, threshold), np.unique(cells)
+    tally.verify(used[np.column_stack(np.triu_indices(len(used)))])
+
+    linked = (vectors @ vectors.T >= threshold) & ~np.eye(400, dtype=bool)
+    assert tally.linked.tolist() == (linked @ copies).tolist()
+    assert tally.roots().tolist() == list(map(min, groups_of(400, np.argwhere(linked).tolist())))
+
+
+def test_a_tight_crowd_is_settled_without_comparing_its_pairs():
+    normal = np.random.default_rng(0).standard_normal
+    crowd, strangers = unit(normal(48) + 0.1 * normal((5000, 48))), unit(normal((100, 48)))
+    sure, in_doubt = settle(crowd, np.vstack([crowd, strangers]), 0.93)
+    assert sure.tolist() == [True] * 5000 + [False] * 100 and not in_doubt.any()
+
+
 def test_odd_vectors(spark, tmp_path):
     cases = [
         ((9, [1.0, 0.0], 1), (3, 3)),
