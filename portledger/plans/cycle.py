@@ -54,14 +54,15 @@ def run_load(
     earlier = _batches_loaded(warehouse.finished_steps(), name)
     with warehouse.step(*([] if earlier else [name])) as step:
         ledger = Ledger(step, feed, consumer)
-        dates = delivery_dates(raw) if ledger.dates else []
-        new = ledger.unconsumed(raw, dates)
-        if (earlier or dates) and new.isEmpty():
+        sent = delivery_dates(raw) if earlier or ledger.dates else []
+        new = ledger.unconsumed(raw, sent)
+        dates = delivery_dates(new) if ledger.dates & set(sent) else sent
+        if (earlier or sent) and not dates:
             return
         if earlier:
             step.names += (f"{name}#{earlier + 1}",)
         loads = Loads.on_date(step.read, {feed: new}, _time_of(run).date())
-        run_together(step.spark, partial(store_loads, step, loads, outputs), partial(ledger.record, new))
+        run_together(step.spark, partial(store_loads, step, loads, outputs), partial(ledger.record, new, dates))
 
 
 def run_report(warehouse: Warehouse, geography: DataFrame, run: Run, source: str = SOURCE_SYSTEM) -> None:

@@ -34,5 +34,9 @@ class Ledger:
         """The rows that are new. ``dates`` must cover their deliveries."""
         return rows.join(self.consumed(dates), list(ARRIVAL), "left_anti") if self.dates & set(dates) else rows
 
-    def record(self, rows: DataFrame) -> None:
-        self._step.append_by_day(self._table, rows.select(*ARRIVAL), F.col("delivery_date"))
+    def record(self, rows: DataFrame, dates: Collection[date] = ()) -> None:
+        """Mark rows as consumed. Known ``dates`` are written anew, so that batches add no further folders to them."""
+        again, arrivals = self.dates & set(dates), rows.select(*ARRIVAL)
+        if again:
+            arrivals = arrivals.unionByName(self.consumed(again))
+        self._step.append_by_day(self._table, arrivals, F.col("delivery_date"), replacing=again)

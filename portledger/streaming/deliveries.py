@@ -135,5 +135,6 @@ class StreamJob:
 
     def _store(self, warehouse: Warehouse, new: Deliveries) -> None:
         with warehouse.step() as step:
-            records = [partial(self._ledger(step, feed).record, new.rows[feed]) for feed in new.feeds_with_rows]
+            ledgers = {feed: self._ledger(step, feed) for feed in new.feeds_with_rows}
+            records = [partial(ledger.record, new.rows[feed], new.dates[feed]) for feed, ledger in ledgers.items()]
             run_together(step.spark, partial(self.stores, step, new), *records)

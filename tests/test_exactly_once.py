@@ -7,10 +7,11 @@ import pytest
 from portledger import tables
 from portledger.plans.cycle import run_load
 from portledger.plans.feeds import CIRCUITS, CORES, CUSTOMERS, DEVICES, FEEDS
+from portledger.plans.ledger import FULL_LOAD
 from portledger.queries import streams_sql
 from portledger.queries.common import new_warehouse, stored_rows
 from portledger.sources.parquet import read_table
-from portledger.sources.warehouse import Warehouse
+from portledger.sources.warehouse import Warehouse, day_of
 from portledger.streaming.loads import load_job
 from portledger.streaming.open_dates import LATE_REMARK, late_rows_table
 from portledger.streaming.report_upkeep import rebuild_live_report, report_upkeep_job
@@ -53,6 +54,8 @@ class Source:
         assert_rows(self.warehouse.read(self.feed.master).select(value), zip(master.split()))
         assert_rows(self.warehouse.read(self.feed.archive).select(value), zip(archive.split()))
         assert_rows(self.log(audit), logged)
+        ledger = self.warehouse.journal.latest().tables[f"{self.feed.name}_consumed_by_{FULL_LOAD}"]
+        assert len(ledger) == len(set(map(day_of, ledger))), "The ledger keeps one folder per date"
 
     def log(self, remarks):
         entries = self.warehouse.read(tables.ERROR_LOG).where(f"remarks = '{remarks}'")
