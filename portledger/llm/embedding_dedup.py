@@ -21,11 +21,13 @@ from portledger.llm.components import with_component_minimum
 from portledger.llm.cosine_links import LinkTally
 from portledger.llm.small_world import FIRST_BEAM, MAX_LINKS, WIDEST_BEAM, Graph, layer_sizes
 from portledger.session import shuffle_partitions
-from portledger.sources.scratch import save
+from portledger.sources.scratch import save, scratch_folder
 
 SHARD_SIZE = 2**16
 MIN_RECALL = 0.95
 AUDIT_QUERIES = 128
+# One shuffle holds up to twice this many copies of the graphs, however many shards a label has.
+STEPS_PER_ROUND = 2
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -118,12 +120,29 @@ def _shard_graphs(nodes: DataFrame, threshold: float, shard_size: int) -> DataFr
     return save(shards.applyInArrow(lambda rows: _build_shard(threshold, rows), schema))
 
 
+def meeting_rounds(graphs: DataFrame) -> Iterator[DataFrame]:
+    """The rows of each pair of shards, ``low`` and ``high``, in rounds that hold only a few copies of each row.
+
+    The ``shards`` of a space stand in a ring, and a round pairs each ``shard`` with those a few steps further away.
+    """
+    furthest = (graphs.agg(F.max("shards")).first()[0] or 0) // 2
+    for first in range(0, furthest + 1, STEPS_PER_ROUND):
+        both_ways = F.lit([way * step for step in range(first, first + STEPS_PER_ROUND) for way in (1, -1)])
+        steps = F.filter(both_ways, lambda step: 2 * F.abs(step) <= F.col("shards"))
+        others = F.array_distinct(F.transform(steps, lambda step: F.pmod(F.col("shard") + step, "shards")))
+        meetings = graphs.withColumn("other", F.explode(others))
+        yield meetings.withColumns({"low": F.least("shard", "other"), "high": F.greatest("shard", "other")})
+
+
 def _search_all_shards(graphs: DataFrame, threshold: float, min_recall: float) -> DataFrame:
-    task, schema = ["space", "low", "high"], "node long, linked long, root long"
-    meetings = graphs.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    meetings = meetings.withColumns({"low": F.least("shard", "other"), "high": F.greatest("shard", "other")})
-    tasks = meetings.repartition(shuffle_partitions(graphs.sparkSession), *task).groupBy(*task)
-    return save(tasks.applyInArrow(lambda rows: _search_shards(threshold, min_recall, rows), schema))
+    """Each round is stored as it ends, so a lost executor costs only tasks of the current one."""
+    spark, task, schema = graphs.sparkSession, ["space", "low", "high"], "node long, linked long, root long"
+    path = scratch_folder(spark).path
+    for meetings in meeting_rounds(graphs):
+        tasks = meetings.repartition(shuffle_partitions(spark), *task).groupBy(*task)
+        found = tasks.applyInArrow(lambda rows: _search_shards(threshold, min_recall, rows), schema)
+        found.write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def find_similar_vectors(

@@ -5,10 +5,10 @@ import pytest
 
 from portledger.llm import queries
 from portledger.llm.cosine_links import LinkTally, settle
-from portledger.llm.embedding_dedup import audited_beam, find_similar_vectors
+from portledger.llm.embedding_dedup import STEPS_PER_ROUND, audited_beam, find_similar_vectors, meeting_rounds
 from portledger.llm.small_world import FIRST_BEAM, WIDEST_BEAM, Graph
 from tests.llm.corpora import groups_of, write_corpus
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -23,7 +23,7 @@ def clustered() -> np.ndarray:
     return np.vstack([lone, *near, lone[501] + 0.27 * normal((300, 48))]).astype(np.float32)
 
 
-@pytest.mark.parametrize("shard_size", [800, 10_000])
+@pytest.mark.parametrize("shard_size", [450, 800, 10_000])
 def test_recall_against_brute_force_and_no_false_link(spark, tmp_path, shard_size):
     vectors = clustered()
     data_dir = write_corpus(tmp_path, embeddings=[(number, row, 0) for number, row in enumerate(vectors.tolist())])
@@ -40,6 +40,15 @@ def test_recall_against_brute_force_and_no_false_link(spark, tmp_path, shard_siz
     assert np.mean([row.component_id == min(group) for row, group in zip(rows, groups)]) >= 0.99
 
 
+def test_all_shards_of_a_space_meet_once_and_no_round_grows_with_their_number(spark):
+    shards = [(count, shard) for count in (1, 2, 3, 4, 5, 8, 13) for shard in range(count)]
+    graphs = frame(spark, "shards bigint, shard bigint", shards)
+    rounds = [meetings.select("shards", "shard", "low", "high").collect() for meetings in meeting_rounds(graphs)]
+    expected = [(count, shard, *sorted([shard, other])) for count, shard in shards for other in range(count)]
+    assert_rows([row for rows in rounds for row in rows], expected)
+    assert max(map(len, rounds)) <= 2 * STEPS_PER_ROUND * len(shards)
+
+
 def test_the_audit_widens_the_beam_for_a_poor_graph_and_ends_in_an_exact_scan():
     vectors = unit(np.random.default_rng(1).standard_normal((1500, 48), np.float32))
     graph = Graph.build(vectors, 0.93)
