@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from portledger.plans.faults import SOURCE_SYSTEM
 from portledger.plans.feeds import CIRCUITS, CORES, CUSTOMERS, DEVICES, FEEDS, Feed
 from portledger.plans.ledger import FULL_LOAD, Ledger
-from portledger.plans.loads import ALL_OUTPUTS, Loads, Output, consumer_of, store_loads
+from portledger.plans.loads import ALL_OUTPUTS, Loads, Masters, Output, consumer_of, store_loads
 from portledger.plans.report import publish_report
 from portledger.session import run_together
 from portledger.sources.parquet import delivery_dates, read_table
-from portledger.sources.warehouse import Warehouse
+from portledger.sources.warehouse import Step, Warehouse
 from portledger.tables import GEOGRAPHY, REPORT, Table
 
 # The device audit reads the new circuit master, and the core load the new device master. No load reads customers.
@@ -42,6 +42,23 @@ def _batches_loaded(finished: Collection[str], name: str) -> int:
     return sum(done.partition("#")[0] == name for done in finished)
 
 
+def _write_load(
+    step: Step, masters: Masters, feed: Feed, raw: DataFrame, run: Run, outputs: Sequence[Output] = ALL_OUTPUTS
+) -> None:
+    consumer = consumer_of(outputs)
+    name = step_name(run, feed.name if consumer == FULL_LOAD else f"{feed.name}-{consumer}")
+    earlier = _batches_loaded(step.finished_before, name)
+    ledger = Ledger(step, feed, consumer)
+    sent = delivery_dates(raw) if earlier or ledger.dates else []
+    new = ledger.unconsumed(raw, sent)
+    dates = delivery_dates(new) if ledger.dates & set(sent) else sent
+    if dates or not earlier:
+        step.names += (f"{name}#{earlier + 1}" if earlier else name,)
+    if dates or not (earlier or sent):
+        loads = Loads.on_date(masters, {feed: new}, _time_of(run).date())
+        run_together(step.spark, partial(store_loads, step, loads, outputs), partial(ledger.record, new, dates))
+
+
 def run_load(
     warehouse: Warehouse, feed: Feed, raw: DataFrame, run: Run, outputs: Sequence[Output] = ALL_OUTPUTS
 ) -> None:
@@ -49,20 +66,17 @@ def run_load(
 
     A load with only some ``outputs`` keeps its own record, and leaves the rows to the full load as well.
     """
-    consumer = consumer_of(outputs)
-    name = step_name(run, feed.name if consumer == FULL_LOAD else f"{feed.name}-{consumer}")
-    earlier = _batches_loaded(warehouse.finished_steps(), name)
-    with warehouse.step(*([] if earlier else [name])) as step:
-        ledger = Ledger(step, feed, consumer)
-        sent = delivery_dates(raw) if earlier or ledger.dates else []
-        new = ledger.unconsumed(raw, sent)
-        dates = delivery_dates(new) if ledger.dates & set(sent) else sent
-        if (earlier or sent) and not dates:
-            return
-        if earlier:
-            step.names += (f"{name}#{earlier + 1}",)
-        loads = Loads.on_date(step.read, {feed: new}, _time_of(run).date())
-        run_together(step.spark, partial(store_loads, step, loads, outputs), partial(ledger.record, new, dates))
+    with warehouse.step() as step:
+        _write_load(step, step.read, feed, raw, run, outputs)
+
+
+def _once_devices_are_loaded(step: Step, raw: DataFrame, run: Run, master: Table) -> DataFrame:
+    """A master as the step found it, but the device master with the new rows of ``raw`` already merged in."""
+    if master is not DEVICES.master:
+        return step.read(master)
+    ledger = Ledger(step, DEVICES)
+    new = ledger.unconsumed(raw, delivery_dates(raw) if ledger.dates else [])
+    return Loads.on_date(step.read, {DEVICES: new}, _time_of(run).date()).master(DEVICES)
 
 
 def run_report(warehouse: Warehouse, geography: DataFrame, run: Run, source: str = SOURCE_SYSTEM) -> None:
@@ -86,12 +100,24 @@ def run_jobs(
     if unknown := set(jobs) - set(JOBS):
         raise ValueError(f"Unknown jobs {sorted(unknown)}; choose from {', '.join(JOBS)}")
 
+    def write_cores(step: Step) -> None:
+        masters = partial(_once_devices_are_loaded, step, read(DEVICES.table), run)
+        _write_load(step, masters, CORES, read(CORES.table), run)
+
     def run_chain(chain: Sequence[Feed]) -> None:
-        for place, feed in enumerate(chain):
-            if REPORT.name in jobs or any(dependent.name in jobs for dependent in chain[place:]):
+        if CORES in chain:
+            # The largest load works out the new devices for itself. So it runs beside the others and only commits last.
+            with warehouse.step() as step:
+                run_together(warehouse.spark, partial(run_chain, chain[:-1]), partial(write_cores, step))
+        else:
+            for feed in chain:
                 run_load(warehouse, feed, read(feed.table), run)
 
-    run_together(warehouse.spark, *[partial(run_chain, chain) for chain in LOAD_CHAINS])
+    def due(chain: Sequence[Feed]) -> Sequence[Feed]:
+        wanted = [place for place, feed in enumerate(chain, 1) if feed.name in jobs or REPORT.name in jobs]
+        return chain[: max(wanted, default=0)]
+
+    run_together(warehouse.spark, *[partial(run_chain, due(chain)) for chain in LOAD_CHAINS])
     if REPORT.name in jobs:
         run_report(warehouse, read(GEOGRAPHY), run, source)
 

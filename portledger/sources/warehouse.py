@@ -164,7 +164,8 @@ class Step:
         self.spark = warehouse.spark
         self.names = names
         self.dropped_days: list[str] = []
-        self._before = warehouse.journal.latest().tables
+        began_at = warehouse.journal.latest()
+        self._before, self.finished_before = began_at.tables, began_at.finished
         self.changes: dict[str, list[str]] = {}
         self._replaced: set[str] = set()
 

@@ -3,6 +3,7 @@
 import json
 from datetime import date, datetime
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -127,6 +128,26 @@ def test_a_cycle_that_fails_midway_resumes(spark, first_day, warehouse, small_di
         assert_rows(warehouse.read(table), first_day.read(table))
 
 
+def test_cores_load_beside_the_circuits_but_count_only_after_their_devices(spark, first_day, small_dir, tmp_path):
+    cores_begun = Event()
+
+    class SlowCircuits(Warehouse):
+        def new_folder(self, table, prefix):
+            if table is CORES.master:
+                cores_begun.set()
+            assert table is not CIRCUITS.master or cores_begun.wait(timeout=300)
+            return super().new_folder(table, prefix)
+
+    warehouse = SlowCircuits(spark, tmp_path / "warehouse")
+    with pytest.raises(AnalysisException):
+        run_cycle(warehouse, write_tables(tmp_path / "feeds", small_inventory(), without=CIRCUITS.table), TODAY)
+    assert cores_begun.is_set() and warehouse.finished_steps() == {step_name(TODAY, CUSTOMERS.name)}
+
+    cores_begun.clear()
+    run_cycle(warehouse, small_dir, TODAY)
+    assert_rows(warehouse.read(CORES.master), first_day.read(CORES.master))
+
+
 def test_the_next_day_from_the_command_line(spark, first_day, warehouse, tmp_path, capsys):
     nameless = {"epe_name": "", "ip": "10.0.0.2"}
     known_customer = small_inventory()[tables.CUSTOMER_FEED][7]
