@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from portledger.operators.cleaning import delete_where
 from portledger.operators.keys import match_columns, with_match_columns
+from portledger.operators.packing import Parcel
 from portledger.session import shuffle_partitions
 from portledger.sources.buckets import read_buckets, write_buckets
 from portledger.sources.files import Folder, NewFolder
@@ -206,7 +207,9 @@ class Step:
     ) -> None:
         """Of a table with one folder per value of ``part``, replace only ``parts`` with ``replaced(their rows)``."""
         old = [folder for folder in self.folders(table) if int(folder.rpartition("/part=")[2]) in parts]
-        rows = replaced(self.warehouse.read_folders(table, old)).withColumn("part", part).hint("rebalance", "part")
+        rows = replaced(self.warehouse.read_folders(table, old)).withColumn("part", part)
+        texts = Parcel.of("_texts", rows)
+        rows = texts.unpack(texts.pack(rows).hint("rebalance", "part"))
         self.swap_folders(table, old, self.warehouse.write(table, rows, part, "part"))
         self._replaced.add(table.name)
 

@@ -7,7 +7,7 @@ parts by a hash of the circuit, and only the parts with an affected circuit are
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from portledger.operators.cleaning import stack
 from portledger.operators.joins import drop_referenced, keep_referenced
+from portledger.operators.packing import Parcel
 from portledger.plans.feeds import CIRCUITS, CORES, CUSTOMERS, DEVICES, FEEDS, Feed
 from portledger.plans.loads import Loads
 from portledger.plans.report import (
@@ -34,6 +35,8 @@ from portledger.streaming.loads import loading_with
 from portledger.tables import LIVE_REPORT, MASTERS, Table
 
 REPORT_PARTS = 32
+# Above this share of all circuits, picking out their cores and profiles shuffles more than it saves.
+_SELECTIVE_SHARE = 0.25
 
 # How a circuit finds its rows in each other master, and all the columns of each master that bear on the report.
 _LINKS = {DEVICES: ON_DEVICE, CORES: ON_PORT, CUSTOMERS: ON_SERVICE}
@@ -45,33 +48,47 @@ _WATCHED = {
 }
 
 
+def _hash(names: Iterable[str]) -> Column:
+    return F.xxhash64(*map(F.lower, names))
+
+
 def _part() -> Column:
-    return F.pmod(F.xxhash64(F.lower("red_id")), F.lit(REPORT_PARTS))
+    return F.pmod(_hash(["red_id"]), F.lit(REPORT_PARTS))
 
 
 def _touched(master: DataFrame, link: Collection[str]) -> DataFrame:
-    """The ``link`` columns of the changed rows, as they are and as they were, since a row may have moved."""
+    """A hash of the ``link`` columns of the changed rows, as they are and as they were, since a row may have moved."""
     places = [F.struct(*link), F.struct(*[f"previous.{name}" for name in link])]
-    return master.where("previous IS NOT NULL").select(F.inline(F.array(*places)))
+    touched = master.where("previous IS NOT NULL").select(F.inline(F.array(*places))).dropna()
+    return touched.select(_hash(link).alias("_link")).distinct()
 
 
 def affected_circuits(circuits: DataFrame, merged: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The circuits that the merges changed, or whose device, port or service they changed."""
-    found = [merged[CIRCUITS].where("previous IS NOT NULL")] if CIRCUITS in merged else []
+    """The circuits that the merges changed, or whose device, port or service they changed.
+
+    The search shuffles only hashes. A collision merely rebuilds a circuit that did not need it.
+    """
+    circuit = _hash(["red_id"]).alias("_circuit")
+    found = [merged[CIRCUITS].where("previous IS NOT NULL").select(circuit)] if CIRCUITS in merged else []
     for feed, on in _LINKS.items():
         if feed in merged:
-            found.append(keep_referenced(circuits, _touched(merged[feed], on.values()), on))
-    keys = stack(rows.select("red_id") for rows in found)
-    return keep_referenced(circuits, keys, ["red_id"]).selectExpr(*CIRCUITS.master.columns)
+            links = circuits.dropna(subset=list(on)).select(circuit, _hash(on).alias("_link"))
+            found.append(links.join(_touched(merged[feed], on.values()), "_link", "left_semi").drop("_link"))
+    texts = Parcel("_texts", CIRCUITS.master.columns)
+    rows = circuits.select(circuit, texts.packed).join(stack(found).distinct(), "_circuit", "left_semi")
+    return texts.unpack(rows).drop("_circuit")
 
 
-def _report_rows_of(
-    circuits: DataFrame, devices: DataFrame, cores: DataFrame, customers: DataFrame, geography: DataFrame
-) -> DataFrame:
-    """The report rows of some circuits. Only their own ports and services are rolled up."""
+def _lookups_of(circuits: DataFrame, devices: DataFrame, cores: DataFrame, customers: DataFrame) -> list[DataFrame]:
+    """The other masters, cut down so that only the circuits' own ports and services are rolled up."""
     cores = keep_referenced(cores, circuits, {theirs: ours for ours, theirs in ON_PORT.items()})
     customers = keep_referenced(customers, circuits, {theirs: ours for ours, theirs in ON_SERVICE.items()})
-    return report_rows(circuits, devices, cores, customers, geography)
+    return [devices, cores, customers]
+
+
+def _unaffected(report: DataFrame, affected: DataFrame) -> DataFrame:
+    texts = Parcel.of("_texts", report, but=["red_id"])
+    return texts.unpack(drop_referenced(texts.pack(report), affected, ["red_id"]))
 
 
 def _update_masters_and_report(
@@ -86,11 +103,11 @@ def _update_masters_and_report(
         # What the earlier merge of the same dates had changed may now have been changed back.
         merged[feed] = stack([merged[feed], step.read(Table(feed.master.name, dict(merged[feed].dtypes)))])
     affected = save(affected_circuits(circuits, merged))
-    if parts := {part for (part,) in affected.select(_part()).distinct().collect()}:
-        rows = _report_rows_of(affected, *lookups, geography)
-        step.replace_parts(
-            LIVE_REPORT, _part(), parts, lambda stored: stack([drop_referenced(stored, affected, ["red_id"]), rows])
-        )
+    if per_part := dict(affected.groupBy(_part()).count().collect()):
+        if sum(per_part.values()) <= _SELECTIVE_SHARE * circuits.count():
+            lookups = _lookups_of(affected, *lookups)
+        rows = report_rows(affected, *lookups, geography)
+        step.replace_parts(LIVE_REPORT, _part(), per_part, lambda stored: stack([_unaffected(stored, affected), rows]))
 
 
 def rebuild_live_report(warehouse: Warehouse, geography: DataFrame) -> None:
