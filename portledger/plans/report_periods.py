@@ -5,30 +5,57 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portledger.functions.dates import date_array
+from portledger.operators.packing import Parcel
 from portledger.plans.loads import in_force
 from portledger.tables import REPORT, Table
 
 _CONTENT = {name: kind for name, kind in REPORT.types.items() if name != "updated"}
 REPORT_PERIODS = Table("epe_detail_periods", _CONTENT | {"copies": "bigint", "valid_from": "date", "valid_to": "date"})
 
+_RUNS_PER_BLOCK = 32
+
+
+def _occurrences(daily: DataFrame, runs: int) -> DataFrame:
+    """Per ``content``, the array ``seen``: each ``run`` that has it, in order, with its number of ``copies``."""
+    place = F.col("run") % _RUNS_PER_BLOCK
+    counts = [
+        F.struct((F.col("block") + number).alias("run"), F.count_if(place == number).alias("copies"))
+        for number in range(min(max(runs, 1), _RUNS_PER_BLOCK))
+    ]
+    blocks = daily.withColumn("block", F.col("run") - place).groupBy("content", "block")
+    contents = blocks.agg(F.array(*counts).alias("seen"))
+    if runs > _RUNS_PER_BLOCK:
+        contents = contents.groupBy("content").agg(F.sort_array(F.flatten(F.collect_list("seen"))).alias("seen"))
+    return contents.select("content", F.filter("seen", lambda entry: entry["copies"] > 0).alias("seen"))
+
+
+def _series_ends(side: int) -> Column:
+    """The entries of ``seen`` whose series does not go on in the run before (-1) or after (1) theirs."""
+
+    def is_end(entry: Column, place: Column) -> Column:
+        beside = F.get("seen", place + side)
+        return beside.isNull() | (beside["run"] != entry["run"] + side) | (beside["copies"] != entry["copies"])
+
+    return F.filter("seen", is_end)
+
 
 def compact_reports(reports: DataFrame, run_dates: Sequence[date]) -> DataFrame:
     """One row per content and unbroken series of ``run_dates`` on which the report has equally many ``copies`` of it.
 
-    Copies are counted first, so a content has at most one row per date in the window.
+    A content's copies are counted for a block of dates side by side, before the shuffle. A row that stays the same is
+    therefore shuffled once per block and not once per date, and its series are read off those counts.
     """
-    dates = date_array(sorted(run_dates))
-    run = F.array_position(dates, F.col("updated").cast("date")).cast("int").alias("run")
-    content = ["hash", *_CONTENT]
-    daily = reports.withColumn("hash", F.xxhash64(*_CONTENT)).groupBy(*content, run).agg(F.count("*").alias("copies"))
-    series = F.col("run") - F.row_number().over(Window.partitionBy(*content, "copies").orderBy("run"))
-    periods = daily.withColumn("series", series).groupBy(*content, "copies", "series")
-    bounds = [F.get(dates, F.min("run") - 1).alias("valid_from"), F.get(dates, F.max("run")).alias("valid_to")]
-    return periods.agg(*bounds).select(*REPORT_PERIODS.columns)
+    dates, content = date_array(sorted(run_dates)), Parcel("content", list(_CONTENT))
+    run = (F.array_position(dates, F.col("updated").cast("date")) - 1).cast("int").alias("run")
+    series = F.arrays_zip(_series_ends(-1).alias("first"), _series_ends(1).alias("last"))
+    periods = _occurrences(reports.select(content.packed, run), len(run_dates)).select("content", F.inline(series))
+    bounds = {"valid_from": F.get(dates, F.col("first.run")), "valid_to": F.get(dates, F.col("last.run") + 1)}
+    periods = periods.withColumns({"copies": F.col("first.copies"), **bounds})
+    return content.unpack(periods).select(*REPORT_PERIODS.columns)
 
 
 def report_on(periods: DataFrame, run_date: date) -> DataFrame:

@@ -1,6 +1,7 @@
 """How much the loads and the report shuffle and store. All inventory rows here are made up for the tests."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from portledger import tables
 from portledger.operators.packing import Parcel
 from portledger.plans import feeds, report
+from portledger.plans.report_periods import compact_reports
 from portledger.streaming.report_upkeep import affected_circuits
-from tests.support import assert_rows, frame, plan_of, table_of
+from tests.support import assert_rows, at, frame, plan_of, table_of
 
 
 @pytest.fixture(autouse=True)
@@ -43,3 +45,16 @@ def test_the_search_for_affected_circuits_shuffles_no_wide_rows(spark):
     affected = affected_circuits(circuits, {feeds.DEVICES: changed})
     assert max(shuffle_widths(affected)) == 2
     assert_rows(affected.select("red_id"), [("on e",)])
+
+
+@pytest.mark.parametrize(("runs", "shuffles"), [(32, 1), (70, 2)])
+def test_report_periods_shuffle_a_content_once_per_block_of_dates(spark, runs, shuffles):
+    times = [at(1) + timedelta(days=2 * run) for run in range(runs)]
+    dates = [time.date() for time in times]
+    rows = [{"role": "a", "updated": time} for time in times + times[5:-2]]
+    rows += [{"role": "A", "updated": time} for time in times[:30] + times[31:]]
+    periods = compact_reports(table_of(spark, tables.REPORT, rows), dates)
+    assert len(shuffle_widths(periods)) == shuffles
+    expected = [("a", 1, dates[0], dates[5]), ("a", 2, dates[5], dates[-2]), ("a", 1, dates[-2], None)]
+    expected += [("A", 1, dates[0], dates[30]), ("A", 1, dates[31], None)]
+    assert_rows(periods.select("role", "copies", "valid_from", "valid_to"), expected)
