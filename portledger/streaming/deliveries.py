@@ -27,7 +27,7 @@ from portledger.operators.dedup import one_per_key
 from portledger.plans.feeds import Feed
 from portledger.plans.ledger import Ledger
 from portledger.session import run_together
-from portledger.sources.parquet import delivery_dates, stream_feed
+from portledger.sources.parquet import stream_feed
 from portledger.sources.scratch import save, scratch_scope
 from portledger.sources.warehouse import Step, Warehouse
 from portledger.tables import ARRIVAL
@@ -65,6 +65,25 @@ def _sent_once(feed: Feed, rows: DataFrame) -> DataFrame:
     return rows.join(fullest, [*ARRIVAL, "sending"], "left_semi")
 
 
+def _new_rows(feed: Feed, ledger: Ledger, rows: DataFrame, dates: Sequence[date]) -> tuple[DataFrame, list[date]]:
+    """The unconsumed rows, each from one sending, and their dates.
+
+    The arrival numbers alone tell which dates bring anything new and which came twice. Whole rows are shuffled only for
+    a date that came twice or is partly consumed.
+    """
+    again = F.min("sending") != F.max("sending") if feed.repeats_rows else F.count("*") > 1
+    arrivals = ledger.unconsumed(rows.select(*ARRIVAL, "sending"), dates).groupBy(*ARRIVAL).agg(again.alias("again"))
+    came_twice = dict(arrivals.groupBy("delivery_date").agg(F.bool_or("again")).collect())
+
+    def unconsumed(days: Sequence[date]) -> DataFrame:
+        return ledger.unconsumed(rows.where(F.col("delivery_date").isin(days)), days)
+
+    new = [unconsumed([day for day, twice in came_twice.items() if not twice])]
+    if doubled := [day for day, twice in came_twice.items() if twice]:
+        new.append(_sent_once(feed, unconsumed(doubled)))
+    return stack(new), sorted(came_twice)
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A streaming job: the columns that it ``reads`` of each feed, and how it ``stores`` new deliveries.
@@ -111,9 +130,8 @@ class StreamJob:
             rows = batch.where(F.col("feed") == feed.name).select("sending", *self._columns(feed))
             if not (dates := sorted(day for name, day in sent if name == feed.name)):
                 return rows.drop("sending").limit(0), []
-            ledger = self._ledger(stored, feed)
-            new = save(_sent_once(feed, ledger.unconsumed(rows, dates)).select(*self._columns(feed)))
-            return new, delivery_dates(new) if ledger.dates & set(dates) else dates
+            new, dates = _new_rows(feed, self._ledger(stored, feed), rows, dates)
+            return save(new.select(*self._columns(feed))), dates
 
         rows, dates = zip(*run_together(stored.spark, *[partial(of_feed, feed) for feed in self.reads]))
         return Deliveries(dict(zip(self.reads, rows)), dict(zip(self.reads, dates)))

@@ -4,14 +4,16 @@ import re
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from portledger import tables
 from portledger.operators.packing import Parcel
 from portledger.plans import feeds, report
 from portledger.plans.report_periods import compact_reports
+from portledger.streaming.deliveries import StreamJob
 from portledger.streaming.report_upkeep import affected_circuits
-from tests.support import assert_rows, at, frame, plan_of, table_of
+from tests.support import assert_rows, at, frame, january, plan_of, table_of, write_rows
 
 
 @pytest.fixture(autouse=True)
@@ -24,6 +26,19 @@ def shuffle_widths(rows) -> list[int]:
     return [int(width) for width in re.findall(r"\) Exchange\nInput \[(\d+)\]", plan_of(rows))]
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[int]:
+    """The ``shuffle_widths`` of all that the test writes."""
+    widths, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        widths.extend(shuffle_widths(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return widths
+
+
 def test_a_parcel_keeps_every_text_as_it_is(spark):
     texts = [None, "", "null", " a ", '","', "\\", "\0\r\n", "É😀", "007", "[1]"]
     rows = frame(spark, "n int, a, b", [(1, one, other) for one in texts for other in texts])
@@ -58,3 +73,18 @@ def test_report_periods_shuffle_a_content_once_per_block_of_dates(spark, runs, s
     expected = [("a", 1, dates[0], dates[5]), ("a", 2, dates[5], dates[-2]), ("a", 1, dates[-2], None)]
     expected += [("A", 1, dates[0], dates[30]), ("A", 1, dates[31], None)]
     assert_rows(periods.select("role", "copies", "valid_from", "valid_to"), expected)
+
+
+@pytest.mark.parametrize("feed", [feeds.CIRCUITS, feeds.CORES], ids=lambda feed: feed.name)
+def test_new_deliveries_are_not_shuffled_beside_one_that_is_sent_again(warehouse, tmp_path, written, feed):
+    taken = []
+
+    def take(_, new):
+        taken.append((new.dates[feed], [row.arrival_seq for row in new.rows[feed].collect()]))
+
+    for batch, days in enumerate([[20], [20, 21]]):
+        rows = [{"arrival_seq": day, "delivery_date": january(day)} for day in days]
+        write_rows(tmp_path / feed.name / str(batch), feed.table, rows)
+        StreamJob("take", {feed: feed.table.columns}, take).drain(warehouse, str(tmp_path))
+    assert taken == [([january(20)], [20]), ([january(21)], [21])]
+    assert max(written, default=0) <= 3
