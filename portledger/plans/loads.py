@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from portledger.functions.dates import date_array, retention_cutoff
 from portledger.operators.cleaning import stack
 from portledger.operators.dedup import one_per_key
-from portledger.operators.joins import drop_ambiguous, join_required
+from portledger.operators.joins import drop_ambiguous, join_dimension
+from portledger.operators.keys import aggregate_by
 from portledger.operators.merge import upsert
 from portledger.operators.orphans import count_orphan_keys
 from portledger.operators.rules import audit_report, count_violations, keep_passing
@@ -47,6 +48,19 @@ def known_devices(master: DataFrame, *accepted: DataFrame) -> DataFrame:
     return sightings.groupBy(F.lower("epe_name").alias("epe_name")).agg(F.min("run_date").alias("known_since"))
 
 
+def _on_known_devices(cores: DataFrame, known: DataFrame) -> DataFrame:
+    """The cores whose device is ``known`` by their run date.
+
+    Names are checked first, and whole rows meet only the names that fail on some date. That list is stored, so Spark
+    knows its size: while it is short, the cores are neither shuffled nor sorted by device.
+    """
+    cores = cores.where("ne_id IS NOT NULL")
+    names = aggregate_by(cores, ["ne_id"], F.min("run_date").alias("first_sent"))
+    early = join_dimension(names, known, {"ne_id": "epe_name"}).where("known_since IS NULL OR known_since > first_sent")
+    checked = join_dimension(cores, save(early.hint("rebalance")), ["ne_id"])
+    return checked.where("first_sent IS NULL OR known_since <= run_date").drop("first_sent", "known_since")
+
+
 class Loads:
     """What loading some feeds onto the masters gives, as DataFrames. A feed that is not given has no rows.
 
@@ -86,8 +100,7 @@ class Loads:
             return save(drop_ambiguous(rows, ["run_date", "epe_name"]))
         if feed is CORES:
             loaded = [self.accepted(DEVICES)] if DEVICES in self.raw else []
-            rows = join_required(rows, known_devices(self.masters(DEVICES.master), *loaded), {"ne_id": "epe_name"})
-            rows = rows.where("known_since <= run_date").drop("known_since")
+            rows = _on_known_devices(rows, known_devices(self.masters(DEVICES.master), *loaded))
         return feed.with_key(rows)
 
     def master(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from portledger import tables
 from portledger.operators.packing import Parcel
 from portledger.plans import feeds, report
+from portledger.plans.loads import Loads
 from portledger.plans.report_periods import compact_reports
 from portledger.streaming.deliveries import StreamJob
 from portledger.streaming.report_upkeep import affected_circuits
@@ -88,3 +89,13 @@ def test_new_deliveries_are_not_shuffled_beside_one_that_is_sent_again(warehouse
         StreamJob("take", {feed: feed.table.columns}, take).drain(warehouse, str(tmp_path))
     assert taken == [([january(20)], [20]), ([january(21)], [21])]
     assert max(written, default=0) <= 3
+
+
+def test_cores_are_not_shuffled_by_device_when_the_devices_are_too_many_to_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "32k"})
+    devices = spark.range(50_000).selectExpr("'E' || id AS epe_name")
+    cores = spark.range(50_000).selectExpr("CASE id WHEN 0 THEN NULL WHEN 1 THEN 'lost' ELSE 'e' || id END AS ne_id")
+    cores = cores.withColumns(dict.fromkeys(["ne_shelf", "ne_slot", "ne_port", "core_no"], F.lit("1")))
+    accepted = Loads.on_date(lambda _: devices, {feeds.CORES: cores}, january(31)).accepted(feeds.CORES)
+    assert shuffle_widths(accepted) == []
+    assert accepted.count() == 49_998
