@@ -16,6 +16,7 @@ from portledger.operators.cleaning import stack
 from portledger.operators.dedup import Order, ranked
 from portledger.operators.joins import never_broadcast
 from portledger.operators.keys import match_columns, with_match_columns
+from portledger.operators.packing import Parcel
 
 
 def _own_columns(master: DataFrame, key: str) -> list[str]:
@@ -38,6 +39,17 @@ def _side_by_side(
     return old.join(new.repartition(buckets, *on) if buckets else new, on, "full")
 
 
+def _side_by_side_packed(
+    master: DataFrame, batch: DataFrame, key: str, prefer: Order, spell_like: Order, buckets: int
+) -> DataFrame:
+    """The same for a master that is stored whole. No column can be left out, so its texts are sorted as one."""
+    texts = Parcel.of("_texts", master, but=[key, *match_columns([key])])
+    pairs = _side_by_side(texts.pack(master), batch.select("*", texts.packed), key, prefer, spell_like, buckets)
+    for side in ("old_", "new_"):
+        pairs = texts.unpack(pairs.withColumnRenamed(side + texts.name, texts.name), side)
+    return pairs
+
+
 def upsert(
     master: DataFrame,
     batch: DataFrame,
@@ -66,7 +78,7 @@ def upsert(
         same = " AND ".join(f"old_{name} <=> new_{name}" for name in (key, *watch))
         earlier = ", ".join(f"old_{name} AS {name}" for name in watch)
         values["previous"] = f"if(new_{key} IS NULL OR {same}, NULL, struct({earlier}))"
-    pairs = _side_by_side(master, batch, key, prefer, spell_like, buckets)
+    pairs = (_side_by_side_packed if buckets else _side_by_side)(master, batch, key, prefer, spell_like, buckets)
     merged = pairs.selectExpr(*[f"{value} AS {name}" for name, value in values.items()])
     keyless = [rows.where(f"{key} IS NULL") for rows in (master, batch) if rows.schema[key].nullable]
     return stack([merged, *[rows.selectExpr(*columns) for rows in keyless]])

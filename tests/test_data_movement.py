@@ -8,10 +8,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from portledger import tables
+from portledger.operators.keys import with_match_columns
 from portledger.operators.packing import Parcel
 from portledger.plans import feeds, report
 from portledger.plans.loads import Loads
 from portledger.plans.report_periods import compact_reports
+from portledger.queries.common import one_run
 from portledger.streaming.deliveries import StreamJob
 from portledger.streaming.report_upkeep import affected_circuits
 from tests.support import assert_rows, at, frame, january, plan_of, table_of, write_rows
@@ -99,3 +101,11 @@ def test_cores_are_not_shuffled_by_device_when_the_devices_are_too_many_to_broad
     accepted = Loads.on_date(lambda _: devices, {feeds.CORES: cores}, january(31)).accepted(feeds.CORES)
     assert shuffle_widths(accepted) == []
     assert accepted.count() == 49_998
+
+
+def test_a_merge_into_buckets_sorts_packed_rows(spark, awkward_dir):
+    loads = one_run(spark, awkward_dir, feeds.CIRCUITS)
+    stored = with_match_columns(loads.masters(tables.CIRCUIT_MASTER), ["red_id"])
+    merged = loads.master(feeds.CIRCUITS, stored, buckets=8)
+    assert max(shuffle_widths(merged)) <= 6
+    assert_rows(merged, loads.master(feeds.CIRCUITS))
