@@ -163,7 +163,7 @@ class Loads:
 
 def append_error_log(step: Step, entries: DataFrame, replacing: Collection[date] = ()) -> None:
     """Add entries to the error log. Earlier entries stay, except those of the run dates in ``replacing``."""
-    step.append_by_day(ERROR_LOG, entries, F.col("run_date"), replacing)
+    step.append_by_day(ERROR_LOG, entries.hint("rebalance", "run_date"), F.col("run_date"), replacing)
 
 
 def archive_feed(step: Step, feed: Feed, raw: DataFrame, as_of: date) -> None:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import date
+from math import ceil
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from portledger.operators.cleaning import stack
 from portledger.sources.files import Folder
 from portledger.tables import Table
 
+_LEAST_BYTES_PER_TASK = 4 << 20
+
 
 def table_path(data_dir: str, table: Table) -> str:
     """Where a folder of tables keeps ``table``. It may be one file or a folder of files."""
@@ -40,6 +44,20 @@ def with_origin(rows: DataFrame) -> DataFrame:
     return rows.withColumn("origin", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
 
 
+def in_fewer_tasks(rows: DataFrame) -> DataFrame:
+    """Combine the tasks of rows from a few small files, which Spark spreads over all cores. Other rows are left alone.
+
+    A write by folders makes one file per task and folder, so this keeps a small batch from making hundreds.
+    """
+    spark, size = rows.sparkSession, 0
+    enough = _LEAST_BYTES_PER_TASK * spark.sparkContext.defaultParallelism
+    for uri in rows.inputFiles():
+        size += Folder(spark, unquote(uri)).size
+        if size >= enough:
+            return rows
+    return rows.coalesce(ceil(size / _LEAST_BYTES_PER_TASK)) if size else rows
+
+
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items()]
     return spark.range(1).selectExpr(*nulls).limit(0)

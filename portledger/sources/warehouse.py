@@ -26,7 +26,7 @@ from portledger.session import shuffle_partitions
 from portledger.sources.buckets import read_buckets, write_buckets
 from portledger.sources.files import Folder, NewFolder
 from portledger.sources.journal import Journal, JournalEntry
-from portledger.sources.parquet import empty_table, read_declared
+from portledger.sources.parquet import empty_table, in_fewer_tasks, read_declared
 from portledger.sources.scratch import scratch_scope
 from portledger.tables import Table
 
@@ -243,6 +243,7 @@ class Step:
     def append_by_day(self, table: Table, rows: DataFrame, day: Column, replacing: Collection[date] = ()) -> None:
         """Append rows in one folder per day, in place of what is stored for the days in ``replacing``.
 
+        Rows are not shuffled: each task writes one file for each day that it holds.
         Adopted files have no such layout, so the first append rewrites them along with its own rows.
         """
         self.drop_days(table, lambda stored_day: stored_day in replacing)
@@ -251,9 +252,7 @@ class Step:
             earlier = delete_where(self.warehouse.read_folders(table, adopted), day.isin(*replacing))
             rows = rows.selectExpr(*table.columns).unionByName(earlier)
         kept = [folder for folder in self.folders(table) if not _is_adopted(folder)]
-        # Rebalancing spreads a busy day over many tasks, and keeps a quiet day from becoming one file per task.
-        by_day = rows.withColumn("day", day).hint("rebalance", "day")
-        self.changes[table.name] = kept + self.warehouse.write(table, by_day, day)
+        self.changes[table.name] = kept + self.warehouse.write(table, in_fewer_tasks(rows), day)
 
     def drop_days(self, table: Table, unwanted: Callable[[date], bool]) -> None:
         """Take whole days out of a table without reading a row. Rows without a day always stay."""

@@ -109,3 +109,14 @@ def test_a_merge_into_buckets_sorts_packed_rows(spark, awkward_dir):
     merged = loads.master(feeds.CIRCUITS, stored, buckets=8)
     assert max(shuffle_widths(merged)) <= 6
     assert_rows(merged, loads.master(feeds.CIRCUITS))
+
+
+def test_appending_by_day_shuffles_nothing_and_makes_few_files(spark, warehouse, tmp_path, written):
+    table, path = tables.Table("arrivals", tables.ARRIVAL), str(tmp_path / "100% sent")
+    days = "date_add(DATE '2024-01-20', int(id % 2)) AS delivery_date"
+    spark.range(0, 40, 1, 4).selectExpr("id AS arrival_seq", days).write.parquet(path)
+    with warehouse.step() as step:
+        step.append_by_day(table, spark.read.parquet(path), F.col("delivery_date"))
+    assert written == []
+    assert len(warehouse.read(table).inputFiles()) == 2
+    assert_rows(warehouse.read(table), spark.read.parquet(path))
