@@ -14,6 +14,7 @@ from portledger.operators.cleaning import stack
 from portledger.operators.dedup import comma_list, one_per_key
 from portledger.operators.joins import join_dimension, join_required
 from portledger.operators.keys import aggregate_by
+from portledger.operators.packing import Parcel
 from portledger.plans.cycle import JOBS, step_name
 from portledger.plans.faults import SOURCE_SYSTEM, with_faults
 from portledger.plans.feeds import CIRCUITS, CORES, CUSTOMERS, DEVICES, Feed
@@ -30,6 +31,7 @@ from portledger.plans.loads import (
 from portledger.plans.report import (
     CABLING_COLUMNS,
     CUSTOMER_COLUMNS,
+    DEVICE_COLUMNS,
     ON_DEVICE,
     ON_PORT,
     ON_SERVICE,
@@ -39,10 +41,16 @@ from portledger.plans.report import (
 )
 from portledger.session import run_together
 from portledger.sources.parquet import delivery_dates
-from portledger.sources.warehouse import Step, Warehouse, day_of
-from portledger.tables import CORE_PORT, REPORT, REPORT_HISTORY
+from portledger.sources.scratch import save
+from portledger.sources.warehouse import Step, Warehouse
+from portledger.tables import CORE_PORT, GEOGRAPHY, REPORT, REPORT_HISTORY
 
 _PERIOD = ("run_date", "replaced_on")
+_LINKS = (*ON_SERVICE, *ON_PORT)
+_CIRCUIT = Parcel("_circuit", [name for name in CIRCUITS.master.columns if name not in (CIRCUITS.key, *_LINKS)])
+_CORE = Parcel("_core", [*CORE_PORT, *CABLING_COLUMNS])
+_SITE = Parcel("_site", [*DEVICE_COLUMNS.values(), *GEOGRAPHY.columns[1:]])
+_REPORTS_AT_ONCE = 8
 
 
 def _in_force(versions: Column | str, day: Column) -> Column:
@@ -52,7 +60,8 @@ def _in_force(versions: Column | str, day: Column) -> Column:
 
 def _profile_timelines(loads: Loads) -> DataFrame:
     """Per service, the profile versions that the report shows on some run date, the preferred ones first."""
-    contenders = one_per_key(loads.versions(CUSTOMERS), ["service_id", *_PERIOD], profile_order())
+    profiles = loads.versions_of(CUSTOMERS, "service_id", "customer_ref_id", *CUSTOMER_COLUMNS)
+    contenders = one_per_key(profiles, ["service_id", *_PERIOD], profile_order())
     ranking = F.sort_array(F.collect_list(F.struct(*profile_order(), *CUSTOMER_COLUMNS, *_PERIOD)))
     shown = F.transform(date_array(loads.run_dates), lambda day: F.get(_in_force("profiles", day), 0))
     services = aggregate_by(contenders, ["service_id"], ranking.alias("profiles"))
@@ -71,43 +80,59 @@ def _port_timelines(loads: Loads) -> DataFrame:
         return F.transform(F.sort_array(changes, asc=False), from_then_on)
 
     entries = [F.collect_set(F.when(F.isnotnull(n), F.struct(n, *_PERIOD))).alias(n) for n in CABLING_COLUMNS]
-    ports = aggregate_by(loads.versions(CORES), CORE_PORT, *entries)
+    ports = aggregate_by(_CORE.unpack(loads.versions_of(CORES, _CORE.packed)), CORE_PORT, *entries)
     return ports.withColumns({name: lists(name) for name in CABLING_COLUMNS})
 
 
-def daily_reports(loads: Loads, geography: DataFrame, source: str = SOURCE_SYSTEM) -> DataFrame:
-    """The report of every run date, stamped with that date's midnight.
+def _circuit_timelines(loads: Loads, geography: DataFrame) -> DataFrame:
+    """Each version of a circuit with the timelines of its service, device and port."""
+    sites = device_sites(loads.versions_of(DEVICES, *ON_DEVICE, *DEVICE_COLUMNS), geography, also=_PERIOD)
+    devices = aggregate_by(sites, ["epe_name"], F.collect_list(F.struct(_SITE.packed, *_PERIOD)).alias("sites"))
 
-    Each version of a circuit is joined once to the timelines of its service, device and port, and becomes one row
-    per date only after that. The joins therefore cost about as much for a month as for a day.
-    """
-    sites = device_sites(loads.versions(DEVICES), geography, also=_PERIOD)
-    site_columns = [name for name in sites.columns if name not in ("epe_name", *_PERIOD)]
-    devices = aggregate_by(sites, ["epe_name"], F.collect_list(F.struct(*site_columns, *_PERIOD)).alias("sites"))
+    rows = join_dimension(loads.versions_of(CIRCUITS, *_LINKS, _CIRCUIT.packed), _profile_timelines(loads), ON_SERVICE)
+    return _CIRCUIT.unpack(join_dimension(join_required(rows, devices, ON_DEVICE), _port_timelines(loads), ON_PORT))
 
-    rows = join_dimension(loads.versions(CIRCUITS), _profile_timelines(loads), ON_SERVICE)
-    rows = join_dimension(join_required(rows, devices, ON_DEVICE), _port_timelines(loads), ON_PORT)
 
+def _as_reported(timelines: DataFrame, source: str) -> DataFrame:
+    """The report rows of circuit timelines, each as of its ``run_date``."""
     day = F.col("run_date")
-    rows = loads.on_each_date(rows).withColumns(
-        {"site": F.explode(_in_force("sites", day)), "profile": F.get(_in_force("profiles", day), 0)}
+    rows = timelines.withColumns(
+        {_SITE.name: F.explode(_in_force("sites", day)[_SITE.name]), "profile": F.get(_in_force("profiles", day), 0)}
     )
     shown = {
-        **{name: F.col(f"site.{name}") for name in site_columns},
         **{name: F.col(f"profile.{name}") for name in CUSTOMER_COLUMNS},
         **{name: F.get(F.filter(name, lambda entry: entry["since"] <= day), 0)["list"] for name in CABLING_COLUMNS},
         "updated": midnight(day),
     }
-    return with_faults(rows.withColumns(shown), source).selectExpr(*REPORT.columns)
+    return with_faults(_SITE.unpack(rows).withColumns(shown), source).selectExpr(*REPORT.columns)
+
+
+def daily_reports(loads: Loads, geography: DataFrame, source: str = SOURCE_SYSTEM) -> DataFrame:
+    """The report of every run date, stamped with that date's midnight.
+
+    Each version of a circuit is joined once to the timelines of its service, device and port, and becomes one row
+    per date only after that. The joins therefore cost about as much for a month as for a day.
+    """
+    return _as_reported(loads.on_each_date(_circuit_timelines(loads, geography)), source)
 
 
 def _store_reports(step: Step, loads: Loads, geography: DataFrame, source: str) -> None:
-    """Write all reports at once; the last date's folder becomes the report and the others join the history."""
+    """Store the ``daily_reports``; the last date's becomes the report and the others join the history.
+
+    Each is written on its own from the stored timelines, since one write would sort the rows of all dates.
+    """
     snapshot_report(step)
-    days = step.warehouse.write(REPORT, daily_reports(loads, geography, source), F.col("updated").cast("date"))
-    current = [folder for folder in days if day_of(folder) == loads.run_dates[-1]]
-    step.add_folders(REPORT_HISTORY, [folder for folder in days if folder not in current])
-    step.set_folders(REPORT, current)
+    timelines = save(_circuit_timelines(loads, geography))
+
+    def write(day: date) -> list[str]:
+        current = timelines.where(in_force(*map(F.col, _PERIOD), F.lit(day))).withColumn("run_date", F.lit(day))
+        return step.warehouse.write(REPORT, _as_reported(current, source))
+
+    writes, reports = [partial(write, day) for day in loads.run_dates], []
+    for first in range(0, len(writes), _REPORTS_AT_ONCE):
+        reports += run_together(step.spark, *writes[first : first + _REPORTS_AT_ONCE])
+    step.add_folders(REPORT_HISTORY, [folder for report in reports[:-1] for folder in report])
+    step.set_folders(REPORT, reports[-1])
 
 
 def run_backfill(

@@ -32,6 +32,9 @@ from portledger.tables import ERROR_LOG, Table
 
 Masters = Callable[[Table], DataFrame]
 
+# Up to this many run dates, a key's versions are picked side by side in one row.
+_DATES_PER_ROW = 32
+
 
 def _before_any_run(rows: DataFrame) -> DataFrame:
     return rows.withColumn("run_date", F.lit(date.min.isoformat()).cast("date"))
@@ -133,6 +136,24 @@ class Loads:
         rows = stack([rows, daily.select(*rows.columns, "arrival_seq")])
         return rows.withColumn("replaced_on", F.lead("run_date").over(in_order))
 
+    def versions_of(self, feed: Feed, *columns: Column | str) -> DataFrame:
+        """What ``versions`` holds in some columns on each date.
+
+        A few weeks of run dates take one shuffle instead of two, and a row that repeats the values before it then
+        starts no new version.
+        """
+        if feed not in self.raw or len(self.run_dates) > _DATES_PER_ROW:
+            return self.versions(feed).select("run_date", *columns, "replaced_on")
+        rows = stack([_before_any_run(self.masters(feed.master)), self.accepted(feed)]).where(F.isnotnull(feed.key))
+        version = F.struct("arrival_seq", "run_date", F.struct(*columns).alias("held"))
+        rows = rows.select(feed.key, version.alias("version"))
+        days = dict.fromkeys([date.min, *self.run_dates])
+        firsts = [F.expr(f"min(version) FILTER (WHERE version.run_date = DATE '{day}')") for day in days]
+        keys = aggregate_by(rows, [feed.key], F.array_compact(F.array(*firsts)).alias("versions"))
+        keys = keys.selectExpr("filter(versions, (one, n) -> NOT (one.held <=> get(versions, n - 1).held)) AS changes")
+        changes = keys.selectExpr("changes.run_date AS dates", "posexplode(changes) AS (place, version)")
+        return changes.selectExpr("version.run_date", "version.held.*", "get(dates, place + 1) AS replaced_on")
+
     def on_each_date(self, versions: DataFrame) -> DataFrame:
         """Repeat each version for every ``run_date`` on which it is in force."""
         day = F.col("_day")
@@ -152,7 +173,7 @@ class Loads:
 
     def _unsent_devices(self) -> DataFrame:
         """Count the devices that circuits end on but that are not among the date's accepted device rows."""
-        in_use = self.versions(CIRCUITS).select("epe_name", "run_date", "replaced_on").distinct()
+        in_use = self.versions_of(CIRCUITS, "epe_name").distinct()
         counts = count_orphan_keys(
             self.on_each_date(in_use), self.accepted(DEVICES), "epe_name", "epe_name", by=["run_date"]
         )

@@ -120,3 +120,15 @@ def test_appending_by_day_shuffles_nothing_and_makes_few_files(spark, warehouse,
     assert written == []
     assert len(warehouse.read(table).inputFiles()) == 2
     assert_rows(warehouse.read(table), spark.read.parquet(path))
+
+
+@pytest.mark.parametrize(("dates", "shuffles", "count"), [(5, 1, 3), (40, 2, 4)])
+def test_versions_of_some_columns_hold_the_same_on_each_date(spark, dates, shuffles, count):
+    sent = [(1, "10M"), (1, "too late"), (2, "10M"), (3, None), (5, "10M")]
+    raw = table_of(spark, tables.CIRCUIT_FEED, [{"delivery_date": january(d), "bandwidth": b} for d, b in sent])
+    run_dates = [january(1) + timedelta(days=day) for day in range(dates)]
+    loads = Loads.by_delivery(lambda master: table_of(spark, master, []), {feeds.CIRCUITS: raw}, run_dates)
+    versions = loads.versions_of(feeds.CIRCUITS, "bandwidth")
+    assert (len(shuffle_widths(versions)), versions.count()) == (shuffles, count)
+    expected = [(day, None if day in (january(3), january(4)) else "10M") for day in run_dates]
+    assert_rows(loads.on_each_date(versions), expected)
