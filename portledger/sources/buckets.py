@@ -12,6 +12,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from portledger.sources.files import compact_writer
+
 
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
@@ -23,9 +25,13 @@ def _passing_name(spark: SparkSession) -> Iterator[str]:
 
 
 def write_buckets(rows: DataFrame, uri: str, columns: Sequence[str], count: int) -> None:
-    """Write to a new folder. Rows that a shuffle on ``columns`` into ``count`` parts has placed give one file each."""
+    """Write to a new folder. Rows that a shuffle on ``columns`` into ``count`` parts has placed give one file each.
+
+    Files are sorted by the last column, the key itself and not its hash, since like rows compress better side by side.
+    """
     with _passing_name(rows.sparkSession) as name:
-        rows.write.bucketBy(count, *columns).sortBy(*columns).saveAsTable(name, format="parquet", path=uri)
+        writer = compact_writer(rows).bucketBy(count, *columns).sortBy(columns[-1])
+        writer.saveAsTable(name, format="parquet", path=uri)
 
 
 def read_buckets(spark: SparkSession, uri: str, schema: str, columns: Sequence[str], count: int) -> DataFrame:

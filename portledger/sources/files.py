@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+
+def compact_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for whole inventory rows. Their names and numbers shrink far more under Zstandard than under Snappy."""
+    return rows.write.option("compression", "zstd")
 
 
 class Folder:

@@ -24,7 +24,7 @@ from portledger.operators.keys import match_columns, with_match_columns
 from portledger.operators.packing import Parcel
 from portledger.session import shuffle_partitions
 from portledger.sources.buckets import read_buckets, write_buckets
-from portledger.sources.files import Folder, NewFolder
+from portledger.sources.files import Folder, NewFolder, compact_writer
 from portledger.sources.journal import Journal, JournalEntry
 from portledger.sources.parquet import empty_table, in_fewer_tasks, read_declared
 from portledger.sources.scratch import scratch_scope
@@ -112,9 +112,9 @@ class Warehouse:
         folder = self.new_folder(table, "rows")
         rows = rows.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()])
         if by is None:
-            rows.write.parquet(self.path_of(folder))
+            compact_writer(rows).parquet(self.path_of(folder))
             return [folder]
-        rows.withColumn(unit, by).write.partitionBy(unit).parquet(self.path_of(folder))
+        compact_writer(rows.withColumn(unit, by)).partitionBy(unit).parquet(self.path_of(folder))
         return self._subfolders(folder, f"{unit}=")
 
     def commit(self, step: Step) -> None:

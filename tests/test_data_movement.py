@@ -3,6 +3,7 @@
 import re
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -29,6 +30,11 @@ def shuffle_widths(rows) -> list[int]:
     return [int(width) for width in re.findall(r"\) Exchange\nInput \[(\d+)\]", plan_of(rows))]
 
 
+def codecs(folder) -> set[str]:
+    files = [pq.read_metadata(file) for file in folder.rglob("part-*.parquet")]
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
 @pytest.fixture
 def written(monkeypatch) -> list[int]:
     """The ``shuffle_widths`` of all that the test writes."""
@@ -132,3 +138,13 @@ def test_versions_of_some_columns_hold_the_same_on_each_date(spark, dates, shuff
     assert (len(shuffle_widths(versions)), versions.count()) == (shuffles, count)
     expected = [(day, None if day in (january(3), january(4)) else "10M") for day in run_dates]
     assert_rows(loads.on_each_date(versions), expected)
+
+
+def test_masters_are_stored_compactly_and_in_key_order(spark, warehouse, tmp_path):
+    names, warehouse.buckets = [f"E{number:02}" for number in range(20)], 1
+    devices = table_of(spark, tables.DEVICE_MASTER, [{"epe_name": name} for name in reversed(names)]).coalesce(1)
+    warehouse.full_refresh(tables.DEVICE_MASTER, devices)
+    with warehouse.step() as step:
+        step.merge(tables.DEVICE_MASTER, "epe_name", lambda *_: devices)
+    assert [row.epe_name for row in warehouse.read(tables.DEVICE_MASTER).collect()] == names
+    assert codecs(tmp_path) == {"ZSTD"}
