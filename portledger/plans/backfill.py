@@ -122,7 +122,7 @@ def _store_reports(step: Step, loads: Loads, geography: DataFrame, source: str)
     Each is written on its own from the stored timelines, since one write would sort the rows of all dates.
     """
     snapshot_report(step)
-    timelines = save(_circuit_timelines(loads, geography))
+    timelines = save(_circuit_timelines(loads, geography), compact=True)
 
     def write(day: date) -> list[str]:
         current = timelines.where(in_force(*map(F.col, _PERIOD), F.lit(day))).withColumn("run_date", F.lit(day))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portledger.operators.cleaning import stack
-from portledger.sources.files import Folder
+from portledger.sources.files import Folder, compact_writer
 from portledger.tables import Table
 
 _LEAST_BYTES_PER_TASK = 4 << 20
@@ -77,7 +77,8 @@ def stream_feed(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 def write_deliveries(rows: DataFrame, path: str) -> None:
     """Add feed rows below ``path``, in one folder per delivery."""
-    rows.withColumn("delivery", F.col("delivery_date")).write.partitionBy("delivery").mode("append").parquet(path)
+    writer = compact_writer(rows.withColumn("delivery", F.col("delivery_date")))
+    writer.partitionBy("delivery").mode("append").parquet(path)
 
 
 def stored_deliveries(spark: SparkSession, path: str) -> dict[date, str]:

@@ -10,7 +10,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from portledger.sources.files import NewFolder
+from portledger.sources.files import NewFolder, compact_writer
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SCOPE: ContextVar[list[NewFolder] | None] = ContextVar("scratch_scope", default=None)
@@ -49,14 +49,15 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-def save(rows: DataFrame, folder: NewFolder | None = None) -> DataFrame:
+def save(rows: DataFrame, folder: NewFolder | None = None, compact: bool = False) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, by writing them to a scratch folder and reading them back.
 
     Unlike a checkpoint, a written table tells Spark its true size and lets later steps read only some columns.
+    ``compact`` spends more time on compression, for tables as large as a feed.
     """
     spark = rows.sparkSession
     path = (folder or scratch_folder(spark)).path
-    rows.write.parquet(path)
+    (compact_writer(rows) if compact else rows.write).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -131,7 +131,7 @@ class StreamJob:
             if not (dates := sorted(day for name, day in sent if name == feed.name)):
                 return rows.drop("sending").limit(0), []
             new, dates = _new_rows(feed, self._ledger(stored, feed), rows, dates)
-            return save(new.select(*self._columns(feed))), dates
+            return save(new.select(*self._columns(feed)), compact=True), dates
 
         rows, dates = zip(*run_together(stored.spark, *[partial(of_feed, feed) for feed in self.reads]))
         return Deliveries(dict(zip(self.reads, rows)), dict(zip(self.reads, dates)))

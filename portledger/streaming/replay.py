@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portledger.plans.feeds import Feed
 from portledger.session import run_together
-from portledger.sources.files import Folder, NewFolder
+from portledger.sources.files import Folder, NewFolder, compact_writer
 from portledger.sources.parquet import scan_feed, stored_deliveries, write_deliveries
 from portledger.sources.scratch import scratch_folder
 from portledger.sources.warehouse import Warehouse
@@ -43,7 +43,7 @@ class StagedDeliveries:
             path = f"{self.inbox}/{feed.name}"
             for first in Folder(self._spark, path).names()[:1]:
                 again = NewFolder(self._spark, path, "sent-again")
-                scan_feed(self._spark, f"{path}/{first}", feed.table).write.parquet(again.path)
+                compact_writer(scan_feed(self._spark, f"{path}/{first}", feed.table)).parquet(again.path)
 
         run_together(self._spark, *[partial(copy, feed) for feed in self._waiting])
 

@@ -102,7 +102,7 @@ def _update_masters_and_report(
     for feed in redone:
         # What the earlier merge of the same dates had changed may now have been changed back.
         merged[feed] = stack([merged[feed], step.read(Table(feed.master.name, dict(merged[feed].dtypes)))])
-    affected = save(affected_circuits(circuits, merged))
+    affected = save(affected_circuits(circuits, merged), compact=True)
     if per_part := dict(affected.groupBy(_part()).count().collect()):
         if sum(per_part.values()) <= _SELECTIVE_SHARE * circuits.count():
             lookups = _lookups_of(affected, *lookups)

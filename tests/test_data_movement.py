@@ -15,6 +15,9 @@ from portledger.plans import feeds, report
 from portledger.plans.loads import Loads
 from portledger.plans.report_periods import compact_reports
 from portledger.queries.common import one_run
+from portledger.sources.files import NewFolder
+from portledger.sources.parquet import write_deliveries
+from portledger.sources.scratch import save
 from portledger.streaming.deliveries import StreamJob
 from portledger.streaming.report_upkeep import affected_circuits
 from tests.support import assert_rows, at, frame, january, plan_of, table_of, write_rows
@@ -148,3 +151,10 @@ def test_masters_are_stored_compactly_and_in_key_order(spark, warehouse, tmp_pat
         step.merge(tables.DEVICE_MASTER, "epe_name", lambda *_: devices)
     assert [row.epe_name for row in warehouse.read(tables.DEVICE_MASTER).collect()] == names
     assert codecs(tmp_path) == {"ZSTD"}
+
+
+def test_copies_of_a_feed_are_stored_compactly(spark, tmp_path):
+    cores = table_of(spark, tables.CORE_FEED, [{"ne_id": "E1"}])
+    write_deliveries(cores, str(tmp_path / "inbox"))
+    assert_rows(save(cores, NewFolder(spark, str(tmp_path), "batch"), compact=True), cores)
+    assert codecs(tmp_path) == {"ZSTD"}
