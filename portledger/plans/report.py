@@ -12,6 +12,7 @@ from portledger.functions.dates import wall_clock
 from portledger.operators.cleaning import project
 from portledger.operators.dedup import one_per_key
 from portledger.operators.joins import join_aggregated, join_dimension, join_one_per_key, join_required
+from portledger.operators.packing import Parcel
 from portledger.plans.faults import SOURCE_SYSTEM, with_faults
 from portledger.sources.warehouse import Step
 from portledger.tables import CIRCUIT_PORT, CORE_PORT, LIVE_REPORT, MASTERS, REPORT, REPORT_HISTORY
@@ -65,13 +66,16 @@ def report_rows(
     """The report with each circuit's key and without a time. ``source`` is the system that fault remarks blame.
 
     Cores and profiles shrink to one row per port and service before they are joined. The cable lists, which can be
-    long, are joined last, so that no circuit's copy of them is shuffled.
+    long, are joined last, so that no circuit's copy of them is shuffled. What no join looks at travels packed.
     """
     profiles = customers.selectExpr("service_id", "customer_ref_id", *CUSTOMER_COLUMNS)
-    rows = join_one_per_key(circuits, profiles, ON_SERVICE, profile_order())
-    rows = join_required(rows, device_sites(devices, geography), ON_DEVICE)
+    sites = device_sites(devices, geography)
+    circuit = Parcel.of("_circuit", circuits, but=["red_id", *ON_SERVICE, *ON_PORT])
+    site = Parcel.of("_site", sites, but=ON_DEVICE.values())
+    rows = join_one_per_key(circuit.pack(circuits), profiles, ON_SERVICE, profile_order())
+    rows = join_required(rows, site.pack(sites), ON_DEVICE)
     rows = join_aggregated(rows, cores, ON_PORT, CABLING_COLUMNS)
-    return with_faults(rows, source).selectExpr(*LIVE_REPORT.columns)
+    return with_faults(site.unpack(circuit.unpack(rows)), source).selectExpr(*LIVE_REPORT.columns)
 
 
 def build_report(

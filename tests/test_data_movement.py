@@ -16,7 +16,7 @@ from portledger.plans.loads import Loads
 from portledger.plans.report_periods import compact_reports
 from portledger.queries.common import one_run
 from portledger.sources.files import NewFolder
-from portledger.sources.parquet import write_deliveries
+from portledger.sources.parquet import read_tables, write_deliveries
 from portledger.sources.scratch import save
 from portledger.streaming.deliveries import StreamJob
 from portledger.streaming.report_upkeep import affected_circuits
@@ -158,3 +158,8 @@ def test_copies_of_a_feed_are_stored_compactly(spark, tmp_path):
     write_deliveries(cores, str(tmp_path / "inbox"))
     assert_rows(save(cores, NewFolder(spark, str(tmp_path), "batch"), compact=True), cores)
     assert codecs(tmp_path) == {"ZSTD"}
+
+
+def test_the_report_shuffles_only_what_it_joins_on_unpacked(spark, awkward_dir):
+    rows = report.report_rows(*read_tables(spark, awkward_dir, *tables.MASTERS, tables.GEOGRAPHY))
+    assert max(shuffle_widths(rows)) <= 15
